@@ -1,0 +1,34 @@
+"""Replaying stored tables as a series of deliveries, to start or backtest a stream from history."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from isohyet.sources import landing
+
+DEFAULT_DELIVERIES = 3
+
+
+def split_rows(table: DataFrame, deliveries: int = DEFAULT_DELIVERIES) -> list[DataFrame]:
+    """Deal all rows of a Parquet table into deliveries, repeatably and with no regard to time."""
+    delivery = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(deliveries))
+    return [table.where(delivery == number) for number in range(deliveries)]
+
+
+def deliver_rows(deliveries: list[DataFrame], folder: str) -> Iterator[DataFrame]:
+    """Add one delivery after another to a folder, yielding a stream over the folder after each."""
+    for rows in deliveries:
+        rows.write.mode("append").parquet(folder)
+        yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder)
+
+
+def deliver_files(lines: DataFrame, folder: str, deliveries: int = DEFAULT_DELIVERIES) -> Iterator[DataFrame]:
+    """Land the files of a table of lines whole and in order of arrival, yielding a stream after each delivery."""
+    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("arrived_at"))
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = files.agg(F.percentile_approx("arrived_at", [*shares, 1.0]).cast("array<string>")).first()[0] or []
+    delivery = sum(((F.col("arrived_at") > F.lit(cut).cast("timestamp_ntz")).cast("int") for cut in cuts), F.lit(0))
+    for number in range(deliveries):
+        landing.write_files(lines.join(files.where(delivery == number), "file_name", "left_semi"), folder)
+        yield landing.stream_lines(lines.sparkSession, folder)
