@@ -52,9 +52,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return computed_once(parsed, "_typed", F.struct(*values)).select(*lines.columns, "_typed.*", reason.alias("reason"))
 
 
-def parse_for_loading(lines: DataFrame) -> DataFrame:
+def parse_for_loading(lines: DataFrame, *carried: str) -> DataFrame:
     """``parse_lines`` reduced to what a load stores: only unsound lines keep their text."""
-    parsed = parse_lines(lines.select("file_name", "line_text"))
+    parsed = parse_lines(lines.select("file_name", "line_text", *carried))
     return parsed.withColumn("line_text", F.when(~is_sound(), F.col("line_text")))
 
 

@@ -32,8 +32,12 @@ def record_lines(records: DataFrame) -> DataFrame:
 
 
 def reading_lines(readings: DataFrame) -> DataFrame:
-    """The ``batch_name`` and ``line_text`` of typed readings, with whatever columns they have."""
-    return readings.select(_batch_name(), _line_text(dict(readings.dtypes)))
+    """The ``batch_name`` and ``line_text`` of typed readings, with whatever columns they have.
+
+    Strict JSON has no NaN or infinity, so these are written as null.
+    """
+    strict = {name: finite(name) for name, sql_type in readings.dtypes if sql_type == "double"}
+    return readings.withColumns(strict).select(_batch_name(), _line_text(dict(readings.dtypes)))
 
 
 def read_fields(lines: DataFrame, schema: Schema = RAW) -> DataFrame:
@@ -48,8 +52,7 @@ def _batch_name() -> Column:
 
 
 def _line_text(schema: Schema) -> Column:
-    """Strict JSON has no NaN or infinity, so these are written as null."""
-    as_json = {"double": finite, "timestamp_ntz": format_timestamp, "date": lambda day: day.cast("string")}
+    as_json = {"timestamp_ntz": format_timestamp, "date": lambda day: day.cast("string")}
     fields = [
         (as_json[sql_type](F.col(name)) if sql_type in as_json else F.col(name)).alias(RAW_NAMES.get(name, name))
         for name, sql_type in schema.items()

@@ -13,18 +13,12 @@ from pyspark.sql import functions as F
 from isohyet.functions.dates import month_of
 from isohyet.operators import gold
 from isohyet.operators.silver import has_day_key, merge_versions, to_silver
-from isohyet.plans import layers
+from isohyet.plans.concurrency import concurrently
+from isohyet.plans.layers import CITY_MONTHS
 from isohyet.schemas import VERSION
 from isohyet.sources.lakehouse import Lakehouse
-from isohyet.sources.tables import BY_CITY, BY_MONTH, DAILY_STATE, SILVER, Partitioning, Table
-
-# A thirtieth of silver's rows. The by-city table is merged from these, so old months are never read again.
-CITY_MONTHS = Table(
-    "gold",
-    "city_month_totals",
-    gold.CITY_TOTALS,
-    Partitioning(BY_MONTH.column, "date", "trunc(first_weather_date, 'month')"),
-)
+from isohyet.sources.tables import BY_CITY, BY_MONTH, DAILY_STATE, SILVER, Table
+
 GOLD_TABLES = (DAILY_STATE, BY_CITY)
 
 
@@ -59,37 +53,46 @@ def _is_one_of(column: str, dates: Sequence[str]) -> Column:
     return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
 
 
-def start_from(lakehouse: Lakehouse, history: DataFrame, marts: Sequence[Table] = GOLD_TABLES) -> None:
-    """Build the tables that ``apply_readings`` maintains from existing history."""
-    silver = layers.publish_silver(lakehouse, history)
-    if DAILY_STATE in marts:
-        layers.publish_daily_state(lakehouse)
-    if BY_CITY in marts:
-        lakehouse.replace(BY_CITY, gold.by_city_from_totals(lakehouse.replace(CITY_MONTHS, _city_months(silver))))
-
-
-def apply_readings(lakehouse: Lakehouse, readings: DataFrame, marts: Sequence[Table] = GOLD_TABLES) -> None:
+def apply_readings(
+    lakehouse: Lakehouse,
+    readings: DataFrame,
+    marts: Sequence[Table] = GOLD_TABLES,
+    touched: TouchedDays | None = None,
+) -> None:
     """Bring silver and the given gold tables to where a full rebuild with these readings would put them."""
-    touched = upsert_silver(lakehouse, readings)
+    touched = touched or TouchedDays.of(readings)
     if not touched:
         return
-    silver = lakehouse.read(SILVER, touched.months)
-    if DAILY_STATE in marts:
-        refresh_daily_state(lakehouse, silver, touched)
-    if BY_CITY in marts:
-        lakehouse.replace_partitions(CITY_MONTHS, _city_months(silver))
-        lakehouse.replace(BY_CITY, gold.by_city_from_totals(lakehouse.read(CITY_MONTHS)))
+    upsert_silver(lakehouse, readings, touched)
+    refreshes = {
+        DAILY_STATE.name: lambda: refresh_daily_state(lakehouse, lakehouse.read(SILVER, touched.months), touched),
+        BY_CITY.name: lambda: refresh_by_city(lakehouse, touched),
+    }
+    concurrently(lakehouse.spark, *(refreshes[table.name] for table in marts))
 
 
 def upsert_silver(
-    lakehouse: Lakehouse, readings: DataFrame, table: Table = SILVER, version: Sequence[str] = VERSION
-) -> TouchedDays:
+    lakehouse: Lakehouse,
+    readings: DataFrame,
+    touched: TouchedDays,
+    table: Table = SILVER,
+    version: Sequence[str] = VERSION,
+) -> None:
     """Insert new days and replace held ones with strictly newer versions, rewriting only the touched months."""
     lakehouse.create(table)
-    touched = TouchedDays.of(readings)
-    if touched:
-        lakehouse.replace_partitions(table, merge_versions(lakehouse.read(table, touched.months), readings, version))
-    return touched
+    lakehouse.replace_partitions(table, merge_versions(lakehouse.read(table, touched.months), readings, version))
+
+
+def refresh_by_city(lakehouse: Lakehouse, touched: TouchedDays) -> None:
+    """Recompute the city totals of the touched months, and merge them with those of all other months.
+
+    The first refresh after a full rebuild finds no totals, and computes them for every month.
+    """
+    lakehouse.create(CITY_MONTHS)
+    outdated = None if lakehouse.read(CITY_MONTHS).isEmpty() else touched.months
+    totals = gold.city_totals(lakehouse.read(SILVER, outdated), month_of("weather_date"))
+    lakehouse.replace_partitions(CITY_MONTHS, totals)
+    lakehouse.replace(BY_CITY, gold.by_city_from_totals(lakehouse.read(CITY_MONTHS)))
 
 
 def refresh_daily_state(lakehouse: Lakehouse, silver: DataFrame, touched: TouchedDays) -> None:
@@ -103,7 +106,3 @@ def preview_restatements(history: DataFrame, readings: DataFrame) -> DataFrame:
     """The daily state figures that loading the readings would change. Only the touched days are computed."""
     affected = history.where(TouchedDays.of(readings).days)
     return gold.restatements(gold.daily_state(to_silver(affected)), gold.daily_state(merge_versions(affected, readings)))
-
-
-def _city_months(silver: DataFrame) -> DataFrame:
-    return gold.city_totals(silver, month_of("weather_date"))

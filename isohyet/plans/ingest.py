@@ -20,6 +20,10 @@ from isohyet.sources.service import LiveTransport, ResponseSource, Transport
 log = logging.getLogger(__name__)
 
 
+class RunStopped(RuntimeError):
+    """A strict ingest met a bad response."""
+
+
 def fetch(requests: DataFrame, transport: Transport) -> DataFrame:
     """Send every request and store its ``outcome``, so that no later step or retry of one fetches again."""
     outcome = F.coalesce(transport_failure(), F.lit("fetched"))
@@ -56,32 +60,29 @@ class RunOutcome:
 class FetchedRuns:
     """The outcomes of some runs, in order of their start, and the lines of those that got through."""
 
-    outcomes: Sequence[RunOutcome]
+    outcomes: list[RunOutcome]
     lines: DataFrame
 
-    def lines_of(self, outcomes: Sequence[RunOutcome]) -> DataFrame:
-        """The lines of the given runs."""
-        return self.lines.where(F.col("run_id").isin([outcome.run_id for outcome in outcomes]))
-
-    def in_batches(self, batch_names: Sequence[str]) -> list[RunOutcome]:
-        """The runs that feed the given batches. Runs that start within the same second share one."""
-        return [outcome for outcome in self.outcomes if outcome.batch_name in batch_names]
-
 
 @dataclass(frozen=True)
 class Ingest:
-    """Lands each run as one batch, completely or not at all, and never a second time."""
+    """Lands each run as one batch, completely or not at all, and never a second time.
+
+    Runs that start within the same second share a batch. With ``strict``, a stopped run raises ``RunStopped``
+    before anything is landed.
+    """
 
     responses: ResponseSource
     locations: DataFrame
     landing_folder: str
     source: str = "weather-archive"
+    strict: bool = False
 
     def run(self, runs: DataFrame) -> list[RunOutcome]:
         """Land all pending runs in one Spark job and report on each that had responses."""
         with self.fetched(self._pending(runs)) as fetched:
             landing.write_batches(fetched.lines, self.landing_folder)
-            return list(fetched.outcomes)
+            return fetched.outcomes
 
     def run_in_steps(self, runs: DataFrame, batches_per_write: int | None = None) -> Iterator[Sequence[str]]:
         """Land the pending runs a few at a time, yielding the batch names after each write.
@@ -91,7 +92,7 @@ class Ingest:
         with self.fetched(self._pending(runs)) as fetched:
             names = dict.fromkeys(outcome.batch_name for outcome in fetched.outcomes if outcome.record_count)
             for group in batched(names, batches_per_write or max(len(names), 1)):
-                landing.write_batches(fetched.lines_of(fetched.in_batches(group)), self.landing_folder)
+                landing.write_batches(fetched.lines.where(F.col("batch_name").isin(*group)), self.landing_folder)
                 yield group
 
     @contextmanager
@@ -99,7 +100,10 @@ class Ingest:
         """Get and parse the runs' responses once, and keep them for the length of the block."""
         with staged(judge_responses(self.responses(runs, self.locations)), "judged-responses") as judged:
             outcomes = _outcomes(judged, runs)
-            usable = judged.where(F.col("run_id").isin([outcome.run_id for outcome in outcomes if outcome.landed]))
+            stopped = [outcome.run_id for outcome in outcomes if not outcome.landed]
+            if stopped and self.strict:
+                raise RunStopped(f"Bad responses stopped the runs {stopped}.")
+            usable = judged.where(~F.col("run_id").isin(stopped))
             yield FetchedRuns(outcomes, record_lines(daily_records(usable, runs, self.locations, self.source)))
 
     def _pending(self, runs: DataFrame) -> DataFrame:

@@ -9,12 +9,31 @@ from isohyet.functions.measures import PRECIPITATION_CLASSES
 from isohyet.operators import gold
 from isohyet.operators.bronze import is_sound, parse_for_loading
 from isohyet.operators.frames import stack
-from isohyet.operators.quality import AcceptedValues, NotNull, Rule, Unique, check_report
+from isohyet.operators.quality import AcceptedValues, NotNull, Rule, Unique
 from isohyet.operators.silver import to_silver
+from isohyet.plans.concurrency import concurrently
 from isohyet.sources import landing
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.scratch import staged
-from isohyet.sources.tables import BRONZE, BY_CITY, DAILY_STATE, LAYER_TABLES, QUARANTINE, SILVER
+from isohyet.sources.tables import (
+    BRONZE,
+    BRONZE_LOADS,
+    BY_CITY,
+    BY_MONTH,
+    DAILY_STATE,
+    QUARANTINE,
+    SILVER,
+    Partitioning,
+    Table,
+)
+
+# A thirtieth of silver's rows. Incremental jobs merge the by-city table from these totals.
+CITY_MONTHS = Table(
+    "gold",
+    "city_month_totals",
+    gold.CITY_TOTALS,
+    Partitioning(BY_MONTH.column, "date", "trunc(first_weather_date, 'month')"),
+)
 
 LAYER_RULES: Sequence[Rule] = (
     NotNull(BRONZE.name, "weather_date"),
@@ -62,7 +81,9 @@ def publish_silver(lakehouse: Lakehouse, bronze: DataFrame) -> DataFrame:
 
 
 def publish_by_city(lakehouse: Lakehouse) -> DataFrame:
-    """Replace the by-city table from the published silver."""
+    """Replace the by-city table from the published silver, and discard monthly totals that may predate it."""
+    if lakehouse.exists(CITY_MONTHS):
+        lakehouse.replace(CITY_MONTHS, gold.city_totals(lakehouse.read(SILVER, F.lit(False))))
     return lakehouse.replace(BY_CITY, gold.by_city(lakehouse.read(SILVER)))
 
 
@@ -73,8 +94,7 @@ def publish_daily_state(lakehouse: Lakehouse) -> DataFrame:
 
 def publish_gold(lakehouse: Lakehouse) -> None:
     """Replace both gold tables from the published silver."""
-    publish_by_city(lakehouse)
-    publish_daily_state(lakehouse)
+    concurrently(lakehouse.spark, lambda: publish_by_city(lakehouse), lambda: publish_daily_state(lakehouse))
 
 
 def rebuild(lakehouse: Lakehouse, landing_folder: str, strict: bool = False) -> None:
@@ -84,17 +104,19 @@ def rebuild(lakehouse: Lakehouse, landing_folder: str, strict: bool = False) ->
 
 
 def published(lakehouse: Lakehouse) -> dict[str, DataFrame]:
-    """The four tables by name."""
-    return {table.name: lakehouse.read(table) for table in LAYER_TABLES}
+    """The four tables by name. Bronze is what the last rebuild and all incremental loads hold together."""
+    parts = [table for table in (BRONZE, BRONZE_LOADS) if lakehouse.exists(table)] or [BRONZE]
+    bronze = stack(lakehouse.read(table).select(*BRONZE.columns) for table in parts)
+    return {BRONZE.name: bronze} | {table.name: lakehouse.read(table) for table in (SILVER, BY_CITY, DAILY_STATE)}
 
 
-def require_quality(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = LAYER_RULES) -> list[Row]:
-    """Run every check and return the report, one row per rule. Raises ``ChecksFailed`` if any has failures."""
-    report = sorted(check_report(tables, rules).collect())
-    failed = [row for row in report if not row.passed]
+def require_passed(report: DataFrame) -> list[Row]:
+    """The overall verdict on a check report: its rows, one per rule, or ``ChecksFailed`` if any has failures."""
+    checks = sorted(report.collect())
+    failed = [check for check in checks if not check.passed]
     if failed:
         raise ChecksFailed(failed)
-    return report
+    return checks
 
 
 def extents(tables: Mapping[str, DataFrame]) -> DataFrame:

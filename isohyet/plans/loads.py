@@ -8,16 +8,20 @@ from isohyet.functions.exact import fingerprint
 from isohyet.functions.json_text import is_blank
 from isohyet.operators.bronze import is_sound, parse_for_loading
 from isohyet.operators.silver import has_day_key
+from isohyet.plans.concurrency import concurrently
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.scratch import materialize, staged
 from isohyet.sources.tables import BRONZE_LOADS, QUARANTINE_LOADS
 
 
-def load_lines(lakehouse: Lakehouse, lines: DataFrame, load_id: str) -> DataFrame:
-    """Store the sound lines as one load of bronze, quarantine the others, and return the loaded readings."""
-    with staged(parse_for_loading(lines), "parsed-lines") as parsed:
-        lakehouse.write_load(QUARANTINE_LOADS, parsed.where(~is_sound()), load_id)
-        return lakehouse.write_load(BRONZE_LOADS, parsed.where(is_sound()), load_id)
+def load_lines(lakehouse: Lakehouse, lines: DataFrame) -> None:
+    """Store the sound lines in bronze and the others in the quarantine, each under its ``load_id``."""
+    with staged(parse_for_loading(lines, "load_id"), "parsed-lines") as parsed:
+        concurrently(
+            lakehouse.spark,
+            lambda: lakehouse.replace_partitions(BRONZE_LOADS, parsed.where(is_sound())),
+            lambda: lakehouse.replace_partitions(QUARANTINE_LOADS, parsed.where(~is_sound())),
+        )
 
 
 def load_clean_files(lakehouse: Lakehouse, lines: DataFrame, load_id: str) -> DataFrame:

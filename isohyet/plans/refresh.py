@@ -9,7 +9,7 @@ from enum import StrEnum, auto
 from pyspark.sql import DataFrame, Row
 
 from isohyet.functions.dates import DEFAULT_DAYS_BACK
-from isohyet.operators.quality import Rule
+from isohyet.operators.quality import Rule, check_report
 from isohyet.operators.requests import single_run
 from isohyet.plans import layers
 from isohyet.plans.archive import Archive
@@ -55,7 +55,7 @@ class Refresh:
         """
         for step in self.steps(runs):
             log.info("Finished the %s step", step)
-        return layers.require_quality(layers.published(self.lakehouse), self.rules)
+        return layers.require_passed(check_report(layers.published(self.lakehouse), self.rules))
 
     def steps(self, runs: DataFrame, batches_per_write: int | None = None) -> Iterator[Step]:
         """Do everything up to the checks, yielding whenever progress has been stored."""

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from isohyet.functions.dates import file_name_of
 from isohyet.operators.frames import literal_row
 from isohyet.operators.silver import merge_actions
-from isohyet.plans import incremental
-from isohyet.plans.ingest import FetchedRuns, Ingest, RunOutcome
+from isohyet.plans import incremental, layers
+from isohyet.plans.concurrency import concurrently
+from isohyet.plans.incremental import TouchedDays
+from isohyet.plans.ingest import Ingest, RunOutcome
 from isohyet.plans.loads import load_lines
 from isohyet.sources import landing
 from isohyet.sources.lakehouse import Lakehouse
@@ -27,49 +29,61 @@ RUN_LOG = Table(
     BY_LOAD,
 )
 
+_LOAD_ID = "run-%d"
+
 
 def adopt_history(lakehouse: Lakehouse, history: DataFrame) -> None:
     """Make existing readings the first load of bronze, and build silver and gold from them."""
-    bronze = lakehouse.write_load(BRONZE_LOADS, history.withColumn("file_name", F.lit(None)), "history")
-    incremental.start_from(lakehouse, bronze)
+    concurrently(
+        lakehouse.spark,
+        lambda: lakehouse.write_load(BRONZE_LOADS, history.withColumn("file_name", F.lit(None)), "history"),
+        lambda: layers.publish_silver(lakehouse, history),
+    )
+    layers.publish_gold(lakehouse)
 
 
 def run_schedule(ingest: Ingest, lakehouse: Lakehouse, runs: DataFrame) -> DataFrame:
-    """Land and apply every run that the log does not show as finished, and return the log.
+    """Catch up on every run that the log does not show as finished, and return the log.
 
-    A run's day counts are logged before silver changes, and its ``silver_rows`` afterwards. A run that was
-    interrupted in between is applied again and keeps its counts.
+    The pending runs are landed and loaded together, each as its own batch and load. Silver and gold then take
+    them one by one. A run's day counts are logged before silver changes and its ``silver_rows`` afterwards, so
+    a run that was interrupted in between is applied again and keeps its counts.
     """
     lakehouse.create(RUN_LOG, SILVER)
     logged = {entry.run_id: entry.asDict() for entry in lakehouse.read(RUN_LOG).collect()}
     finished = [run_id for run_id, entry in logged.items() if entry["silver_rows"] is not None]
     silver_rows = lakehouse.read(SILVER).count()
-    with ingest.fetched(runs.where(~F.col("run_id").isin(finished))) as fetched:
-        for outcome in fetched.outcomes:
-            entry = {"run_id": outcome.run_id, "landed": outcome.landed, "record_count": outcome.record_count}
-            entry |= {"new_days": 0, "refetched_days": 0, "silver_rows": None}
-            if outcome.record_count:
-                readings = _land_and_load(ingest, lakehouse, fetched, outcome)
-                entry = logged.get(outcome.run_id) or entry | _count_days(lakehouse, readings)
-                _record(lakehouse, entry)
-                incremental.apply_readings(lakehouse, readings)
-                silver_rows = lakehouse.read(SILVER).count()
-            _record(lakehouse, entry | {"silver_rows": silver_rows})
+    for outcome in _land_and_load(ingest, lakehouse, runs.where(~F.col("run_id").isin(finished))):
+        entry = {"run_id": outcome.run_id, "landed": outcome.landed, "record_count": outcome.record_count}
+        entry |= {"new_days": 0, "refetched_days": 0, "silver_rows": None}
+        if outcome.record_count:
+            readings = lakehouse.read_load(BRONZE_LOADS, _LOAD_ID % outcome.run_id)
+            touched = TouchedDays.of(readings)
+            entry = logged.get(outcome.run_id) or entry | _count_days(lakehouse, readings, touched)
+            _record(lakehouse, entry)
+            incremental.apply_readings(lakehouse, readings, touched=touched)
+            silver_rows = lakehouse.read(SILVER).count()
+        _record(lakehouse, entry | {"silver_rows": silver_rows})
     return lakehouse.read(RUN_LOG)
 
 
-def _land_and_load(ingest: Ingest, lakehouse: Lakehouse, fetched: FetchedRuns, outcome: RunOutcome) -> DataFrame:
-    landing.write_batches(fetched.lines_of(fetched.in_batches([outcome.batch_name])), ingest.landing_folder)
-    lines = fetched.lines_of([outcome]).withColumn("file_name", file_name_of(F.col("batch_name")))
-    return load_lines(lakehouse, lines, f"run-{outcome.run_id}")
+def _land_and_load(ingest: Ingest, lakehouse: Lakehouse, runs: DataFrame) -> list[RunOutcome]:
+    with ingest.fetched(runs) as fetched:
+        origin = {"file_name": file_name_of(F.col("batch_name")), "load_id": F.format_string(_LOAD_ID, "run_id")}
+        concurrently(
+            lakehouse.spark,
+            lambda: landing.write_batches(fetched.lines, ingest.landing_folder),
+            lambda: load_lines(lakehouse, fetched.lines.withColumns(origin)),
+        )
+        return fetched.outcomes
 
 
-def _count_days(lakehouse: Lakehouse, readings: DataFrame) -> dict[str, int]:
-    held = lakehouse.read(SILVER, incremental.TouchedDays.of(readings).months)
+def _count_days(lakehouse: Lakehouse, readings: DataFrame, touched: TouchedDays) -> dict[str, int]:
+    held = lakehouse.read(SILVER, touched.months & touched.days)
     is_new = F.col("merge_action") == "inserted"
     counts = [F.count_if(is_new).alias("new_days"), F.count_if(~is_new).alias("refetched_days")]
     return merge_actions(held, readings).agg(*counts).first().asDict()
 
 
 def _record(lakehouse: Lakehouse, entry: dict) -> None:
-    lakehouse.write_load(RUN_LOG, literal_row(lakehouse.spark, **entry), f"run-{entry['run_id']}")
+    lakehouse.write_load(RUN_LOG, literal_row(lakehouse.spark, **entry), _LOAD_ID % entry["run_id"])

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from isohyet.operators import audits, history
 from isohyet.operators.bronze import to_bronze
+from isohyet.operators.gold import daily_state
 from isohyet.operators.locations import restate_places
 from isohyet.operators.silver import merge_actions, merge_versions, to_silver
-from isohyet.operators.gold import daily_state
 from isohyet.plans import incremental, layers, maintenance
 from isohyet.queries.workspace import Workspace
 from isohyet.schemas import DAY_KEY
@@ -49,7 +49,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lakehouse = Dataset(spark, data_dir), Workspace(spark).lakehouse
     landed = _landed_readings(data)
     actions = materialize(merge_actions(layers.publish_silver(lakehouse, data.readings()), landed), "merge-actions")
-    incremental.upsert_silver(lakehouse, landed)
+    incremental.upsert_silver(lakehouse, landed, incremental.TouchedDays.of(landed))
     merged = lakehouse.read(SILVER).join(actions, list(DAY_KEY), "left").fillna("kept", ["merge_action"])
     return merged.select(*SILVER.columns, "merge_action")
 

@@ -4,13 +4,13 @@ runs as (
     from ({{judged}}) join ingest_runs using (run_id) join weather_locations using (location_id)
     group by run_id, started_at
 ),
-records as (select origin.run_id, weather_date, location_id from ({{response_days}}) where origin.run_landed),
+records as (select origin.run_id, origin.sound, weather_date, location_id from ({{response_days}}) where origin.run_landed),
 days as (
     select turn, turn = min(turn) over (partition by weather_date, location_id) as is_new
     from (
         select 0 as turn, weather_date, location_id from weather_readings
         union
-        select turn, weather_date, location_id from records join runs using (run_id)
+        select turn, weather_date, location_id from records join runs using (run_id) where sound
     )
     where weather_date is not null and location_id is not null
 )

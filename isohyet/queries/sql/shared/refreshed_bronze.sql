@@ -1,4 +1,3 @@
 select * exclude (file_name) from ({{landed}})
 union all
-select * exclude (origin) from ({{response_days}})
-where origin.run_landed and (weather_date is not null or origin.day_text is null)
+select * exclude (origin) from ({{response_days}}) where origin.run_landed and origin.sound

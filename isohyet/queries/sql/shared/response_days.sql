@@ -16,6 +16,8 @@ select
     fetched_at as ingested_at, strftime(started_at, '%Y%m%d%H%M%S') as batch_id,
     {
         run_id: run_id, run_landed: run_landed, response_id: response_id,
-        day_index: position, day_text: daily -> 'time' ->> position
+        day_index: position, day_text: daily -> 'time' ->> position,
+        sound: (weather_date is not null or (daily -> 'time' ->> position) is null)
+            and (isinf(latitude) or isinf(longitude)) is not true
     } as origin
 from (select *, unnest(range(longest)) as position from matched where status = 'ok')

@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isohyet.plans import incremental
+from isohyet.plans.layers import publish_by_city, publish_silver
 from isohyet.queries.workspace import Workspace
 from isohyet.sources import replay
 from isohyet.sources.datasets import Dataset
@@ -28,7 +28,8 @@ def incremental_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The by-city summary of the loaded history, kept current as files land."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
-    incremental.start_from(workspace.lakehouse, data.readings(), marts=[BY_CITY])
+    publish_silver(workspace.lakehouse, data.readings())
+    publish_by_city(workspace.lakehouse)
     for lines in replay.deliver_files(data.table("landing_lines"), workspace.landing_folder):
         layers.lines_to_gold(lines, workspace.lakehouse, workspace.runner, marts=[BY_CITY])
     return workspace.lakehouse.read(BY_CITY)

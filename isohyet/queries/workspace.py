@@ -8,6 +8,7 @@ from isohyet.plans.archive import Archive
 from isohyet.sources import filesystem, landing
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.scratch import new_folder
+from isohyet.sources.tables import LAYERS
 from isohyet.streaming.runner import StreamRunner
 
 
@@ -16,7 +17,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         root, suffix = new_folder(spark, "workspace"), uuid.uuid4().hex[:12]
-        namespaces = {layer: f"{layer}_{suffix}" for layer in ("bronze", "silver", "gold")}
+        namespaces = {layer: f"{layer}_{suffix}" for layer in LAYERS}
         self.lakehouse = Lakehouse(spark, filesystem.join(root, "tables"), namespaces=namespaces)
         self.landing_folder = filesystem.join(root, "landing")
         self.archive = Archive(filesystem.join(root, "archive"), prefix="/raw/weather/")

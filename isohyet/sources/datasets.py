@@ -10,7 +10,7 @@ from isohyet.functions.dates import RAW_SUFFIX
 from isohyet.sources import filesystem
 
 # Declaring these saves a job per read. Other tables are read with the schema that they were written with.
-_DECLARED = {
+INPUT_SCHEMAS = {
     "weather_readings": schemas.BRONZE,
     "api_responses": {"response_id": "bigint", **schemas.RESPONSE},
     "ingest_runs": {"run_id": "bigint", "started_at": "timestamp_ntz", "run_kind": "string", "days_back": "int"},
@@ -33,8 +33,8 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         """One table, by name."""
         reader = self.spark.read
-        if name in _DECLARED:
-            reader = reader.schema(schemas.ddl(_DECLARED[name]))
+        if name in INPUT_SCHEMAS:
+            reader = reader.schema(schemas.ddl(INPUT_SCHEMAS[name]))
         return reader.parquet(filesystem.join(self.folder, f"{name}.parquet"))
 
     def readings(self) -> DataFrame:

@@ -37,6 +37,10 @@ class Lakehouse:
         """The folder that holds the table's files."""
         return filesystem.join(self._namespace_folder(table), table.name)
 
+    def exists(self, table: Table) -> bool:
+        """Whether the table has been created, by this session or an earlier one."""
+        return self._is_registered(table) or self._has_files(table)
+
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """The table's declared columns. ``where`` may also name the partition column, to prune by it."""
         if not self._is_registered(table) and self._has_files(table):

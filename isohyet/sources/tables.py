@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from isohyet import schemas
 from isohyet.schemas import Schema
 
+LAYERS = ("bronze", "silver", "gold")
+
 
 @dataclass(frozen=True)
 class Partitioning:

@@ -27,8 +27,12 @@ SET_ASIDE = Table("bronze", "set_aside_responses", {"response_id": "bigint", **R
 
 def lines_to_bronze(lines: DataFrame, lakehouse: Lakehouse, runner: StreamRunner) -> None:
     """Add the lines of each newly landed file to bronze, once, and quarantine the unsound ones."""
+
+    def load(delivery: DataFrame, load_id: str) -> None:
+        load_lines(lakehouse, delivery.withColumn("load_id", F.lit(load_id)))
+
     lakehouse.create(BRONZE_LOADS, QUARANTINE_LOADS)
-    runner.each_delivery(lines, lambda delivery, load_id: load_lines(lakehouse, delivery, load_id))
+    runner.each_delivery(lines.select("file_name", "line_text"), load)
 
 
 def readings_to_gold(
@@ -63,7 +67,8 @@ def responses_to_silver(
             lakehouse.write_load(SET_ASIDE, judged.where(F.isnotnull("reason")), load_id)
             records = daily_records(judged, runs, locations, Ingest.source)
             readings = records.withColumn("weather_date", parse_date(F.col("time")))
-            incremental.upsert_silver(lakehouse, readings, RESPONSE_SILVER, [*VERSION, *_RESPONSE_ORDER])
+            touched = incremental.TouchedDays.of(readings)
+            incremental.upsert_silver(lakehouse, readings, touched, RESPONSE_SILVER, [*VERSION, *_RESPONSE_ORDER])
 
     lakehouse.create(RESPONSE_SILVER, SET_ASIDE)
     runner.each_delivery(responses, apply)

@@ -61,3 +61,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     expected = run_sql(sql, folder)
     assert result.columns == expected.column_names
     assert_same_rows(result, tuples(expected))
+
+
+def stored_files(folder: str | Path) -> set[tuple[str, int]]:
+    """The data files under a local folder, with the times they were written."""
+    return {(str(path.relative_to(folder)), path.stat().st_mtime_ns) for path in Path(folder).rglob("part-*")}
