@@ -10,7 +10,8 @@ _NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text holds nothing but white space."""
-    return F.regexp_like(text, F.lit(r"(?U)\A\s*+\z"))
+    # A pattern has to decode the whole text first. The brace settles nearly every line without that.
+    return ~F.startswith(text, F.lit("{")) & F.regexp_like(text, F.lit(r"(?U)\A\s*+\z"))
 
 
 def enclose_and_parse(text: Column, object_type: str, allow_nan: bool) -> Column:
@@ -39,19 +40,24 @@ def sole_object(enclosed: Column) -> Column:
 
 def last_entries(fields: Column) -> Column:
     """The entries of a parsed JSON map. Where a key is repeated, its last value counts."""
-    keys = F.map_keys(fields)
-    return F.filter(
-        F.map_entries(fields),
-        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"]),
-    )
+    keys, entries = F.map_keys(fields), F.map_entries(fields)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(F.filter(entries, is_last))
+
+
+def variant_kind(value: Column) -> Column:
+    """The outermost SQL type of a variant, such as ``STRING``, ``DECIMAL(3,1)`` or ``ARRAY``. Null is ``VOID``."""
+    return F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: null, boolean, number, string, array or object."""
-    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+def json_type(kind: Column) -> Column:
+    """The JSON name of a ``variant_kind``: null, boolean, number, string, array or object."""
     return (
-        F.when(value.isNull() | (sql_type == "VOID"), "null")
-        .when(sql_type.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(sql_type))
+        F.when(kind == "VOID", "null")
+        .when(kind.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(kind))
         .otherwise("number")
     )
 

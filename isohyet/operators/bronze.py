@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import parse_date, parse_timestamp
-from isohyet.functions.json_text import enclose_and_parse, field_text, is_blank, json_type, parse_number, sole_object
+from isohyet.functions.json_text import enclose_and_parse, field_text, is_blank, parse_number, sole_object, variant_kind
 from isohyet.operators.frames import computed_once
 from isohyet.operators.raw_lines import with_json_fields
 from isohyet.schemas import BRONZE, RAW, RAW_NAMES
@@ -45,11 +45,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         text = F.col(f"_raw.{field}")
         values.append(conversion.convert(text).alias(column))
         if conversion.failure:
-            lost = text.isNotNull() & F.isnull(f"_typed.{column}")
-            failures.append(F.when(lost, f"{field}:{conversion.failure}"))
+            failures.append(F.when(text.isNotNull() & F.isnull(column), f"{field}:{conversion.failure}"))
 
+    typed = parsed.select(*lines.columns, *values, "_raw")
     reason = F.when(F.isnull("_raw"), _NOT_JSON).otherwise(F.nullif(F.concat_ws(",", *failures), F.lit("")))
-    return computed_once(parsed, "_typed", F.struct(*values)).select(*lines.columns, "_typed.*", reason.alias("reason"))
+    return computed_once(typed, "reason", reason).drop("_raw")
 
 
 def parse_for_loading(lines: DataFrame, *carried: str) -> DataFrame:
@@ -81,6 +81,6 @@ def cast_failures(lines: DataFrame) -> DataFrame:
             "field_name",
             "file_name",
             F.substring_index("failure", ":", -1).alias("reason"),
-            F.when(json_type(value) == "string", value.cast("string")).alias("bad_text"),
+            F.when(variant_kind(value) == "STRING", value.cast("string")).alias("bad_text"),
         )
     )

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.measures import differs, finite, precipitation_class
 from isohyet.operators.ordering import LARGE_GROUP_ROWS, Numbering, by_group_size
-from isohyet.operators.silver import classify, has_day_key, newest_first, newest_versions, version_stamp
+from isohyet.operators.silver import classify, has_day_key, newest_first
 from isohyet.schemas import DAY_KEY, MEASURES, PLACE, READING_KEY, SILVER, VERSION
 
 
@@ -36,10 +36,15 @@ def change_history(readings: DataFrame, large_group_rows: int = LARGE_GROUP_ROWS
     return by_group_size(_versions(readings), DAY_KEY, _revisions, large_group_rows)
 
 
-def _revisions(versions: DataFrame, number: Numbering) -> DataFrame:
+def _oldest_first(versions: DataFrame, number: Numbering) -> DataFrame:
+    """Number each day's versions, counting copies once, with the ``measures`` of the versions around them."""
     distinct = versions.distinct().select(*READING_KEY, F.struct(*MEASURES).alias("measures"))
+    return number(distinct, DAY_KEY, VERSION, carry="measures")
+
+
+def _revisions(versions: DataFrame, number: Numbering) -> DataFrame:
     changes = (
-        number(distinct, DAY_KEY, VERSION, carry="measures")
+        _oldest_first(versions, number)
         .where(differs(F.col("measures"), F.col("previous")))
         .select(
             *READING_KEY,
@@ -77,32 +82,19 @@ def series_as_of(readings: DataFrame, as_of: datetime) -> DataFrame:
     return then.select(*SILVER, differs(F.struct(*MEASURES), F.col("measures")).alias("revised_later"))
 
 
-def revision_sizes(readings: DataFrame) -> DataFrame:
+def revision_sizes(readings: DataFrame, large_group_rows: int = LARGE_GROUP_ROWS) -> DataFrame:
     """How far superseded versions lie from the final reading, by the day's age when they were fetched."""
-    versions = _versions(readings)
-    final = newest_versions(versions).select(
-        *DAY_KEY, version_stamp().alias("final_stamp"), F.struct(*MEASURES).alias("final")
-    )
-    superseded = (
-        versions.where(F.isnotnull("ingested_at"))
-        .join(final.hint("merge"), list(DAY_KEY))
-        .where(differs(version_stamp(), F.col("final_stamp")))
-    )
 
-    def error(measure: str):
-        return F.abs(finite(measure) - finite(f"final.{measure}"))
-
-    compared = superseded.select(
-        *READING_KEY,
-        differs(F.struct(*MEASURES), F.col("final")).alias("changed"),
-        (precipitation_class("precipitation_sum") != precipitation_class("final.precipitation_sum")).alias("reclassed"),
-        error("temperature_2m_mean").alias("temperature_error"),
-        error("precipitation_sum").alias("precipitation_error"),
-    ).distinct()
-    return compared.groupBy(F.datediff(F.col("ingested_at").cast("date"), "weather_date").alias("age_days")).agg(
+    def error(measure: str) -> Column:
+        return F.abs(finite(f"measures.{measure}") - finite(f"final.{measure}"))
+
+    numbered = by_group_size(_versions(readings), DAY_KEY, _oldest_first, large_group_rows)
+    superseded = numbered.where((F.col("position") < F.col("group_size")) & F.isnotnull("ingested_at"))
+    reclassed = precipitation_class("measures.precipitation_sum") != precipitation_class("final.precipitation_sum")
+    return superseded.groupBy(F.datediff(F.col("ingested_at").cast("date"), "weather_date").alias("age_days")).agg(
         F.count("*").alias("versions"),
-        F.count_if("changed").alias("changed_versions"),
-        F.count_if("reclassed").alias("class_changes"),
-        F.avg("temperature_error").alias("mean_temperature_error"),
-        F.avg("precipitation_error").alias("mean_precipitation_error"),
+        F.count_if(differs(F.col("measures"), F.col("final"))).alias("changed_versions"),
+        F.count_if(reclassed).alias("class_changes"),
+        F.avg(error("temperature_2m_mean")).alias("mean_temperature_error"),
+        F.avg(error("precipitation_sum")).alias("mean_precipitation_error"),
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isohyet.operators.frames import join_null_safe
@@ -10,7 +10,7 @@ from isohyet.sources.scratch import materialize
 
 Numbering = Callable[..., DataFrame]
 
-LARGE_GROUP_ROWS = 200_000
+LARGE_GROUP_ROWS = 100_000
 # A group of the size above shows up about this often in the probe, enough not to be overlooked.
 _PROBE_HITS = 100
 
@@ -38,16 +38,17 @@ def number_small_groups(
 
     Adds ``position``, which counts from 1, and ``group_size``. With ``weight``, a row counts that many times
     and ``position`` is the running total. With ``carry``, ``previous`` and ``following`` hold that column's
-    values in the adjacent rows.
+    values in the adjacent rows, and ``final`` its value in the group's last row.
     """
     ordered = Window.partitionBy(*keys).orderBy(*order)
     size = F.sum(weight) if weight else F.count("*")
-    columns = {
-        "position": size.over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "group_size": size.over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    }
+    columns = {"position": size.over(_so_far(ordered)), "group_size": size.over(_whole(ordered))}
     if carry:
-        columns |= {"previous": F.lag(carry).over(ordered), "following": F.lead(carry).over(ordered)}
+        columns |= {
+            "previous": F.lag(carry).over(ordered),
+            "following": F.lead(carry).over(ordered),
+            "final": F.last(carry).over(_whole(ordered)),
+        }
     return rows.withColumns(columns)
 
 
@@ -60,8 +61,8 @@ def number_large_groups(
 ) -> DataFrame:
     """The same result as ``number_small_groups``, with every group spread over the cluster.
 
-    The rows are cut into consecutive slices of about equal size and numbered within each. One summary row
-    per group and slice then tells each slice what lies before and after it. ``keys`` may be empty.
+    The rows are cut into consecutive slices of about equal size and numbered within each. Where a cut runs
+    through a group, the numbers are then corrected by what lies in the group's other slices.
     """
     # The input partition breaks ties, so that even a flood of identical rows is cut into slices.
     sliced = (
@@ -73,24 +74,52 @@ def number_large_groups(
     slice_key = [*keys, "_slice"]
     numbered = materialize(number_small_groups(sliced, slice_key, order, weight, carry), "slices")
 
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    summary = [F.max("position").alias("_size")]
-    surroundings = [
-        (F.sum("_size").over(across) - F.col("_size")).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy(*keys)).alias("_total"),
-    ]
-    corrected = {"position": F.col("_offset") + F.col("position"), "group_size": F.col("_total")}
+    corrected = {
+        "position": F.col("position") + F.coalesce("_offset", F.lit(0)),
+        "group_size": F.coalesce("_total", "group_size"),
+    }
     if carry:
-        summary += [F.min_by(carry, "position").alias("_first"), F.max_by(carry, "position").alias("_last")]
-        surroundings += [F.lag("_last").over(across).alias("_before"), F.lead("_first").over(across).alias("_after")]
         opens_slice = F.col("position") == (F.col(weight) if weight else 1)
         closes_slice = F.col("position") == F.col("group_size")
         corrected |= {
             "previous": F.when(opens_slice, F.col("_before")).otherwise(F.col("previous")),
             "following": F.when(closes_slice, F.col("_after")).otherwise(F.col("following")),
+            "final": F.when(F.isnotnull("_total"), F.col("_final")).otherwise(F.col("final")),
         }
-    slices = numbered.groupBy(*slice_key).agg(*summary).select(*slice_key, *surroundings)
-    return join_null_safe(numbered, slices, slice_key).withColumns(corrected).select(*numbered.columns).drop("_slice")
+    cut_groups = F.broadcast(_cut_groups(numbered, keys, carry))
+    joined = join_null_safe(numbered, cut_groups, slice_key, "left")
+    return joined.withColumns(corrected).select(*numbered.columns).drop("_slice")
+
+
+def _cut_groups(numbered: DataFrame, keys: Sequence[str], carry: str | None) -> DataFrame:
+    """What surrounds each part of a group that spans several slices.
+
+    Only a slice's first and last group can be cut, so this has at most two rows per shuffle partition,
+    whatever the size of the data.
+    """
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    summary = [F.max("position").alias("_size")]
+    surroundings = [
+        (F.sum("_size").over(_so_far(across)) - F.col("_size")).alias("_offset"),
+        F.sum("_size").over(_whole(across)).alias("_total"),
+    ]
+    if carry:
+        summary += [F.min_by(carry, "position").alias("_first"), F.max_by(carry, "position").alias("_last")]
+        surroundings += [
+            F.lag("_last").over(across).alias("_before"),
+            F.lead("_first").over(across).alias("_after"),
+            F.last("_last").over(_whole(across)).alias("_final"),
+        ]
+    parts = numbered.groupBy(*keys, "_slice").agg(*summary).select(*keys, "_slice", "_size", *surroundings)
+    return parts.where(F.col("_size") < F.col("_total"))
+
+
+def _so_far(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def by_group_size(
@@ -102,25 +131,26 @@ def by_group_size(
     """Apply ``step`` to all rows, handing it the numbering that suits the size of their group.
 
     A probe of the non-null ``keys`` finds the large groups. It only picks the route: both give the same result.
+    Small groups reach ``step`` partitioned by their keys, so it needs no further shuffle for them.
     """
     share = min(1.0, _PROBE_HITS / large_group_rows)
     probed = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
     large = probed.where(F.col("count") >= share * large_group_rows).select(*keys)
     if large.isEmpty():
-        return step(rows, number_small_groups)
+        return step(rows.repartition(*keys), number_small_groups)
     large = materialize(large, "large-groups")
-    return step(rows.join(large, list(keys), "left_anti"), number_small_groups).unionByName(
-        step(rows.join(large, list(keys), "left_semi"), number_large_groups)
-    )
+    of_small_groups = rows.join(large, list(keys), "left_anti").repartition(*keys)
+    of_large_groups = rows.join(large, list(keys), "left_semi")
+    return step(of_small_groups, number_small_groups).unionByName(step(of_large_groups, number_large_groups))
 
 
 def rank_all(rows: DataFrame, columns: Sequence[str], order: Sequence[Column], rank: str) -> DataFrame:
     """Add the rank of each row in the whole table, where ``order`` sorts by ``columns``.
 
-    Equal rows share a rank and the next is skipped. Only the distinct values are ranked.
+    Equal rows share a rank and the next is skipped. Only the distinct values are ranked, as one large group.
     """
-    values = rows.groupBy(*columns).agg(F.count("*").alias("_ties"))
-    ranks = number_large_groups(values, [], order, weight="_ties").select(
+    values = rows.groupBy(*columns).agg(F.count("*").alias("_ties")).withColumn("_group", F.lit(0))
+    ranks = number_large_groups(values, ["_group"], order, weight="_ties").select(
         *columns, (F.col("position") - F.col("_ties") + 1).alias(rank)
     )
     return join_null_safe(rows, ranks, columns).select(rank, *rows.columns)

@@ -10,6 +10,8 @@ from isohyet.schemas import MEASURES
 
 OK, EMPTY = "ok", "empty"
 FIRST_ERROR_STATUS = 400
+# The arrays are variants because a typed read would take a number for a day, and lose unexpected variables.
+PAYLOAD = "struct<daily: map<string, variant>>"
 
 _DAYS = "time"
 _ARRAY_OF_TEXT = r"\AARRAY<(?:STRING|VOID)>\z"
@@ -22,9 +24,11 @@ def transport_failure() -> Column:
     return F.when(status.isNull(), "no_answer").when(status >= FIRST_ERROR_STATUS, "http_error")
 
 
-def _is_well_typed(entry: Column) -> Column:
-    found = F.coalesce(F.schema_of_variant(entry["value"]), F.lit("VOID"))
-    return F.when(entry["key"] == _DAYS, found.rlike(_ARRAY_OF_TEXT)).otherwise(found.rlike(_ARRAY_OF_NUMBERS))
+def _length_if_well_typed(entry: Column) -> Column:
+    """The length of one array of ``daily``, or null unless it holds what its name calls for."""
+    found = F.schema_of_variant(entry["value"])
+    well_typed = F.when(entry["key"] == _DAYS, found.rlike(_ARRAY_OF_TEXT)).otherwise(found.rlike(_ARRAY_OF_NUMBERS))
+    return F.when(well_typed, F.array_size(F.try_variant_get(entry["value"], "$", "array<variant>")))
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
@@ -34,44 +38,43 @@ def judge_responses(responses: DataFrame) -> DataFrame:
       of days and numbers), ``ragged`` (arrays of unequal length), ``empty`` or ``ok``.
     * ``day_count``: the length of the arrays, for the last two.
     * ``missing_fields``: the expected arrays that an ``ok`` response lacks.
-    * ``days`` and ``variables``: the ``time`` array, and a map of all other arrays, expected or not.
+    * ``days`` and ``variables``: the ``time`` array, and a map of all other arrays, expected or not. Converting
+      them is half the work, and is skipped for a caller that only reads the verdict.
     """
-    enclosed = enclose_and_parse(F.col("response_body"), "struct<daily: map<string, variant>>", allow_nan=False)
+    enclosed = enclose_and_parse(F.col("response_body"), PAYLOAD, allow_nan=False)
     parsed = computed_once(responses, "_enclosed", enclosed).withColumn("_body", sole_object(F.col("_enclosed")))
     parsed = computed_once(parsed, "_entries", F.coalesce(last_entries(F.col("_body.daily")), F.array()))
+    parsed = computed_once(parsed, "_lengths", F.transform("_entries", _length_if_well_typed))
 
-    arrays = F.map_from_entries("_entries")
-    content = F.struct(
-        (F.isnotnull("_body") & F.forall("_entries", _is_well_typed)).alias("well_formed"),
-        F.try_variant_get(F.try_element_at(arrays, F.lit(_DAYS)), "$", "array<string>").alias("days"),
-        F.transform_values(
-            F.map_filter(arrays, lambda name, _: name != _DAYS),
-            lambda _, values: F.try_variant_get(values, "$", "array<double>"),
-        ).alias("variables"),
-    )
-    parsed = computed_once(parsed, "_content", content)
-
-    days, variables = F.col("_content.days"), F.col("_content.variables")
-    lengths = F.array_append(F.transform(F.map_values(variables), F.array_size), F.array_size(days))
-    longest = F.coalesce(F.array_max(lengths), F.lit(0))
+    longest = F.coalesce(F.array_max("_lengths"), F.lit(0))
     status = F.coalesce(
         transport_failure(),
-        F.when(~F.col("_content.well_formed"), "malformed")
-        .when(F.array_min(lengths) < longest, "ragged")
+        F.when(F.isnull("_body") | F.exists("_lengths", F.isnull), "malformed")
+        .when(F.array_min("_lengths") < longest, "ragged")
         .when(longest == 0, EMPTY)
         .otherwise(OK),
     )
     missing = F.array_join(F.array_except(F.lit(sorted([_DAYS, *MEASURES])), F.col("_entries.key")), ",")
+    arrays = F.map_from_entries("_entries")
+    variables = F.transform_values(
+        F.map_filter(arrays, lambda name, _: name != _DAYS),
+        lambda _, values: F.try_variant_get(values, "$", "array<double>"),
+    )
     return parsed.withColumn("status", status).select(
         *(column for column in responses.columns if column != "response_body"),
         "status",
-        F.when(F.col("status").isin(OK, EMPTY), longest).alias("day_count"),
+        F.when(is_usable(), longest).alias("day_count"),
         F.when(F.col("status") == OK, missing).alias("missing_fields"),
-        days,
-        variables,
+        F.try_variant_get(F.try_element_at(arrays, F.lit(_DAYS)), "$", "array<string>").alias("days"),
+        variables.alias("variables"),
     )
 
 
+def is_usable() -> Column:
+    """Whether a judged response lets its run go on."""
+    return F.col("status").isin(OK, EMPTY)
+
+
 def explode_days(judged: DataFrame) -> DataFrame:
     """One row per ``ok`` response and ``day_index``, with ``time`` and the six measures, null where absent."""
     arrays = [F.col("days").alias(_DAYS), *(F.try_element_at("variables", F.lit(m)).alias(m) for m in MEASURES)]

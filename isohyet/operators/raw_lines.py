@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import batch_id_of, batch_name_of, format_timestamp
-from isohyet.functions.json_text import enclose_and_parse, json_line, json_type, last_entries, sole_object
+from isohyet.functions.json_text import enclose_and_parse, json_line, json_type, last_entries, sole_object, variant_kind
 from isohyet.functions.measures import finite
 from isohyet.operators.frames import computed_once
 from isohyet.operators.locations import attach_locations
@@ -28,16 +28,18 @@ def daily_records(judged: DataFrame, runs: DataFrame, locations: DataFrame, sour
 def record_lines(records: DataFrame) -> DataFrame:
     """The ``run_id``, ``batch_name`` and ``line_text`` of each daily record."""
     fields = records.select("time", *MEASURES, *LOCATION, "source", "source_url", *VERSION).dtypes
-    return records.select("run_id", _batch_name(), _line_text(dict(fields)))
+    return records.select("run_id", batch_name(), _line_text(dict(fields)))
 
 
 def reading_lines(readings: DataFrame) -> DataFrame:
     """The ``batch_name`` and ``line_text`` of typed readings, with whatever columns they have.
 
-    Strict JSON has no NaN or infinity, so these are written as null.
+    Strict JSON has no NaN or infinity, so these are written as null. A batch's rows are brought together while
+    they are still typed and small, and a batch too large for one task is split.
     """
     strict = {name: finite(name) for name, sql_type in readings.dtypes if sql_type == "double"}
-    return readings.withColumns(strict).select(_batch_name(), _line_text(dict(readings.dtypes)))
+    by_batch = readings.withColumns(strict).select("*", batch_name()).hint("rebalance", "batch_name")
+    return by_batch.select("batch_name", _line_text(dict(readings.dtypes)))
 
 
 def read_fields(lines: DataFrame, schema: Schema = RAW) -> DataFrame:
@@ -46,7 +48,8 @@ def read_fields(lines: DataFrame, schema: Schema = RAW) -> DataFrame:
     return computed_once(lines, "_record", record).select(*lines.columns, "_record.*")
 
 
-def _batch_name() -> Column:
+def batch_name() -> Column:
+    """The batch that a row is written to. Only a well-formed id may become part of a path."""
     batch_id = F.col("batch_id")
     return batch_name_of(F.when(batch_id.rlike(r"\A\d{14}\z"), batch_id).otherwise("unknown")).alias("batch_name")
 
@@ -69,16 +72,16 @@ def with_json_fields(lines: DataFrame) -> DataFrame:
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Which fields the lines really hold, with which JSON types, how often and since when."""
-    return (
+    per_file = (
         with_json_fields(lines)
         .select("file_name", "landed_at", F.inline("fields"))
-        .groupBy(F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("file_name").alias("file_count"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
-        )
-        .withColumn("declared", F.col("field_name").isin(*RAW))
-        .select("field_name", "json_type", "declared", "line_count", "file_count", "first_landed_at", "last_landed_at")
+        .groupBy("file_name", F.col("key").alias("field_name"), variant_kind(F.col("value")).alias("kind"))
+        .agg(F.count("*").alias("lines"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+    )
+    return per_file.groupBy("field_name", json_type(F.col("kind")).alias("json_type")).agg(
+        F.col("field_name").isin(*RAW).alias("declared"),
+        F.sum("lines").alias("line_count"),
+        F.count_distinct("file_name").alias("file_count"),
+        F.min("first").alias("first_landed_at"),
+        F.max("last").alias("last_landed_at"),
     )

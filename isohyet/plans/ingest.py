@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import batch_id_of, batch_name_of
-from isohyet.operators.payloads import EMPTY, OK, judge_responses, transport_failure
-from isohyet.operators.raw_lines import daily_records, reading_lines, record_lines
+from isohyet.operators.payloads import is_usable, judge_responses, transport_failure
+from isohyet.operators.raw_lines import batch_name, daily_records, reading_lines, record_lines
 from isohyet.operators.requests import Service, plan_requests
 from isohyet.sources import landing
 from isohyet.sources.scratch import materialize, staged
@@ -113,7 +113,7 @@ class Ingest:
 
 def _outcomes(judged: DataFrame, runs: DataFrame) -> list[RunOutcome]:
     """One outcome for each run of the calendar that has responses."""
-    bad = F.count_if(~F.col("status").isin(OK, EMPTY))
+    bad = F.count_if(~is_usable())
     tallies = (
         judged.groupBy("run_id")
         .agg(bad.alias("bad"), F.when(bad == 0, F.sum("day_count")).otherwise(0).alias("records"))
@@ -132,6 +132,5 @@ def _outcomes(judged: DataFrame, runs: DataFrame) -> list[RunOutcome]:
 
 def export_readings(readings: DataFrame, folder: str) -> DataFrame:
     """Write typed readings as landing-format batches and return each batch's ``record_count``."""
-    lines = reading_lines(readings)
-    landing.write_batches(lines.hint("rebalance", "batch_name"), folder)
-    return lines.groupBy("batch_name").agg(F.count("*").alias("record_count"))
+    landing.write_batches(reading_lines(readings), folder)
+    return readings.groupBy(batch_name()).agg(F.count("*").alias("record_count"))

@@ -47,7 +47,7 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the requests of the recorded scheduled runs through a transport, and keep one outcome for each."""
     data = Dataset(spark, data_dir)
-    recorded = data.table("api_responses")
+    recorded = data.responses()
     runs = data.runs().where(F.col("run_kind") == "scheduled").join(recorded.select("run_id").distinct(), "run_id")
     outcomes = fetch(requests.plan_requests(runs, data.locations()), RecordedTransport(recorded))
     return outcomes.select("run_id", "location_id", "outcome", "http_status", "response_body")
@@ -84,7 +84,7 @@ def export_raw_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the landing folder twice, as a rerun would, and list what the archive then holds."""
-    workspace = Workspace.with_landed(Dataset(spark, data_dir).table("landing_lines"))
+    workspace = Workspace.with_landed(Dataset(spark, data_dir).landing_lines())
     for _ in range(2):
         workspace.archive.store(spark, workspace.landing_folder)
     return workspace.archive.inventory(spark)

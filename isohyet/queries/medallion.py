@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 def bronze_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the typed bronze table from the landed files, quarantining the lines that do not convert."""
-    workspace = Workspace.with_landed(Dataset(spark, data_dir).table("landing_lines"))
+    workspace = Workspace.with_landed(Dataset(spark, data_dir).landing_lines())
     return layers.publish_bronze(workspace.lakehouse, workspace.landing_folder)
 
 
@@ -67,7 +67,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all four tables from the landed files, once more over themselves, and read the daily state table."""
-    workspace = Workspace.with_landed(Dataset(spark, data_dir).table("landing_lines"))
+    workspace = Workspace.with_landed(Dataset(spark, data_dir).landing_lines())
     for _ in range(2):
         layers.rebuild(workspace.lakehouse, workspace.landing_folder)
     return workspace.lakehouse.read(DAILY_STATE)
@@ -76,7 +76,7 @@ def rebuild_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, archive, rebuild and check. Returns the by-city table with the number of failed checks."""
     data = Dataset(spark, data_dir)
-    refresh = _refresh(data, Workspace.with_landed(data.table("landing_lines")))
+    refresh = _refresh(data, Workspace.with_landed(data.landing_lines()))
     failed_checks = _run_to_the_end(refresh, data.runs())
     return refresh.lakehouse.read(BY_CITY).withColumn("failed_checks", F.lit(failed_checks).cast("bigint"))
 
@@ -84,7 +84,7 @@ def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the refresh after its first batch and after bronze, finish it, and measure the result."""
     data = Dataset(spark, data_dir)
-    workspace = Workspace.with_landed(data.table("landing_lines"))
+    workspace = Workspace.with_landed(data.landing_lines())
     for stop_after, batches_per_write in ((Step.LANDING, 1), (Step.BRONZE, None)):
         with closing(_refresh(data, workspace).steps(data.runs(), batches_per_write)) as steps:
             for step in steps:
@@ -106,7 +106,7 @@ def daily_refresh_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild bronze and silver in an empty workspace that has nothing but the archive."""
-    lost, recovered = Workspace.with_landed(Dataset(spark, data_dir).table("landing_lines")), Workspace(spark)
+    lost, recovered = Workspace.with_landed(Dataset(spark, data_dir).landing_lines()), Workspace(spark)
     lost.archive.store(spark, lost.landing_folder)
     lost.archive.restore(spark, recovered.landing_folder)
     bronze = layers.publish_bronze(recovered.lakehouse, recovered.landing_folder)

@@ -20,7 +20,7 @@ from isohyet.streaming import alerts, layers, monitors, readings
 def incremental_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, loaded from the landing folder as files arrive, each exactly once."""
     workspace = Workspace(spark)
-    for lines in replay.deliver_files(Dataset(spark, data_dir).table("landing_lines"), workspace.landing_folder):
+    for lines in replay.deliver_files(Dataset(spark, data_dir).landing_lines(), workspace.landing_folder):
         layers.lines_to_bronze(lines, workspace.lakehouse, workspace.runner)
     return workspace.lakehouse.read(BRONZE_LOADS)
 
@@ -30,7 +30,7 @@ def stream_gold_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
     publish_silver(workspace.lakehouse, data.readings())
     publish_by_city(workspace.lakehouse)
-    for lines in replay.deliver_files(data.table("landing_lines"), workspace.landing_folder):
+    for lines in replay.deliver_files(data.landing_lines(), workspace.landing_folder):
         layers.lines_to_gold(lines, workspace.lakehouse, workspace.runner, marts=[BY_CITY])
     return workspace.lakehouse.read(BY_CITY)
 
@@ -38,7 +38,7 @@ def stream_gold_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_responses_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series, carried straight from the service's responses."""
     data = Dataset(spark, data_dir)
-    lakehouse = _backtest(layers.responses_to_silver, data.table("api_responses"), data.runs(), data.locations())
+    lakehouse = _backtest(layers.responses_to_silver, data.responses(), data.runs(), data.locations())
     return lakehouse.read(layers.RESPONSE_SILVER).drop("response_id", "day_index")
 
 
@@ -64,14 +64,14 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather service's failure rate in sliding half-hour windows."""
-    responses = Dataset(spark, data_dir).table("api_responses")
+    responses = Dataset(spark, data_dir).responses()
     return _backtest(monitors.monitor_error_rate, responses).read(monitors.ERROR_RATE)
 
 
 def stream_fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed requests grouped into outages per country."""
     data = Dataset(spark, data_dir)
-    return _backtest(monitors.monitor_outages, data.table("api_responses"), data.locations()).read(monitors.OUTAGES)
+    return _backtest(monitors.monitor_outages, data.responses(), data.locations()).read(monitors.OUTAGES)
 
 
 def _backtest(job: Callable[..., None], table: DataFrame, *lookups: DataFrame) -> Lakehouse:

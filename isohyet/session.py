@@ -1,16 +1,21 @@
-"""A Spark session with the settings the jobs run best under. Results do not depend on any of them."""
+"""The Spark settings that the jobs run best under. No result depends on any of them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs a later aggregation its own shuffle.
+# Settings that a running session can still take.
+TUNING = {
+    # Readings shrink more than twentyfold in Parquet. Judged by its bytes on disk, a table of millions of rows
+    # would pass for broadcastable, and minutes of work would pass for a single task.
+    "spark.sql.sources.fileCompressionFactor": "20",
+    "spark.sql.files.openCostInBytes": "256k",
+    # Split a hot join key even where that costs a later aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Readings shrink about fiftyfold in Parquet, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "512k",
+}
+
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # A refresh runs many plans over and over; keep their generated classes compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -20,5 +25,13 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("isohyet").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("isohyet").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Fill in those ``TUNING`` settings that the session leaves unset. Whatever its owner has chosen stays."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

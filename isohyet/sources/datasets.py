@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from isohyet import schemas
 from isohyet.functions.dates import RAW_SUFFIX
+from isohyet.session import tune
 from isohyet.sources import filesystem
 
 # Declaring these saves a job per read. Other tables are read with the schema that they were written with.
@@ -25,11 +26,14 @@ INPUT_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """A snapshot of a deployment's inputs."""
+    """A snapshot of a deployment's inputs. Opening one tunes the session for tables that compress as these do."""
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def table(self, name: str) -> DataFrame:
         """One table, by name."""
         reader = self.spark.read
@@ -54,19 +58,13 @@ class Dataset:
         return self.table("ingest_runs")
 
     def responses(self) -> DataFrame:
-        """The recorded answers of the weather service, ready to be parsed."""
-        return self._spread(self.table("api_responses"))
+        """The recorded answers of the weather service."""
+        return self.table("api_responses")
 
     def landing_lines(self) -> DataFrame:
-        """The landing folder as one row per line, ready to be parsed."""
-        return self._spread(self.table("landing_lines"))
+        """The landing folder as one row per line."""
+        return self.table("landing_lines")
 
     def raw_lines(self) -> DataFrame:
         """The landed lines of finished raw files."""
         return self.landing_lines().where(F.col("file_name").endswith(RAW_SUFFIX))
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        # JSON text compresses so well that minutes of parsing can fit in one input split. Tables with
-        # enough splits of their own are not shuffled.
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, rows.columns[0])
