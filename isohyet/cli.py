@@ -9,19 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.functions.dates import DEFAULT_DAYS_BACK
 from isohyet.operators import gold
+from isohyet.operators.frames import literal_row
 from isohyet.operators.locations import default_locations
 from isohyet.operators.quality import check_report
 from isohyet.operators.requests import Service, single_run
-from isohyet.plans import layers, schedule
+from isohyet.plans import layers, maintenance, releases, schedule
 from isohyet.plans.archive import Archive
 from isohyet.plans.ingest import Ingest, RequestedResponses, RunStopped
 from isohyet.plans.refresh import Refresh
 from isohyet.queries.index import all_queries
 from isohyet.schemas import LOCATION, ddl
 from isohyet.session import build_session
+from isohyet.sources import landing
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.service import LiveTransport, RecordedResponses
-from isohyet.sources.tables import BY_CITY, DAILY_STATE, LAYERS
+from isohyet.sources.tables import BY_CITY, DAILY_STATE, LAYERS, SILVER
+from isohyet.streaming.layers import lines_to_all_layers
+from isohyet.streaming.runner import StreamRunner
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +63,12 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(run_log.orderBy("run_id", ascending=False), options)
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stream newly landed files through all layers, each exactly once."""
+    runner = StreamRunner(options.checkpoint, options.every)
+    lines_to_all_layers(landing.stream_lines(spark, options.landing), _lakehouse(spark, options), runner)
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace all layers from the landed files."""
     layers.rebuild(_lakehouse(spark, options), options.landing, options.strict)
@@ -70,6 +80,24 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
     _rebuild(spark, options)
 
 
+def _rollback(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Withdraw a batch from silver and gold, and list the rows that fall back or vanish."""
+    lakehouse, batch = _lakehouse(spark, options), literal_row(spark, batch_id=options.batch_id)
+    _deliver(maintenance.roll_back(lakehouse, layers.published_bronze(lakehouse), batch, options.batch_id), options)
+
+
+def _retain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a copy of bronze without its repeats and old superseded versions."""
+    lakehouse = _lakehouse(spark, options)
+    _deliver(maintenance.retain(lakehouse, _standing_bronze(lakehouse), options.keep_days), options)
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish all four tables to outside readers in one step."""
+    lakehouse = _lakehouse(spark, options)
+    log.info("Release %d is now current", releases.commit_release(lakehouse, _standing_bronze(lakehouse)))
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the declared checks on the published tables."""
     tables = layers.published(_lakehouse(spark, options))
@@ -94,6 +122,10 @@ def _lakehouse(spark: SparkSession, options: argparse.Namespace) -> Lakehouse:
     return Lakehouse(spark, options.tables, options.catalog, namespaces, options.format)
 
 
+def _standing_bronze(lakehouse: Lakehouse) -> DataFrame:
+    return layers.without_withdrawn(lakehouse, layers.published_bronze(lakehouse))
+
+
 def _archive(options: argparse.Namespace) -> Archive:
     return Archive(options.archive, options.archive_prefix)
 
@@ -117,7 +149,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> Ingest:
         responses = RecordedResponses(spark.read.parquet(options.recorded))
     else:
         service = Service(options.endpoint, time_zone=options.time_zone)
-        responses = RequestedResponses(LiveTransport(options.connections), service)
+        gaps_of = _lakehouse(spark, options).read(SILVER) if options.fill_gaps else None
+        responses = RequestedResponses(LiveTransport(options.connections), service, gaps_of)
     return Ingest(responses, _locations(spark, options.locations), options.landing, options.source, options.strict)
 
 
@@ -136,8 +169,18 @@ def _table_options(parser: argparse.ArgumentParser) -> None:
         parser.add_argument(f"--{layer}", default=layer, help=f"namespace of the {layer} layer")
 
 
-def _file_options(parser: argparse.ArgumentParser) -> None:
+def _landing_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--landing", required=True, help="folder that holds the raw files")
+
+
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    _landing_option(parser)
+    parser.add_argument("--checkpoint", required=True, help="folder that keeps the stream's progress")
+    parser.add_argument("--every", help='keep running at an interval such as "5 minutes" (default: catch up and end)')
+
+
+def _file_options(parser: argparse.ArgumentParser) -> None:
+    _landing_option(parser)
     parser.add_argument("--strict", action="store_true", help="fail on any stopped run or unsound line")
 
 
@@ -154,7 +197,8 @@ def _ingest_options(parser: argparse.ArgumentParser) -> None:
     calendar = parser.add_mutually_exclusive_group()
     calendar.add_argument("--run-date", type=datetime.fromisoformat, help="start of the run in UTC (default: now)")
     calendar.add_argument("--runs", help="Parquet run calendar to catch up on")
-    parser.add_argument("--days-back", type=int, default=DEFAULT_DAYS_BACK)
+    parser.add_argument("--days-back", type=int, default=DEFAULT_DAYS_BACK, help="length of the lookback window")
+    parser.add_argument("--fill-gaps", action="store_true", help="ask the service for the days that silver lacks")
     parser.add_argument("--time-zone", default=Service.time_zone, help="zone in which the requested days begin")
     parser.add_argument("--connections", type=int, default=LiveTransport.connections)
     parser.add_argument("--source", default=Ingest.source, help="name that the records are stamped with")
@@ -179,8 +223,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command("refresh", _refresh, _table_options, _file_options, _archive_options, _ingest_options)
     command("update", _update, _table_options, _file_options, _archive_options, _ingest_options, _output_options)
+    command("watch", _watch, _table_options, _stream_options)
     command("rebuild", _rebuild, _table_options, _file_options)
     _archive_options(command("restore", _restore, _table_options, _file_options), required=True)
+    command("rollback", _rollback, _table_options, _output_options).add_argument("batch_id")
+    retain = command("retain", _retain, _table_options, _output_options)
+    retain.add_argument("--keep-days", type=int, default=maintenance.DEFAULT_RETENTION_DAYS)
+    command("release", _release, _table_options)
     command("check", _check, _table_options, _output_options)
     command("report", _report, _table_options, _output_options).add_argument("name", choices=_REPORTS)
     query = command("query", _query, _output_options)

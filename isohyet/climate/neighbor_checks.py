@@ -38,7 +38,8 @@ def _side_by_side(silver: DataFrame, neighbors: DataFrame) -> DataFrame:
         )
     )
     pairs = neighbors.select("location_id", "neighbor_rank", "neighbor_id")
-    selves = pairs.where(F.col("neighbor_rank") == 1).select("location_id", F.lit(0), F.col("location_id").alias("self"))
+    sites = pairs.where(F.col("neighbor_rank") == 1)
+    selves = sites.withColumns({"neighbor_rank": F.lit(0), "neighbor_id": F.col("location_id")})
     return pairs.union(selves).join(months, "neighbor_id").drop("neighbor_id")
 
 

@@ -40,7 +40,8 @@ def nearest_neighbors(locations: DataFrame, count: int = 5, within_km: float = 1
     return (
         sites.join(shortlists, SPOT)
         .select("location_id", F.posexplode(F.slice(others, 1, count)).alias("index", "neighbor"))
-        .select("location_id", (F.col("index") + 1).alias("neighbor_rank"), "neighbor.neighbor_id", "neighbor.distance_km")
+        .withColumn("neighbor_rank", F.col("index") + 1)
+        .select("location_id", "neighbor_rank", "neighbor.neighbor_id", "neighbor.distance_km")
     )
 
 

@@ -76,7 +76,9 @@ def stuck_values(silver: DataFrame, measures: Sequence[str] = CHANGING_MEASURES,
     )
 
 
-def profile(silver: DataFrame, measures: Sequence[str] = MEASURES, percentiles: Sequence[int] = (1, 50, 99)) -> DataFrame:
+def profile(
+    silver: DataFrame, measures: Sequence[str] = MEASURES, percentiles: Sequence[int] = (1, 50, 99)
+) -> DataFrame:
     """Gaps, range, spread and exact percentiles of each measure.
 
     Everything is computed from a histogram of the distinct values, whose running totals are spread over the

@@ -37,13 +37,14 @@ def precipitation_grid(silver: DataFrame, radius_km: float = 50.0) -> DataFrame:
     columns = F.when(covers_pole, F.sequence(F.lit(-half_turn), F.lit(half_turn - 1))).otherwise(
         _grid_lines(longitude - width, longitude + width)
     )
+    wrapped_column = F.pmod(F.col("column") + half_turn, 2 * half_turn) - half_turn
     nodes = (
         silver.where(is_finite(precipitation) & (precipitation >= 0) & on_globe())
         .withColumn("column", F.explode(columns))
         .withColumn("row", F.explode(_grid_lines(latitude - height, latitude + height)))
         .where(F.abs("row") <= top_row)
         .withColumn("grid_latitude", F.col("row") / CELLS_PER_DEGREE)
-        .withColumn("grid_longitude", (F.pmod(F.col("column") + half_turn, 2 * half_turn) - half_turn) / CELLS_PER_DEGREE)
+        .withColumn("grid_longitude", wrapped_column / CELLS_PER_DEGREE)
     )
     distance = great_circle_km(latitude, longitude, F.col("grid_latitude"), F.col("grid_longitude"))
     weight = 1 / F.pow(F.greatest("distance_km", F.lit(_NEAREST_KM)), 2)

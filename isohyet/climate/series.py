@@ -1,5 +1,7 @@
 """Products of a single location's daily series. Each shuffles silver once, by location."""
 
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ HOT_DAY_CELSIUS = 30
 FROST_CELSIUS = 0
 DEGREE_DAY_BASE_CELSIUS = 18
 
+_RECORDS = {
+    "hottest": ("temperature_2m_max", F.max, operator.gt),
+    "coldest": ("temperature_2m_min", F.min, operator.lt),
+    "wettest": ("precipitation_sum", F.max, operator.gt),
+    "windiest": ("wind_speed_10m_max", F.max, operator.gt),
+}
+
 
 def _span() -> list[Column]:
     return [F.min("weather_date").alias("start_date"), F.max("weather_date").alias("end_date")]
@@ -98,6 +107,31 @@ def heat_waves(silver: DataFrame, percentile: int = 90, min_days: int = 3, min_h
     )
 
 
+def broken_records(silver: DataFrame, min_history: int = 365) -> DataFrame:
+    """The days that were hotter, colder, wetter or windier than any before them at their location.
+
+    A record counts only once the location has ``min_history`` earlier values of that measure.
+    """
+    earlier = along_days().rowsBetween(Window.unboundedPreceding, -1)
+    contests = [
+        F.struct(
+            F.lit(kind).alias("record_kind"),
+            F.col(measure).alias("record_value"),
+            best(measure).over(earlier).alias("previous_record"),
+            F.count(measure).over(earlier).alias("earlier_days"),
+            beats(F.col(measure), best(measure).over(earlier)).alias("broken"),
+        )
+        for kind, (measure, best, beats) in _RECORDS.items()
+    ]
+    return (
+        finite_measures(silver)
+        .withColumn("contests", F.array(*contests))
+        .select("weather_date", "location_id", F.inline("contests"))
+        .where(F.col("broken") & (F.col("earlier_days") >= min_history))
+        .drop("broken")
+    )
+
+
 def anomalies(silver: DataFrame, min_baseline_days: int = 20) -> DataFrame:
     """Each day's mean temperature against the location's normal for that month of the year."""
     temperature = F.col("temperature_2m_mean")

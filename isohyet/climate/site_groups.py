@@ -51,15 +51,16 @@ def _linked_cells(sites: DataFrame, side: float, reach: float) -> DataFrame:
     within reach of a site of the other. Boxes around single spots are always decided, so this ends. One link
     settles a pair of cells, so crowded cells are rarely looked into.
     """
+    gap = norm(lambda axis: F.greatest(_overhang("box", "other", axis), _overhang("other", "box", axis), F.lit(0.0)))
+    verdict = [
+        F.col("box.cube").alias("cube"),
+        F.col("other.cube").alias("other_cube"),
+        (chord_km(F.col("box.example"), F.col("other.example")) <= reach).alias("linked"),
+    ]
     pairs = _nearby_cells(_boxes(sites, side, side))
     found = []
     for depth in count(1):
-        gap = norm(lambda axis: F.greatest(_overhang("box", "other", axis), _overhang("other", "box", axis), F.lit(0.0)))
-        linked = chord_km(F.col("box.example"), F.col("other.example")) <= reach
-        tested = pairs.where(gap <= reach).select(
-            *_CELL_PAIR, F.col("box.cube").alias("cube"), F.col("other.cube").alias("other_cube"), linked.alias("linked")
-        )
-        tested = materialize(tested, "box-pairs")
+        tested = materialize(pairs.where(gap <= reach).select(*_CELL_PAIR, *verdict), "box-pairs")
         found.append(tested.where("linked").select(*_CELL_PAIR).distinct())
         undecided = tested.join(found[-1], _CELL_PAIR, "left_anti")
         if undecided.isEmpty():

@@ -47,7 +47,8 @@ def adjusted_temperatures(silver: DataFrame) -> DataFrame:
     return (
         equations.groupBy(*REGION)
         .applyInPandas(_solve, _LEVELS)
-        .select(F.date_from_unix_date("day").alias("weather_date"), *REGION, "locations", "raw_celsius", "adjusted_celsius")
+        .withColumn("weather_date", F.date_from_unix_date("day"))
+        .select("weather_date", *REGION, "locations", "raw_celsius", "adjusted_celsius")
     )
 
 

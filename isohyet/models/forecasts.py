@@ -94,10 +94,9 @@ def missing_mean_temperature(silver: DataFrame, cutoff: date) -> Backtest:
     lowest, highest, mean = (F.col(f"temperature_2m_{kind}") for kind in ("min", "max", "mean"))
     midpoint, spread, wetness = lowest / 2 + highest / 2, highest - lowest, _wetness(F.col("precipitation_sum"))
     features = {"spread": spread, "wetness": wetness, "wet_spread": spread * F.signum(wetness), **_season()}
-    cases = finite_measures(silver).where(lowest <= highest)
     kind = F.when(mean.isNull(), "missing").when(F.col("weather_date") >= cutoff, "holdout").otherwise("training")
-    cases = cases.select("weather_date", "location_id", kind.alias("case_kind"), lowest, highest, mean, _packed(features))
-    cases = materialize(cases, "cases")
+    columns = ["weather_date", "location_id", kind.alias("case_kind"), lowest, highest, mean, _packed(features)]
+    cases = materialize(finite_measures(silver).where(lowest <= highest).select(*columns), "cases")
     is_training = F.col("case_kind") == "training"
 
     # No estimate leaves the day's range, so a mean outside it can teach no more than the nearest end does.

@@ -39,6 +39,7 @@ def climate_zones(silver: DataFrame, zones: int = 4, min_days: int = 300, starts
 
     standardized = F.array(*((F.col(name) - mean) / spread for name, (mean, spread) in varying.items()))
     points = climates.withColumn("features", array_to_vector(standardized))
-    models = (KMeans(k=zones, seed=seed, maxIter=100, tol=1e-2, predictionCol="zone_id").fit(points) for seed in range(starts))
+    k_means = KMeans(k=zones, maxIter=100, tol=1e-2, predictionCol="zone_id")
+    models = (k_means.fit(points, {k_means.seed: seed}) for seed in range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

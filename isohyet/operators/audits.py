@@ -3,7 +3,7 @@
 Each audit counts by day and location first, so a hot batch or location is reduced before it is shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import (
@@ -12,12 +12,16 @@ from isohyet.functions.dates import (
     batch_name_of,
     days_spanned,
     file_name_of,
+    month_of,
+    parse_date,
     window_end,
     window_start,
 )
+from isohyet.functions.measures import finite
 from isohyet.operators.frames import join_null_safe, stack
-from isohyet.operators.silver import has_day_key, latest_day, version_stamp
-from isohyet.schemas import DAY_KEY, READING_KEY
+from isohyet.operators.payloads import is_usable
+from isohyet.operators.silver import has_day_key, latest_day, newest_versions, version_stamp
+from isohyet.schemas import DAY_KEY, MEASURES, READING_KEY, VERSION
 
 
 def run_windows(runs: DataFrame) -> DataFrame:
@@ -58,6 +62,55 @@ def audit_runs(runs: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def audit_responses(judged: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run, whether the usable responses hold the days that were asked for.
+
+    A response can be well formed and still fall short, which stops no run. ``stray_days`` are positions whose
+    date is unreadable, outside the window, or given twice.
+    """
+    start, end, answered = F.col("start_date"), F.col("end_date"), F.col("answered")
+    asked_for = F.filter(F.transform("days", parse_date), lambda day: day.between(start, end))
+    return (
+        judged.where(is_usable())
+        .join(run_windows(runs), "run_id")
+        .withColumn("answered", F.coalesce(F.array_size(F.array_distinct(asked_for)), F.lit(0)))
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if(answered < F.col("window_days")).alias("short_responses"),
+            F.sum("window_days").alias("requested_days"),
+            F.sum(F.col("window_days") - answered).alias("missing_days"),
+            F.sum(F.col("day_count") - answered).alias("stray_days"),
+        )
+    )
+
+
+def compare_feeds(silver: DataFrame, other_feed: DataFrame) -> DataFrame:
+    """Per month and measure, how another feed's newest values differ from silver's, and how many gaps they fill."""
+    measures = [measure for measure in MEASURES if measure in other_feed.columns]
+    # Nothing is known about another feed's ties, so its measures decide between equal stamps.
+    theirs = newest_versions(other_feed, version=[*VERSION, *measures]).select(*DAY_KEY, *measures)
+    ours = silver.select(*DAY_KEY, F.struct(*measures).alias("ours"))
+
+    def agreement(measure: str) -> Column:
+        offered, held = finite(measure), finite(f"ours.{measure}")
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(offered - held).alias("shared_days"),
+            F.count_if(offered == held).alias("equal_days"),
+            F.avg(offered - held).alias("mean_difference"),
+            F.avg(F.abs(offered - held)).alias("mean_absolute_difference"),
+            F.count_if(offered.isNotNull() & held.isNull()).alias("fillable_days"),
+        )
+
+    return (
+        theirs.join(ours, list(DAY_KEY), "left")
+        .groupBy(month_of("weather_date").alias("weather_month"))
+        .agg(F.array(*map(agreement, measures)).alias("agreements"))
+        .select("weather_month", F.inline("agreements"))
+    )
+
+
 def trace_batches(readings: DataFrame, runs: DataFrame) -> DataFrame:
     """What each batch delivered, how much of it stands in silver, and how much only it provides."""
     delivered = readings.groupBy("batch_id").agg(

@@ -72,6 +72,19 @@ def plan_requests(runs: DataFrame, locations: DataFrame, service: Service = Serv
     )
 
 
+def plan_gap_requests(
+    runs: DataFrame, readings: DataFrame, locations: DataFrame, service: Service = Service()
+) -> DataFrame:
+    """One request per window of ``plan_backfill`` whose location has usable coordinates, sent by the last run."""
+    return (
+        plan_backfill(readings, locations)
+        .join(checked_locations(locations).where(on_globe()), "location_id")
+        .withColumn("run_id", runs.agg(F.max_by("run_id", "started_at")).scalar())
+        .where(F.isnotnull("run_id"))
+        .select("run_id", "location_id", "start_date", "end_date", service.request_url().alias("request_url"))
+    )
+
+
 def plan_backfill(readings: DataFrame, locations: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """The request windows that cover exactly the days each listed location lacks.
 

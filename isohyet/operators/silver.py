@@ -14,6 +14,8 @@ from isohyet.operators.frames import stack
 from isohyet.operators.ordering import first_rows
 from isohyet.schemas import DAY_KEY, MEASURES, SILVER, VERSION
 
+INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
+
 
 def has_day_key() -> Column:
     """Whether a reading says which day and location it is about."""
@@ -63,7 +65,7 @@ def merge_actions(silver: DataFrame, incoming: DataFrame) -> DataFrame:
     """What merging would do to each incoming key: ``inserted``, ``updated`` or ``kept``."""
     offered = newest_versions(incoming).select(*DAY_KEY, version_stamp().alias("offered"))
     held = silver.select(*DAY_KEY, version_stamp().alias("held"))
-    action = F.when(F.isnull("held"), "inserted").when(F.col("offered") > F.col("held"), "updated").otherwise("kept")
+    action = F.when(F.isnull("held"), INSERTED).when(F.col("offered") > F.col("held"), UPDATED).otherwise(KEPT)
     # Stamps compress so well that their file size would pass for broadcastable when their rows are not.
     return offered.join(held.hint("merge"), list(DAY_KEY), "left").select(*DAY_KEY, action.alias("merge_action"))
 

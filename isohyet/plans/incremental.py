@@ -6,17 +6,20 @@ arrival order does not matter, and a delivery that is applied twice changes noth
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import month_of
 from isohyet.operators import gold
-from isohyet.operators.silver import has_day_key, merge_versions, to_silver
+from isohyet.operators.frames import stack
+from isohyet.operators.silver import KEPT, has_day_key, merge_actions, merge_versions, to_silver
 from isohyet.plans.concurrency import concurrently
-from isohyet.plans.layers import CITY_MONTHS
-from isohyet.schemas import VERSION
+from isohyet.plans.layers import CITY_MONTHS, publish_daily_state, publish_silver, without_withdrawn
+from isohyet.schemas import DAY_KEY, VERSION
 from isohyet.sources.lakehouse import Lakehouse
+from isohyet.sources.scratch import materialize
 from isohyet.sources.tables import BY_CITY, BY_MONTH, DAILY_STATE, SILVER, Table
 
 GOLD_TABLES = (DAILY_STATE, BY_CITY)
@@ -24,7 +27,7 @@ GOLD_TABLES = (DAILY_STATE, BY_CITY)
 
 @dataclass(frozen=True)
 class TouchedDays:
-    """The days that a delivery has readings for. As literals they prune partitions and row groups."""
+    """The days that a delivery has readings for. As literals they prune partitions and reach the scan."""
 
     dates: Sequence[str]
 
@@ -53,6 +56,13 @@ def _is_one_of(column: str, dates: Sequence[str]) -> Column:
     return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
 
 
+def start_from(lakehouse: Lakehouse, history: DataFrame, marts: Sequence[Table] = GOLD_TABLES) -> None:
+    """Replace silver and the given gold tables from existing readings, ready for incremental updates."""
+    publish_silver(lakehouse, history)
+    builds = {DAILY_STATE.name: publish_daily_state, BY_CITY.name: refresh_by_city}
+    concurrently(lakehouse.spark, *(partial(builds[table.name], lakehouse) for table in marts))
+
+
 def apply_readings(
     lakehouse: Lakehouse,
     readings: DataFrame,
@@ -80,18 +90,36 @@ def upsert_silver(
 ) -> None:
     """Insert new days and replace held ones with strictly newer versions, rewriting only the touched months."""
     lakehouse.create(table)
-    lakehouse.replace_partitions(table, merge_versions(lakehouse.read(table, touched.months), readings, version))
+    held, incoming = lakehouse.read(table, touched.months), without_withdrawn(lakehouse, readings)
+    lakehouse.replace_partitions(table, merge_versions(held, incoming, version))
 
 
-def refresh_by_city(lakehouse: Lakehouse, touched: TouchedDays) -> None:
+def merge_into_silver(lakehouse: Lakehouse, readings: DataFrame) -> DataFrame:
+    """Upsert the readings and return all of silver with the ``merge_action`` that each row underwent.
+
+    Only months in which a row is inserted or updated are rewritten, so a repeated merge writes nothing.
+    """
+    offered = TouchedDays.of(readings)
+    held = lakehouse.read(SILVER, offered.months & offered.days)
+    actions = merge_actions(held, without_withdrawn(lakehouse, readings))
+    changes = materialize(actions.where(F.col("merge_action") != KEPT), "merge-actions")
+    if changed := TouchedDays.of(changes):
+        upsert_silver(lakehouse, readings.where(changed.days), changed)
+    rewritten = lakehouse.read(SILVER, changed.months).join(changes.hint("merge"), list(DAY_KEY), "left")
+    merged = stack([lakehouse.read(SILVER, ~changed.months), rewritten])
+    return merged.fillna(KEPT, ["merge_action"])
+
+
+def refresh_by_city(lakehouse: Lakehouse, touched: TouchedDays | None = None) -> None:
     """Recompute the city totals of the touched months, and merge them with those of all other months.
 
-    The first refresh after a full rebuild finds no totals, and computes them for every month.
+    Every month is computed if none are named, or if a full rebuild has discarded the totals.
     """
-    lakehouse.create(CITY_MONTHS)
-    outdated = None if lakehouse.read(CITY_MONTHS).isEmpty() else touched.months
-    totals = gold.city_totals(lakehouse.read(SILVER, outdated), month_of("weather_date"))
-    lakehouse.replace_partitions(CITY_MONTHS, totals)
+    month = month_of("weather_date")
+    if touched and lakehouse.exists(CITY_MONTHS) and not lakehouse.read(CITY_MONTHS).isEmpty():
+        lakehouse.replace_partitions(CITY_MONTHS, gold.city_totals(lakehouse.read(SILVER, touched.months), month))
+    else:
+        lakehouse.replace(CITY_MONTHS, gold.city_totals(lakehouse.read(SILVER), month))
     lakehouse.replace(BY_CITY, gold.by_city_from_totals(lakehouse.read(CITY_MONTHS)))
 
 
@@ -105,4 +133,5 @@ def refresh_daily_state(lakehouse: Lakehouse, silver: DataFrame, touched: Touche
 def preview_restatements(history: DataFrame, readings: DataFrame) -> DataFrame:
     """The daily state figures that loading the readings would change. Only the touched days are computed."""
     affected = history.where(TouchedDays.of(readings).days)
-    return gold.restatements(gold.daily_state(to_silver(affected)), gold.daily_state(merge_versions(affected, readings)))
+    before, after = to_silver(affected), merge_versions(affected, readings)
+    return gold.restatements(gold.daily_state(before), gold.daily_state(after))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from isohyet.functions.dates import batch_id_of, batch_name_of
 from isohyet.operators.payloads import is_usable, judge_responses, transport_failure
 from isohyet.operators.raw_lines import batch_name, daily_records, reading_lines, record_lines
-from isohyet.operators.requests import Service, plan_requests
+from isohyet.operators.requests import Service, plan_gap_requests, plan_requests
 from isohyet.sources import landing
 from isohyet.sources.scratch import materialize, staged
 from isohyet.sources.service import LiveTransport, ResponseSource, Transport
@@ -32,13 +32,19 @@ def fetch(requests: DataFrame, transport: Transport) -> DataFrame:
 
 @dataclass(frozen=True)
 class RequestedResponses:
-    """A response source that asks a transport for each location's lookback window."""
+    """A response source that asks a transport for each location's lookback window.
+
+    Given a table of readings as ``gaps_of``, it asks for the days that this table lacks instead.
+    """
 
     transport: Transport = LiveTransport()
     service: Service = Service()
+    gaps_of: DataFrame | None = None
 
     def __call__(self, runs: DataFrame, locations: DataFrame) -> DataFrame:
-        return fetch(plan_requests(runs, locations, self.service), self.transport)
+        if self.gaps_of is None:
+            return fetch(plan_requests(runs, locations, self.service), self.transport)
+        return fetch(plan_gap_requests(runs, self.gaps_of, locations, self.service), self.transport)
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,7 @@ from isohyet.sources.tables import (
     DAILY_STATE,
     QUARANTINE,
     SILVER,
+    WITHDRAWN,
     Partitioning,
     Table,
 )
@@ -75,9 +76,21 @@ def publish_bronze(lakehouse: Lakehouse, landing_folder: str, strict: bool = Fal
         return lakehouse.replace(BRONZE, parsed.where(is_sound()))
 
 
+def withdrawn_batches(lakehouse: Lakehouse) -> DataFrame:
+    """The ``batch_id`` of every batch that was rolled back."""
+    return lakehouse.read(WITHDRAWN).select("batch_id").distinct()
+
+
+def without_withdrawn(lakehouse: Lakehouse, readings: DataFrame) -> DataFrame:
+    """The readings that may enter silver. Raw files are never edited, so they still hold withdrawn batches."""
+    if not lakehouse.exists(WITHDRAWN):
+        return readings
+    return readings.join(withdrawn_batches(lakehouse), "batch_id", "left_anti")
+
+
 def publish_silver(lakehouse: Lakehouse, bronze: DataFrame) -> DataFrame:
     """Replace silver with the daily series of a bronze table."""
-    return lakehouse.replace(SILVER, to_silver(bronze))
+    return lakehouse.replace(SILVER, to_silver(without_withdrawn(lakehouse, bronze)))
 
 
 def publish_by_city(lakehouse: Lakehouse) -> DataFrame:
@@ -103,11 +116,16 @@ def rebuild(lakehouse: Lakehouse, landing_folder: str, strict: bool = False) ->
     publish_gold(lakehouse)
 
 
-def published(lakehouse: Lakehouse) -> dict[str, DataFrame]:
-    """The four tables by name. Bronze is what the last rebuild and all incremental loads hold together."""
+def published_bronze(lakehouse: Lakehouse) -> DataFrame:
+    """What the last rebuild and all incremental loads hold together."""
     parts = [table for table in (BRONZE, BRONZE_LOADS) if lakehouse.exists(table)] or [BRONZE]
-    bronze = stack(lakehouse.read(table).select(*BRONZE.columns) for table in parts)
-    return {BRONZE.name: bronze} | {table.name: lakehouse.read(table) for table in (SILVER, BY_CITY, DAILY_STATE)}
+    return stack(lakehouse.read(table).select(*BRONZE.columns) for table in parts)
+
+
+def published(lakehouse: Lakehouse) -> dict[str, DataFrame]:
+    """The four tables by name."""
+    refined = {table.name: lakehouse.read(table) for table in (SILVER, BY_CITY, DAILY_STATE)}
+    return {BRONZE.name: published_bronze(lakehouse), **refined}
 
 
 def require_passed(report: DataFrame) -> list[Row]:

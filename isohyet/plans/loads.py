@@ -33,11 +33,13 @@ def load_clean_files(lakehouse: Lakehouse, lines: DataFrame, load_id: str) -> Da
     with staged(parse_for_loading(lines), "parsed-lines") as parsed:
         audit = materialize(_audit_files(lines, parsed), "file-audit")
         accepted = parsed.join(audit.where(F.col("status") == "loaded"), "file_name", "left_semi")
-        bronze = lakehouse.write_load(BRONZE_LOADS, accepted, load_id)
-
-    reason = F.format_string("%d unsound lines, %d lines with a null key", "unsound_lines", "null_key_lines")
-    rejected = audit.where(F.col("status") == "rejected").select("file_name", reason.alias("reason"))
-    lakehouse.write_load(QUARANTINE_LOADS, lines.join(rejected, "file_name"), load_id)
+        reason = F.format_string("%d unsound lines, %d lines with a null key", "unsound_lines", "null_key_lines")
+        rejected = audit.where(F.col("status") == "rejected").select("file_name", reason.alias("reason"))
+        bronze, _ = concurrently(
+            lakehouse.spark,
+            lambda: lakehouse.write_load(BRONZE_LOADS, accepted, load_id),
+            lambda: lakehouse.write_load(QUARANTINE_LOADS, lines.join(rejected, "file_name"), load_id),
+        )
 
     loaded = bronze.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
     return audit.join(loaded, "file_name", "left").fillna(0, ["loaded_rows"])

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from isohyet.functions.dates import DEFAULT_DAYS_BACK, PUBLICATION_LAG_DAYS, month_of
 from isohyet.functions.exact import fingerprint
 from isohyet.operators.frames import stack
-from isohyet.operators.silver import classify, has_day_key, newest_versions, to_silver
+from isohyet.operators.silver import has_day_key, newest_versions, to_silver
+from isohyet.plans import layers
 from isohyet.plans.incremental import TouchedDays
 from isohyet.schemas import DAY_KEY, MEASURES, READING_KEY, VERSION
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.scratch import materialize, staged
-from isohyet.sources.tables import BRONZE, BY_LOAD, SILVER
+from isohyet.sources.tables import BRONZE, BY_CITY, DAILY_STATE, SILVER, WITHDRAWN
 
-WITHDRAWN = replace(BRONZE, name="withdrawn_readings", partitioning=BY_LOAD)
 RETAINED = replace(BRONZE, name="bronze_daily_weather_retained")
 
 # The oldest day that a default run still fetches again.
@@ -27,33 +27,44 @@ class SilverChanged(RuntimeError):
 
 
 def roll_back(lakehouse: Lakehouse, bronze: DataFrame, batches: DataFrame, rollback_id: str) -> DataFrame:
-    """Set aside the readings of a table of ``batch_id`` values, and take them out of the stored silver.
+    """Set aside the readings of a table of ``batch_id`` values, and take them out of silver and gold.
 
     Returns one row per silver key that lost its winner: ``restored`` with the newest version that stays, or
-    ``removed``. Batches of earlier rollbacks stay withdrawn, and repeating a rollback finds nothing to do.
+    ``removed``. The batches stay withdrawn through later rollbacks, updates and rebuilds, and repeating a
+    rollback changes no row.
     """
     lakehouse.write_load(WITHDRAWN, bronze.join(batches, "batch_id", "left_semi"), rollback_id)
-    with staged(lakehouse.read(WITHDRAWN).select("batch_id").distinct(), "withdrawn-batches") as withdrawn:
+    with staged(layers.withdrawn_batches(lakehouse), "withdrawn-batches") as withdrawn:
         changes = materialize(_successors(lakehouse.read(SILVER), bronze, withdrawn), "rollback")
-        if touched := TouchedDays.of(changes):
-            staying = lakehouse.read(SILVER, touched.months).join(withdrawn, "batch_id", "left_anti")
-            restored = classify(changes.where(F.col("rollback_action") == "restored"))
-            lakehouse.replace_partitions(SILVER, stack([staying, restored]))
-            # A month that still holds withdrawn rows had no row left to be replaced with.
-            leftovers = lakehouse.read(SILVER, touched.months).join(withdrawn, "batch_id", "left_semi")
-            for (month,) in leftovers.select(month_of("weather_date").cast("string")).distinct().collect():
-                lakehouse.clear_partition(SILVER, month)
+        _correct_silver(lakehouse, changes, withdrawn)
+    # Even if silver needed no correction: an earlier attempt may have been stopped between the two layers.
+    if lakehouse.exists(BY_CITY) or lakehouse.exists(DAILY_STATE):
+        layers.publish_gold(lakehouse)
     return changes.select("weather_date", "location_id", "rollback_action", "withdrawn_batch_id", *VERSION, *MEASURES)
 
 
 def _successors(silver: DataFrame, bronze: DataFrame, withdrawn: DataFrame) -> DataFrame:
     key = list(DAY_KEY)
-    orphaned = silver.join(withdrawn, "batch_id", "left_semi").select(*key, F.col("batch_id").alias("withdrawn_batch_id"))
+    lost_winners = silver.join(withdrawn, "batch_id", "left_semi")
+    orphaned = lost_winners.select(*key, F.col("batch_id").alias("withdrawn_batch_id"))
     candidates = bronze.join(withdrawn, "batch_id", "left_anti").join(orphaned, key, "left_semi")
     successors = to_silver(candidates).withColumn("rollback_action", F.lit("restored"))
     return orphaned.join(successors, key, "left").fillna("removed", ["rollback_action"])
 
 
+def _correct_silver(lakehouse: Lakehouse, changes: DataFrame, withdrawn: DataFrame) -> None:
+    touched = TouchedDays.of(changes)
+    if not touched:
+        return
+    staying = lakehouse.read(SILVER, touched.months).join(withdrawn, "batch_id", "left_anti")
+    restored = changes.where(F.col("rollback_action") == "restored")
+    lakehouse.replace_partitions(SILVER, stack([staying, restored]))
+    # A month that still holds withdrawn rows had no row left to be replaced with.
+    leftovers = lakehouse.read(SILVER, touched.months).join(withdrawn, "batch_id", "left_semi")
+    for (month,) in leftovers.select(month_of("weather_date").cast("string")).distinct().collect():
+        lakehouse.clear_partition(SILVER, month)
+
+
 def retain(lakehouse: Lakehouse, bronze: DataFrame, keep_days: int = DEFAULT_RETENTION_DAYS) -> DataFrame:
     """Write a reduced copy of bronze that gives the same silver, and account for its rows by month.
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.dates import file_name_of
 from isohyet.operators.frames import literal_row
-from isohyet.operators.silver import merge_actions
-from isohyet.plans import incremental, layers
+from isohyet.operators.silver import INSERTED, merge_actions
+from isohyet.plans import incremental
 from isohyet.plans.concurrency import concurrently
 from isohyet.plans.incremental import TouchedDays
 from isohyet.plans.ingest import Ingest, RunOutcome
@@ -37,9 +37,8 @@ def adopt_history(lakehouse: Lakehouse, history: DataFrame) -> None:
     concurrently(
         lakehouse.spark,
         lambda: lakehouse.write_load(BRONZE_LOADS, history.withColumn("file_name", F.lit(None)), "history"),
-        lambda: layers.publish_silver(lakehouse, history),
+        lambda: incremental.start_from(lakehouse, history),
     )
-    layers.publish_gold(lakehouse)
 
 
 def run_schedule(ingest: Ingest, lakehouse: Lakehouse, runs: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def _land_and_load(ingest: Ingest, lakehouse: Lakehouse, runs: DataFrame) -> lis
 
 def _count_days(lakehouse: Lakehouse, readings: DataFrame, touched: TouchedDays) -> dict[str, int]:
     held = lakehouse.read(SILVER, touched.months & touched.days)
-    is_new = F.col("merge_action") == "inserted"
+    is_new = F.col("merge_action") == INSERTED
     counts = [F.count_if(is_new).alias("new_days"), F.count_if(~is_new).alias("refetched_days")]
     return merge_actions(held, readings).agg(*counts).first().asDict()
 

@@ -38,6 +38,11 @@ def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.heat_waves(_silver(spark, data_dir))
 
 
+def weather_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that broke their location's record for heat, cold, precipitation or wind."""
+    return series.broken_records(_silver(spark, data_dir))
+
+
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's mean temperature against its location's normal for that month."""
     return series.anomalies(_silver(spark, data_dir))

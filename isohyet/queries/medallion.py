@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 def bronze_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the typed bronze table from the landed files, quarantining the lines that do not convert."""
-    workspace = Workspace.with_landed(Dataset(spark, data_dir).landing_lines())
+    workspace = Workspace.with_landed(Dataset(spark, data_dir).landing_lines(), in_order=False)
     return layers.publish_bronze(workspace.lakehouse, workspace.landing_folder)
 
 
@@ -67,7 +67,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all four tables from the landed files, once more over themselves, and read the daily state table."""
-    workspace = Workspace.with_landed(Dataset(spark, data_dir).landing_lines())
+    workspace = Workspace.with_landed(Dataset(spark, data_dir).landing_lines(), in_order=False)
     for _ in range(2):
         layers.rebuild(workspace.lakehouse, workspace.landing_folder)
     return workspace.lakehouse.read(DAILY_STATE)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.climate import plausibility, regions, series
 from isohyet.operators import audits, gold, sketches
+from isohyet.operators.payloads import judge_responses
 from isohyet.operators.quality import AcceptedValues, AcceptedValuesFrom, NotNull, Rule, Unique, violations
 from isohyet.operators.silver import to_silver
 from isohyet.plans import layers
@@ -37,6 +38,18 @@ def run_window_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_runs(data.runs(), data.readings())
 
 
+def response_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the requested days that well-formed responses left out, and the days they sent unasked."""
+    data = Dataset(spark, data_dir)
+    return audits.audit_responses(judge_responses(data.responses()), data.runs())
+
+
+def legacy_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the older feed agrees with the daily series well enough to fill its gaps, by month and measure."""
+    data = Dataset(spark, data_dir)
+    return audits.compare_feeds(to_silver(data.readings()), data.legacy_readings())
+
+
 def batch_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each batch delivered and how much of it still stands in silver."""
     data = Dataset(spark, data_dir)

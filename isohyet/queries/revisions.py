@@ -9,13 +9,13 @@ from isohyet.operators import audits, history
 from isohyet.operators.bronze import to_bronze
 from isohyet.operators.gold import daily_state
 from isohyet.operators.locations import restate_places
-from isohyet.operators.silver import merge_actions, merge_versions, to_silver
+from isohyet.operators.silver import merge_versions, to_silver
 from isohyet.plans import incremental, layers, maintenance
+from isohyet.plans.concurrency import concurrently
 from isohyet.queries.workspace import Workspace
-from isohyet.schemas import DAY_KEY
 from isohyet.sources.datasets import Dataset
 from isohyet.sources.scratch import materialize
-from isohyet.sources.tables import DAILY_STATE, SILVER
+from isohyet.sources.tables import DAILY_STATE
 
 
 def rank_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,18 +47,17 @@ def attach_current_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed rows into the stored silver table, and show what the merge did to each row."""
     data, lakehouse = Dataset(spark, data_dir), Workspace(spark).lakehouse
-    landed = _landed_readings(data)
-    actions = materialize(merge_actions(layers.publish_silver(lakehouse, data.readings()), landed), "merge-actions")
-    incremental.upsert_silver(lakehouse, landed, incremental.TouchedDays.of(landed))
-    merged = lakehouse.read(SILVER).join(actions, list(DAY_KEY), "left").fillna("kept", ["merge_action"])
-    return merged.select(*SILVER.columns, "merge_action")
+    _, landed = concurrently(
+        spark, lambda: layers.publish_silver(lakehouse, data.readings()), lambda: _landed_readings(data)
+    )
+    return incremental.merge_into_silver(lakehouse, landed)
 
 
 def gold_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored daily state table up to date with the landed rows, rewriting only the months they touch."""
     data, lakehouse = Dataset(spark, data_dir), Workspace(spark).lakehouse
-    lakehouse.replace(DAILY_STATE, daily_state(to_silver(data.readings())))
-    landed = _landed_readings(data)
+    published = daily_state(to_silver(data.readings()))
+    _, landed = concurrently(spark, lambda: lakehouse.replace(DAILY_STATE, published), lambda: _landed_readings(data))
     touched = incremental.TouchedDays.of(landed)
     incremental.refresh_daily_state(lakehouse, merge_versions(data.readings(), landed), touched)
     return lakehouse.read(DAILY_STATE).withColumn("refreshed", touched.days)

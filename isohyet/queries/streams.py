@@ -1,26 +1,23 @@
-"""The streaming jobs, backtested on stored tables.
+"""The streaming jobs over a folder of input tables. Each query returns the table that its job maintains.
 
-The input arrives in three deliveries that are not in time order. The job ends after each delivery and is
-started again from its checkpoint for the next. Every query returns the table that its job maintains.
+Readings and responses are streamed where they lie, and a job ends when it has caught up. Called again with the
+same ``workspace``, it resumes from its checkpoint and takes only the files that were added in the meantime.
+Landing files arrive in three deliveries, and the job is stopped and started again between them.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from isohyet.plans.layers import publish_by_city, publish_silver
+from isohyet.plans import incremental
 from isohyet.queries.workspace import Workspace
-from isohyet.sources import replay
 from isohyet.sources.datasets import Dataset
-from isohyet.sources.lakehouse import Lakehouse
-from isohyet.sources.tables import BRONZE_LOADS, BY_CITY
+from isohyet.sources.tables import BRONZE_LOADS, BY_CITY, SILVER
 from isohyet.streaming import alerts, layers, monitors, readings
 
 
 def incremental_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, loaded from the landing folder as files arrive, each exactly once."""
-    workspace = Workspace(spark)
-    for lines in replay.deliver_files(Dataset(spark, data_dir).landing_lines(), workspace.landing_folder):
+    data, workspace = Dataset(spark, data_dir), Workspace(spark)
+    for lines in workspace.land_in_deliveries(data.landing_lines()):
         layers.lines_to_bronze(lines, workspace.lakehouse, workspace.runner)
     return workspace.lakehouse.read(BRONZE_LOADS)
 
@@ -28,54 +25,57 @@ def incremental_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The by-city summary of the loaded history, kept current as files land."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
-    publish_silver(workspace.lakehouse, data.readings())
-    publish_by_city(workspace.lakehouse)
-    for lines in replay.deliver_files(data.landing_lines(), workspace.landing_folder):
+    incremental.start_from(workspace.lakehouse, data.readings(), marts=[BY_CITY])
+    for lines in workspace.land_in_deliveries(data.landing_lines()):
         layers.lines_to_gold(lines, workspace.lakehouse, workspace.runner, marts=[BY_CITY])
     return workspace.lakehouse.read(BY_CITY)
 
 
-def stream_responses_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_responses_to_silver(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The daily series, carried straight from the service's responses."""
-    data = Dataset(spark, data_dir)
-    lakehouse = _backtest(layers.responses_to_silver, data.responses(), data.runs(), data.locations())
-    return lakehouse.read(layers.RESPONSE_SILVER).drop("response_id", "day_index")
+    data, workspace = Dataset(spark, data_dir), workspace or Workspace(spark)
+    responses = data.stream("api_responses")
+    layers.responses_to_silver(responses, data.runs(), data.locations(), workspace.lakehouse, workspace.runner)
+    return workspace.lakehouse.read(layers.RESPONSE_SILVER).select(*SILVER.columns)
 
 
-def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_redelivered(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Every reading exactly once, although the source delivers some again."""
-    return _backtest(readings.drop_redelivered, Dataset(spark, data_dir).readings()).read(readings.FIRST_DELIVERIES)
+    data, workspace = Dataset(spark, data_dir), workspace or Workspace(spark)
+    readings.drop_redelivered(data.stream("weather_readings"), workspace.lakehouse, workspace.runner)
+    return workspace.lakehouse.read(readings.FIRST_DELIVERIES)
 
 
-def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_conditions(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Each location's most recent weather."""
-    return _backtest(readings.latest_conditions, Dataset(spark, data_dir).readings()).read(readings.LATEST_CONDITIONS)
+    data, workspace = Dataset(spark, data_dir), workspace or Workspace(spark)
+    readings.latest_conditions(data.stream("weather_readings"), workspace.lakehouse, workspace.runner)
+    return workspace.lakehouse.read(readings.LATEST_CONDITIONS)
 
 
-def stream_heavy_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_heavy_rain_alerts(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """One alert per location and day of heavy rain, standing or withdrawn."""
-    return alerts.current_alerts(_backtest(alerts.heavy_rain_alerts, Dataset(spark, data_dir).readings()))
+    data, workspace = Dataset(spark, data_dir), workspace or Workspace(spark)
+    alerts.heavy_rain_alerts(data.stream("weather_readings"), workspace.lakehouse, workspace.runner)
+    return alerts.current_alerts(workspace.lakehouse)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Null keys and incomplete rows per day of ingestion."""
-    return _backtest(monitors.monitor_quality, Dataset(spark, data_dir).readings()).read(monitors.INGEST_QUALITY)
+    data, workspace = Dataset(spark, data_dir), workspace or Workspace(spark)
+    monitors.monitor_quality(data.stream("weather_readings"), workspace.lakehouse, workspace.runner)
+    return workspace.lakehouse.read(monitors.INGEST_QUALITY)
 
 
-def stream_fetch_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_error_rate(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The weather service's failure rate in sliding half-hour windows."""
-    responses = Dataset(spark, data_dir).responses()
-    return _backtest(monitors.monitor_error_rate, responses).read(monitors.ERROR_RATE)
+    data, workspace = Dataset(spark, data_dir), workspace or Workspace(spark)
+    monitors.monitor_error_rate(data.stream("api_responses"), workspace.lakehouse, workspace.runner)
+    return workspace.lakehouse.read(monitors.ERROR_RATE)
 
 
-def stream_fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_outages(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Failed requests grouped into outages per country."""
-    data = Dataset(spark, data_dir)
-    return _backtest(monitors.monitor_outages, data.responses(), data.locations()).read(monitors.OUTAGES)
-
-
-def _backtest(job: Callable[..., None], table: DataFrame, *lookups: DataFrame) -> Lakehouse:
-    workspace = Workspace(table.sparkSession)
-    for stream in replay.deliver_rows(replay.split_rows(table), workspace.landing_folder):
-        job(stream, *lookups, workspace.lakehouse, workspace.runner)
-    return workspace.lakehouse
+    data, workspace = Dataset(spark, data_dir), workspace or Workspace(spark)
+    monitors.monitor_outages(data.stream("api_responses"), data.locations(), workspace.lakehouse, workspace.runner)
+    return workspace.lakehouse.read(monitors.OUTAGES)

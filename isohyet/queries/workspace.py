@@ -1,9 +1,13 @@
 """A fresh set of folders and namespaces for one run of a query."""
 
 import uuid
+from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from isohyet.functions.dates import epoch_microseconds
 from isohyet.plans.archive import Archive
 from isohyet.sources import filesystem, landing
 from isohyet.sources.lakehouse import Lakehouse
@@ -24,8 +28,20 @@ class Workspace:
         self.runner = StreamRunner(filesystem.join(root, "progress"))
 
     @classmethod
-    def with_landed(cls, lines: DataFrame) -> "Workspace":
+    def with_landed(cls, lines: DataFrame, in_order: bool = True) -> "Workspace":
         """A workspace whose landing folder holds the files of a table of lines."""
         workspace = cls(lines.sparkSession)
-        landing.write_files(lines, workspace.landing_folder)
+        landing.write_files(lines, workspace.landing_folder, in_order)
         return workspace
+
+    def land_in_deliveries(self, lines: DataFrame, deliveries: int = 3) -> Iterator[DataFrame]:
+        """Land the files of a table of lines whole and in order of arrival, yielding a stream after each delivery.
+
+        Only the files' names are collected, as they are by any stream that lists a folder.
+        """
+        arrivals = lines.groupBy("file_name").agg(F.min(epoch_microseconds(F.col("landed_at"))).alias("at"))
+        names = [name for _, name in sorted(arrivals.select("at", "file_name").collect())]
+        for start, end in pairwise(len(names) * number // deliveries for number in range(deliveries + 1)):
+            arrived = lines.where(F.col("file_name").isin(names[start:end]))
+            landing.write_files(arrived, self.landing_folder, in_order=False)
+            yield landing.stream_lines(lines.sparkSession, self.landing_folder)

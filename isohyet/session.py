@@ -10,6 +10,7 @@ TUNING = {
     # would pass for broadcastable, and minutes of work would pass for a single task.
     "spark.sql.sources.fileCompressionFactor": "20",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a hot join key even where that costs a later aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

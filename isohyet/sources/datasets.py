@@ -41,6 +41,12 @@ class Dataset:
             reader = reader.schema(schemas.ddl(INPUT_SCHEMAS[name]))
         return reader.parquet(filesystem.join(self.folder, f"{name}.parquet"))
 
+    def stream(self, name: str) -> DataFrame:
+        """One table as a stream: the files that it has now, and those that are added to it later."""
+        reader = filesystem.stream_reader(self.spark).schema(schemas.ddl(INPUT_SCHEMAS[name]))
+        # A stream must be given a folder or a pattern, and a table may be a single file.
+        return reader.parquet(filesystem.glob_in(self.folder, f"{{{name}.parquet}}"))
+
     def readings(self) -> DataFrame:
         """The loaded history, in the bronze schema."""
         return self.table("weather_readings")

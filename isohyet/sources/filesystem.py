@@ -3,6 +3,10 @@
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# A backlog is worked off in deliveries of this size, which bounds what a failure has to repeat.
+DELIVERY_BYTES = 256 * 2**30
 
 
 def locate(spark: SparkSession, path: str):
@@ -37,6 +41,11 @@ def has_entries(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_matches(spark, folder, pattern)) > 0
 
 
+def stream_reader(spark: SparkSession, delivery_bytes: int = DELIVERY_BYTES) -> DataStreamReader:
+    """A reader that takes each file of a folder once, however old it is when it arrives."""
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=delivery_bytes)
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
     file_system, location = locate(spark, glob_in(folder, pattern))
     return file_system.globStatus(location) or []

@@ -35,11 +35,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(filesystem.glob_in(folder, _RAW_ENTRIES)))
 
 
-def stream_lines(spark: SparkSession, folder: str, max_bytes_per_delivery: int | None = None) -> DataFrame:
-    """The same lines as a stream that takes each file once, however old it is when it arrives."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
-    if max_bytes_per_delivery:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_delivery)
+def stream_lines(spark: SparkSession, folder: str, delivery_bytes: int = filesystem.DELIVERY_BYTES) -> DataFrame:
+    """The same lines as a stream of newly landed files."""
+    reader = filesystem.stream_reader(spark, delivery_bytes).options(**_TEXT_OPTIONS)
     return _with_origin(reader.text(filesystem.glob_in(folder, _RAW_ENTRIES)))
 
 
@@ -56,9 +54,15 @@ def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_files(lines: DataFrame, folder: str, line_order: str = "line_id") -> None:
-    """Write a table of lines as raw files, in ``line_order``, replacing files of the same names."""
-    _write_in_order(lines, folder, [line_order])
+def write_files(lines: DataFrame, folder: str, in_order: bool = True) -> None:
+    """Write a table of lines as raw files, replacing files of the same names.
+
+    Keeping the lines ``in_order`` of their ``line_id`` takes a shuffle, which files that are only parsed can spare.
+    """
+    if in_order:
+        _write_in_order(lines, folder, ["line_id"])
+    else:
+        _write_entries(lines, "file_name", folder)
 
 
 def copy_files(lines: DataFrame, folder: str) -> None:

@@ -41,6 +41,9 @@ QUARANTINE = Table("bronze", "quarantined_lines", _SET_ASIDE_LINES)
 BRONZE_LOADS = Table("bronze", "bronze_daily_weather_loads", {**schemas.BRONZE, "file_name": "string"}, BY_LOAD)
 QUARANTINE_LOADS = Table("bronze", "quarantined_line_loads", _SET_ASIDE_LINES, BY_LOAD)
 
+# The readings of batches that were rolled back, one load for each rollback.
+WITHDRAWN = Table("bronze", "withdrawn_readings", schemas.BRONZE, BY_LOAD)
+
 LOCATIONS = Table(
     "silver",
     "weather_locations",

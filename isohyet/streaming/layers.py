@@ -35,6 +35,17 @@ def lines_to_bronze(lines: DataFrame, lakehouse: Lakehouse, runner: StreamRunner
     runner.each_delivery(lines.select("file_name", "line_text"), load)
 
 
+def lines_to_all_layers(lines: DataFrame, lakehouse: Lakehouse, runner: StreamRunner) -> None:
+    """Load each newly landed file as ``lines_to_bronze`` does, and carry that load on into silver and gold."""
+
+    def load(delivery: DataFrame, load_id: str) -> None:
+        load_lines(lakehouse, delivery.withColumn("load_id", F.lit(load_id)))
+        incremental.apply_readings(lakehouse, lakehouse.read_load(BRONZE_LOADS, load_id))
+
+    lakehouse.create(BRONZE_LOADS, QUARANTINE_LOADS, SILVER, *incremental.GOLD_TABLES)
+    runner.each_delivery(lines.select("file_name", "line_text"), load)
+
+
 def readings_to_gold(
     readings: DataFrame, lakehouse: Lakehouse, runner: StreamRunner, marts: Sequence[Table] = incremental.GOLD_TABLES
 ) -> None:

@@ -90,7 +90,8 @@ def monitor_outages(
     gap = gap_minutes * 60 * 1_000_000
 
     def update(failures: DataFrame, load_id: str) -> None:
-        slots = failures.groupBy("location_id", F.floor(epoch_microseconds(F.col("fetched_at")) / gap).alias("slot")).agg(
+        slot = F.floor(epoch_microseconds(F.col("fetched_at")) / gap)
+        slots = failures.groupBy("location_id", slot.alias("slot")).agg(
             F.min("fetched_at").alias("first_failure_at"),
             F.max("fetched_at").alias("last_failure_at"),
             F.count("*").alias("failures"),

@@ -5,7 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.operators.frames import join_null_safe, stack
+from isohyet.operators.frames import stack
+from isohyet.operators.ordering import first_rows
 from isohyet.operators.silver import classify, newest_versions
 from isohyet.schemas import READING_KEY, VERSION
 from isohyet.sources.lakehouse import Lakehouse
@@ -13,6 +14,7 @@ from isohyet.sources.tables import BRONZE, BY_MONTH, SILVER, Partitioning
 from isohyet.streaming.runner import StreamRunner
 
 FIRST_DELIVERIES = replace(BRONZE, name="first_deliveries", partitioning=BY_MONTH)
+# Only a partitioned table can be rewritten from its own rows, and keeps them if that write fails.
 LATEST_CONDITIONS = replace(
     SILVER,
     layer="gold",
@@ -32,8 +34,8 @@ def drop_redelivered(readings: DataFrame, lakehouse: Lakehouse, runner: StreamRu
         months = [month for (month,) in delivery.selectExpr(f"string({BY_MONTH.expression})").distinct().collect()]
         partition = F.col(BY_MONTH.column)
         seen = lakehouse.read(FIRST_DELIVERIES, partition.isNull() | partition.isin(months)).select(*READING_KEY)
-        unseen = join_null_safe(delivery.distinct(), seen.hint("merge"), READING_KEY, "left_anti")
-        lakehouse.append(FIRST_DELIVERIES, unseen)
+        both = stack([delivery.withColumn("is_new", F.lit(True)), seen.withColumn("is_new", F.lit(False))])
+        lakehouse.append(FIRST_DELIVERIES, first_rows(both, READING_KEY, ["is_new"]).where("is_new"))
 
     lakehouse.create(FIRST_DELIVERIES)
     runner.each_delivery(readings, append_new)

@@ -45,7 +45,8 @@ def _readings(chance: random.Random) -> list[dict]:
                 mean = round(chance.gauss(22, 3) + 6 * (on % 50 < 4), 1)
                 rain = chance.choice([0.0, 0.0, 0.0, 4.9, 5.0, 19.9, 20.0, 33.3])
                 values = (mean + 5, mean - 5, mean, rain, rain, float(on // 7))
-                row = reading(on=on, fetched=on + 2 + version) | place | dict(zip(schemas.MEASURES, map(measure, values)))
+                measures = dict(zip(schemas.MEASURES, map(measure, values)))
+                row = reading(on=on, fetched=on + 2 + version) | place | measures
                 if chance.random() < 0.03:
                     row |= chance.choice([{"city": "Renamed"}, {"state": "RJ"}, {"state": None}, {"latitude": NAN}])
                 if chance.random() < 0.05:

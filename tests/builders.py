@@ -33,8 +33,8 @@ def moment(number: int, **later) -> datetime:
 
 
 def location(location_id: str = "a", latitude=-20.0, longitude=-45.0, **changes) -> dict:
-    place = {"city": f"City {location_id}", "state": "SP", "country": "BR", "latitude": latitude, "longitude": longitude}
-    return {"location_id": location_id, **place, **changes}
+    place = {"city": f"City {location_id}", "state": "SP", "country": "BR"}
+    return {"location_id": location_id, **place, "latitude": latitude, "longitude": longitude, **changes}
 
 
 def reading(location_id: str | None = "a", on: int | None = 1, fetched: int = 400, **changes) -> dict:

@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            # Tests run many plans briefly, so the JVM is set to start them fast rather than to optimize them.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC",
+            "spark.driver.memory": "2g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -14,10 +14,10 @@ CONTENT = b"".join(b'{"line": %d}\n' % (number * 7919 % 5000) for number in rang
 
 
 def joined_pieces(folder) -> dict[str, bytes]:
-    return {
-        unquote(entry.name.removeprefix("file_name=")): b"".join(piece.read_bytes() for piece in sorted(entry.glob("part-*")))
-        for entry in Path(folder).glob("file_name=*")
-    }
+    def content(entry: Path) -> bytes:
+        return b"".join(piece.read_bytes() for piece in sorted(entry.glob("part-*")))
+
+    return {unquote(entry.name.partition("=")[2]): content(entry) for entry in Path(folder).glob("file_name=*")}
 
 
 @pytest.fixture
@@ -65,7 +65,8 @@ def test_unchanged_files_can_be_skipped(spark, workspace, landed):
     before = stored_files(workspace.archive.folder)
     (landed / "small.jsonl").write_bytes(b"as long, ok\n")
     workspace.archive.store(spark, str(landed), only_changed=True)
-    assert {Path(name).parent.name for name, _ in before ^ stored_files(workspace.archive.folder)} == {"file_name=small.jsonl"}
+    rewritten = before ^ stored_files(workspace.archive.folder)
+    assert {Path(name).parent.name for name, _ in rewritten} == {"file_name=small.jsonl"}
     assert joined_pieces(workspace.archive.folder)["small.jsonl"] == b"as long, ok\n"
 
 

@@ -3,7 +3,10 @@
 import pytest
 
 from isohyet.cli import main
-from tests.builders import body, response, responses, run, runs
+from isohyet.plans import maintenance, releases
+from isohyet.sources.tables import BY_CITY
+from tests.builders import body, raw_line, reading, response, responses, run, runs
+from tests.comparison import assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -17,7 +20,8 @@ def inputs(spark, tmp_path):
     responses(response(1, 1), response(2, 2, response_body=body([2, 3]))).write.parquet(f"{tmp_path}/responses")
     runs(run(1), run(2)).write.parquet(f"{tmp_path}/runs")
     (tmp_path / "places.csv").write_text("location_id,city,state,country,latitude,longitude\na,Alfa,SP,BR,-20,-45\n")
-    paths = {"recorded": "responses", "runs": "runs", "locations": "places.csv", "landing": "landing", "archive": "archive"}
+    paths = {"recorded": "responses", "runs": "runs", "locations": "places.csv"}
+    paths |= {"landing": "landing", "archive": "archive"}
     return [f"--{option}={tmp_path / name}" for option, name in paths.items()]
 
 
@@ -37,5 +41,19 @@ def test_a_failed_check_sets_the_exit_status(tables, inputs, tmp_path):
 
 def test_update_logs_each_run(spark, tables, inputs, tmp_path):
     assert main(["update", *tables, *inputs, f"--output={tmp_path}/log"]) == 0
-    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/log").collect())) == [(1, True, 2, 2, 0, 2), (2, True, 2, 1, 1, 3)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/log"), [(1, True, 2, 2, 0, 2), (2, True, 2, 1, 1, 3)])
     assert main(["check", *tables]) == 0
+
+
+def test_watched_files_can_be_rolled_back_released_and_reduced(spark, lakehouse, tables, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "first.jsonl").write_text(raw_line(reading(fetched=3, city="Right")))
+    (folder / "second.jsonl").write_text(raw_line(reading(fetched=9, city="Wrong", batch_id="x")))
+    assert main(["watch", *tables, f"--landing={folder}", f"--checkpoint={tmp_path}/progress"]) == 0
+    assert tuples(lakehouse.read(BY_CITY).select("city")) == [("Wrong",)]
+
+    assert main(["rollback", "x", *tables]) == main(["release", *tables]) == 0
+    assert tuples(spark.table(releases.current_view(lakehouse, BY_CITY)).select("city")) == [("Right",)]
+    assert main(["retain", *tables, "--keep-days=0"]) == 0
+    assert tuples(lakehouse.read(maintenance.RETAINED).select("city")) == [("Right",)]

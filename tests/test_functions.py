@@ -27,28 +27,35 @@ def test_precipitation_classes_at_their_limits():
 
 
 def test_missing_precipitation_can_have_its_own_label():
-    check(lambda value: precipitation_class(value, "missing"), "double", {None: "missing", NAN: "missing", INF: "heavy_rain"})
+    labels = {None: "missing", NAN: "missing", INF: "heavy_rain"}
+    check(lambda value: precipitation_class(value, "missing"), "double", labels)
 
 
 def test_thirty_days_back_make_thirty_one_days():
     run_date = F.col("value")
-    window = column([date(2026, 2, 2)], "date").select(dates.window_start(run_date, F.lit(None)), dates.window_end(run_date))
+    ends = dates.window_start(run_date, F.lit(None)), dates.window_end(run_date)
+    window = column([date(2026, 2, 2)], "date").select(*ends)
     assert tuples(window) == [(date(2026, 1, 1), date(2026, 1, 31))]
 
 
 def test_stamps_are_written_without_regard_to_the_session_zone():
     check(dates.batch_id_of, "timestamp_ntz", {SKIPPED_HOUR: "20250309023000", None: None})
-    written = {SKIPPED_HOUR: "2025-03-09T02:30:00.120000+00:00", datetime(2026, 1, 5): "2026-01-05T00:00:00.000000+00:00"}
+    written = {
+        SKIPPED_HOUR: "2025-03-09T02:30:00.120000+00:00",
+        datetime(2026, 1, 5): "2026-01-05T00:00:00.000000+00:00",
+    }
     check(dates.format_timestamp, "timestamp_ntz", written)
 
 
 def test_only_real_dates_parse():
-    refused = ["2025-02-29", "2024-03", "2024-3-1", " 2024-03-01", "2024-03-01\n", "2024-03-01T00:00:00", "٢٠٢٤-03-01", ""]
+    refused = ["2025-02-29", "2024-03", "2024-3-1", "٢٠٢٤-03-01", ""]
+    refused += [" 2024-03-01", "2024-03-01\n", "2024-03-01T00:00:00"]
     check(dates.parse_date, "string", {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(refused)})
 
 
 def test_timestamps_are_shifted_to_utc():
-    accepted = [f"2025-03-09T{time}" for time in ("02:30:00.12", "02:30:00.120000Z", "08:00:00.12+05:30", "01:30:00.12-01")]
+    same_instant = ("02:30:00.12", "02:30:00.120000Z", "08:00:00.12+05:30", "01:30:00.12-01")
+    accepted = [f"2025-03-09T{time}" for time in same_instant]
     refused = ["2025-03-09", "2025-03-09T25:00:00", "2025-03-09T02:30:00+25:00", "2025-03-09T02:30:00 UTC", "now"]
     check(dates.parse_timestamp, "string", dict.fromkeys(accepted, SKIPPED_HOUR) | dict.fromkeys(refused))
 
@@ -63,13 +70,15 @@ def test_coordinates_are_the_shortest_plain_decimals():
 
 
 def test_two_decimals_are_judged_on_the_double():
-    check(two_decimals, "double", {1.005: 1.0, 0.125: 0.13, -0.125: -0.13, 1e308: 1e308, -INF: -INF, NAN: NAN, None: None})
+    rounded = {1.005: 1.0, 0.125: 0.13, -0.125: -0.13, 1e308: 1e308, -INF: -INF, NAN: NAN, None: None}
+    check(two_decimals, "double", rounded)
 
 
 def exact_metrics(groups):
     rows = [{"group": group, "value": value} for group, values in enumerate(groups) for value in values]
     total = ExactSum("value")
-    parts = frame(rows, {"group": "int", "value": "double"}).groupBy("group", F.hash("value") % 3).agg(*total.partials())
+    table = frame(rows, {"group": "int", "value": "double"})
+    parts = table.groupBy("group", F.hash("value") % 3).agg(*total.partials())
     return parts.groupBy("group").agg(*total.merged()).select("group", total.total(), total.mean())
 
 

@@ -19,7 +19,7 @@ from isohyet.schemas import MEASURES, RAW, RAW_NAMES
 from isohyet.sources import landing
 from isohyet.sources.datasets import Dataset
 from isohyet.sources.http import http_get
-from isohyet.sources.service import LiveTransport, RecordedResponses
+from isohyet.sources.service import LiveTransport, RecordedResponses, RecordedTransport
 from tests.builders import body, location, locations, reading, readings, response, responses, run, runs
 from tests.comparison import assert_same_rows, stored_files, tuples
 
@@ -62,6 +62,15 @@ def test_a_live_run_lands_each_locations_window(spark, workspace):
     assert min(record["time"] for record in records) == "2026-01-01"
 
 
+def test_a_gap_filling_run_asks_only_for_missing_days(spark):
+    history = readings(*(reading(on=on) for on in (1, 4, 5)), reading("nowhere", 1), reading("whole", 5))
+    places = locations(location(), location("nowhere", None), location("whole"))
+    source = RequestedResponses(RecordedTransport(responses()), gaps_of=history)
+    (request,) = source(runs(run(7)), places).collect()
+    assert (request.run_id, request.location_id) == (7, "a")
+    assert "&start_date=2025-01-02&end_date=2025-01-03&" in request.request_url
+
+
 def test_each_request_is_sent_once_however_often_its_outcome_is_read(spark, tmp_path):
     calls = tmp_path / "calls"
 
@@ -95,7 +104,8 @@ def test_http_failures_become_answers(monkeypatch, error, answer):
 
 def test_a_bad_response_stops_its_whole_run_and_no_other(spark, workspace):
     recorded = responses(response(1, 1), response(2, 1, response_body=body(rain_sum=[1.0])), response(3, 2))
-    outcomes = Ingest(RecordedResponses(recorded), locations(location()), workspace.landing_folder).run(runs(run(1), run(2)))
+    ingest = Ingest(RecordedResponses(recorded), locations(location()), workspace.landing_folder)
+    outcomes = ingest.run(runs(run(1), run(2)))
     assert [(outcome.landed, outcome.record_count) for outcome in outcomes] == [(False, 0), (True, 2)]
     assert landing.batch_names(spark, workspace.landing_folder) == [outcomes[1].batch_name]
 
@@ -108,7 +118,8 @@ def test_a_strict_ingest_fails_before_it_lands_anything(spark, workspace):
 
 
 def test_landed_batches_are_left_untouched(workspace):
-    ingest = Ingest(RecordedResponses(responses(response(1, 1), response(2, 2))), locations(location()), workspace.landing_folder)
+    recorded = responses(response(1, 1), response(2, 2))
+    ingest = Ingest(RecordedResponses(recorded), locations(location()), workspace.landing_folder)
     ingest.run(runs(run(1)))
     before = stored_files(workspace.landing_folder)
     assert [outcome.run_id for outcome in ingest.run(runs(run(1), run(2)))] == [2]
@@ -122,17 +133,24 @@ def test_exported_lines_give_every_value_back(spark, request, tables):
 
     folder = request.getfixturevalue(tables)
     legacy = Dataset(spark, folder).legacy_readings()
-    typed = {"weather_date": date.fromisoformat, "ingested_at": lambda text: datetime.strptime(text, "%Y-%m-%dT%H:%M:%S.%f+00:00")}
+    typed = {
+        "weather_date": date.fromisoformat,
+        "ingested_at": lambda text: datetime.strptime(text, "%Y-%m-%dT%H:%M:%S.%f+00:00"),
+    }
     found = []
     for line in ingestion.export_raw_jsonl(spark, folder).collect():
         record = json.loads(line.line_text, parse_constant=refuse)
         values = {name: record.pop(RAW_NAMES.get(name, name)) for name in legacy.columns}
         values |= {name: parse(values[name]) for name, parse in typed.items() if values[name]}
         batch_id = values["batch_id"] or ""
-        assert line.batch_name == "daily_weather_" + (batch_id if len(batch_id) == 14 and batch_id.isdigit() else "unknown")
+        well_formed = len(batch_id) == 14 and batch_id.isdigit()
+        assert line.batch_name == "daily_weather_" + (batch_id if well_formed else "unknown")
         assert (line.weather_date, line.location_id, record) == (values["weather_date"], values["location_id"], {})
         found.append(tuple(values.values()))
-    finite = [[None if isinstance(value, float) and not math.isfinite(value) else value for value in row] for row in tuples(legacy)]
+    finite = [
+        [None if isinstance(value, float) and not math.isfinite(value) else value for value in row]
+        for row in tuples(legacy)
+    ]
     assert_same_rows(found, finite)
 
 

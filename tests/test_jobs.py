@@ -7,8 +7,21 @@ from isohyet.operators.quality import NotNull
 from isohyet.plans import incremental, layers, maintenance, releases, schedule
 from isohyet.plans.ingest import Ingest
 from isohyet.sources.service import RecordedResponses
-from isohyet.sources.tables import BRONZE, BRONZE_LOADS, BY_CITY, DAILY_STATE, LAYER_TABLES, SILVER
-from tests.builders import NAN, body, column, location, locations, reading, readings, response, responses, run, runs, silver
+from isohyet.sources.tables import BRONZE, BRONZE_LOADS, BY_CITY, DAILY_STATE, LAYER_TABLES, SILVER, WITHDRAWN
+from tests.builders import (
+    NAN,
+    body,
+    column,
+    location,
+    locations,
+    reading,
+    readings,
+    response,
+    responses,
+    run,
+    runs,
+    silver,
+)
 from tests.comparison import assert_same_rows, stored_files, tuples
 
 
@@ -25,7 +38,8 @@ def assert_equals_rebuild(lakehouse, rows):
 
 
 def test_a_revision_leaves_no_trace_and_touches_only_its_month(lakehouse):
-    history = [reading(on=1), reading(on=40), reading(on=41, state="RJ", temperature_2m_max=99.0, precipitation_sum=NAN)]
+    mistaken = reading(on=41, state="RJ", temperature_2m_max=99.0, precipitation_sum=NAN)
+    history = [reading(on=1), reading(on=40), mistaken]
     delivery = [reading(on=41, fetched=401), reading(on=40, fetched=399, city="Too old"), reading("b", 42)]
     publish(lakehouse, history)
 
@@ -60,7 +74,8 @@ def test_an_interrupted_schedule_resumes_without_losing_or_doubling(workspace, l
         patch.setattr(incremental, "refresh_by_city", crash)
         schedule.run_schedule(ingest, lakehouse, calendar)
     for _ in range(2):
-        assert_same_rows(schedule.run_schedule(ingest, lakehouse, calendar), [(1, False, 0, 0, 0, 1), (2, True, 3, 2, 1, 3)])
+        run_log = schedule.run_schedule(ingest, lakehouse, calendar)
+        assert_same_rows(run_log, [(1, False, 0, 0, 0, 1), (2, True, 3, 2, 1, 3)])
 
     bronze = [row.asDict() for row in lakehouse.read(BRONZE_LOADS).collect()]
     assert len(bronze) == 4
@@ -69,18 +84,44 @@ def test_an_interrupted_schedule_resumes_without_losing_or_doubling(workspace, l
 
 def test_rollbacks_add_up_and_can_be_repeated(lakehouse):
     stays = reading(on=1, fetched=1, batch_id=None)
-    rows = [stays, reading(on=1, fetched=2, batch_id="y"), reading(on=1, fetched=3, batch_id="x"), reading(on=40, batch_id="x")]
+    revisions = [reading(on=1, fetched=2, batch_id="y"), reading(on=1, fetched=3, batch_id="x")]
+    rows = [stays, *revisions, reading(on=40, batch_id="x")]
     layers.publish_silver(lakehouse, readings(*rows))
 
     def roll_back(batch_id):
         batches = column([batch_id], "string").toDF("batch_id")
-        return maintenance.roll_back(lakehouse, readings(*rows), batches, batch_id).select("rollback_action", "batch_id")
+        changes = maintenance.roll_back(lakehouse, readings(*rows), batches, batch_id)
+        return changes.select("rollback_action", "batch_id")
 
     assert_same_rows(roll_back("x"), [("restored", "y"), ("removed", None)])
     assert tuples(roll_back("x")) == []
     assert tuples(roll_back("y")) == [("restored", None)]
     assert_same_rows(lakehouse.read(SILVER), silver(stays))
-    assert_same_rows(lakehouse.read(maintenance.WITHDRAWN), readings(*rows[1:]))
+    assert_same_rows(lakehouse.read(WITHDRAWN), readings(*rows[1:]))
+
+
+def test_a_withdrawn_batch_leaves_gold_and_does_not_come_back(lakehouse):
+    good, bad = [reading(fetched=1)], [reading(on=on, fetched=2, batch_id="x", state="RJ") for on in (1, 40)]
+    incremental.start_from(lakehouse, readings(*good, *bad))
+    maintenance.roll_back(lakehouse, readings(*good, *bad), column(["x"], "string").toDF("batch_id"), "x")
+    assert_equals_rebuild(lakehouse, good)
+    incremental.apply_readings(lakehouse, readings(*bad))
+    assert_equals_rebuild(lakehouse, good)
+    assert_same_rows(layers.publish_silver(lakehouse, readings(*good, *bad)), silver(*good))
+
+
+def test_a_merge_rewrites_only_the_months_that_it_changes(lakehouse):
+    layers.publish_silver(lakehouse, readings(reading(on=1), reading(on=40), reading(on=41)))
+    offered = readings(reading(on=1, fetched=399), reading(on=40, fetched=401), reading(on=42))
+
+    def merge():
+        before = stored_files(lakehouse.folder(SILVER))
+        merged = incremental.merge_into_silver(lakehouse, offered).orderBy("weather_date")
+        written = {name.partition("/")[0] for name, _ in stored_files(lakehouse.folder(SILVER)) - before}
+        return [action for (action,) in tuples(merged.select("merge_action"))], written
+
+    assert merge() == (["kept", "updated", "kept", "inserted"], {"weather_month=2025-02-01"})
+    assert merge() == (["kept"] * 4, set())
 
 
 def test_retention_keeps_winners_keyless_and_recent_rows_once(lakehouse):

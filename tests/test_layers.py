@@ -8,6 +8,7 @@ from isohyet.operators.quality import AcceptedValues, NotNull, Unique, check_rep
 from isohyet.operators.silver import merge_versions, to_silver
 from isohyet.plans import layers
 from isohyet.queries.workspace import Workspace
+from isohyet.schemas import MEASURES
 from isohyet.sources import landing
 from isohyet.sources.tables import BRONZE, BY_CITY, DAILY_STATE, QUARANTINE, SILVER
 from tests.builders import column, day, lines, raw_line, reading, readings, silver
@@ -17,7 +18,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def observed(location_id, on, values, **changes):
-    names = ("temperature_2m_max", "temperature_2m_min", "temperature_2m_mean", "precipitation_sum", "wind_speed_10m_max")
+    names = [measure for measure in MEASURES if measure != "rain_sum"]
     return reading(location_id, on, **dict(zip(names, values)), **changes)
 
 
@@ -68,7 +69,12 @@ def test_the_held_row_wins_a_full_tie():
 
 def test_dropped_null_keys_and_a_renamed_city_fail_their_checks(bronze):
     series = to_silver(bronze.union(readings(reading("a", 9, city="Renamed"))))
-    tables = {BRONZE.name: bronze, SILVER.name: series, BY_CITY.name: gold.by_city(series), DAILY_STATE.name: gold.daily_state(series)}
+    tables = {
+        BRONZE.name: bronze,
+        SILVER.name: series,
+        BY_CITY.name: gold.by_city(series),
+        DAILY_STATE.name: gold.daily_state(series),
+    }
     with pytest.raises(layers.ChecksFailed) as failure:
         layers.require_passed(check_report(tables, layers.LAYER_RULES))
     assert [tuple(check)[:4] for check in failure.value.failed] == [

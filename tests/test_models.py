@@ -33,7 +33,8 @@ def finite_days(folder) -> pd.DataFrame:
 
 def with_previous_day(days: pd.DataFrame, measure: str) -> pd.DataFrame:
     present = days[["weather_date", "location_id", measure]].dropna()
-    previous = present.assign(weather_date=present.weather_date + pd.Timedelta(days=1)).rename(columns={measure: "previous"})
+    day_after = present.weather_date + pd.Timedelta(days=1)
+    previous = present.assign(weather_date=day_after).rename(columns={measure: "previous"})
     return present.merge(previous)
 
 
@@ -44,7 +45,8 @@ def test_seasonal_curves_are_the_least_squares_fits(spark, folder):
             angle = 2 * np.pi * np.array([(on - date(2024, 1, 1)).days for on in days.weather_date]) / 365.25
             terms = np.column_stack([np.ones(len(days)), np.cos(angle), np.sin(angle)])
             (level, a, b), (squared_error,), *_ = np.linalg.lstsq(terms, days.temperature_2m_mean)
-            expected.append((location_id, len(days), level, np.hypot(a, b), level + a, np.sqrt(squared_error / len(days))))
+            rmse = np.sqrt(squared_error / len(days))
+            expected.append((location_id, len(days), level, np.hypot(a, b), level + a, rmse))
     assert expected
     assert_same_rows(analytics.seasonal_temperature_fit(spark, folder), expected)
 
@@ -70,7 +72,8 @@ def test_day_levels_are_the_exact_solution(spark, folder):
 def test_day_levels_of_a_weak_chain_and_an_island_added_up_from_many_batches(spark_setting):
     spark_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     noise = np.random.default_rng(1)
-    rows = [row for link in [*range(80), 200] for row in series("temperature_2m_mean", noise.normal(link, 3, 2), f"l{link}", link)]
+    links = [series("temperature_2m_mean", noise.normal(link, 3, 2), f"l{link}", link) for link in [*range(80), 200]]
+    rows = [row for link in links for row in link]
     assert_same_rows(adjusted_temperatures(silver(*rows)), exact_levels(pd.DataFrame(rows)))
 
 
@@ -102,7 +105,8 @@ def test_estimated_means_beat_the_midpoint(spark, folder):
     assert ((result.case_kind == "missing") == result.temperature_2m_mean.isna()).all()
     assert result.estimated_mean_celsius.between(result.temperature_2m_min, result.temperature_2m_max).all()
     midpoint = (result.temperature_2m_min + result.temperature_2m_max) / 2
-    error, midpoint_error = ((guess - result.temperature_2m_mean).abs().mean() for guess in (result.estimated_mean_celsius, midpoint))
+    guesses = (result.estimated_mean_celsius, midpoint)
+    error, midpoint_error = ((guess - result.temperature_2m_mean).abs().mean() for guess in guesses)
     assert len(result) < 1000 or error < 0.75 * midpoint_error
 
 
@@ -116,15 +120,21 @@ def test_estimated_means_beat_the_midpoint(spark, folder):
 )
 def test_predictions_do_not_peek_at_their_own_or_later_days(spark, awkward_dir, model, hidden):
     days, probe = to_silver(Dataset(spark, awkward_dir).readings()), date(2025, 7, 4)
-    altered = days.withColumns({name: F.col(name) + F.when(F.col("weather_date") >= probe, 7).otherwise(0) for name in hidden})
-    first, second = (model(table, CUTOFF).predictions.where(F.col("weather_date") <= probe) for table in (days, altered))
+    change = F.when(F.col("weather_date") >= probe, 7).otherwise(0)
+    altered = days.withColumns({name: F.col(name) + change for name in hidden})
+    up_to_probe = F.col("weather_date") <= probe
+    first, second = (model(table, CUTOFF).predictions.where(up_to_probe) for table in (days, altered))
     compared = [*first.columns[:2], first.columns[-1]]
     assert_same_rows(first.select(compared), second.select(compared))
 
 
 @pytest.mark.parametrize(
     "model, naive",
-    [(forecasts.next_day_temperature, 25.0), (forecasts.rain_tomorrow, 0.5), (forecasts.missing_mean_temperature, 25.0)],
+    [
+        (forecasts.next_day_temperature, 25.0),
+        (forecasts.rain_tomorrow, 0.5),
+        (forecasts.missing_mean_temperature, 25.0),
+    ],
 )
 def test_models_without_training_days_fall_back_to_the_naive_rule(spark, model, naive):
     backtest = model(silver(reading(on=300), reading(on=301)), CUTOFF)
@@ -136,7 +146,13 @@ def test_climate_zones_are_tight_and_stable(spark, sample_dir):
     result = analytics.climate_zones(spark, sample_dir)
     complete = finite_days(sample_dir).dropna(subset=["temperature_2m_mean", "precipitation_sum", "wind_speed_10m_max"])
     expected = [
-        (name, days.temperature_2m_mean.mean(), days.temperature_2m_mean.std(ddof=0), days.precipitation_sum.mean(), days.wind_speed_10m_max.mean())
+        (
+            name,
+            days.temperature_2m_mean.mean(),
+            days.temperature_2m_mean.std(ddof=0),
+            days.precipitation_sum.mean(),
+            days.wind_speed_10m_max.mean(),
+        )
         for name, days in complete.groupby("location_id")
         if len(days) >= 300
     ]

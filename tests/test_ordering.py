@@ -18,9 +18,9 @@ def many_slices(spark_setting):
 
 @pytest.mark.parametrize("keys, weight", [(["key"], None), (["key"], "weight"), ([], "weight")])
 def test_large_groups_are_numbered_like_small_ones(keys, weight):
-    chance = random.Random(3)
+    chance, skewed = random.Random(3), ["hot"] * 8 + ["cold", None]
     rows = [
-        {"key": chance.choice(["hot"] * 8 + ["cold", None]), "at": at, "weight": chance.randint(1, 3), "note": at % 3 or None}
+        {"key": chance.choice(skewed), "at": at, "weight": chance.randint(1, 3), "note": at % 3 or None}
         for at in range(300)
     ]
     table = frame(rows, {"key": "string", "at": "int", "weight": "int", "note": "int"})

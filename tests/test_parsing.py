@@ -38,7 +38,8 @@ def test_responses_get_the_first_status_that_applies():
 
 
 def test_absent_arrays_are_named_and_give_null():
-    judged = payloads.judge_responses(responses(response(response_body='{"daily": {"rain_sum": [1, null], "Time": [2, 3]}}')))
+    sparse = response(response_body='{"daily": {"rain_sum": [1, null], "Time": [2, 3]}}')
+    judged = payloads.judge_responses(responses(sparse))
     assert judged.first().missing_fields == (
         "precipitation_sum,temperature_2m_max,temperature_2m_mean,temperature_2m_min,time,wind_speed_10m_max"
     )
@@ -47,12 +48,14 @@ def test_absent_arrays_are_named_and_give_null():
 
 
 def test_a_sound_line_gives_its_reading_back():
-    rows = [reading(city='São "P"\\\n𝒜', rain_sum=NAN, latitude=1e-7), reading(None, None, ingested_at=None, batch_id=None)]
+    unusual = reading(city='São "P"\\\n𝒜', rain_sum=NAN, latitude=1e-7)
+    rows = [unusual, reading(None, None, ingested_at=None, batch_id=None)]
     assert_same_rows(bronze.to_bronze(lines({"a.jsonl": map(raw_line, rows)})), readings(*rows))
 
 
 def test_values_convert_whether_quoted_or_bare():
-    line = raw_line(rain_sum="2.5", latitude="NaN", longitude=3, _batch_id=20250101, city=NAN, state=[1, True], extra={})
+    numbers = {"rain_sum": "2.5", "latitude": "NaN", "longitude": 3}
+    line = raw_line(**numbers, _batch_id=20250101, city=NAN, state=[1, True], extra={})
     converted = bronze.to_bronze(lines({"a.jsonl": [line]}))
     assert_same_rows(
         converted.select("rain_sum", "latitude", "longitude", "batch_id", "city", "state"),
@@ -71,7 +74,8 @@ def test_a_bad_value_never_becomes_null():
 
 
 def test_anything_but_one_object_is_not_json():
-    texts = ["{}{}", "{},{}", '{"a": 1,}', "{'a': 1}", '{"a": 1}]}', '"text"', "[{}]", "7", '{"a": 01}', '{"a": 1} // note']
+    texts = ["{}{}", "{},{}", '"text"', "[{}]", "7"]
+    texts += ['{"a": 1,}', "{'a': 1}", '{"a": 1}]}', '{"a": 01}', '{"a": 1} // note']
     failures = bronze.cast_failures(lines({"a.jsonl": [*texts, "", " \t\r", " {} "]}))
     assert tuples(failures.select("field_name", "reason", "bad_text")) == [("*", "not_json", None)] * len(texts)
 
@@ -81,5 +85,8 @@ def test_the_last_value_of_a_repeated_key_counts():
     assert bronze.to_bronze(landed).first().weather_date == day(1)
     assert_same_rows(
         raw_lines.field_census(landed).select("field_name", "json_type", "declared", "line_count", "first_landed_at"),
-        [(*field, 1, datetime(2025, 1, 1)) for field in [("time", "string", True), ("x", "object", False), ("y", "number", False)]],
+        [
+            (*field, 1, datetime(2025, 1, 1))
+            for field in [("time", "string", True), ("x", "object", False), ("y", "number", False)]
+        ],
     )

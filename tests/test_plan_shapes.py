@@ -34,7 +34,8 @@ def test_gold_reads_only_the_columns_it_needs(spark, spark_setting, sample_dir):
 
 def test_json_is_parsed_once_per_row(spark, spark_setting, sample_dir):
     spark_setting("spark.sql.debug.maxToStringFields", "1000")
-    for rows in (to_bronze(Dataset(spark, sample_dir).raw_lines()), all_queries()["explode_daily_measures"](spark, sample_dir)):
+    from_lines = to_bronze(Dataset(spark, sample_dir).raw_lines())
+    for rows in (from_lines, all_queries()["explode_daily_measures"](spark, sample_dir)):
         assert plan_of(rows).count("from_json(") == 1
 
 

@@ -17,9 +17,12 @@ pytestmark = pytest.mark.usefixtures("spark")
 def scattered_sites(seed: int) -> list[dict]:
     """Clusters of very different density, also at one spot, across 180 degrees and around a pole."""
     chance = random.Random(seed)
-    spots = [(-20.0, -45.0)] * 30 + [(0.0, 0.044 * step) for step in range(40)] + [(50.0, 50.0), (90.0, 0.0), (90.0, 9.0)]
-    for latitude, longitude, spread in [(-20, -45, 1e-5), (-20, -45.0485, 3e-4), (-20, -45, 0.1), (-21, -45, 2), (5, 180, 0.1)]:
-        spots += [(chance.gauss(latitude, spread), (chance.gauss(longitude, spread) + 180) % 360 - 180) for _ in range(60)]
+    chain = [(0.0, 0.044 * step) for step in range(40)]
+    spots = [(-20.0, -45.0)] * 30 + chain + [(50.0, 50.0), (90.0, 0.0), (90.0, 9.0)]
+    clouds = [(-20, -45, 1e-5), (-20, -45.0485, 3e-4), (-20, -45, 0.1), (-21, -45, 2), (5, 180, 0.1)]
+    for latitude, longitude, spread in clouds:
+        for _ in range(60):
+            spots.append((chance.gauss(latitude, spread), (chance.gauss(longitude, spread) + 180) % 360 - 180))
     spots += [(chance.uniform(89.8, 90), chance.uniform(-180, 180)) for _ in range(40)]
     chance.shuffle(spots)
     return [location(f"{'éZa'[number % 3]}{number}", *spot) for number, spot in enumerate(spots)]
@@ -47,7 +50,8 @@ def test_nearest_neighbors(seed, count, within_km):
     ids = [site["location_id"] for site in sites]
     expected = []
     for own, distances in zip(ids, all_distances(sites).tolist()):
-        in_range = sorted((round(km * 1000), other, km) for other, km in zip(ids, distances) if other != own and km <= within_km)
+        others = [(other, km) for other, km in zip(ids, distances) if other != own]
+        in_range = sorted((round(km * 1000), other, km) for other, km in others if km <= within_km)
         expected += [(own, rank, other, km) for rank, (_, other, km) in enumerate(in_range[:count], 1)]
     assert_same_rows(nearest_neighbors(locations(*sites), count, within_km), expected)
 
@@ -57,7 +61,8 @@ def test_colocated_groups(seed, link_km):
     sites = scattered_sites(seed)
     ids = [site["location_id"] for site in sites]
     groups = groups_of(ids, ((ids[one], ids[other]) for one, other in np.argwhere(all_distances(sites) <= link_km)))
-    assert_same_rows(colocated_groups(locations(*sites), link_km), [(own, min(group), len(group)) for own, group in groups.items()])
+    expected = [(own, min(group), len(group)) for own, group in groups.items()]
+    assert_same_rows(colocated_groups(locations(*sites), link_km), expected)
 
 
 def test_components_of_long_chains_and_hubs_that_span_many_batches(spark_setting):
@@ -67,4 +72,5 @@ def test_components_of_long_chains_and_hubs_that_span_many_batches(spark_setting
     chain, spokes, pairs = nodes[:200], nodes[200:300], nodes[300:]
     edges = [*zip(chain, chain[1:]), *((max(spokes), spoke) for spoke in spokes), *zip(pairs[::2], pairs[1::2])]
     found = connected_components(frame(({"a": a, "b": b} for a, b in edges * 2), {"a": "bigint", "b": "bigint"}))
-    assert_same_rows(found, [(node, min(group)) for node, group in groups_of(nodes, edges).items() if node != min(group)])
+    roots = {node: min(group) for node, group in groups_of(nodes, edges).items()}
+    assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])

@@ -1,5 +1,10 @@
 """Every query that SQL can state returns what its statement does."""
 
+import inspect
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from isohyet.queries import medallion, sql, streams
@@ -10,13 +15,28 @@ QUERIES = all_queries()
 # The long jobs are compositions of steps that the other queries already run on the sample.
 LONG_JOBS = {name for name, query in QUERIES.items() if query.__module__ in (medallion.__name__, streams.__name__)}
 ON_SAMPLE = sorted(set(sql.stated_queries()) - LONG_JOBS | {"medallion_refresh", "report_daily_state"})
+RESUMABLE = sorted(name for name, query in QUERIES.items() if "workspace" in inspect.signature(query).parameters)
+DELIVERIES = 3
 
 
-@pytest.mark.parametrize("name", sql.stated_queries())
+@pytest.mark.parametrize("name", sorted(set(sql.stated_queries()) - set(RESUMABLE)))
 def test_on_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), sql.statement(name), awkward_dir)
 
 
-@pytest.mark.parametrize("name", ON_SAMPLE)
+@pytest.mark.parametrize("name", RESUMABLE)
+def test_on_awkward_tables_that_grow_between_restarts(spark, awkward_dir, workspace, tmp_path, name):
+    for lookup in ("weather_locations.parquet", "ingest_runs.parquet"):
+        shutil.copy(Path(awkward_dir, lookup), tmp_path)
+    for number in range(DELIVERIES):
+        for streamed in ("weather_readings.parquet", "api_responses.parquet"):
+            rows = pq.read_table(Path(awkward_dir, streamed))
+            (tmp_path / streamed).mkdir(exist_ok=True)
+            pq.write_table(rows[number::DELIVERIES], tmp_path / streamed / f"delivery-{number}.parquet")
+        result = QUERIES[name](spark, str(tmp_path), workspace)
+    assert_matches_sql(result, sql.statement(name), awkward_dir)
+
+
+@pytest.mark.parametrize("name", [*ON_SAMPLE, "stream_latest_conditions"])
 def test_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), sql.statement(name), sample_dir)

@@ -6,12 +6,25 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from isohyet.sources import landing, replay
+from isohyet.sources import filesystem, landing
 from isohyet.sources.tables import BRONZE_LOADS, QUARANTINE_LOADS
 from isohyet.streaming import alerts, layers, monitors
 from isohyet.streaming.readings import FIRST_DELIVERIES, LATEST_CONDITIONS, drop_redelivered, latest_conditions
 from isohyet.streaming.runner import StreamRunner
-from tests.builders import NAN, location, locations, moment, raw_line, reading, readings, response, responses, run, runs, silver
+from tests.builders import (
+    NAN,
+    location,
+    locations,
+    moment,
+    raw_line,
+    reading,
+    readings,
+    response,
+    responses,
+    run,
+    runs,
+    silver,
+)
 from tests.comparison import assert_same_rows, tuples
 from tests.test_jobs import assert_equals_rebuild
 
@@ -29,7 +42,9 @@ class CrashingRunner(StreamRunner):
 
 def feed(workspace, job, deliveries, *lookups):
     """Run a job on each delivery. The last one is handled twice, because the job crashes the first time."""
-    for number, stream in enumerate(replay.deliver_rows(deliveries, workspace.landing_folder), 1):
+    for number, rows in enumerate(deliveries, 1):
+        rows.write.mode("append").parquet(workspace.landing_folder)
+        stream = filesystem.stream_reader(rows.sparkSession).schema(rows.schema).parquet(workspace.landing_folder)
         if number == len(deliveries):
             with pytest.raises(StreamingQueryException, match="made to fail"):
                 job(stream, *lookups, workspace.lakehouse, CrashingRunner(workspace.runner.checkpoint))
@@ -105,7 +120,8 @@ def test_a_late_failure_joins_two_outages(workspace, lakehouse):
         return response(location_id=location_id, http_status=None, fetched_at=moment(1, **later))
 
     apart = responses(failure("a"), failure("a", minutes=20), failure("a", minutes=30, microseconds=1))
-    feed(workspace, monitors.monitor_outages, [apart, responses(failure("b", minutes=10))], locations(location(), location("b")))
+    between = responses(failure("b", minutes=10))
+    feed(workspace, monitors.monitor_outages, [apart, between], locations(location(), location("b")))
     assert_same_rows(lakehouse.read(monitors.OUTAGES).select("failures", "locations"), [(3, 2), (1, 1)])
 
 
