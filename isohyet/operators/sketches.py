@@ -61,15 +61,13 @@ def daily_coverage(readings: DataFrame, precision_bits: int = 14) -> DataFrame:
 def coverage_by_month(summaries: DataFrame) -> DataFrame:
     """Distinct locations and location-days per month and over ``all``, from the daily summaries alone."""
     month = F.substring_index(F.col("ingest_date").cast("string"), "-", 2)
-    return (
-        summaries.withColumn("period", F.explode(F.array(month, F.lit("all"))))
-        .groupBy("period")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("locations")).alias("approx_locations"),
-            F.hll_sketch_estimate(F.hll_union_agg("location_days")).alias("approx_location_days"),
-        )
-    )
+    totals = [
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("locations")).alias("approx_locations"),
+        F.hll_sketch_estimate(F.hll_union_agg("location_days")).alias("approx_location_days"),
+    ]
+    overall = summaries.agg(F.lit("all").alias("period"), *totals)
+    return summaries.groupBy(month.alias("period")).agg(*totals).unionByName(overall)
 
 
 def most_refetched(readings: DataFrame, share: float = 0.02) -> DataFrame:

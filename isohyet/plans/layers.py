@@ -22,6 +22,7 @@ from isohyet.sources.tables import (
     BY_MONTH,
     DAILY_STATE,
     QUARANTINE,
+    QUARANTINE_LOADS,
     SILVER,
     WITHDRAWN,
     Partitioning,
@@ -73,7 +74,14 @@ def publish_bronze(lakehouse: Lakehouse, landing_folder: str, strict: bool = Fal
         quarantined = lakehouse.replace(QUARANTINE, parsed.where(~is_sound()))
         if strict and (example := quarantined.first()):
             raise UnsoundLines(f"{example.file_name}: {example.reason}. See {lakehouse.name(QUARANTINE)} for all.")
-        return lakehouse.replace(BRONZE, parsed.where(is_sound()))
+        return replace_bronze(lakehouse, parsed.where(is_sound()))
+
+
+def replace_bronze(lakehouse: Lakehouse, readings: DataFrame) -> DataFrame:
+    """Make the readings the whole of bronze, in place of its earlier rows and all incremental loads."""
+    bronze = lakehouse.replace(BRONZE, readings)
+    lakehouse.clear(BRONZE_LOADS, QUARANTINE_LOADS)
+    return bronze
 
 
 def withdrawn_batches(lakehouse: Lakehouse) -> DataFrame:
@@ -95,8 +103,7 @@ def publish_silver(lakehouse: Lakehouse, bronze: DataFrame) -> DataFrame:
 
 def publish_by_city(lakehouse: Lakehouse) -> DataFrame:
     """Replace the by-city table from the published silver, and discard monthly totals that may predate it."""
-    if lakehouse.exists(CITY_MONTHS):
-        lakehouse.replace(CITY_MONTHS, gold.city_totals(lakehouse.read(SILVER, F.lit(False))))
+    lakehouse.clear(CITY_MONTHS)
     return lakehouse.replace(BY_CITY, gold.by_city(lakehouse.read(SILVER)))
 
 
@@ -117,7 +124,7 @@ def rebuild(lakehouse: Lakehouse, landing_folder: str, strict: bool = False) ->
 
 
 def published_bronze(lakehouse: Lakehouse) -> DataFrame:
-    """What the last rebuild and all incremental loads hold together."""
+    """The rows of the last rebuild and of all incremental loads since."""
     parts = [table for table in (BRONZE, BRONZE_LOADS) if lakehouse.exists(table)] or [BRONZE]
     return stack(lakehouse.read(table).select(*BRONZE.columns) for table in parts)
 

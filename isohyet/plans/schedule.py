@@ -10,6 +10,7 @@ from isohyet.plans import incremental
 from isohyet.plans.concurrency import concurrently
 from isohyet.plans.incremental import TouchedDays
 from isohyet.plans.ingest import Ingest, RunOutcome
+from isohyet.plans.layers import replace_bronze
 from isohyet.plans.loads import load_lines
 from isohyet.sources import landing
 from isohyet.sources.lakehouse import Lakehouse
@@ -33,10 +34,13 @@ _LOAD_ID = "run-%d"
 
 
 def adopt_history(lakehouse: Lakehouse, history: DataFrame) -> None:
-    """Make existing readings the first load of bronze, and build silver and gold from them."""
+    """Start all layers from existing readings.
+
+    A rebuild knows only the raw files, so export the readings to the landing folder if they are to outlast one.
+    """
     concurrently(
         lakehouse.spark,
-        lambda: lakehouse.write_load(BRONZE_LOADS, history.withColumn("file_name", F.lit(None)), "history"),
+        lambda: replace_bronze(lakehouse, history),
         lambda: incremental.start_from(lakehouse, history),
     )
 

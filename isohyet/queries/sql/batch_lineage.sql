@@ -1,5 +1,7 @@
 with
-providers as (select weather_date, location_id, count(distinct [batch_id]) as batches from weather_readings group by all),
+providers as (
+    select weather_date, location_id, count(distinct [batch_id]) as batches from weather_readings group by all
+),
 standing as (select batch_id, batches from ({{silver}}) join providers using (weather_date, location_id))
 select
     batch_id,

@@ -1,10 +1,13 @@
 with
 runs as (
-    select run_id, bool_and(status in ('ok', 'empty')) as landed, row_number() over (order by started_at, run_id) as turn
+    select run_id, bool_and(status in ('ok', 'empty')) as landed,
+        row_number() over (order by started_at, run_id) as turn
     from ({{judged}}) join ingest_runs using (run_id) join weather_locations using (location_id)
     group by run_id, started_at
 ),
-records as (select origin.run_id, origin.sound, weather_date, location_id from ({{response_days}}) where origin.run_landed),
+records as (
+    select origin.run_id, origin.sound, weather_date, location_id from ({{response_days}}) where origin.run_landed
+),
 days as (
     select turn, turn = min(turn) over (partition by weather_date, location_id) as is_new
     from (

@@ -1,5 +1,7 @@
 with
-observed as (select location_id, weather_date, temperature_2m_mean as celsius from ({{silver}}) where isfinite(celsius)),
+observed as (
+    select location_id, weather_date, temperature_2m_mean as celsius from ({{silver}}) where isfinite(celsius)
+),
 calendar as (
     select location_id, unnest(generate_series(min(weather_date), max(weather_date), interval 1 day))::date as day
     from observed

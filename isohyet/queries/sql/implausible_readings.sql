@@ -10,8 +10,10 @@ verdicts as (
         d.precipitation_sum < 0 as negative_precipitation,
         d.rain_sum > d.precipitation_sum as rain_above_precipitation,
         d.wind_speed_10m_max < 0 as negative_wind,
-        (round(d.temperature_2m_mean - p.temperature_2m_mean, 6) > 8 and round(d.temperature_2m_mean - n.temperature_2m_mean, 6) > 8)
-        or (round(p.temperature_2m_mean - d.temperature_2m_mean, 6) > 8 and round(n.temperature_2m_mean - d.temperature_2m_mean, 6) > 8)
+        (round(d.temperature_2m_mean - p.temperature_2m_mean, 6) > 8
+            and round(d.temperature_2m_mean - n.temperature_2m_mean, 6) > 8)
+        or (round(p.temperature_2m_mean - d.temperature_2m_mean, 6) > 8
+            and round(n.temperature_2m_mean - d.temperature_2m_mean, 6) > 8)
             as temperature_spike
     from days d
     left join days p on p.location_id = d.location_id and p.weather_date = d.weather_date - 1

@@ -3,7 +3,9 @@ days as (
     select
         *,
         row_number() over (partition by location_id order by weather_date)
-        - row_number() over (partition by location_id, city, state, country, latitude, longitude order by weather_date) as run
+        - row_number() over (
+            partition by location_id, city, state, country, latitude, longitude order by weather_date
+        ) as run
     from ({{silver}})
 )
 select

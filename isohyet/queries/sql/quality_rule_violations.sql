@@ -3,12 +3,14 @@ select *
 from (
     select 'weather_readings', name, 'not_null', null, nulls
     from (
-        unpivot (select count(*) - count(columns(['weather_date', 'location_id', 'batch_id', 'state'])) from weather_readings)
+        unpivot (select count(*) - count(columns(['weather_date', 'location_id', 'batch_id', 'state']))
+            from weather_readings)
         on columns(*) into name name value nulls
     )
     where nulls > 0
     union all
-    select 'weather_locations', 'city', 'unique', city, count(*) from weather_locations group by city having count(city) > 1
+    select 'weather_locations', 'city', 'unique', city, count(*)
+    from weather_locations group by city having count(city) > 1
     union all
     select 'gold_weather_by_city', 'location_id', 'unique', location_id, count(*)
     from ({{by_city}}) group by location_id having count(*) > 1

@@ -1,6 +1,7 @@
 select
     key as field_name,
-    case when type = 'VARCHAR' then 'string' when type in ('DOUBLE', 'BIGINT', 'UBIGINT') then 'number' else lower(type) end
+    case when type = 'VARCHAR' then 'string' when type in ('DOUBLE', 'BIGINT', 'UBIGINT') then 'number'
+        else lower(type) end
         as json_type,
     key in (
         'time', 'temperature_2m_max', 'temperature_2m_min', 'temperature_2m_mean', 'precipitation_sum', 'rain_sum',

@@ -1,15 +1,20 @@
 with
 versions as (select distinct * from weather_readings where weather_date is not null and location_id is not null),
 compared as (
-    select *, row_number() over oldest_first as age, [{{measures}}] is distinct from lag([{{measures}}]) over oldest_first as changed
+    select *, row_number() over oldest_first as age,
+        [{{measures}}] is distinct from lag([{{measures}}]) over oldest_first as changed
     from versions
-    window oldest_first as (partition by weather_date, location_id order by ingested_at nulls first, batch_id nulls first)
+    window oldest_first as (
+        partition by weather_date, location_id order by ingested_at nulls first, batch_id nulls first
+    )
 ),
 numbered as (
-    select *, count(*) filter (changed) over (partition by weather_date, location_id order by age) as revision from compared
+    select *, count(*) filter (changed) over (partition by weather_date, location_id order by age) as revision
+    from compared
 ),
 revisions as (
-    select weather_date, location_id, revision, {{measures}}, count(*) as fetch_count, first(ingested_at order by age) as valid_from
+    select weather_date, location_id, revision, {{measures}}, count(*) as fetch_count,
+        first(ingested_at order by age) as valid_from
     from numbered
     group by all
 )

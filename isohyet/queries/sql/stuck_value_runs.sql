@@ -1,5 +1,6 @@
 with days as (
-    select *, weather_date - (row_number() over (partition by location_id, measure, value order by weather_date))::int as run
+    select *,
+        weather_date - (row_number() over (partition by location_id, measure, value order by weather_date))::int as run
     from (
         unpivot ({{finite_silver}})
         on temperature_2m_max, temperature_2m_min, temperature_2m_mean, wind_speed_10m_max into name measure value value

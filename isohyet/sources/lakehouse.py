@@ -81,6 +81,12 @@ class Lakehouse:
         else:
             _laid_out(table, rows).writeTo(self.name(table)).overwritePartitions()
 
+    def clear(self, *tables: Table) -> None:
+        """Empty those of the tables that exist."""
+        for table in filter(self.exists, tables):
+            nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in table.stored_columns.items())
+            self.replace(table, self.spark.range(0).selectExpr(*nulls))
+
     def clear_partition(self, table: Table, value: str) -> None:
         """Empty one partition, which ``replace_partitions`` cannot do for lack of a row that names it."""
         name = self.name(table)
@@ -130,12 +136,9 @@ class Lakehouse:
 
     def _register(self, table: Table) -> None:
         self._create_namespace(table)
-        columns, partitioned_by = dict(table.columns), ""
-        if table.partitioning:
-            columns[table.partitioning.column] = table.partitioning.sql_type
-            partitioned_by = f"PARTITIONED BY ({table.partitioning.column})"
+        partitioned_by = f"PARTITIONED BY ({table.partitioning.column})" if table.partitioning else ""
         self.spark.sql(
-            f"CREATE TABLE {self.name(table)} ({ddl(columns)}) USING {self.table_format} "
+            f"CREATE TABLE {self.name(table)} ({ddl(table.stored_columns)}) USING {self.table_format} "
             f"{partitioned_by} {self._location_clause(self.folder(table))}"
         )
 

@@ -26,8 +26,15 @@ class Table:
     columns: Schema
     partitioning: Partitioning | None = None
 
+    @property
+    def stored_columns(self) -> Schema:
+        """The declared columns, followed by the partition column if there is one."""
+        if self.partitioning is None:
+            return self.columns
+        return {**self.columns, self.partitioning.column: self.partitioning.sql_type}
 
-# A daily run revises 31 days, which is two monthly partitions however long the history is.
+
+# A daily run revises 31 days, which is about two monthly partitions however long the history is.
 BY_MONTH = Partitioning("weather_month", "date", "trunc(weather_date, 'month')")
 # Each load owns one partition, so repeating a load replaces its rows instead of doubling them.
 BY_LOAD = Partitioning("load_id", "string", "load_id")
@@ -37,7 +44,7 @@ _SET_ASIDE_LINES = {"file_name": "string", "reason": "string", "line_text": "str
 BRONZE = Table("bronze", "bronze_daily_weather", schemas.BRONZE)
 QUARANTINE = Table("bronze", "quarantined_lines", _SET_ASIDE_LINES)
 
-# The counterparts of the two tables above for jobs that add to bronze instead of rebuilding it.
+# What incremental jobs have added to the two tables above since those were last replaced.
 BRONZE_LOADS = Table("bronze", "bronze_daily_weather_loads", {**schemas.BRONZE, "file_name": "string"}, BY_LOAD)
 QUARANTINE_LOADS = Table("bronze", "quarantined_line_loads", _SET_ASIDE_LINES, BY_LOAD)
 

@@ -1,13 +1,18 @@
-"""Comparing a Spark result with that of a DuckDB statement."""
+"""Comparing Spark results with expected rows, DuckDB statements and full rebuilds."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from isohyet.operators import gold
+from isohyet.sources.lakehouse import Lakehouse
+from isohyet.sources.tables import BY_CITY, DAILY_STATE, SILVER
+from tests.builders import silver
+
 INPUT_TABLES = (
     "weather_locations",
     "ingest_runs",
@@ -64,6 +69,14 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     assert_same_rows(result, tuples(expected))
 
 
+def assert_equals_rebuild(lakehouse: Lakehouse, readings: Iterable[Mapping]) -> None:
+    """The stored silver and gold tables are what a full rebuild from these readings gives."""
+    expected = silver(*readings)
+    assert_same_rows(lakehouse.read(SILVER), expected)
+    assert_same_rows(lakehouse.read(BY_CITY), gold.by_city(expected))
+    assert_same_rows(lakehouse.read(DAILY_STATE), gold.daily_state(expected))
+
+
 def stored_files(folder: str | Path) -> set[tuple[str, int]]:
     """The data files under a local folder, with the times they were written."""
     return {(str(path.relative_to(folder)), path.stat().st_mtime_ns) for path in Path(folder).rglob("part-*")}

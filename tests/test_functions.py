@@ -1,6 +1,5 @@
 """Column expressions, against Python's own arithmetic and formatting."""
 
-import math
 import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal

@@ -2,12 +2,11 @@
 
 import pytest
 
-from isohyet.operators import gold
 from isohyet.operators.quality import NotNull
 from isohyet.plans import incremental, layers, maintenance, releases, schedule
 from isohyet.plans.ingest import Ingest
 from isohyet.sources.service import RecordedResponses
-from isohyet.sources.tables import BRONZE, BRONZE_LOADS, BY_CITY, DAILY_STATE, LAYER_TABLES, SILVER, WITHDRAWN
+from isohyet.sources.tables import BRONZE, LAYER_TABLES, SILVER, WITHDRAWN
 from tests.builders import (
     NAN,
     body,
@@ -22,7 +21,7 @@ from tests.builders import (
     runs,
     silver,
 )
-from tests.comparison import assert_same_rows, stored_files, tuples
+from tests.comparison import assert_equals_rebuild, assert_same_rows, stored_files, tuples
 
 
 def publish(lakehouse, rows):
@@ -30,13 +29,6 @@ def publish(lakehouse, rows):
     layers.publish_gold(lakehouse)
 
 
-def assert_equals_rebuild(lakehouse, rows):
-    expected = silver(*rows)
-    assert_same_rows(lakehouse.read(SILVER), expected)
-    assert_same_rows(lakehouse.read(BY_CITY), gold.by_city(expected))
-    assert_same_rows(lakehouse.read(DAILY_STATE), gold.daily_state(expected))
-
-
 def test_a_revision_leaves_no_trace_and_touches_only_its_month(lakehouse):
     mistaken = reading(on=41, state="RJ", temperature_2m_max=99.0, precipitation_sum=NAN)
     history = [reading(on=1), reading(on=40), mistaken]
@@ -77,10 +69,13 @@ def test_an_interrupted_schedule_resumes_without_losing_or_doubling(workspace, l
         run_log = schedule.run_schedule(ingest, lakehouse, calendar)
         assert_same_rows(run_log, [(1, False, 0, 0, 0, 1), (2, True, 3, 2, 1, 3)])
 
-    bronze = [row.asDict() for row in lakehouse.read(BRONZE_LOADS).collect()]
+    bronze = [row.asDict() for row in layers.published_bronze(lakehouse).collect()]
     assert len(bronze) == 4
     assert_equals_rebuild(lakehouse, bronze)
 
+    layers.publish_bronze(lakehouse, workspace.landing_folder)
+    assert layers.published_bronze(lakehouse).count() == 3
+
 
 def test_rollbacks_add_up_and_can_be_repeated(lakehouse):
     stays = reading(on=1, fetched=1, batch_id=None)

@@ -25,8 +25,7 @@ from tests.builders import (
     runs,
     silver,
 )
-from tests.comparison import assert_same_rows, tuples
-from tests.test_jobs import assert_equals_rebuild
+from tests.comparison import assert_equals_rebuild, assert_same_rows, tuples
 
 
 class CrashingRunner(StreamRunner):
