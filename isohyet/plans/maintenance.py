@@ -34,28 +34,33 @@ def roll_back(lakehouse: Lakehouse, bronze: DataFrame, batches: DataFrame, rollb
     rollback changes no row.
     """
     lakehouse.write_load(WITHDRAWN, bronze.join(batches, "batch_id", "left_semi"), rollback_id)
-    with staged(layers.withdrawn_batches(lakehouse), "withdrawn-batches") as withdrawn:
-        changes = materialize(_successors(lakehouse.read(SILVER), bronze, withdrawn), "rollback")
-        _correct_silver(lakehouse, changes, withdrawn)
+    with (
+        staged(layers.withdrawn_batches(lakehouse), "withdrawn-batches") as withdrawn,
+        staged(_orphaned_keys(lakehouse.read(SILVER), withdrawn), "orphaned-keys") as orphaned,
+    ):
+        touched = TouchedDays.of(orphaned)
+        changes = materialize(_successors(orphaned, bronze.where(touched.days), withdrawn), "rollback")
+        if touched:
+            _correct_silver(lakehouse, changes, withdrawn, touched)
     # Even if silver needed no correction: an earlier attempt may have been stopped between the two layers.
     if lakehouse.exists(BY_CITY) or lakehouse.exists(DAILY_STATE):
         layers.publish_gold(lakehouse)
     return changes.select("weather_date", "location_id", "rollback_action", "withdrawn_batch_id", *VERSION, *MEASURES)
 
 
-def _successors(silver: DataFrame, bronze: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    key = list(DAY_KEY)
+def _orphaned_keys(silver: DataFrame, withdrawn: DataFrame) -> DataFrame:
     lost_winners = silver.join(withdrawn, "batch_id", "left_semi")
-    orphaned = lost_winners.select(*key, F.col("batch_id").alias("withdrawn_batch_id"))
+    return lost_winners.select(*DAY_KEY, F.col("batch_id").alias("withdrawn_batch_id"))
+
+
+def _successors(orphaned: DataFrame, bronze: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    key = list(DAY_KEY)
     candidates = bronze.join(withdrawn, "batch_id", "left_anti").join(orphaned, key, "left_semi")
     successors = to_silver(candidates).withColumn("rollback_action", F.lit("restored"))
     return orphaned.join(successors, key, "left").fillna("removed", ["rollback_action"])
 
 
-def _correct_silver(lakehouse: Lakehouse, changes: DataFrame, withdrawn: DataFrame) -> None:
-    touched = TouchedDays.of(changes)
-    if not touched:
-        return
+def _correct_silver(lakehouse: Lakehouse, changes: DataFrame, withdrawn: DataFrame, touched: TouchedDays) -> None:
     staying = lakehouse.read(SILVER, touched.months).join(withdrawn, "batch_id", "left_anti")
     restored = changes.where(F.col("rollback_action") == "restored")
     lakehouse.replace_partitions(SILVER, stack([staying, restored]))
