@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from isohyet.functions.measures import is_finite
+from isohyet.functions.reuse import reused
 from isohyet.schemas import Schema
 
 _MILLION = 1_000_000
@@ -43,22 +44,26 @@ class ExactSum:
             f"{self.column}_count": "bigint",
         }
 
-    def partials(self) -> list[Column]:
+    @reused
+    def partials(self) -> tuple[Column, ...]:
         """Aggregates over the values."""
         value = F.col(self.column)
         units = F.rint(value)
         millionths = F.when(is_finite(value), F.rint((value - units) * _MILLION).cast("bigint"))
         parts = (F.sum(units), F.sum(millionths), F.count(value))
-        return [part.alias(name) for part, name in zip(parts, self.schema)]
+        return tuple(part.alias(name) for part, name in zip(parts, self.schema))
 
-    def merged(self) -> list[Column]:
+    @reused
+    def merged(self) -> tuple[Column, ...]:
         """Aggregates over earlier partials."""
-        return [F.sum(name).alias(name) for name in self.schema]
+        return tuple(F.sum(name).alias(name) for name in self.schema)
 
+    @reused
     def total(self) -> Column:
         """The sum to two decimals, halves away from zero; null without values."""
         return self._divided_by(F.lit(1))
 
+    @reused
     def mean(self) -> Column:
         """The mean to two decimals, halves away from zero; null without values."""
         return self._divided_by(F.col(f"{self.column}_count"))

@@ -5,17 +5,21 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from isohyet.functions.reuse import reused
+
 _NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 
 
-def is_blank(text: Column | str) -> Column:
-    """Whether the text holds nothing but white space."""
+@reused
+def is_blank(text: str) -> Column:
+    """Whether a text column holds nothing but white space."""
     # A pattern has to decode the whole text first. The brace settles nearly every line without that.
     return ~F.startswith(text, F.lit("{")) & F.regexp_like(text, F.lit(r"(?U)\A\s*+\z"))
 
 
-def enclose_and_parse(text: Column, object_type: str, allow_nan: bool) -> Column:
-    """Parse text that should be one JSON object. Hand the result to ``sole_object``.
+@reused
+def enclose_and_parse(text: str, object_type: str, allow_nan: bool) -> Column:
+    """Parse a text column that should be one JSON object. Hand the result to ``sole_object``.
 
     ``from_json`` stops at the end of the first value and overlooks whatever follows it. Enclosing the text
     in a larger document makes the parser walk past its end, so trailing content becomes an error.
@@ -31,14 +35,16 @@ def enclose_and_parse(text: Column, object_type: str, allow_nan: bool) -> Column
     )
 
 
-def sole_object(enclosed: Column) -> Column:
+@reused
+def sole_object(enclosed: str) -> Column:
     """The object that ``enclose_and_parse`` found, or null unless the text was exactly one object."""
-    items = enclosed["items"]
-    intact = enclosed["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
+    items = F.col(enclosed)["items"]
+    intact = F.col(enclosed)["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
     return F.when(intact, F.get(items, 0))
 
 
-def last_entries(fields: Column) -> Column:
+@reused
+def last_entries(fields: str) -> Column:
     """The entries of a parsed JSON map. Where a key is repeated, its last value counts."""
     keys, entries = F.map_keys(fields), F.map_entries(fields)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.dates import parse_date, parse_timestamp
 from isohyet.functions.json_text import enclose_and_parse, field_text, is_blank, parse_number, sole_object, variant_kind
+from isohyet.functions.reuse import reused
 from isohyet.operators.frames import computed_once
 from isohyet.operators.raw_lines import with_json_fields
 from isohyet.schemas import BRONZE, RAW, RAW_NAMES
@@ -35,21 +36,29 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a sound line. Otherwise it lists what failed, like ``time:bad_date,rain_sum:bad_number``,
     or is ``*:not_json``. Absent and null fields give null, and unknown fields are ignored.
     """
-    enclosed = enclose_and_parse(F.col("line_text"), _RAW_AS_TEXT, allow_nan=True)
+    enclosed = enclose_and_parse("line_text", _RAW_AS_TEXT, allow_nan=True)
     parsed = computed_once(lines.where(~is_blank("line_text")), "_enclosed", enclosed)
-    parsed = parsed.withColumn("_raw", sole_object(F.col("_enclosed")))
+    typed = parsed.withColumn("_raw", sole_object("_enclosed")).select("*", *_converted_fields())
+    return computed_once(typed, "reason", _reason()).drop("_enclosed", "_raw")
 
-    values, failures = [], []
+
+@reused
+def _converted_fields() -> tuple[Column, ...]:
+    return tuple(
+        _CONVERSIONS[sql_type].convert(F.col(f"_raw.{RAW_NAMES.get(column, column)}")).alias(column)
+        for column, sql_type in BRONZE.items()
+    )
+
+
+@reused
+def _reason() -> Column:
+    """A field has failed if it was given and its conversion is null."""
+    failures = []
     for column, sql_type in BRONZE.items():
-        field, conversion = RAW_NAMES.get(column, column), _CONVERSIONS[sql_type]
-        text = F.col(f"_raw.{field}")
-        values.append(conversion.convert(text).alias(column))
-        if conversion.failure:
-            failures.append(F.when(text.isNotNull() & F.isnull(column), f"{field}:{conversion.failure}"))
-
-    typed = parsed.select(*lines.columns, *values, "_raw")
-    reason = F.when(F.isnull("_raw"), _NOT_JSON).otherwise(F.nullif(F.concat_ws(",", *failures), F.lit("")))
-    return computed_once(typed, "reason", reason).drop("_raw")
+        field, failure = RAW_NAMES.get(column, column), _CONVERSIONS[sql_type].failure
+        if failure:
+            failures.append(F.when(F.isnotnull(f"_raw.{field}") & F.isnull(column), f"{field}:{failure}"))
+    return F.when(F.isnull("_raw"), _NOT_JSON).otherwise(F.nullif(F.concat_ws(",", *failures), F.lit("")))
 
 
 def parse_for_loading(lines: DataFrame, *carried: str) -> DataFrame:

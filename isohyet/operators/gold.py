@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.exact import ExactSum, two_decimals
 from isohyet.functions.measures import DRY, HEAVY_RAIN, MODERATE_RAIN, differs
+from isohyet.functions.reuse import reused
 from isohyet.operators.frames import join_null_safe
 from isohyet.operators.ordering import rank_all
 from isohyet.schemas import BY_CITY, DAILY_STATE, REGION, Schema
@@ -31,6 +32,7 @@ CITY_TOTALS: Schema = {
 }
 
 
+@reused
 def _count_class(*classes: str) -> Column:
     return F.count_if(F.col("precipitation_class").isin(*classes))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.dates import parse_date
 from isohyet.functions.json_text import enclose_and_parse, last_entries, sole_object
+from isohyet.functions.reuse import reused
 from isohyet.operators.frames import computed_once
 from isohyet.schemas import MEASURES
 
@@ -41,29 +42,39 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     * ``days`` and ``variables``: the ``time`` array, and a map of all other arrays, expected or not. Converting
       them is half the work, and is skipped for a caller that only reads the verdict.
     """
-    enclosed = enclose_and_parse(F.col("response_body"), PAYLOAD, allow_nan=False)
-    parsed = computed_once(responses, "_enclosed", enclosed).withColumn("_body", sole_object(F.col("_enclosed")))
-    parsed = computed_once(parsed, "_entries", F.coalesce(last_entries(F.col("_body.daily")), F.array()))
+    enclosed = enclose_and_parse("response_body", PAYLOAD, allow_nan=False)
+    parsed = computed_once(responses, "_enclosed", enclosed).withColumn("_body", sole_object("_enclosed"))
+    parsed = computed_once(parsed, "_entries", F.coalesce(last_entries("_body.daily"), F.array()))
     parsed = computed_once(parsed, "_lengths", F.transform("_entries", _length_if_well_typed))
+    carried = (column for column in responses.columns if column != "response_body")
+    return parsed.withColumn("status", _status()).select(*carried, "status", *_content())
 
-    longest = F.coalesce(F.array_max("_lengths"), F.lit(0))
-    status = F.coalesce(
+
+def _longest() -> Column:
+    return F.coalesce(F.array_max("_lengths"), F.lit(0))
+
+
+@reused
+def _status() -> Column:
+    return F.coalesce(
         transport_failure(),
         F.when(F.isnull("_body") | F.exists("_lengths", F.isnull), "malformed")
-        .when(F.array_min("_lengths") < longest, "ragged")
-        .when(longest == 0, EMPTY)
+        .when(F.array_min("_lengths") < _longest(), "ragged")
+        .when(_longest() == 0, EMPTY)
         .otherwise(OK),
     )
+
+
+@reused
+def _content() -> tuple[Column, ...]:
     missing = F.array_join(F.array_except(F.lit(sorted([_DAYS, *MEASURES])), F.col("_entries.key")), ",")
     arrays = F.map_from_entries("_entries")
     variables = F.transform_values(
         F.map_filter(arrays, lambda name, _: name != _DAYS),
         lambda _, values: F.try_variant_get(values, "$", "array<double>"),
     )
-    return parsed.withColumn("status", status).select(
-        *(column for column in responses.columns if column != "response_body"),
-        "status",
-        F.when(is_usable(), longest).alias("day_count"),
+    return (
+        F.when(is_usable(), _longest()).alias("day_count"),
         F.when(F.col("status") == OK, missing).alias("missing_fields"),
         F.try_variant_get(F.try_element_at(arrays, F.lit(_DAYS)), "$", "array<string>").alias("days"),
         variables.alias("variables"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from isohyet.functions.dates import batch_id_of, batch_name_of, format_timestamp
 from isohyet.functions.json_text import enclose_and_parse, json_line, json_type, last_entries, sole_object, variant_kind
 from isohyet.functions.measures import finite
+from isohyet.functions.reuse import reused
 from isohyet.operators.frames import computed_once
 from isohyet.operators.locations import attach_locations
 from isohyet.operators.payloads import explode_days
@@ -48,6 +49,7 @@ def read_fields(lines: DataFrame, schema: Schema = RAW) -> DataFrame:
     return computed_once(lines, "_record", record).select(*lines.columns, "_record.*")
 
 
+@reused
 def batch_name() -> Column:
     """The batch that a row is written to. Only a well-formed id may become part of a path."""
     batch_id = F.col("batch_id")
@@ -65,9 +67,9 @@ def _line_text(schema: Schema) -> Column:
 
 def with_json_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``: the top-level names and variant values of each line, null unless it is one JSON object."""
-    enclosed = enclose_and_parse(F.col("line_text"), "map<string, variant>", allow_nan=True)
-    parsed = computed_once(lines, "_enclosed", enclosed).withColumn("_object", sole_object(F.col("_enclosed")))
-    return computed_once(parsed, "fields", last_entries(F.col("_object"))).drop("_enclosed", "_object")
+    enclosed = enclose_and_parse("line_text", "map<string, variant>", allow_nan=True)
+    parsed = computed_once(lines, "_enclosed", enclosed).withColumn("_object", sole_object("_enclosed"))
+    return computed_once(parsed, "fields", last_entries("_object")).drop("_enclosed", "_object")
 
 
 def field_census(lines: DataFrame) -> DataFrame:

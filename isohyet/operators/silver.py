@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.measures import finite, precipitation_class
+from isohyet.functions.reuse import reused
 from isohyet.operators.frames import stack
 from isohyet.operators.ordering import first_rows
 from isohyet.schemas import DAY_KEY, MEASURES, SILVER, VERSION
@@ -17,6 +18,7 @@ from isohyet.schemas import DAY_KEY, MEASURES, SILVER, VERSION
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
+@reused
 def has_day_key() -> Column:
     """Whether a reading says which day and location it is about."""
     return F.col("weather_date").isNotNull() & F.col("location_id").isNotNull()

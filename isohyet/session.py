@@ -1,5 +1,6 @@
 """The Spark settings that the jobs run best under. No result depends on any of them."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,17 +18,28 @@ TUNING = {
 
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # A refresh runs many plans over and over; keep their generated classes compiled.
+    # The jobs run the same plans over and over. Keep their generated classes, and share them between streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# In local mode one JVM runs every task, and Hadoop starts a process for each file that it writes.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""),
+    "spark.buffer.pageSize": "4m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("isohyet").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return tune((builder.master(master) if master else builder).getOrCreate())
+    builder = SparkSession.builder.appName("isohyet").config(map=STARTUP_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return tune(builder.config(map=dict(settings or {})).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:

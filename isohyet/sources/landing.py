@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import RAW_SUFFIX, file_name_of
+from isohyet.functions.reuse import reused
 from isohyet.functions.urls import percent_decode
 from isohyet.sources import filesystem
 
@@ -48,7 +49,7 @@ def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     return (
         reader.load(filesystem.glob_in(folder, _RAW_ENTRIES))
-        .select(_file_name(F.col("_metadata.file_path")).alias("file_name"), "length", "modificationTime")
+        .select(_file_name().alias("file_name"), "length", "modificationTime")
         .groupBy("file_name")
         .agg(F.sum("length").alias("byte_count"), F.max("modificationTime").alias("modified_at"))
     )
@@ -105,7 +106,7 @@ def _write_entries(lines: DataFrame, name_column: str, folder: str) -> None:
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
-        _file_name(F.col("_metadata.file_path")).alias("file_name"),
+        _file_name().alias("file_name"),
         F.col("value").alias("line_text"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_name").alias("piece"),
@@ -113,8 +114,10 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _file_name(uri: Column) -> Column:
+@reused
+def _file_name() -> Column:
     """The raw file that a stored file is, or is a piece of."""
+    uri = F.col("_metadata.file_path")
     leaf = F.substring_index(uri, "/", -1)
     parent = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
     # A partition value is escaped once in the folder's name and once more in the URI.
