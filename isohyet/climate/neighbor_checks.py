@@ -19,21 +19,17 @@ def _side_by_side(silver: DataFrame, neighbors: DataFrame) -> DataFrame:
     """
     temperature = F.col("temperature_2m_mean")
     all_years = Window.partitionBy("location_id", "calendar_month")
-    by_day = F.transform(F.sequence(F.lit(1), F.lit(_LONGEST_MONTH)), lambda day: F.try_element_at("by_day", day))
+    by_day = [F.sum(F.when(F.col("day") == day, temperature)) for day in range(1, _LONGEST_MONTH + 1)]
     months = (
         silver.where(is_finite(temperature))
-        .select("location_id", F.month("weather_date").alias("calendar_month"), "weather_date", temperature)
-        .repartition("location_id", "calendar_month")
+        .repartition("location_id")
+        .withColumns({"calendar_month": F.month("weather_date"), "day": F.dayofmonth("weather_date")})
         .groupBy("location_id", "calendar_month", month_of("weather_date").alias("weather_month"))
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("weather_date"), temperature))).alias("by_day"),
-            F.sum(temperature).alias("total"),
-            F.count("*").alias("days"),
-        )
+        .agg(F.array(*by_day).alias("temperatures"), F.sum(temperature).alias("total"), F.count("*").alias("days"))
         .select(
             F.col("location_id").alias("neighbor_id"),
             "weather_month",
-            by_day.alias("temperatures"),
+            "temperatures",
             (F.sum("total").over(all_years) / F.sum("days").over(all_years)).alias("normal"),
         )
     )

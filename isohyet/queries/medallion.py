@@ -1,9 +1,10 @@
 """Building, checking and reporting on the bronze, silver and gold tables."""
 
 import logging
+from collections.abc import Callable
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.json_text import is_blank
@@ -16,6 +17,7 @@ from isohyet.queries.workspace import Workspace
 from isohyet.sources import landing
 from isohyet.sources.datasets import Dataset
 from isohyet.sources.lakehouse import Lakehouse
+from isohyet.sources.scratch import materialize
 from isohyet.sources.service import RecordedResponses
 from isohyet.sources.tables import BRONZE, BY_CITY, DAILY_STATE, LAYER_TABLES, SILVER
 
@@ -58,11 +60,14 @@ def report_daily_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the layers on the loaded history and run the ten declared checks over them."""
+    """Build the layers on the loaded history, run the ten declared checks over them and log the verdict."""
     lakehouse = _with_silver(spark, data_dir)
     layers.publish_gold(lakehouse)
     tables = {table.name: lakehouse.read(table) for table in (SILVER, BY_CITY, DAILY_STATE)}
-    return quality.check_report({BRONZE.name: Dataset(spark, data_dir).readings(), **tables}, layers.LAYER_RULES)
+    tables[BRONZE.name] = Dataset(spark, data_dir).readings()
+    report = materialize(quality.check_report(tables, layers.LAYER_RULES), "check-report")
+    _log_verdict(lambda: layers.require_passed(report))
+    return report
 
 
 def rebuild_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +82,7 @@ def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, archive, rebuild and check. Returns the by-city table with the number of failed checks."""
     data = Dataset(spark, data_dir)
     refresh = _refresh(data, Workspace.with_landed(data.landing_lines()))
-    failed_checks = _run_to_the_end(refresh, data.runs())
+    failed_checks = _log_verdict(lambda: refresh.run(data.runs()))
     return refresh.lakehouse.read(BY_CITY).withColumn("failed_checks", F.lit(failed_checks).cast("bigint"))
 
 
@@ -90,7 +95,7 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             for step in steps:
                 if step == stop_after:
                     break
-    _run_to_the_end(_refresh(data, workspace), data.runs())
+    _log_verdict(lambda: _refresh(data, workspace).run(data.runs()))
 
     folders = {"landing": workspace.landing_folder, "archive": workspace.archive.folder}
     lines = {name: landing.read_lines(spark, folder).where(~is_blank("line_text")) for name, folder in folders.items()}
@@ -135,11 +140,12 @@ def _refresh(data: Dataset, workspace: Workspace) -> Refresh:
     return Refresh(_ingest(data, workspace), workspace.lakehouse, workspace.archive)
 
 
-def _run_to_the_end(refresh: Refresh, runs: DataFrame) -> int:
-    """Run a refresh and return the number of checks that failed."""
+def _log_verdict(checked_job: Callable[[], list[Row]]) -> int:
+    """Run a job that ends in data checks, and return the number of checks that failed."""
     try:
-        refresh.run(runs)
+        checks = checked_job()
     except layers.ChecksFailed as failure:
-        log.warning("The refresh failed, though its tables are published. %s", failure)
+        log.warning("The tables are published but did not pass. %s", failure)
         return len(failure.failed)
+    log.info("All %d checks passed", len(checks))
     return 0

@@ -15,6 +15,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, as readers and writers resolve it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def join(folder: str, *names: str) -> str:
     """Append names to a folder URI, skipping empty ones."""
     return "/".join([folder.rstrip("/"), *filter(None, names)])

@@ -128,7 +128,8 @@ class Lakehouse:
         return self._is_plain and filesystem.exists(self.spark, self.folder(table))
 
     def _location_clause(self, folder: str) -> str:
-        return f"LOCATION {_literal(folder)}" if self._is_plain else ""
+        # The catalog would look for a relative folder in its own warehouse.
+        return f"LOCATION {_literal(filesystem.absolute(self.spark, folder))}" if self._is_plain else ""
 
     def _create_namespace(self, table: Table) -> None:
         location = self._location_clause(self._namespace_folder(table))

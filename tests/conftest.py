@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from isohyet.queries.workspace import Workspace
-from isohyet.session import build_session
+from isohyet.session import LOCAL_SETTINGS, build_session
 from tests.awkward import write_awkward_tables
 
+JAVA_OPTIONS = "spark.driver.extraJavaOptions"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,9 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             # Tests run many plans briefly, so the JVM is set to start them fast rather than to optimize them.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC",
-            "spark.driver.memory": "2g",
-            "spark.buffer.pageSize": "1m",
+            JAVA_OPTIONS: LOCAL_SETTINGS[JAVA_OPTIONS] + " -XX:TieredStopAtLevel=1",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

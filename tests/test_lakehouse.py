@@ -1,5 +1,6 @@
 """Writing and reading catalog tables."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -41,6 +42,11 @@ def test_tables_are_found_again_when_the_catalog_has_forgotten_them(spark, lakeh
     assert_same_rows(lakehouse.read(SILVER), silver(reading(on=1), reading(on=40)))
 
 
+def test_a_relative_location_starts_at_the_working_directory(lakehouse, tmp_path):
+    replace(lakehouse, location=os.path.relpath(tmp_path / "my tables")).replace(SILVER, silver(reading()))
+    assert stored_files(tmp_path / "my tables")
+
+
 def test_a_table_that_was_never_written_is_an_error_and_not_empty(lakehouse):
     with pytest.raises(AnalysisException):
         lakehouse.read(SILVER)
