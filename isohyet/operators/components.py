@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.sources.scratch import materialize
+from isohyet.sources.scratch import ScratchCopy
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,12 +26,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
+    previous = None
     while True:
         nearby = links.repartitionByRange("node").sortWithinPartitions("node", "root")
-        links = materialize(nearby.mapInPandas(_flatten_batches, nearby.schema), "component-links")
+        current = ScratchCopy(edges.sparkSession, "component-links")
+        links = current.store(nearby.mapInPandas(_flatten_batches, nearby.schema))
+        if previous:
+            previous.remove()
         if _are_stars(links):
             return links
-        links = _large_star(links)
+        links, previous = _large_star(links), current
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -42,11 +42,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is removed when the block ends."""
-    own_folder = new_folder(rows.sparkSession, label)
+    copy = ScratchCopy(rows.sparkSession, label)
     try:
-        yield _write_and_read(rows, own_folder)
+        yield copy.store(rows)
     finally:
-        file_system, location = filesystem.locate(rows.sparkSession, own_folder)
+        copy.remove()
+
+
+class ScratchCopy:
+    """A folder of its own for one intermediate result."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._own_folder = spark, new_folder(spark, label)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and read them back."""
+        return _write_and_read(rows, self._own_folder)
+
+    def remove(self) -> None:
+        """Delete what was stored. Nothing may read it afterwards."""
+        file_system, location = filesystem.locate(self._spark, self._own_folder)
         file_system.delete(location, True)
 
 
