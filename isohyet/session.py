@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a hot join key even where that costs a later aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A Python worker holds several copies of a batch, outside the heap, so wide rows must come in small batches.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 STARTUP_SETTINGS = {
