@@ -5,10 +5,13 @@ character, each token scored by its negative rank and no normalization, that is
 """
 
 import base64
+import codecs
 import os
 import struct
+from array import array
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -27,11 +30,11 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes stand as the letters U+0100 to U+01FF, none of which means anything to SentencePiece.
-_TO_PIECE = {byte: 0x100 + byte for byte in range(256)}
-_FROM_PIECE = {letter: byte for byte, letter in _TO_PIECE.items()}
+_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_BYTES = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 
-# A task remembers this many pre-tokens of at most this length, which is about 50 MB.
-_MEMO_SIZE, _MEMO_CHARS = 300_000, 64
+# A task remembers the ids of pre-tokens until they take this much memory, and then starts afresh.
+_MEMO_BYTES, _ENTRY_BYTES = 96 * 2**20, 140
 
 
 def load_model(ranks_file: str | None = None) -> bytes:
@@ -60,8 +63,9 @@ def serialize_model(tokens: Sequence[bytes]) -> bytes:
 def encode(documents: DataFrame, model: bytes, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, in place of any columns of those names. There are no special tokens.
 
-    ``pattern`` must have no capturing group. Null and empty texts have no tokens. Texts of any length are encoded
-    whole, and each row alone, so repeated rows get the same answer and an empty table gives no rows.
+    ``pattern`` must have no capturing group, and its classes follow the Unicode version of the ``regex`` package.
+    Null and empty texts have no tokens. Texts of any length are encoded whole, and each row alone, so repeated rows
+    get the same answer and an empty table gives no rows.
     """
     return annotate(documents, _Encoder(model, pattern), "token_ids array<int>, n_tokens long", text_or_empty(text))
 
@@ -75,7 +79,7 @@ def decode(rows: DataFrame, model: bytes, token_ids: str = "token_ids") -> DataF
 
 
 def _piece(token: bytes) -> str:
-    return token.decode("latin-1").translate(_TO_PIECE)
+    return codecs.charmap_decode(token, "strict", _LETTERS)[0]
 
 
 def _field(number: int, value: bytes | float | int) -> bytes:
@@ -91,39 +95,35 @@ def _varint(value: int) -> bytes:
     return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + _varint(value >> 7)
 
 
-class _PackedIds(dict):
-    """The ids of pre-tokens as 32-bit integers, asked of SentencePiece the first time that each is met."""
-
-    def __init__(self, model: bytes):
-        super().__init__()
-        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._unknown = self._processor.unk_id()
-
-    def __missing__(self, pre_token: str) -> bytes:
-        piece = _piece(pre_token.encode())
-        # A pre-token that is a token stays whole, even if no series of merges leads to it.
-        whole = self._processor.piece_to_id(piece)
-        ids = self._processor.encode(piece) if whole == self._unknown else [whole]
-        packed = struct.pack(f"<{len(ids)}i", *ids)
-        if len(self) >= _MEMO_SIZE:
-            self.clear()
-        if len(pre_token) <= _MEMO_CHARS:
-            self[pre_token] = packed
-        return packed
-
-
 class _Encoder:
     def __init__(self, model: bytes, pattern: str):
         self._model, self._pattern = model, regex.compile(pattern)
+        # The ids of the pre-tokens met so far, packed as 32-bit integers.
+        self._memo: dict[str, bytes] = {}
+        self._memo_bytes = 0
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        packed = [b"".join(map(self._ids.__getitem__, self._pattern.findall(text))) for text in texts.to_pylist()]
+        if self._memo_bytes > _MEMO_BYTES:
+            self._memo, self._memo_bytes = {}, 0
+        split = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
+        if unmet := set(filterfalse(self._memo.__contains__, chain.from_iterable(split))):
+            self._learn(list(unmet))
+        packed = [b"".join(map(self._memo.__getitem__, pre_tokens)) for pre_tokens in split]
         bounds = bounds_of([len(ids) // 4 for ids in packed])
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<i4")), np.diff(bounds)
+        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32)), np.diff(bounds)
+
+    def _learn(self, pre_tokens: list[str]) -> None:
+        pieces = [_piece(pre_token.encode()) for pre_token in pre_tokens]
+        merged, wholes = self._processor.encode(pieces, num_threads=1), self._processor.piece_to_id(pieces)
+        unknown = self._processor.unk_id()
+        # A pre-token that is a token stays whole, even if no series of merges leads to it.
+        packed = [array("i", ids if whole == unknown else [whole]).tobytes() for ids, whole in zip(merged, wholes)]
+        self._memo.update(zip(pre_tokens, packed))
+        self._memo_bytes += sum(map(len, pieces)) + sum(map(len, packed)) + _ENTRY_BYTES * len(packed)
 
     @cached_property
-    def _ids(self) -> _PackedIds:
-        return _PackedIds(self._model)
+    def _processor(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self._model)
 
 
 class _Decoder:
@@ -140,4 +140,4 @@ class _Decoder:
     def _tokens(self) -> pa.Array:
         processor = sentencepiece.SentencePieceProcessor(model_proto=self._model)
         pieces = processor.id_to_piece(list(range(processor.unk_id())))
-        return pa.array([piece.translate(_FROM_PIECE).encode("latin-1") for piece in pieces], pa.binary())
+        return pa.array([piece.translate(_BYTES).encode("latin-1") for piece in pieces], pa.binary())
