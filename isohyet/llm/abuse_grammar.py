@@ -132,13 +132,18 @@ class ClauseMatcher:
         self._stem_lengths = sorted({len(entry) - 1 for entry in lexicon if entry.endswith("*")}, reverse=True)
 
     def matches(self, text: str) -> Iterator[tuple[str, Weights]]:
-        """Each accepted clause with the weights on its path, and one named ``=entry`` for each of its insults."""
+        """Each accepted clause with the weights on its path.
+
+        An insult adds weights of its own, named ``=word`` and ``=stem*``, so that a harmless word can be excused
+        although it begins like an insult.
+        """
         for clause in self._suspect_clauses(folded(text)):
-            entries = [self._entry(token) for token in tokens(clause)]
-            symbols = [self._lexicon.get(entry, WORD) for entry in entries]
+            words = tokens(clause)
+            symbols = [self._lexicon.get(self._entry(word), WORD) for word in words]
             if weights := self._grammar.weigh(symbols):
-                own = tuple(f"={entry}" for entry, symbol in zip(entries, symbols) if symbol == INSULT)
-                yield clause.strip(), weights + own
+                insults = [word for word, symbol in zip(words, symbols) if symbol == INSULT]
+                own = (f"={name}" for word in insults for name in sorted({word, self._entry(word)}))
+                yield clause.strip(), (*weights, *own)
 
     def _entry(self, token: str) -> str:
         """The word itself if it is listed, or else its longest listed stem."""

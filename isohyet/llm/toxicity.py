@@ -30,7 +30,7 @@ _STEM_LENGTHS = range(3, 9)
 _MAX_CANDIDATES = 20_000
 # A learned insult must be about this sure a sign of a toxic document, and add this much log likelihood.
 _TERM_PRECISION = 0.9
-_MIN_EVIDENCE = 6.0
+_MIN_EVIDENCE = 5.0
 # How firmly weights hold on to their defaults, and how they are fitted.
 _PRIOR_STRENGTH = 0.5
 _FIT_STEPS, _FIT_RATE = 400, 0.5
