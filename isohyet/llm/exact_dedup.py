@@ -39,12 +39,13 @@ def find_copies(
 def drop_copies(
     documents: DataFrame, key: str = "doc_id", text: str = "text", trie_bytes: int = TRIE_BYTES
 ) -> DataFrame:
-    """Exactly one unchanged row for each text: its owner by ``find_copies``, once even if that row is repeated."""
-    return surviving_rows(documents, _verdicts(documents, key, text, trie_bytes), key, text)
+    """Exactly one unchanged row for each text: its owner by ``find_copies``, or any one of several with that id."""
+    return surviving_rows(documents, _verdicts(documents, key, text, trie_bytes), key, _normalized(text))
 
 
 def _verdicts(documents: DataFrame, key: str, text: str, trie_bytes: int) -> DataFrame:
-    rows = documents.select(row_key(key, text).alias("row_key"), _normalized(text).alias("string"))
+    rows = documents.select(F.col(key).alias("id"), _normalized(text).alias("string"))
+    rows = rows.select(row_key("id", "string").alias("row_key"), "string")
     digest = F.sha2("string", 256).alias("text_sha256")
     merge = partial(_merge_copies, trie_bytes=trie_bytes)
     owners = (

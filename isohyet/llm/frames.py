@@ -91,12 +91,12 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
     )
 
 
-def row_key(key: str, text: str) -> Column:
+def row_key(key: str, text: Column | str) -> Column:
     """What tells rows apart even if their ids repeat or are null."""
     return F.struct(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("content"))
 
 
-def surviving_rows(documents: DataFrame, verdicts: DataFrame, key: str, text: str) -> DataFrame:
+def surviving_rows(documents: DataFrame, verdicts: DataFrame, key: str, text: Column | str) -> DataFrame:
     """The documents that are ``kept``, given one verdict for each row under its ``row_key``.
 
     Of rows equal in id and text, one survives. Texts are shuffled only if too many rows go to broadcast their keys.
