@@ -1,13 +1,23 @@
 """Strict reading and writing of JSON text."""
 
 import math
+import secrets
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from isohyet.functions.reuse import reused
 
-_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+# Both patterns go on from their last match, so they always know whether they are inside a string.
+_UP_TO_NUMBER = rf'(?s)\G((?:"{_REST_OF_STRING}|[^"\dN-])*+)(NaN|{_NUMBER})(?=\s*+[,\]}}])'
+_UP_TO_STRING = rf'(?s)\G([^"]*+")({_REST_OF_STRING})'
+
+# Text that no input can hold, as it is drawn anew in each process. It never reaches a result.
+_SEAL = "_" + secrets.token_hex(8)
+_STRING_MARK = "s"
 
 
 @reused
@@ -17,32 +27,62 @@ def is_blank(text: str) -> Column:
     return ~F.startswith(text, F.lit("{")) & F.regexp_like(text, F.lit(r"(?U)\A\s*+\z"))
 
 
-@reused
-def enclose_and_parse(text: str, object_type: str, allow_nan: bool) -> Column:
-    """Parse a text column that should be one JSON object. Hand the result to ``sole_object``.
+def enclose_and_parse(text: Column, object_type: str) -> Column:
+    """Strictly parse text that should be one JSON object, as a struct or a map. Hand the result to ``sole_object``.
 
-    ``from_json`` stops at the end of the first value and overlooks whatever follows it. Enclosing the text
-    in a larger document makes the parser walk past its end, so trailing content becomes an error.
+    ``from_json`` stops at the end of the first value and overlooks whatever follows it. So the text is enclosed in
+    a larger document, before a seal that the parser reaches only by walking past all of the text.
     """
+    sealed_type = object_type.replace("struct<", f"struct<{_SEAL}: string, ", 1)
     return F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(",null]}")),
-        f"items array<{object_type}>, broken string",
-        {
-            "columnNameOfCorruptRecord": "broken",
-            "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": str(allow_nan).lower(),
-        },
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}')),
+        f"{_SEAL} array<{sealed_type}>, broken string",
+        {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
 
 
 @reused
 def sole_object(enclosed: str) -> Column:
     """The object that ``enclose_and_parse`` found, or null unless the text was exactly one object."""
-    items = F.col(enclosed)["items"]
-    intact = F.col(enclosed)["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
+    items = F.col(enclosed)[_SEAL]
+    intact = F.col(enclosed)["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
     return F.when(intact, F.get(items, 0))
 
 
+def with_exact_numbers(text: Column, text_fields: Iterable[str] = ()) -> Column:
+    """Prepare JSON text so that a bare NaN parses, and numbers in the ``text_fields`` keep their spelling.
+
+    Spark would respell them, and takes NaN only together with Infinity, which is not JSON. So in the rare texts that
+    need it, numbers and NaN become sealed strings. ``field_text`` takes the seals off again.
+    """
+    is_rare = text.contains("NaN")
+    if names := "|".join(text_fields):
+        # A name may also be written with escapes.
+        is_rare |= text.rlike(rf'"(?:{names})"\s*+:\s*+(?:[-\[{{]|\d++[.eE])') | text.rlike(r"\\u00[5-7]")
+    return F.when(is_rare, F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_SEAL}<$2>{_SEAL}"')).otherwise(text)
+
+
+def with_marked_strings(text: Column) -> Column:
+    """Prepare JSON text so that values which are read as text still tell their type. See ``marked_entry``."""
+    return F.regexp_replace(text, _UP_TO_STRING, f"$1{_STRING_MARK}$2")
+
+
+def marked_entry(entry: Column) -> Column:
+    """A map entry of such text as its ``key``, the ``json_type`` of its value, and a string value's ``text``."""
+    value = entry["value"]
+    first = F.substring(value, 1, 1)
+    json_type = (
+        F.when(value.isNull(), "null")
+        .when(first == _STRING_MARK, "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+    text = F.when(first == _STRING_MARK, F.substr(value, F.lit(2)))
+    return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), json_type.alias("json_type"), text.alias("text"))
+
+
 @reused
 def last_entries(fields: str) -> Column:
     """The entries of a parsed JSON map. Where a key is repeated, its last value counts."""
@@ -54,28 +94,15 @@ def last_entries(fields: str) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(F.filter(entries, is_last))
 
 
-def variant_kind(value: Column) -> Column:
-    """The outermost SQL type of a variant, such as ``STRING``, ``DECIMAL(3,1)`` or ``ARRAY``. Null is ``VOID``."""
-    return F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
-
-
-def json_type(kind: Column) -> Column:
-    """The JSON name of a ``variant_kind``: null, boolean, number, string, array or object."""
-    return (
-        F.when(kind == "VOID", "null")
-        .when(kind.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(kind))
-        .otherwise("number")
-    )
-
-
 def field_text(text: Column) -> Column:
-    """A field that was read as a string. Spark puts quotes around a bare NaN, which are taken off again."""
-    return F.when(text == '"NaN"', "NaN").otherwise(text)
+    """A field that was read as a string after ``with_exact_numbers``: its value, or else its JSON text."""
+    return F.when(text.contains(_SEAL), F.regexp_replace(text, f'"?{_SEAL}<|>{_SEAL}"?', "")).otherwise(text)
 
 
 def parse_number(text: Column) -> Column:
     """A JSON number or NaN, quoted or bare, else null. A plain cast would also take ``1d`` or ``inf``."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double")).when(field_text(text) == "NaN", math.nan)
+    value = field_text(text)
+    return F.when(value.rlike(rf"\A{_NUMBER}\z"), value.try_cast("double")).when(value == "NaN", math.nan)
 
 
 def json_line(*fields: Column | str) -> Column:

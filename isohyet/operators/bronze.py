@@ -1,19 +1,28 @@
 """Converting landed lines to typed readings, without ever turning a bad value into null."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isohyet.functions import json_text
 from isohyet.functions.dates import parse_date, parse_timestamp
-from isohyet.functions.json_text import enclose_and_parse, field_text, is_blank, parse_number, sole_object, variant_kind
 from isohyet.functions.reuse import reused
 from isohyet.operators.frames import computed_once
 from isohyet.operators.raw_lines import with_json_fields
 from isohyet.schemas import BRONZE, RAW, RAW_NAMES
 
 
+class Repair(NamedTuple):
+    """Where the whole text of one of the raw ``fields`` matches the Java ``pattern``, it becomes ``replacement``."""
+
+    name: str
+    fields: Sequence[str]
+    pattern: str
+    replacement: str
+
+
 class _Conversion(NamedTuple):
     convert: Callable[[Column], Column]
     failure: str | None
@@ -22,26 +31,45 @@ class _Conversion(NamedTuple):
 _CONVERSIONS = {
     "date": _Conversion(parse_date, "bad_date"),
     "timestamp_ntz": _Conversion(parse_timestamp, "bad_timestamp"),
-    "double": _Conversion(parse_number, "bad_number"),
-    "string": _Conversion(field_text, None),
+    "double": _Conversion(json_text.parse_number, "bad_number"),
+    "string": _Conversion(json_text.field_text, None),
 }
 # Every field is read as text, because a typed read would quietly turn a quoted "2.5" into null.
 _RAW_AS_TEXT = "struct<" + ", ".join(f"`{name}`: string" for name in RAW) + ">"
 _NOT_JSON = "*:not_json"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, repairs: Sequence[Repair] | None = None) -> DataFrame:
     """Add the bronze columns and a ``reason`` to every line that is not blank.
 
     ``reason`` is null for a sound line. Otherwise it lists what failed, like ``time:bad_date,rain_sum:bad_number``,
-    or is ``*:not_json``. Absent and null fields give null, and unknown fields are ignored.
+    or is ``*:not_json``. Absent and null fields give null, and unknown fields are ignored. Given ``repairs``, these
+    are made before the fields are converted, and a column of that name lists those that changed the line.
     """
-    enclosed = enclose_and_parse("line_text", _RAW_AS_TEXT, allow_nan=True)
-    parsed = computed_once(lines.where(~is_blank("line_text")), "_enclosed", enclosed)
-    typed = parsed.withColumn("_raw", sole_object("_enclosed")).select("*", *_converted_fields())
+    parsed = computed_once(lines.where(~json_text.is_blank("line_text")), "_enclosed", _enclosed())
+    parsed = parsed.withColumn("_raw", json_text.sole_object("_enclosed"))
+    typed = (parsed if repairs is None else _repaired(parsed, repairs)).select("*", *_converted_fields())
     return computed_once(typed, "reason", _reason()).drop("_enclosed", "_raw")
 
 
+@reused
+def _enclosed() -> Column:
+    text_fields = (RAW_NAMES.get(column, column) for column, sql_type in BRONZE.items() if sql_type == "string")
+    return json_text.enclose_and_parse(json_text.with_exact_numbers(F.col("line_text"), text_fields), _RAW_AS_TEXT)
+
+
+def _repaired(parsed: DataFrame, repairs: Sequence[Repair]) -> DataFrame:
+    parsed = parsed.withColumn("repairs", F.array().cast("array<string>"))
+    for repair in repairs:
+        whole, raw, applies = rf"\A(?:{repair.pattern})\z", F.col("_raw"), F.lit(False)
+        for field in repair.fields:
+            raw = raw.withField(field, F.regexp_replace(f"_raw.{field}", whole, repair.replacement))
+            applies |= F.col(f"_raw.{field}").rlike(whole)
+        made = F.when(applies, F.array_append("repairs", repair.name)).otherwise(F.col("repairs"))
+        parsed = computed_once(parsed.withColumn("repairs", made), "_raw", raw)
+    return parsed
+
+
 @reused
 def _converted_fields() -> tuple[Column, ...]:
     return tuple(
@@ -61,9 +89,9 @@ def _reason() -> Column:
     return F.when(F.isnull("_raw"), _NOT_JSON).otherwise(F.nullif(F.concat_ws(",", *failures), F.lit("")))
 
 
-def parse_for_loading(lines: DataFrame, *carried: str) -> DataFrame:
+def parse_for_loading(lines: DataFrame) -> DataFrame:
     """``parse_lines`` reduced to what a load stores: only unsound lines keep their text."""
-    parsed = parse_lines(lines.select("file_name", "line_text", *carried))
+    parsed = parse_lines(lines.select("file_name", "piece", "line_text"))
     return parsed.withColumn("line_text", F.when(~is_sound(), F.col("line_text")))
 
 
@@ -80,7 +108,7 @@ def to_bronze(lines: DataFrame) -> DataFrame:
 def cast_failures(lines: DataFrame) -> DataFrame:
     """One row per unsound line and failing field, with the offending text if the value was a string."""
     unsound = parse_lines(lines).where(~is_sound()).select("line_id", "file_name", "line_text", "reason")
-    value = F.try_element_at(F.map_from_entries("fields"), F.col("field_name"))
+    failing = F.get(F.filter("fields", lambda field: field["key"] == F.col("field_name")), 0)
     return (
         with_json_fields(unsound)
         .withColumn("failure", F.explode(F.split("reason", ",")))
@@ -90,6 +118,6 @@ def cast_failures(lines: DataFrame) -> DataFrame:
             "field_name",
             "file_name",
             F.substring_index("failure", ":", -1).alias("reason"),
-            F.when(variant_kind(value) == "STRING", value.cast("string")).alias("bad_text"),
+            failing["text"].alias("bad_text"),
         )
     )

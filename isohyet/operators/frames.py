@@ -3,8 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -21,6 +24,13 @@ def literal_row(spark: SparkSession, **values) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
+def local_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A small table with the columns given as DDL. It goes over as Arrow, so reading it starts no Python worker."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -7,7 +7,7 @@ from isohyet.functions.dates import parse_date
 from isohyet.functions.json_text import enclose_and_parse, last_entries, sole_object
 from isohyet.functions.reuse import reused
 from isohyet.operators.frames import computed_once
-from isohyet.schemas import MEASURES
+from isohyet.schemas import MEASURES, RAW
 
 OK, EMPTY = "ok", "empty"
 FIRST_ERROR_STATUS = 400
@@ -42,7 +42,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     * ``days`` and ``variables``: the ``time`` array, and a map of all other arrays, expected or not. Converting
       them is half the work, and is skipped for a caller that only reads the verdict.
     """
-    enclosed = enclose_and_parse("response_body", PAYLOAD, allow_nan=False)
+    enclosed = enclose_and_parse(F.col("response_body"), PAYLOAD)
     parsed = computed_once(responses, "_enclosed", enclosed).withColumn("_body", sole_object("_enclosed"))
     parsed = computed_once(parsed, "_entries", F.coalesce(last_entries("_body.daily"), F.array()))
     parsed = computed_once(parsed, "_lengths", F.transform("_entries", _length_if_well_typed))
@@ -87,13 +87,18 @@ def is_usable() -> Column:
 
 
 def explode_days(judged: DataFrame) -> DataFrame:
-    """One row per ``ok`` response and ``day_index``, with ``time`` and the six measures, null where absent."""
+    """One row per ``ok`` response and ``day_index``, with ``time`` and the six measures, null where absent.
+
+    ``other_variables`` maps the names of all further arrays, unless a raw field has that name, to their values.
+    """
+    others = F.map_filter("variables", lambda name, _: ~name.isin(*RAW)).alias("other_variables")
     arrays = [F.col("days").alias(_DAYS), *(F.try_element_at("variables", F.lit(m)).alias(m) for m in MEASURES)]
     return (
         judged.where(F.col("status") == OK)
-        .select("*", *arrays)
+        .select("*", *arrays, others)
         .withColumn("day_index", F.explode(F.sequence(F.lit(0), F.col("day_count") - 1)))
         .withColumns({name: F.get(name, "day_index") for name in (_DAYS, *MEASURES)})
+        .withColumn("other_variables", F.transform_values("other_variables", lambda _, days: F.get(days, "day_index")))
         .drop("days", "variables")
     )
 

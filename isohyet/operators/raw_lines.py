@@ -1,10 +1,10 @@
 """Writing records in the landing format, and examining lines that are in it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isohyet.functions import json_text
 from isohyet.functions.dates import batch_id_of, batch_name_of, format_timestamp
-from isohyet.functions.json_text import enclose_and_parse, json_line, json_type, last_entries, sole_object, variant_kind
 from isohyet.functions.measures import finite
 from isohyet.functions.reuse import reused
 from isohyet.operators.frames import computed_once
@@ -27,9 +27,12 @@ def daily_records(judged: DataFrame, runs: DataFrame, locations: DataFrame, sour
 
 
 def record_lines(records: DataFrame) -> DataFrame:
-    """The ``run_id``, ``batch_name`` and ``line_text`` of each daily record."""
+    """The ``run_id``, ``batch_name`` and ``line_text`` of each daily record. Further variables follow the rest."""
     fields = records.select("time", *MEASURES, *LOCATION, "source", "source_url", *VERSION).dtypes
-    return records.select("run_id", batch_name(), _line_text(dict(fields)))
+    others = F.concat(F.lit(","), F.substr(F.to_json("other_variables"), F.lit(2)))
+    ending = F.when(F.size("other_variables") > 0, others).otherwise("}")
+    line_text = F.concat(F.rtrim(_line_text(dict(fields)), F.lit("}")), ending)
+    return records.select("run_id", batch_name(), line_text.alias("line_text"))
 
 
 def reading_lines(readings: DataFrame) -> DataFrame:
@@ -62,14 +65,38 @@ def _line_text(schema: Schema) -> Column:
         (as_json[sql_type](F.col(name)) if sql_type in as_json else F.col(name)).alias(RAW_NAMES.get(name, name))
         for name, sql_type in schema.items()
     ]
-    return json_line(*fields).alias("line_text")
+    return json_text.json_line(*fields).alias("line_text")
 
 
 def with_json_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``: the top-level names and variant values of each line, null unless it is one JSON object."""
-    enclosed = enclose_and_parse("line_text", "map<string, variant>", allow_nan=True)
-    parsed = computed_once(lines, "_enclosed", enclosed).withColumn("_object", sole_object("_enclosed"))
-    return computed_once(parsed, "fields", last_entries("_object")).drop("_enclosed", "_object")
+    """Add ``fields``: each line's top-level ``key``, ``json_type`` and string ``text``, if it is one JSON object."""
+    marked = computed_once(lines, "_marked", json_text.with_marked_strings(F.col("line_text")))
+    enclosed = json_text.enclose_and_parse(json_text.with_exact_numbers(F.col("_marked")), "map<string, string>")
+    parsed = computed_once(marked, "_enclosed", enclosed).withColumn("_object", json_text.sole_object("_enclosed"))
+    fields = F.transform(json_text.last_entries("_object"), json_text.marked_entry)
+    return computed_once(parsed, "fields", fields).drop("_marked", "_enclosed", "_object")
+
+
+def variable_totals(batch_lines: DataFrame) -> DataFrame:
+    """For lines that this library landed, each batch's and location's variables that have any value, summed up."""
+    records = computed_once(batch_lines, "record", F.from_json("line_text", "map<string, string>"))
+    # The location's own field stands for the record, whatever else that holds.
+    is_variable = ~F.col("variable").isin(*set(RAW) - set(MEASURES))
+    value = F.when(is_variable, F.col("value").try_cast("double"))
+    totals = (
+        records.select("batch_name", "record.location_id", F.explode("record").alias("variable", "value"))
+        .where(is_variable | (F.col("variable") == "location_id"))
+        .groupBy("batch_name", "location_id", "variable")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count(value).alias("value_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.sum(value).alias("total_value"),
+        )
+    )
+    all_records = F.max("record_count").over(Window.partitionBy("batch_name", "location_id"))
+    return totals.withColumn("record_count", all_records).where(F.col("value_count") > 0)
 
 
 def field_census(lines: DataFrame) -> DataFrame:
@@ -77,10 +104,10 @@ def field_census(lines: DataFrame) -> DataFrame:
     per_file = (
         with_json_fields(lines)
         .select("file_name", "landed_at", F.inline("fields"))
-        .groupBy("file_name", F.col("key").alias("field_name"), variant_kind(F.col("value")).alias("kind"))
+        .groupBy("file_name", F.col("key").alias("field_name"), "json_type")
         .agg(F.count("*").alias("lines"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
     )
-    return per_file.groupBy("field_name", json_type(F.col("kind")).alias("json_type")).agg(
+    return per_file.groupBy("field_name", "json_type").agg(
         F.col("field_name").isin(*RAW).alias("declared"),
         F.sum("lines").alias("line_count"),
         F.count_distinct("file_name").alias("file_count"),

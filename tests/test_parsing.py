@@ -29,6 +29,7 @@ def test_responses_get_the_first_status_that_applies():
         ({"response_body": '{"daily": []}'}, "malformed"),
         ({"response_body": '{"daily": ""}'}, "malformed"),
         ({"response_body": "null"}, "malformed"),
+        ({"response_body": body() + ',null],"x":[1'}, "malformed"),
         ({"response_body": body(unknown=[])}, "ragged"),
         ({"response_body": '{"daily": {"time": []}}'}, "empty"),
         ({"response_body": '{"units": {"a": 1, "a": 2}, "daily": {"x": "no", "x": [1, 1e3, 0.5, null]}}'}, "ok"),
@@ -76,6 +77,8 @@ def test_a_bad_value_never_becomes_null():
 def test_anything_but_one_object_is_not_json():
     texts = ["{}{}", "{},{}", '"text"', "[{}]", "7"]
     texts += ['{"a": 1,}', "{'a': 1}", '{"a": 1}]}', '{"a": 01}', '{"a": 1} // note']
+    texts += ['{"x":-INF}', '{"city":Infinity}', '{"rain_sum":Infinity}', '{"a":NaN,"b":-NaN}', '{"a":NaN,"b":01}']
+    texts += ['{"location_id":"a"},null],"x":[1', '{}],"items":[{}', "{NaN: 1}", '{"a": NaN, 1: 2}', "NaN"]
     failures = bronze.cast_failures(lines({"a.jsonl": [*texts, "", " \t\r", " {} "]}))
     assert tuples(failures.select("field_name", "reason", "bad_text")) == [("*", "not_json", None)] * len(texts)
 
@@ -90,3 +93,25 @@ def test_the_last_value_of_a_repeated_key_counts():
             for field in [("time", "string", True), ("x", "object", False), ("y", "number", False)]
         ],
     )
+
+
+def test_text_fields_keep_their_exact_spelling():
+    spellings = ["12345678.0", "1.50", "1e3", "-0", "NaN", '[1.50,NaN,"7"]', '{"a":1E+2}', "true"]
+    texts = [f'{{"latitude": -1.50, "city": {spelling}}}' for spelling in spellings]
+    texts += [r'{"latitude": "-1.5", "\u0063ity" : 2.50}', raw_line(latitude=-1.5, city='"NaN"', state="Infinity")]
+    converted = bronze.to_bronze(lines({"a.jsonl": texts})).select("city", "latitude")
+    assert_same_rows(converted, [(city, -1.5) for city in [*spellings, "2.50", '"NaN"']])
+
+
+def test_a_nan_within_quotation_marks_is_no_number():
+    failures = bronze.cast_failures(lines({"a.jsonl": [raw_line(rain_sum='"NaN"')]}))
+    assert tuples(failures.select("reason", "bad_text")) == [("bad_number", '"NaN"')]
+
+
+def test_a_key_that_repeats_in_a_nested_object_does_not_erase_the_line():
+    landed = lines({"a.jsonl": ['{"x":{"a":1,"a":2},"rain_sum":"n/a","":"true","y":false,"z":["{"],"n":null}']})
+    assert tuples(bronze.cast_failures(landed).select("field_name", "bad_text")) == [("rain_sum", "n/a")]
+    assert_same_rows(
+        raw_lines.field_census(landed).select("field_name", "json_type"),
+        [("x", "object"), ("rain_sum", "string"), ("", "string"), ("y", "boolean"), ("z", "array"), ("n", "null")],
+    )
