@@ -1,27 +1,39 @@
 """Keeping an unchanged copy of every raw file, and getting it back."""
 
 import logging
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.operators.frames import stack
+from isohyet.operators.frames import local_rows
 from isohyet.sources import filesystem, landing
+from isohyet.sources.byte_copy import ByteRange, copy_ranges, open_folder
+from isohyet.sources.scratch import hidden_folder
 
 log = logging.getLogger(__name__)
 
+# The files of each entry of a raw folder, in reading order.
+Listing = Mapping[str, Sequence[fs.FileInfo]]
 
-class RestoreMismatch(RuntimeError):
-    """A restored file is not as long as its archived copy."""
+
+class CopyMismatch(RuntimeError):
+    """A copy would not be as long as its original."""
 
 
 @dataclass(frozen=True)
 class Archive:
-    """A key prefix under any URI that Spark can write to. Without a ``root``, nothing is archived."""
+    """A key prefix in a folder or object store. Without a ``root``, nothing is archived.
+
+    Each file becomes a folder of pieces of at most ``piece_bytes``, which in name order are its exact bytes.
+    """
 
     root: str | None = None
     prefix: str = "raw/weather"
+    piece_bytes: int = 256 * 2**20
 
     @property
     def folder(self) -> str:
@@ -31,7 +43,7 @@ class Archive:
         return filesystem.join(self.root, self.prefix.strip("/"))
 
     def store(self, spark: SparkSession, landing_folder: str, only_changed: bool = False) -> None:
-        """Copy the raw files line for line, overwriting their keys and no others.
+        """Copy the raw files byte for byte, overwriting their keys and no others.
 
         With ``only_changed``, files whose archived copy is as long and no older are not even read, which
         keeps the cost of a daily run in line with the new data.
@@ -39,43 +51,84 @@ class Archive:
         if not self.root:
             log.info("No archive is configured, so the raw files are not copied")
             return
-        lines = landing.read_lines(spark, landing_folder)
-        if only_changed:
-            changed = self._changed_files(spark, landing_folder)
-            if not changed:
-                return
-            lines = lines.where(F.col("file_name").isin(changed))
-        landing.copy_files(lines, self.folder)
+        self._copy(spark, landing_folder, self.folder, only_changed)
 
     def inventory(self, spark: SparkSession) -> DataFrame:
-        """Each archived file's key, lines and bytes, counted from its content."""
+        """Each archived file's key, its lines counted from the content, and its listed bytes."""
+        listing = _listing(filesystem.absolute(spark, self.folder))
+        sizes = [(landing.file_name_of_entry(entry), _size(pieces)) for entry, pieces in listing.items()]
+        files = local_rows(spark, sizes, "file_name string, bytes bigint").groupBy("file_name")
         key = F.concat_ws("/", F.lit(self.prefix.strip("/") or None), "file_name")
-        return _measure(spark, self.folder).select(key.alias("archive_key"), "*")
-
-    def restore(self, spark: SparkSession, landing_folder: str) -> None:
-        """Copy every archived file back under its name, and confirm its lines and bytes."""
-        landing.copy_files(landing.read_lines(spark, self.folder), landing_folder)
-        archived, restored = _measure(spark, self.folder), _measure(spark, landing_folder)
-        damaged = archived.join(restored, archived.columns, "left_anti").first()
-        if damaged:
-            raise RestoreMismatch(f"{damaged.file_name} was not restored with its {damaged.line_count} lines.")
-
-    def _changed_files(self, spark: SparkSession, landing_folder: str) -> list[str]:
-        """Names only, and about one for each run since the archive was last brought up to date."""
-        copies = stack(
-            landing.file_sizes(spark, folder).withColumn("archived", F.lit(folder == self.folder))
-            for folder in (landing_folder, self.folder)
+        return (
+            files.agg(F.sum("bytes").alias("byte_count"))
+            .join(_line_counts(spark, self.folder), "file_name", "left")
+            .select(key.alias("archive_key"), "file_name", "line_count", "byte_count")
+            .fillna(0, ["line_count"])
         )
-        latest = copies.groupBy("file_name").agg(
-            F.max(F.struct("modified_at", "archived"))["archived"].alias("archived"),
-            (F.min("byte_count") == F.max("byte_count")).alias("same_length"),
-        )
-        return [row.file_name for row in latest.where("NOT (archived AND same_length)").collect()]
-
 
-def _measure(spark: SparkSession, folder: str) -> DataFrame:
-    return (
-        landing.read_lines(spark, folder)
-        .groupBy("file_name")
-        .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line_text") + 1).alias("byte_count"))
-    )
+    def restore(self, spark: SparkSession, landing_folder: str) -> None:
+        """Copy every archived file back under its name, and confirm its bytes and lines."""
+        self._copy(spark, self.folder, landing_folder)
+        archived, restored = _line_counts(spark, self.folder), _line_counts(spark, landing_folder)
+        if damaged := archived.join(restored, archived.columns, "left_anti").first():
+            raise CopyMismatch(f"{damaged.file_name} was not restored with its {damaged.line_count} lines.")
+
+    def _copy(self, spark: SparkSession, source: str, target: str, only_changed: bool = False) -> None:
+        """Copy into a hidden folder, confirm each file against its listed length, and only then move it into place."""
+        source, target = filesystem.absolute(spark, source), filesystem.absolute(spark, target)
+        held = _listing(target)
+        wanted = {landing.entry_for_copy(entry): pieces for entry, pieces in _listing(source).items()}
+        if only_changed:
+            wanted = {entry: pieces for entry, pieces in wanted.items() if not _is_current(held.get(entry), pieces)}
+        if clashing := [entry for entry in held if entry not in wanted and landing.entry_for_copy(entry) in wanted]:
+            raise CopyMismatch(f"A copy would double {', '.join(clashing)}, which {target} already holds.")
+        if not wanted:
+            return
+        ranges = [part for entry, pieces in wanted.items() for part in self._ranges(entry, pieces, held.get(entry, ()))]
+        with hidden_folder(spark, target) as name:
+            staging = filesystem.join(target, name)
+            copy_ranges(spark, ranges, source, staging)
+            copies = _listing(staging)
+            if uneven := [entry for entry, pieces in wanted.items() if _size(copies.get(entry, ())) != _size(pieces)]:
+                raise CopyMismatch(f"The copies of {', '.join(uneven)} are not as long as their listed originals.")
+            store = open_folder(target)
+            for entry, pieces in copies.items():
+                if entry in held or filesystem.exists(spark, filesystem.join(target, entry)):
+                    for piece in pieces:
+                        store.move(f"{name}/{piece.path}", piece.path)
+                else:
+                    filesystem.rename(spark, filesystem.join(staging, entry), filesystem.join(target, entry))
+
+    def _ranges(self, entry: str, pieces: Sequence[fs.FileInfo], old: Sequence[fs.FileInfo]) -> Iterator[ByteRange]:
+        """What to write under a key. Pieces of an older, longer copy are overwritten with no bytes."""
+        cuts = [(piece, start) for piece in pieces for start in range(0, max(piece.size, 1), self.piece_bytes)]
+        names = [f"{entry}/part-{number:08d}" for number in range(len(cuts))]
+        for name, (piece, start) in zip(names, cuts):
+            yield ByteRange(piece.path, start, min(self.piece_bytes, piece.size - start), name)
+        for name in {piece.path for piece in old}.difference(names):
+            yield ByteRange(pieces[0].path, 0, 0, name)
+
+
+def _listing(folder_uri: str) -> Listing:
+    """Names, lengths and times only: about one for each few hundred megabytes of raw data."""
+    entries = defaultdict(list)
+    files = open_folder(folder_uri).get_file_info(fs.FileSelector("", allow_not_found=True, recursive=True))
+    for file in sorted(files, key=lambda file: file.path):
+        entry, *within = file.path.split("/")
+        if file.is_file and landing.is_entry(entry) and not any(map(filesystem.is_hidden, within)):
+            entries[entry].append(file)
+    return dict(entries)
+
+
+def _size(pieces: Sequence[fs.FileInfo]) -> int:
+    return sum(piece.size for piece in pieces)
+
+
+def _is_current(copy: Sequence[fs.FileInfo] | None, original: Sequence[fs.FileInfo]) -> bool:
+    if not copy or _size(copy) != _size(original):
+        return False
+    return min(piece.mtime_ns for piece in copy) >= max(piece.mtime_ns for piece in original)
+
+
+def _line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.read_lines(spark, folder).groupBy("file_name").agg(F.count("*").alias("line_count"))

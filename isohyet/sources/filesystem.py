@@ -32,6 +32,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
+def first_file(spark: SparkSession, folder: str) -> str | None:
+    """The URI of one data file at any depth of a folder, found without listing all of it. None if there is none."""
+    file_system, location = locate(spark, folder)
+
+    def search(parent) -> str | None:
+        for status in file_system.listStatus(parent):
+            path = status.getPath()
+            if not is_hidden(path.getName()):
+                if found := search(path) if status.isDirectory() else path.toUri().toString():
+                    return found
+        return None
+
+    return search(location) if file_system.exists(location) else None
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def glob_in(folder: str, pattern: str) -> str:
     """A glob for a folder's entries. Wildcard characters in the folder's own name are taken literally."""
     return join(re.sub(r"([*?\[\]{}\\])", r"\\\1", folder), pattern)

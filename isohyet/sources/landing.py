@@ -11,7 +11,8 @@ Anything else, such as a half-written ``.jsonl.tmp``, is not read. Spark writes
 moves each entry into place when the whole job has succeeded, so readers never meet unfinished output.
 """
 
-from collections.abc import Sequence
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from isohyet.functions.dates import RAW_SUFFIX, file_name_of
 from isohyet.functions.reuse import reused
 from isohyet.functions.urls import percent_decode
+from isohyet.operators.frames import local_rows
 from isohyet.sources import filesystem
 
 _FILE_MARK = "file_name="
@@ -26,33 +28,51 @@ _BATCH_MARK = "batch_name="
 _RAW_ENTRIES = f"{{*{RAW_SUFFIX},{_BATCH_MARK}*}}"
 # With an explicit separator a carriage return stays part of its line.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_LINES = "file_name string, line_text string, landed_at timestamp, piece string, split_start bigint"
+_LINES = "file_name string, line_text string, landed_at timestamp, piece string"
+_JOB_ID = r"-\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
+# The characters that Spark escapes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+class HiddenRawFiles(ValueError):
+    """Raw files have names that Spark's readers pass over."""
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every raw file: ``file_name``, ``line_text``, and when and where it was stored."""
+    """Every line of every raw file: ``file_name``, ``line_text``, and when and in which ``piece`` it was stored.
+
+    A raw file whose name begins with ``_`` or ``.`` cannot be read, and raises ``HiddenRawFiles``.
+    """
+    _refuse_hidden_files(spark, folder)
     if not filesystem.has_entries(spark, folder, _RAW_ENTRIES):
-        return spark.createDataFrame([], _LINES)
+        return local_rows(spark, [], _LINES)
     return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(filesystem.glob_in(folder, _RAW_ENTRIES)))
 
 
 def stream_lines(spark: SparkSession, folder: str, delivery_bytes: int = filesystem.DELIVERY_BYTES) -> DataFrame:
-    """The same lines as a stream of newly landed files."""
+    """The same lines as a stream of newly landed files. Hidden files are looked for when the stream is made."""
+    _refuse_hidden_files(spark, folder)
     reader = filesystem.stream_reader(spark, delivery_bytes).options(**_TEXT_OPTIONS)
     return _with_origin(reader.text(filesystem.glob_in(folder, _RAW_ENTRIES)))
 
 
-def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each raw file's ``byte_count`` and ``modified_at``, from the listing alone."""
-    if not filesystem.has_entries(spark, folder, _RAW_ENTRIES):
-        return spark.createDataFrame([], "file_name string, byte_count bigint, modified_at timestamp")
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return (
-        reader.load(filesystem.glob_in(folder, _RAW_ENTRIES))
-        .select(_file_name().alias("file_name"), "length", "modificationTime")
-        .groupBy("file_name")
-        .agg(F.sum("length").alias("byte_count"), F.max("modificationTime").alias("modified_at"))
-    )
+def is_entry(name: str) -> bool:
+    """Whether a name in a raw folder is that of a raw file, or of the folder of its pieces."""
+    return name.endswith(RAW_SUFFIX) or name.startswith(_BATCH_MARK)
+
+
+def entry_for_copy(entry: str) -> str:
+    """The folder of pieces that an entry is copied to. A batch stays a batch, and so is never fetched again."""
+    if entry.startswith((_FILE_MARK, _BATCH_MARK)):
+        return entry
+    return _FILE_MARK + _ESCAPED.sub(lambda character: f"%{ord(character[0]):02X}", entry)
+
+
+def file_name_of_entry(entry: str) -> str:
+    """The name of the raw file that an entry holds."""
+    if entry.startswith(_BATCH_MARK):
+        return unquote(entry.removeprefix(_BATCH_MARK)) + RAW_SUFFIX
+    return unquote(entry_for_copy(entry).removeprefix(_FILE_MARK))
 
 
 def write_files(lines: DataFrame, folder: str, in_order: bool = True) -> None:
@@ -61,17 +81,9 @@ def write_files(lines: DataFrame, folder: str, in_order: bool = True) -> None:
     Keeping the lines ``in_order`` of their ``line_id`` takes a shuffle, which files that are only parsed can spare.
     """
     if in_order:
-        _write_in_order(lines, folder, ["line_id"])
-    else:
-        _write_entries(lines, "file_name", folder)
-
-
-def copy_files(lines: DataFrame, folder: str) -> None:
-    """Write lines that come from ``read_lines`` to another folder, each file in its original order."""
-    # One task reads a split from start to end, so the ids rise within it. Only the split decides where a
-    # line goes, which keeps the shuffle repeatable when a task is retried.
-    numbered = lines.withColumn("line_in_split", F.monotonically_increasing_id())
-    _write_in_order(numbered, folder, ["piece", "split_start"], ["line_in_split"])
+        # Pieces are named by partition number, so consecutive ranges give a file's pieces in name order.
+        lines = lines.repartitionByRange("file_name", "line_id").sortWithinPartitions("file_name", "line_id")
+    _write_entries(lines, "file_name", folder)
 
 
 def write_batches(lines: DataFrame, folder: str) -> None:
@@ -93,10 +105,9 @@ def batch_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.removeprefix(_BATCH_MARK) for entry in entries]
 
 
-def _write_in_order(lines: DataFrame, folder: str, ranges: Sequence[str], within: Sequence[str] = ()) -> None:
-    # Pieces are named by partition number, so consecutive ranges give a file's pieces in name order.
-    ranged = lines.repartitionByRange("file_name", *ranges)
-    _write_entries(ranged.sortWithinPartitions("file_name", *ranges, *within), "file_name", folder)
+def _refuse_hidden_files(spark: SparkSession, folder: str) -> None:
+    if hidden := filesystem.entry_names(spark, folder, f"{{_*,.*,}}{RAW_SUFFIX}"):
+        raise HiddenRawFiles(f"Rename {', '.join(hidden)} in {folder}: a raw file's name cannot begin with _ or a dot.")
 
 
 def _write_entries(lines: DataFrame, name_column: str, folder: str) -> None:
@@ -109,8 +120,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
         _file_name().alias("file_name"),
         F.col("value").alias("line_text"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_name").alias("piece"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        F.regexp_replace("_metadata.file_name", _JOB_ID, "").alias("piece"),
     )
 
 

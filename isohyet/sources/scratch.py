@@ -49,6 +49,17 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         copy.remove()
 
 
+@contextmanager
+def hidden_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new name in ``parent`` that readers pass over. Whatever is left under it is removed when the block ends."""
+    own_name = f".staging-{uuid.uuid4().hex}"
+    try:
+        yield own_name
+    finally:
+        file_system, location = filesystem.locate(spark, filesystem.join(parent, own_name))
+        file_system.delete(location, True)
+
+
 class ScratchCopy:
     """A folder of its own for one intermediate result."""
 

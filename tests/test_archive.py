@@ -1,11 +1,12 @@
 """Raw files reach the archive and come back byte for byte. Their odd content is made up."""
 
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
 
-from isohyet.plans.archive import Archive, RestoreMismatch
+from isohyet.plans.archive import Archive, CopyMismatch
 from isohyet.sources import landing
 from tests.builders import lines
 from tests.comparison import assert_same_rows, stored_files
@@ -30,9 +31,8 @@ def landed(tmp_path):
     return folder
 
 
-def test_files_keep_their_bytes_across_many_splits_and_pieces(spark, spark_setting, workspace, landed):
-    spark_setting("spark.sql.files.maxPartitionBytes", "5000")
-    spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_files_keep_their_bytes_across_many_splits_and_pieces(spark, workspace, landed):
+    workspace.archive = replace(workspace.archive, piece_bytes=15_000)
     originals = {path.name: path.read_bytes() for path in landed.glob("*.jsonl")}
 
     workspace.archive.store(spark, str(landed))
@@ -46,6 +46,26 @@ def test_files_keep_their_bytes_across_many_splits_and_pieces(spark, spark_setti
     )
 
 
+def test_files_that_a_line_reader_would_alter_come_back_as_they_were(spark, workspace, tmp_path):
+    mark = "\ufeff".encode()
+    originals = {"marked.jsonl": mark + b"{}\n" + mark + b"{}\n", "cut.jsonl": b"{}", "empty.jsonl": b""}
+    originals["_hidden.jsonl"] = b"{}\n"
+    for name, content in originals.items():
+        (tmp_path / name).write_bytes(content)
+    archive = replace(workspace.archive, piece_bytes=6)
+    archive.store(spark, str(tmp_path), only_changed=True)
+    before = stored_files(archive.folder)
+    archive.store(spark, str(tmp_path), only_changed=True)
+    assert stored_files(archive.folder) == before
+
+    archive.restore(spark, workspace.landing_folder)
+    assert joined_pieces(workspace.landing_folder) == originals
+    assert_same_rows(
+        archive.inventory(spark).drop("archive_key"),
+        [("marked.jsonl", 2, 12), ("cut.jsonl", 1, 2), ("empty.jsonl", 0, 0), ("_hidden.jsonl", 1, 3)],
+    )
+
+
 def test_a_table_of_lines_is_written_in_line_order(spark_setting, workspace):
     spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     texts = [str(number * 31 % 500) for number in range(500)]
@@ -78,5 +98,5 @@ def test_nothing_happens_without_an_archive(spark, landed):
 
 def test_a_restore_that_would_double_a_file_is_refused(spark, workspace, landed):
     workspace.archive.store(spark, str(landed))
-    with pytest.raises(RestoreMismatch):
+    with pytest.raises(CopyMismatch):
         workspace.archive.restore(spark, str(landed))
