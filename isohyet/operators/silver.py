@@ -63,10 +63,10 @@ def merge_versions(held: DataFrame, incoming: DataFrame, version: Sequence[str]
     return classify(newest_versions(both, version=[*version, "_held"])).select(*columns)
 
 
-def merge_actions(silver: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_actions(silver: DataFrame, incoming: DataFrame, version: Sequence[str] = VERSION) -> DataFrame:
     """What merging would do to each incoming key: ``inserted``, ``updated`` or ``kept``."""
-    offered = newest_versions(incoming).select(*DAY_KEY, version_stamp().alias("offered"))
-    held = silver.select(*DAY_KEY, version_stamp().alias("held"))
+    offered = newest_versions(incoming, version=version).select(*DAY_KEY, F.struct(*version).alias("offered"))
+    held = silver.select(*DAY_KEY, F.struct(*version).alias("held"))
     action = F.when(F.isnull("held"), INSERTED).when(F.col("offered") > F.col("held"), UPDATED).otherwise(KEPT)
     # Stamps compress so well that their file size would pass for broadcastable when their rows are not.
     return offered.join(held.hint("merge"), list(DAY_KEY), "left").select(*DAY_KEY, action.alias("merge_action"))

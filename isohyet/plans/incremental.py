@@ -4,7 +4,7 @@ Every step recomputes what a delivery touches instead of adding to it. So a repl
 arrival order does not matter, and a delivery that is applied twice changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.dates import month_of
 from isohyet.operators import gold
-from isohyet.operators.frames import stack
-from isohyet.operators.silver import KEPT, has_day_key, merge_actions, merge_versions, to_silver
+from isohyet.operators.frames import local_rows, stack
+from isohyet.operators.silver import INSERTED, KEPT, has_day_key, merge_actions, merge_versions, to_silver
 from isohyet.plans.concurrency import concurrently
 from isohyet.plans.layers import CITY_MONTHS, publish_daily_state, publish_silver, without_withdrawn
-from isohyet.schemas import DAY_KEY, VERSION
+from isohyet.schemas import DAY_KEY, VERSION, ddl
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.scratch import materialize
-from isohyet.sources.tables import BY_CITY, BY_MONTH, DAILY_STATE, SILVER, Table
+from isohyet.sources.tables import BY_CITY, BY_LOCATION, BY_MONTH, DAILY_STATE, SILVER, Table
 
 GOLD_TABLES = (DAILY_STATE, BY_CITY)
+STALE_DAYS = Table("gold", "stale_days", {"weather_date": "string"})
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,77 @@ def _is_one_of(column: str, dates: Sequence[str]) -> Column:
     return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
 
 
+@dataclass(frozen=True)
+class Partitions:
+    """Some partitions of a table that is split by month and location bucket, whose product bounds their number."""
+
+    names: Collection[str]
+
+    @staticmethod
+    def name() -> Column:
+        """The name of a row's partition."""
+        return F.concat_ws("/", F.col(BY_MONTH.column).cast("string"), BY_LOCATION.column)
+
+    @classmethod
+    def of(cls, lakehouse: Lakehouse, table: Table, rows: DataFrame) -> "Partitions":
+        """The partitions of the table that the rows fall in."""
+        return cls(lakehouse.with_partitions(table, rows).agg(F.collect_set(cls.name())).first()[0])
+
+    def __bool__(self) -> bool:
+        return bool(self.names)
+
+    @property
+    def holds(self) -> Column:
+        """Whether a row with partition columns lies in one of them."""
+        months = sorted({name.partition("/")[0] for name in self.names})
+        return _is_one_of(BY_MONTH.column, months) & self.name().isin(*self.names)
+
+    def rewrite(
+        self, lakehouse: Lakehouse, table: Table, incoming: DataFrame, merge: Callable[..., DataFrame]
+    ) -> None:
+        """Replace these partitions, and no others, with a merge of their held and their incoming rows."""
+        if self:
+            own = lakehouse.with_partitions(table, incoming).where(self.holds).select(*incoming.columns)
+            lakehouse.replace_partitions(table, merge(lakehouse.read(table, self.holds), own))
+
+
+@dataclass(frozen=True)
+class SilverChanges:
+    """What merging a delivery will do: the days and partitions in which a row changes, and how many keys are new."""
+
+    touched: TouchedDays
+    partitions: Partitions
+    new_days: int
+    refetched_days: int
+
+    @classmethod
+    def of(
+        cls, lakehouse: Lakehouse, readings: DataFrame, table: Table = SILVER, version: Sequence[str] = VERSION
+    ) -> "SilverChanges":
+        """Compare the delivery's keys and stamps with those that the table holds for the same days."""
+        return cls.from_actions(lakehouse, _actions(lakehouse, readings, table, version), table)
+
+    @classmethod
+    def from_actions(cls, lakehouse: Lakehouse, actions: DataFrame, table: Table = SILVER) -> "SilverChanges":
+        """Sum up a table of ``merge_actions``."""
+        action = F.col("merge_action")
+        summary = lakehouse.with_partitions(table, actions).agg(
+            F.collect_set(F.when(action != KEPT, F.col("weather_date").cast("string"))),
+            F.collect_set(F.when(action != KEPT, Partitions.name())),
+            F.count_if(action == INSERTED),
+            F.count_if(action != INSERTED),
+        )
+        dates, partitions, *counts = summary.first()
+        return cls(TouchedDays(sorted(dates)), Partitions(partitions), *counts)
+
+
+def _actions(lakehouse: Lakehouse, readings: DataFrame, table: Table, version: Sequence[str]) -> DataFrame:
+    lakehouse.create(table)
+    offered = TouchedDays.of(readings)
+    held = lakehouse.read(table, offered.months & offered.days)
+    return merge_actions(held, without_withdrawn(lakehouse, readings), version)
+
+
 def start_from(lakehouse: Lakehouse, history: DataFrame, marts: Sequence[Table] = GOLD_TABLES) -> None:
     """Replace silver and the given gold tables from existing readings, ready for incremental updates."""
     publish_silver(lakehouse, history)
@@ -67,47 +139,64 @@ def apply_readings(
     lakehouse: Lakehouse,
     readings: DataFrame,
     marts: Sequence[Table] = GOLD_TABLES,
-    touched: TouchedDays | None = None,
+    changes: SilverChanges | None = None,
 ) -> None:
-    """Bring silver and the given gold tables to where a full rebuild with these readings would put them."""
-    touched = touched or TouchedDays.of(readings)
-    if not touched:
+    """Bring silver and the given gold tables to where a full rebuild with these readings would put them.
+
+    The days that are about to change are first noted in ``STALE_DAYS``, and struck out once gold has followed. So a
+    stale or replayed delivery writes nothing, unless an earlier one was stopped between silver and gold.
+    """
+    changes = changes or SilverChanges.of(lakehouse, readings)
+    stale = note_stale_days(lakehouse, changes.touched)
+    upsert_silver(lakehouse, readings, changes)
+    refresh_gold(lakehouse, stale, marts)
+
+
+def note_stale_days(lakehouse: Lakehouse, days: TouchedDays) -> TouchedDays:
+    """Note days whose silver rows are about to change, and return all that gold has yet to catch up on."""
+    noted = {day for (day,) in lakehouse.read(STALE_DAYS).collect()} if lakehouse.has_rows(STALE_DAYS) else set()
+    if unnoted := set(days.dates) - noted:
+        rows = local_rows(lakehouse.spark, ((day,) for day in unnoted), ddl(STALE_DAYS.columns))
+        lakehouse.append(STALE_DAYS, rows.coalesce(1))
+    return TouchedDays(sorted(noted | unnoted))
+
+
+def refresh_gold(lakehouse: Lakehouse, stale: TouchedDays, marts: Sequence[Table] = GOLD_TABLES) -> None:
+    """Recompute what the given gold tables hold for the result of ``note_stale_days``, and strike those out."""
+    if not stale:
         return
-    upsert_silver(lakehouse, readings, touched)
     refreshes = {
-        DAILY_STATE.name: lambda: refresh_daily_state(lakehouse, lakehouse.read(SILVER, touched.months), touched),
-        BY_CITY.name: lambda: refresh_by_city(lakehouse, touched),
+        DAILY_STATE.name: lambda: refresh_daily_state(lakehouse, lakehouse.read(SILVER, stale.months), stale),
+        BY_CITY.name: lambda: refresh_by_city(lakehouse, stale),
     }
     concurrently(lakehouse.spark, *(refreshes[table.name] for table in marts))
+    lakehouse.clear(STALE_DAYS)
 
 
 def upsert_silver(
     lakehouse: Lakehouse,
     readings: DataFrame,
-    touched: TouchedDays,
+    changes: SilverChanges,
     table: Table = SILVER,
     version: Sequence[str] = VERSION,
 ) -> None:
-    """Insert new days and replace held ones with strictly newer versions, rewriting only the touched months."""
-    lakehouse.create(table)
-    held, incoming = lakehouse.read(table, touched.months), without_withdrawn(lakehouse, readings)
-    lakehouse.replace_partitions(table, merge_versions(held, incoming, version))
+    """Insert new days and replace held ones with strictly newer versions, rewriting only partitions that change."""
+    incoming = without_withdrawn(lakehouse, readings).where(changes.touched.days)
+    changes.partitions.rewrite(lakehouse, table, incoming, partial(merge_versions, version=version))
 
 
 def merge_into_silver(lakehouse: Lakehouse, readings: DataFrame) -> DataFrame:
     """Upsert the readings and return all of silver with the ``merge_action`` that each row underwent.
 
-    Only months in which a row is inserted or updated are rewritten, so a repeated merge writes nothing.
+    Only partitions in which a row is inserted or updated are rewritten, so a repeated merge writes nothing.
     """
-    offered = TouchedDays.of(readings)
-    held = lakehouse.read(SILVER, offered.months & offered.days)
-    actions = merge_actions(held, without_withdrawn(lakehouse, readings))
-    changes = materialize(actions.where(F.col("merge_action") != KEPT), "merge-actions")
-    if changed := TouchedDays.of(changes):
-        upsert_silver(lakehouse, readings.where(changed.days), changed)
-    rewritten = lakehouse.read(SILVER, changed.months).join(changes.hint("merge"), list(DAY_KEY), "left")
-    merged = stack([lakehouse.read(SILVER, ~changed.months), rewritten])
-    return merged.fillna(KEPT, ["merge_action"])
+    actions = _actions(lakehouse, readings, SILVER, VERSION)
+    actions = materialize(actions.where(F.col("merge_action") != KEPT), "merge-actions")
+    changes = SilverChanges.from_actions(lakehouse, actions)
+    upsert_silver(lakehouse, readings, changes)
+    is_rewritten = changes.partitions.holds
+    rewritten = lakehouse.read(SILVER, is_rewritten).join(actions.hint("merge"), list(DAY_KEY), "left")
+    return stack([lakehouse.read(SILVER, ~is_rewritten), rewritten]).fillna(KEPT, ["merge_action"])
 
 
 def refresh_by_city(lakehouse: Lakehouse, touched: TouchedDays | None = None) -> None:
@@ -115,11 +204,8 @@ def refresh_by_city(lakehouse: Lakehouse, touched: TouchedDays | None = None) ->
 
     Every month is computed if none are named, or if a full rebuild has discarded the totals.
     """
-    month = month_of("weather_date")
-    if touched and lakehouse.exists(CITY_MONTHS) and not lakehouse.read(CITY_MONTHS).isEmpty():
-        lakehouse.replace_partitions(CITY_MONTHS, gold.city_totals(lakehouse.read(SILVER, touched.months), month))
-    else:
-        lakehouse.replace(CITY_MONTHS, gold.city_totals(lakehouse.read(SILVER), month))
+    months = touched.months if touched and lakehouse.has_rows(CITY_MONTHS) else None
+    lakehouse.replace(CITY_MONTHS, gold.city_totals(lakehouse.read(SILVER, months), month_of("weather_date")), months)
     lakehouse.replace(BY_CITY, gold.by_city_from_totals(lakehouse.read(CITY_MONTHS)))
 
 
@@ -127,7 +213,7 @@ def refresh_daily_state(lakehouse: Lakehouse, silver: DataFrame, touched: Touche
     """Recompute the touched days from ``silver``. The other days of their months are carried over."""
     lakehouse.create(DAILY_STATE)
     untouched = lakehouse.read(DAILY_STATE, touched.months & ~touched.days)
-    lakehouse.replace_partitions(DAILY_STATE, untouched.unionByName(gold.daily_state(silver.where(touched.days))))
+    lakehouse.replace(DAILY_STATE, untouched.unionByName(gold.daily_state(silver.where(touched.days))), touched.months)
 
 
 def preview_restatements(history: DataFrame, readings: DataFrame) -> DataFrame:

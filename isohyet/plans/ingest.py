@@ -1,12 +1,14 @@
 """From a run calendar and a location list to landed batches of JSON Lines."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import datetime
 from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import batch_id_of, batch_name_of
@@ -47,14 +49,24 @@ class RequestedResponses:
         return fetch(plan_gap_requests(runs, self.gaps_of, locations, self.service), self.transport)
 
 
-@dataclass(frozen=True)
+class BadResponse(NamedTuple):
+    """A response that stops its run, and its status."""
+
+    response_id: int | None
+    location_id: str
+    reason: str
+
+
+@dataclass(frozen=True, order=True)
 class RunOutcome:
-    """What became of a run. A single bad response stops it, and it then lands no record."""
+    """What became of a run. A single bad response stops it, and it then lands no record. Runs sort by their start."""
 
+    started_at: datetime
     run_id: int
     batch_name: str
-    bad_responses: int
     record_count: int
+    bad_responses: int = 0
+    first_bad: BadResponse | None = field(default=None, compare=False)
 
     @property
     def landed(self) -> bool:
@@ -86,57 +98,81 @@ class Ingest:
 
     def run(self, runs: DataFrame) -> list[RunOutcome]:
         """Land all pending runs in one Spark job and report on each that had responses."""
-        with self.fetched(self._pending(runs)) as fetched:
+        with self.fetched(runs) as fetched:
             landing.write_batches(fetched.lines, self.landing_folder)
             return fetched.outcomes
 
-    def run_in_steps(self, runs: DataFrame, batches_per_write: int | None = None) -> Iterator[Sequence[str]]:
-        """Land the pending runs a few at a time, yielding the batch names after each write.
+    def land_in_steps(self, fetched: FetchedRuns, batches_per_write: int | None = None) -> Iterator[Sequence[str]]:
+        """Land fetched runs a few at a time, yielding the batch names after each write.
 
         Small steps limit what an interrupted catch-up has to write again.
         """
-        with self.fetched(self._pending(runs)) as fetched:
-            names = dict.fromkeys(outcome.batch_name for outcome in fetched.outcomes if outcome.record_count)
-            for group in batched(names, batches_per_write or max(len(names), 1)):
-                landing.write_batches(fetched.lines.where(F.col("batch_name").isin(*group)), self.landing_folder)
-                yield group
+        names = dict.fromkeys(outcome.batch_name for outcome in fetched.outcomes if outcome.record_count)
+        for group in batched(names, batches_per_write or max(len(names), 1)):
+            landing.write_batches(fetched.lines.where(F.col("batch_name").isin(*group)), self.landing_folder)
+            yield group
 
     @contextmanager
     def fetched(self, runs: DataFrame) -> Iterator[FetchedRuns]:
-        """Get and parse the runs' responses once, and keep them for the length of the block."""
-        with staged(judge_responses(self.responses(runs, self.locations)), "judged-responses") as judged:
-            outcomes = _outcomes(judged, runs)
+        """Get and parse the responses of the runs that have not landed, and keep them for the length of the block."""
+        pending = runs.where(~self._has_landed(runs))
+        with staged(judge_responses(self.responses(pending, self.locations)), "judged-responses") as judged:
+            outcomes = _outcomes(judged, pending)
             stopped = [outcome.run_id for outcome in outcomes if not outcome.landed]
             if stopped and self.strict:
                 raise RunStopped(f"Bad responses stopped the runs {stopped}.")
             usable = judged.where(~F.col("run_id").isin(stopped))
-            yield FetchedRuns(outcomes, record_lines(daily_records(usable, runs, self.locations, self.source)))
+            yield FetchedRuns(outcomes, record_lines(daily_records(usable, pending, self.locations, self.source)))
+
+    def landed(self, runs: DataFrame) -> list[RunOutcome]:
+        """The outcomes of the runs whose batch is already there. A shared batch counts for the first of its runs."""
+        found = sorted(runs.where(self._has_landed(runs)).select("started_at", "run_id", _batch_name()).collect())
+        counts = _line_counts(runs.sparkSession, self.landing_folder, {run.batch_name for run in found})
+        return [RunOutcome(*run, counts.pop(run.batch_name, 0)) for run in found]
+
+    def _has_landed(self, runs: DataFrame) -> Column:
+        return _batch_name().isin(landing.batch_names(runs.sparkSession, self.landing_folder))
+
 
-    def _pending(self, runs: DataFrame) -> DataFrame:
-        landed = landing.batch_names(runs.sparkSession, self.landing_folder)
-        return runs.where(~batch_name_of(batch_id_of(F.col("started_at"))).isin(landed))
+def _batch_name() -> Column:
+    return batch_name_of(batch_id_of(F.col("started_at"))).alias("batch_name")
 
 
 def _outcomes(judged: DataFrame, runs: DataFrame) -> list[RunOutcome]:
     """One outcome for each run of the calendar that has responses."""
+    response_id = F.col("response_id") if "response_id" in judged.columns else F.lit(None).cast("bigint")
     bad = F.count_if(~is_usable())
     tallies = (
         judged.groupBy("run_id")
-        .agg(bad.alias("bad"), F.when(bad == 0, F.sum("day_count")).otherwise(0).alias("records"))
+        .agg(
+            F.when(bad == 0, F.sum("day_count")).otherwise(0).alias("records"),
+            bad.alias("bad"),
+            F.min(F.when(~is_usable(), F.struct("fetched_at", response_id, "location_id", "status"))).alias("first"),
+        )
         .join(runs, "run_id")
-        .withColumn("batch_name", batch_name_of(batch_id_of(F.col("started_at"))))
+        .select("started_at", "run_id", _batch_name(), "records", "bad", "first")
     )
-    in_order = sorted(tallies.collect(), key=lambda tally: (tally.started_at, tally.run_id))
-    outcomes = [RunOutcome(tally.run_id, tally.batch_name, tally.bad, tally.records) for tally in in_order]
+    outcomes = sorted(RunOutcome(*tally, first and BadResponse(*first[1:])) for *tally, first in tallies.collect())
     for outcome in outcomes:
         if outcome.landed:
             log.info("Run %d has %d records for %s", outcome.run_id, outcome.record_count, outcome.batch_name)
         else:
-            log.warning("Run %d is stopped by %d bad responses", outcome.run_id, outcome.bad_responses)
+            log.warning("Run %d is stopped by %s, one of %d", outcome.run_id, outcome.first_bad, outcome.bad_responses)
     return outcomes
 
 
-def export_readings(readings: DataFrame, folder: str) -> DataFrame:
-    """Write typed readings as landing-format batches and return each batch's ``record_count``."""
+def export_readings(readings: DataFrame, folder: str) -> dict[str, int]:
+    """Write typed readings as landing-format batches, and return how many records each written batch holds."""
     landing.write_batches(reading_lines(readings), folder)
-    return readings.groupBy(batch_name()).agg(F.count("*").alias("record_count"))
+    names = [row.batch_name for row in readings.select(batch_name()).distinct().collect()]
+    counts = _line_counts(readings.sparkSession, folder, names)
+    for name, count in counts.items():
+        log.info("Exported %d records to %s", count, name)
+    return counts
+
+
+def _line_counts(spark: SparkSession, folder: str, batch_names: Collection[str]) -> dict[str, int]:
+    if not batch_names:
+        return {}
+    lines = landing.read_batches(spark, folder).where(F.col("batch_name").isin(*batch_names))
+    return dict(sorted(lines.groupBy("batch_name").count().collect()))

@@ -1,7 +1,9 @@
 """Rebuilding bronze, silver and gold in full, and checking them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,27 +16,30 @@ from isohyet.operators.silver import to_silver
 from isohyet.plans.concurrency import concurrently
 from isohyet.sources import landing
 from isohyet.sources.lakehouse import Lakehouse
-from isohyet.sources.scratch import staged
 from isohyet.sources.tables import (
     BRONZE,
-    BRONZE_LOADS,
     BY_CITY,
     BY_MONTH,
     DAILY_STATE,
+    LAYER_TABLES,
     QUARANTINE,
-    QUARANTINE_LOADS,
     SILVER,
     WITHDRAWN,
     Partitioning,
     Table,
 )
 
+REPLACED, FAILED, SKIPPED = "replaced", "failed", "skipped"
+# What stands in for the raw file of readings that came from none.
+_ADOPTED = "adopted-history"
+_UNSOUND = "A strict load met an unsound line"
+
 # A thirtieth of silver's rows. Incremental jobs merge the by-city table from these totals.
 CITY_MONTHS = Table(
     "gold",
     "city_month_totals",
     gold.CITY_TOTALS,
-    Partitioning(BY_MONTH.column, "date", "trunc(first_weather_date, 'month')"),
+    (Partitioning(BY_MONTH.column, "date", "trunc(first_weather_date, 'month')"),),
 )
 
 LAYER_RULES: Sequence[Rule] = (
@@ -64,24 +69,42 @@ class ChecksFailed(RuntimeError):
         super().__init__("Failed checks: " + ", ".join(names))
 
 
+class BuildFailed(RuntimeError):
+    """A table could not be built. ``statuses`` says of each table whether it was replaced, failed or was skipped."""
+
+    def __init__(self, statuses: Mapping[str, str]):
+        self.statuses = statuses
+        super().__init__("The rebuild failed: " + ", ".join(f"{name} {status}" for name, status in statuses.items()))
+
+
 def publish_bronze(lakehouse: Lakehouse, landing_folder: str, strict: bool = False) -> DataFrame:
-    """Replace bronze with the sound lines of all raw files, and the quarantine with the unsound ones.
+    """Replace bronze with the sound lines of all raw files, and the quarantine with the unsound ones, in one write.
 
-    With ``strict``, any unsound line raises ``UnsoundLines`` before bronze is touched.
+    With ``strict``, any unsound line raises ``UnsoundLines``. Bronze then stays as it was, and only the quarantine
+    is replaced.
     """
-    lines = landing.read_lines(lakehouse.spark, landing_folder)
-    with staged(parse_for_loading(lines), "parsed-lines") as parsed:
-        quarantined = lakehouse.replace(QUARANTINE, parsed.where(~is_sound()))
-        if strict and (example := quarantined.first()):
-            raise UnsoundLines(f"{example.file_name}: {example.reason}. See {lakehouse.name(QUARANTINE)} for all.")
-        return replace_bronze(lakehouse, parsed.where(is_sound()))
+    parsed = parse_for_loading(landing.read_lines(lakehouse.spark, landing_folder))
+    sound = F.when(is_sound(), True).otherwise(F.raise_error(_UNSOUND)) if strict else is_sound()
+    try:
+        lakehouse.split_into(parsed, sound, (BRONZE, QUARANTINE), whole=True)
+    except PySparkException as failure:
+        if not strict or _UNSOUND not in str(failure):
+            raise
+        lakehouse.replace(QUARANTINE, parsed.where(~is_sound()))
+        example = lakehouse.read_stored(QUARANTINE).first()
+        raise UnsoundLines(f"{example.file_name}: {example.reason}. See {lakehouse.name(QUARANTINE)}.") from None
+    return lakehouse.read(BRONZE)
 
 
 def replace_bronze(lakehouse: Lakehouse, readings: DataFrame) -> DataFrame:
-    """Make the readings the whole of bronze, in place of its earlier rows and all incremental loads."""
-    bronze = lakehouse.replace(BRONZE, readings)
-    lakehouse.clear(BRONZE_LOADS, QUARANTINE_LOADS)
-    return bronze
+    """Make the readings the whole of bronze."""
+    return lakehouse.replace(BRONZE, with_origin(readings))
+
+
+def with_origin(readings: DataFrame) -> DataFrame:
+    """The readings with the partition columns of bronze, which are filled in where they lack them."""
+    missing = [column for column in BRONZE.partition_columns if column not in readings.columns]
+    return readings.withColumns(dict.fromkeys(missing, F.lit(_ADOPTED)))
 
 
 def withdrawn_batches(lakehouse: Lakehouse) -> DataFrame:
@@ -117,22 +140,43 @@ def publish_gold(lakehouse: Lakehouse) -> None:
     concurrently(lakehouse.spark, lambda: publish_by_city(lakehouse), lambda: publish_daily_state(lakehouse))
 
 
-def rebuild(lakehouse: Lakehouse, landing_folder: str, strict: bool = False) -> None:
-    """Replace all four tables from the raw files alone, each from the published table before it."""
-    publish_silver(lakehouse, publish_bronze(lakehouse, landing_folder, strict))
-    publish_gold(lakehouse)
+def rebuild(lakehouse: Lakehouse, landing_folder: str, strict: bool = False) -> dict[str, str]:
+    """Replace all four tables from the raw files alone, as ``rebuild_from`` does from readings."""
+    return _rebuild(lakehouse, lambda: publish_bronze(lakehouse, landing_folder, strict))
+
 
+def rebuild_from(lakehouse: Lakehouse, readings: DataFrame) -> dict[str, str]:
+    """Replace all four tables, each from the published table before it, and return each one's status.
 
-def published_bronze(lakehouse: Lakehouse) -> DataFrame:
-    """The rows of the last rebuild and of all incremental loads since."""
-    parts = [table for table in (BRONZE, BRONZE_LOADS) if lakehouse.exists(table)] or [BRONZE]
-    return stack(lakehouse.read(table).select(*BRONZE.columns) for table in parts)
+    A table whose build fails keeps its old rows, those that depend on it are skipped, and ``BuildFailed`` is raised.
+    """
+    return _rebuild(lakehouse, lambda: replace_bronze(lakehouse, readings))
+
+
+def _rebuild(lakehouse: Lakehouse, build_bronze: Callable[[], DataFrame]) -> dict[str, str]:
+    statuses = {table.name: SKIPPED for table in LAYER_TABLES}
+
+    def build(table: Table, step: Callable[..., DataFrame], *arguments) -> DataFrame:
+        statuses[table.name] = FAILED
+        rows = step(*arguments)
+        statuses[table.name] = REPLACED
+        return rows
+
+    try:
+        build(SILVER, publish_silver, lakehouse, build(BRONZE, build_bronze))
+        concurrently(
+            lakehouse.spark,
+            lambda: build(BY_CITY, publish_by_city, lakehouse),
+            lambda: build(DAILY_STATE, publish_daily_state, lakehouse),
+        )
+    except (PySparkException, Py4JError) as failure:
+        raise BuildFailed(statuses) from failure
+    return statuses
 
 
 def published(lakehouse: Lakehouse) -> dict[str, DataFrame]:
     """The four tables by name."""
-    refined = {table.name: lakehouse.read(table) for table in (SILVER, BY_CITY, DAILY_STATE)}
-    return {BRONZE.name: published_bronze(lakehouse), **refined}
+    return {table.name: lakehouse.read(table) for table in LAYER_TABLES}
 
 
 def require_passed(report: DataFrame) -> list[Row]:

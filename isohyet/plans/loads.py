@@ -1,5 +1,8 @@
 """Adding landed lines to bronze, either line by line or file by file behind an audit."""
 
+from collections.abc import Collection
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,37 +14,45 @@ from isohyet.operators.silver import has_day_key
 from isohyet.plans.concurrency import concurrently
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.scratch import materialize, staged
-from isohyet.sources.tables import BRONZE_LOADS, QUARANTINE_LOADS
+from isohyet.sources.tables import BRONZE, QUARANTINE
+
+# Kept apart from the quarantine of single lines, where a replay would let the sound lines of these files through.
+REJECTED_FILES = replace(QUARANTINE, name="quarantined_files", family=None)
 
 
 def load_lines(lakehouse: Lakehouse, lines: DataFrame) -> None:
-    """Store the sound lines in bronze and the others in the quarantine, each under its ``load_id``."""
-    with staged(parse_for_loading(lines, "load_id"), "parsed-lines") as parsed:
-        concurrently(
-            lakehouse.spark,
-            lambda: lakehouse.replace_partitions(BRONZE_LOADS, parsed.where(is_sound())),
-            lambda: lakehouse.replace_partitions(QUARANTINE_LOADS, parsed.where(~is_sound())),
-        )
+    """Store the sound lines in bronze and the others in the quarantine, in one write.
 
+    The lines must be whole pieces of raw files. Whatever an earlier load or rebuild made of those is replaced.
+    """
+    lakehouse.split_into(parse_for_loading(lines), is_sound(), (BRONZE, QUARANTINE))
+
+
+def loaded_from(lakehouse: Lakehouse, file_names: Collection[str]) -> DataFrame:
+    """The bronze rows of some raw files."""
+    return lakehouse.read(BRONZE, F.col("file_name").isin(*file_names))
 
-def load_clean_files(lakehouse: Lakehouse, lines: DataFrame, load_id: str) -> DataFrame:
+
+def load_clean_files(lakehouse: Lakehouse, lines: DataFrame) -> DataFrame:
     """Load only whole files that are finished, flawless and not a copy, and report on every file.
 
     A file is ``ignored`` for its name, ``rejected`` for any unsound line or null key, a ``duplicate`` if an
     earlier file has the same lines in any order, and otherwise ``loaded``. Rejected files are quarantined whole.
     """
+    if "piece" not in lines.columns:
+        lines = lines.withColumn("piece", F.col("file_name"))
     with staged(parse_for_loading(lines), "parsed-lines") as parsed:
         audit = materialize(_audit_files(lines, parsed), "file-audit")
         accepted = parsed.join(audit.where(F.col("status") == "loaded"), "file_name", "left_semi")
         reason = F.format_string("%d unsound lines, %d lines with a null key", "unsound_lines", "null_key_lines")
         rejected = audit.where(F.col("status") == "rejected").select("file_name", reason.alias("reason"))
-        bronze, _ = concurrently(
+        concurrently(
             lakehouse.spark,
-            lambda: lakehouse.write_load(BRONZE_LOADS, accepted, load_id),
-            lambda: lakehouse.write_load(QUARANTINE_LOADS, lines.join(rejected, "file_name"), load_id),
+            lambda: lakehouse.replace_partitions(BRONZE, accepted),
+            lambda: lakehouse.replace_partitions(REJECTED_FILES, lines.join(rejected, "file_name")),
         )
 
-    loaded = bronze.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
+    loaded = lakehouse.read_stored(BRONZE).groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
     return audit.join(loaded, "file_name", "left").fillna(0, ["loaded_rows"])
 
 

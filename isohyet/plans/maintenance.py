@@ -1,22 +1,21 @@
 """Withdrawing unwanted batches and shrinking bronze."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import DEFAULT_DAYS_BACK, PUBLICATION_LAG_DAYS, month_of
 from isohyet.functions.exact import fingerprint
 from isohyet.operators.frames import stack
-from isohyet.operators.silver import has_day_key, newest_versions, to_silver
-from isohyet.plans import layers
-from isohyet.plans.incremental import TouchedDays
+from isohyet.operators.ordering import first_rows
+from isohyet.operators.silver import has_day_key, newest_first, newest_versions, to_silver
+from isohyet.plans import incremental, layers
+from isohyet.plans.incremental import Partitions, TouchedDays
 from isohyet.schemas import DAY_KEY, MEASURES, READING_KEY, VERSION
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.scratch import materialize, staged
-from isohyet.sources.tables import BRONZE, BY_CITY, DAILY_STATE, SILVER, WITHDRAWN
+from isohyet.sources.tables import BRONZE, SILVER, WITHDRAWN, Table
 
-RETAINED = replace(BRONZE, name="bronze_daily_weather_retained")
+RETAINED = Table(BRONZE.layer, "bronze_daily_weather_retained", BRONZE.columns)
 
 # The oldest day that a default run still fetches again.
 DEFAULT_RETENTION_DAYS = DEFAULT_DAYS_BACK + PUBLICATION_LAG_DAYS
@@ -40,11 +39,10 @@ def roll_back(lakehouse: Lakehouse, bronze: DataFrame, batches: DataFrame, rollb
     ):
         touched = TouchedDays.of(orphaned)
         changes = materialize(_successors(orphaned, bronze.where(touched.days), withdrawn), "rollback")
+        stale = incremental.note_stale_days(lakehouse, touched)
         if touched:
-            _correct_silver(lakehouse, changes, withdrawn, touched)
-    # Even if silver needed no correction: an earlier attempt may have been stopped between the two layers.
-    if lakehouse.exists(BY_CITY) or lakehouse.exists(DAILY_STATE):
-        layers.publish_gold(lakehouse)
+            _correct_silver(lakehouse, changes, withdrawn)
+    incremental.refresh_gold(lakehouse, stale, list(filter(lakehouse.exists, incremental.GOLD_TABLES)))
     return changes.select("weather_date", "location_id", "rollback_action", "withdrawn_batch_id", *VERSION, *MEASURES)
 
 
@@ -60,36 +58,48 @@ def _successors(orphaned: DataFrame, bronze: DataFrame, withdrawn: DataFrame) ->
     return orphaned.join(successors, key, "left").fillna("removed", ["rollback_action"])
 
 
-def _correct_silver(lakehouse: Lakehouse, changes: DataFrame, withdrawn: DataFrame, touched: TouchedDays) -> None:
-    staying = lakehouse.read(SILVER, touched.months).join(withdrawn, "batch_id", "left_anti")
-    restored = changes.where(F.col("rollback_action") == "restored")
-    lakehouse.replace_partitions(SILVER, stack([staying, restored]))
-    # A month that still holds withdrawn rows had no row left to be replaced with.
-    leftovers = lakehouse.read(SILVER, touched.months).join(withdrawn, "batch_id", "left_semi")
-    for (month,) in leftovers.select(month_of("weather_date").cast("string")).distinct().collect():
-        lakehouse.clear_partition(SILVER, month)
+def _correct_silver(lakehouse: Lakehouse, changes: DataFrame, withdrawn: DataFrame) -> None:
+    affected = Partitions.of(lakehouse, SILVER, changes).holds
+    staying = lakehouse.read(SILVER, affected).join(withdrawn, "batch_id", "left_anti")
+    lakehouse.replace(SILVER, stack([staying, changes.where(F.col("rollback_action") == "restored")]), affected)
 
 
 def retain(lakehouse: Lakehouse, bronze: DataFrame, keep_days: int = DEFAULT_RETENTION_DAYS) -> DataFrame:
     """Write a reduced copy of bronze that gives the same silver, and account for its rows by month.
 
     The copy holds, once each, the winning versions, the rows without a key, and whatever was ingested within
-    ``keep_days`` of the latest ingestion.
+    ``keep_days`` of the latest ingestion. Bronze is scanned twice: for a narrow count of each distinct row, from
+    which the cutoff, the check and the account follow, and for the rows themselves.
     """
-    cutoff = bronze.agg(F.timestamp_add("DAY", F.lit(-keep_days), F.max("ingested_at"))).scalar()
-    protected = ~has_day_key() | F.coalesce(F.col("ingested_at") >= cutoff, F.lit(False))
-    old_winners = newest_versions(bronze).where(~protected)
-    reduced = lakehouse.replace(RETAINED, bronze.where(protected).distinct().unionByName(old_winners))
+    hashed = _with_content(bronze)
+    with staged(hashed.groupBy(*READING_KEY, "content").agg(F.count("*").alias("copies")), "versions") as versions:
+        cutoff = versions.agg(F.timestamp_add("DAY", F.lit(-keep_days), F.max("ingested_at")).cast("string")).first()[0]
+        is_recent = F.coalesce(F.col("ingested_at") >= F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+        # A protected row competes only with its copies. The other rows of a day compete for one place, which they
+        # lose in turn to a marker that stands for any recent version.
+        rivals = hashed.withColumn("rival", F.when(is_recent | ~has_day_key(), F.struct(*VERSION, "content")))
+        markers = versions.where(is_recent).select(*READING_KEY)
+        kept = first_rows(stack([rivals, markers]), [*DAY_KEY, "rival"], newest_first([*VERSION, "content"]))
+        reduced = lakehouse.replace(RETAINED, kept.where(F.isnotnull("content")))
+
+        if _silver_digest(versions) != _silver_digest(_with_content(reduced)):
+            raise SilverChanged(f"Do not use {lakehouse.name(RETAINED)}: it gives another silver.")
+        return materialize(_account(versions, reduced), "retention-account")
+
+
+def _with_content(readings: DataFrame) -> DataFrame:
+    """Add a hash of the whole row. A hash passes over nulls, so their places are hashed too."""
+    return readings.withColumn("content", F.xxhash64(*BRONZE.columns, *map(F.isnull, BRONZE.columns)))
+
+
+def _silver_digest(hashed: DataFrame) -> Row:
+    return newest_versions(hashed, version=[*VERSION, "content"]).agg(fingerprint("content")).first()
 
-    digests = stack(to_silver(rows).agg(fingerprint(*SILVER.columns).alias("digest")) for rows in (bronze, reduced))
-    if digests.distinct().count() > 1:
-        raise SilverChanged(f"Do not use {lakehouse.name(RETAINED)}: it gives another silver.")
 
+def _account(versions: DataFrame, reduced: DataFrame) -> DataFrame:
     month = month_of("weather_date").alias("weather_month")
-    before = bronze.groupBy(*READING_KEY).agg(F.count("*").alias("copies")).select(month, "copies")
-    after = reduced.select(month, F.lit(True).alias("kept"))
     return (
-        stack([before, after])
+        stack([versions.select(month, "copies"), reduced.select(month, F.lit(True).alias("kept"))])
         .groupBy("weather_month")
         .agg(
             F.sum("copies").alias("rows_before"),

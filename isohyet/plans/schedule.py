@@ -1,20 +1,22 @@
 """Working through the run calendar on top of existing history, one run after another."""
 
+from collections import Counter
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.dates import file_name_of
+from isohyet.functions.dates import RAW_SUFFIX
+from isohyet.operators.bronze import to_bronze
 from isohyet.operators.frames import literal_row
-from isohyet.operators.silver import INSERTED, merge_actions
 from isohyet.plans import incremental
 from isohyet.plans.concurrency import concurrently
-from isohyet.plans.incremental import TouchedDays
 from isohyet.plans.ingest import Ingest, RunOutcome
 from isohyet.plans.layers import replace_bronze
-from isohyet.plans.loads import load_lines
+from isohyet.plans.loads import load_lines, loaded_from
 from isohyet.sources import landing
 from isohyet.sources.lakehouse import Lakehouse
-from isohyet.sources.tables import BRONZE_LOADS, BY_LOAD, SILVER, Table
+from isohyet.sources.tables import BY_LOAD, SILVER, Table
 
 RUN_LOG = Table(
     "gold",
@@ -27,11 +29,9 @@ RUN_LOG = Table(
         "refetched_days": "bigint",
         "silver_rows": "bigint",
     },
-    BY_LOAD,
+    (BY_LOAD,),
 )
 
-_LOAD_ID = "run-%d"
-
 
 def adopt_history(lakehouse: Lakehouse, history: DataFrame) -> None:
     """Start all layers from existing readings.
@@ -45,48 +45,47 @@ def adopt_history(lakehouse: Lakehouse, history: DataFrame) -> None:
     )
 
 
-def run_schedule(ingest: Ingest, lakehouse: Lakehouse, runs: DataFrame) -> DataFrame:
-    """Catch up on every run that the log does not show as finished, and return the log.
+def run_schedule(ingest: Ingest, lakehouse: Lakehouse, runs: DataFrame) -> list[RunOutcome]:
+    """Catch up on every run that ``RUN_LOG`` does not show as finished, and return what became of those.
 
-    The pending runs are landed and loaded together, each as its own batch and load. Silver and gold then take
-    them one by one. A run's day counts are logged before silver changes and its ``silver_rows`` afterwards, so
-    a run that was interrupted in between is applied again and keeps its counts.
+    The pending runs are landed and loaded together. A batch that is already there, whoever landed it, is not
+    fetched again. Silver and gold then take the runs one by one. A run's day counts are logged before silver changes
+    and its ``silver_rows`` afterwards, so a run that was interrupted in between is applied again and keeps its counts.
     """
     lakehouse.create(RUN_LOG, SILVER)
     logged = {entry.run_id: entry.asDict() for entry in lakehouse.read(RUN_LOG).collect()}
     finished = [run_id for run_id, entry in logged.items() if entry["silver_rows"] is not None]
-    silver_rows = lakehouse.read(SILVER).count()
-    for outcome in _land_and_load(ingest, lakehouse, runs.where(~F.col("run_id").isin(finished))):
+    silver_rows, outcomes = lakehouse.read(SILVER).count(), []
+    for outcome, readings in _land_and_load(ingest, lakehouse, runs.where(~F.col("run_id").isin(finished))):
         entry = {"run_id": outcome.run_id, "landed": outcome.landed, "record_count": outcome.record_count}
         entry |= {"new_days": 0, "refetched_days": 0, "silver_rows": None}
         if outcome.record_count:
-            readings = lakehouse.read_load(BRONZE_LOADS, _LOAD_ID % outcome.run_id)
-            touched = TouchedDays.of(readings)
-            entry = logged.get(outcome.run_id) or entry | _count_days(lakehouse, readings, touched)
+            changes = incremental.SilverChanges.of(lakehouse, readings)
+            counts = {"new_days": changes.new_days, "refetched_days": changes.refetched_days}
+            entry = logged.get(outcome.run_id) or entry | counts
             _record(lakehouse, entry)
-            incremental.apply_readings(lakehouse, readings, touched=touched)
-            silver_rows = lakehouse.read(SILVER).count()
+            incremental.apply_readings(lakehouse, readings, changes=changes)
+            silver_rows += changes.new_days
         _record(lakehouse, entry | {"silver_rows": silver_rows})
-    return lakehouse.read(RUN_LOG)
+        outcomes.append(outcome)
+    return outcomes
 
 
-def _land_and_load(ingest: Ingest, lakehouse: Lakehouse, runs: DataFrame) -> list[RunOutcome]:
+def _land_and_load(ingest: Ingest, lakehouse: Lakehouse, runs: DataFrame) -> Iterator[tuple[RunOutcome, DataFrame]]:
+    """Each run's outcome and readings, in order of their start."""
+    already_landed = ingest.landed(runs)
     with ingest.fetched(runs) as fetched:
-        origin = {"file_name": file_name_of(F.col("batch_name")), "load_id": F.format_string(_LOAD_ID, "run_id")}
-        concurrently(
-            lakehouse.spark,
-            lambda: landing.write_batches(fetched.lines, ingest.landing_folder),
-            lambda: load_lines(lakehouse, fetched.lines.withColumns(origin)),
-        )
-        return fetched.outcomes
-
-
-def _count_days(lakehouse: Lakehouse, readings: DataFrame, touched: TouchedDays) -> dict[str, int]:
-    held = lakehouse.read(SILVER, touched.months & touched.days)
-    is_new = F.col("merge_action") == INSERTED
-    counts = [F.count_if(is_new).alias("new_days"), F.count_if(~is_new).alias("refetched_days")]
-    return merge_actions(held, readings).agg(*counts).first().asDict()
+        landing.write_batches(fetched.lines, ingest.landing_folder)
+        outcomes = sorted([*already_landed, *fetched.outcomes])
+        runs_by_batch = Counter(outcome.batch_name for outcome in outcomes if outcome.record_count)
+        lines = landing.read_lines(lakehouse.spark, ingest.landing_folder)
+        load_lines(lakehouse, lines.where(F.col("file_name").isin([name + RAW_SUFFIX for name in runs_by_batch])))
+        for outcome in outcomes:
+            if runs_by_batch[outcome.batch_name] > 1:
+                yield outcome, to_bronze(fetched.lines.where(F.col("run_id") == outcome.run_id))
+            else:
+                yield outcome, loaded_from(lakehouse, [outcome.batch_name + RAW_SUFFIX])
 
 
 def _record(lakehouse: Lakehouse, entry: dict) -> None:
-    lakehouse.write_load(RUN_LOG, literal_row(lakehouse.spark, **entry), _LOAD_ID % entry["run_id"])
+    lakehouse.write_load(RUN_LOG, literal_row(lakehouse.spark, **entry), f"run-{entry['run_id']}")

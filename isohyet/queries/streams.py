@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isohyet.plans import incremental
 from isohyet.queries.workspace import Workspace
 from isohyet.sources.datasets import Dataset
-from isohyet.sources.tables import BRONZE_LOADS, BY_CITY, SILVER
+from isohyet.sources.tables import BRONZE, BY_CITY, SILVER
 from isohyet.streaming import alerts, layers, monitors, readings
 
 
@@ -19,7 +19,7 @@ def incremental_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
     for lines in workspace.land_in_deliveries(data.landing_lines()):
         layers.lines_to_bronze(lines, workspace.lakehouse, workspace.runner)
-    return workspace.lakehouse.read(BRONZE_LOADS)
+    return workspace.lakehouse.read_stored(BRONZE).drop("piece")
 
 
 def stream_gold_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

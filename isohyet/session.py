@@ -12,6 +12,9 @@ TUNING = {
     "spark.sql.sources.fileCompressionFactor": "20",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A job that lists a few years of partitions on the executors takes longer than listing them directly.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.hive.gatherFastStats": "false",
     # Split a hot join key even where that costs a later aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A Python worker holds several copies of a batch, outside the heap, so wide rows must come in small batches.

@@ -1,16 +1,26 @@
-"""Reading and writing the declared tables by name in a Spark catalog."""
+"""Reading and writing the declared tables by name in a Spark catalog.
 
-from collections.abc import Mapping
+No write removes old files before its new ones are complete. In a plain file format that comes from Spark's dynamic
+partition overwrite, which builds aside and swaps folders in once every task has succeeded. To give unpartitioned
+tables the same, each table's folder is itself a partition, ``table=<name>``, of the folder above.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.schemas import ddl
 from isohyet.sources import filesystem
-from isohyet.sources.tables import BY_LOAD, Table
+from isohyet.sources.scratch import staged
+from isohyet.sources.tables import BY_LOAD, BY_LOCATION, Table
 
 _FILE_FORMATS = ("parquet", "orc")
+_TABLE_LEVEL = "table"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -19,7 +29,8 @@ class Lakehouse:
 
     In a plain file format they are external tables under ``location``, found again there by a session whose
     catalog does not know them. Any other format, such as Iceberg or Delta, is left to its catalog plugin.
-    ``namespaces`` renames layers; by default a layer's namespace has the layer's name.
+    ``namespaces`` renames layers; by default a layer's namespace has the layer's name. A table that is split by
+    location gets ``location_buckets`` when it is first written or replaced whole, and keeps its number otherwise.
     Each table is expected to have one writer at a time.
     """
 
@@ -28,6 +39,7 @@ class Lakehouse:
     catalog: str = "spark_catalog"
     namespaces: Mapping[str, str] = field(default_factory=dict)
     table_format: str = "parquet"
+    location_buckets: int = 4
 
     def name(self, table: Table) -> str:
         """The table's full name, ready for use in SQL."""
@@ -35,66 +47,91 @@ class Lakehouse:
 
     def folder(self, table: Table) -> str:
         """The folder that holds the table's files."""
-        return filesystem.join(self._namespace_folder(table), table.name)
+        return filesystem.join(self._family_folder(table), f"{_TABLE_LEVEL}={table.name}")
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created, by this session or an earlier one."""
         return self._is_registered(table) or self._has_files(table)
 
+    def has_rows(self, table: Table) -> bool:
+        """Whether the table exists and is not empty."""
+        return self.exists(table) and not self.read(table).isEmpty()
+
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
-        """The table's declared columns. ``where`` may also name the partition column, to prune by it."""
+        """The table's declared columns. ``where`` may also name the partition columns, to prune by them."""
+        return self.read_stored(table, where).select(*table.columns)
+
+    def read_stored(self, table: Table, where: Column | None = None) -> DataFrame:
+        """Like ``read``, with the partition columns too."""
         if not self._is_registered(table) and self._has_files(table):
             self.create(table)
         rows = self.spark.table(self.name(table))
-        return (rows if where is None else rows.where(where)).select(*table.columns)
+        return rows if where is None else rows.where(where)
 
     def create(self, *tables: Table) -> None:
         """Make sure that the tables exist, keeping whatever they hold."""
         for table in tables:
             if not self._is_registered(table):
-                self._register(table)
-                if table.partitioning and self._has_files(table):
-                    self.spark.catalog.recoverPartitions(self.name(table))
+                self._discover(table)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the table, its definition included, and return it as stored."""
-        if self._is_plain:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-            self._register(table)
-            self._overwrite_files(table, rows, "static")
+    def replace(self, table: Table, rows: DataFrame, where: Column | None = None) -> DataFrame:
+        """Replace the whole table, or all partitions that meet a condition on their columns, and return that.
+
+        If the write fails the old rows stay, so ``rows`` may also be derived from the table itself.
+        """
+        laid_out = self.lay_out(table, rows, anew=where is None)
+        if not self._is_plain:
+            self._replace_in_plugin(table, laid_out, where)
+        elif table.partitioning:
+            before = self._data_files(table)
+            self.swap_in(table, laid_out)
+            self._clear_leftovers(table, before, where)
         else:
-            self._create_namespace(table)
-            writer = _laid_out(table, rows).writeTo(self.name(table)).using(self.table_format)
-            if table.partitioning:
-                writer = writer.partitionedBy(F.col(table.partitioning.column))
-            writer.createOrReplace()
-        return self.read(table)
+            self._write_family([table], laid_out.withColumn(_TABLE_LEVEL, F.lit(table.name)), whole=True)
+        return self.read(table, where)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in and leave the files of all others alone.
+        """Replace the partitions that ``rows`` fall in and leave the files of all others alone."""
+        self.swap_in(table, self.lay_out(table, rows))
 
-        The old files stay until every task has succeeded, so ``rows`` may be derived from the table itself.
-        """
+    def swap_in(self, table: Table, stored_rows: DataFrame) -> None:
+        """``replace_partitions`` for rows that have the stored columns and are already grouped into their files."""
+        name = self.name(table)
+        if self._is_plain and not self.exists(table):
+            # Registered only afterwards, so that a failed first write leaves no empty table to be trusted.
+            self._write_family([table], stored_rows.withColumn(_TABLE_LEVEL, F.lit(table.name)), whole=False)
+            return
         self.create(table)
         if self._is_plain:
-            self._overwrite_files(table, rows, "dynamic")
+            self._set_overwrite_mode(table, "dynamic")
+            # A streaming delivery comes with a session of its own, so both sessions must forget the table.
+            stored_rows.sparkSession.catalog.refreshTable(name)
+            stored_rows.write.insertInto(name, overwrite=True)
+            self.spark.catalog.refreshTable(name)
         else:
-            _laid_out(table, rows).writeTo(self.name(table)).overwritePartitions()
+            stored_rows.writeTo(name).overwritePartitions()
 
-    def clear(self, *tables: Table) -> None:
-        """Empty those of the tables that exist."""
-        for table in filter(self.exists, tables):
-            nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in table.stored_columns.items())
-            self.replace(table, self.spark.range(0).selectExpr(*nulls))
+    def split_into(self, rows: DataFrame, condition: Column, tables: tuple[Table, Table], whole: bool = False) -> None:
+        """Compute the rows once, and store those that meet the condition in one table of a family, the rest in another.
 
-    def clear_partition(self, table: Table, value: str) -> None:
-        """Empty one partition, which ``replace_partitions`` cannot do for lack of a row that names it."""
-        name = self.name(table)
+        They replace the partitions that they fall in or, with ``whole``, everything in both tables.
+        """
+        first, second = tables
+        routed = rows.withColumn(_TABLE_LEVEL, F.when(condition, first.name).otherwise(second.name))
         if self._is_plain:
-            self._set_overwrite_mode(table, "static")
-        partition = f"{table.partitioning.column} = {_literal(value)}"
-        nulls = ", ".join("NULL" for _ in table.columns)
-        self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({partition}) SELECT {nulls} WHERE false")
+            columns = _casts({**first.columns, **second.stored_columns})
+            self._write_family(tables, routed.selectExpr(*columns, _identifier(_TABLE_LEVEL)), whole)
+            return
+        store = self.replace if whole else self.replace_partitions
+        with staged(routed, "split-rows") as copy:
+            for table in tables:
+                store(table, copy.where(F.col(_TABLE_LEVEL) == table.name))
+
+    def clear(self, table: Table) -> None:
+        """Empty the table if it exists."""
+        if self.exists(table):
+            self.create(table)
+            self._clear(table, {})
 
     def write_load(self, table: Table, rows: DataFrame, load_id: str) -> DataFrame:
         """Store rows as one load of a table that is partitioned by load, and return that load."""
@@ -108,9 +145,24 @@ class Lakehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
         self.create(table)
-        _laid_out(table, rows).write.insertInto(self.name(table))
+        self.lay_out(table, rows).write.insertInto(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))
 
+    def with_partitions(self, table: Table, rows: DataFrame, anew: bool = False) -> DataFrame:
+        """Add the partition columns that the rows would have in the table, or in one that is built ``anew``."""
+        buckets = self.location_buckets
+        if BY_LOCATION in table.partitioning and not anew and self.exists(table):
+            buckets = self._stored_buckets(table) or buckets
+        expressions = {level.column: F.expr(level.expression.format(n=buckets)) for level in table.partitioning}
+        return rows.withColumns(expressions)
+
+    def lay_out(self, table: Table, rows: DataFrame, anew: bool = False) -> DataFrame:
+        """The rows in the table's column order and types, grouped so that partitions get few, even files."""
+        typed = self.with_partitions(table, rows, anew).selectExpr(*_casts(table.stored_columns))
+        # Loads and files arrive grouped already. Unlike a repartition, a rebalance splits oversized partitions.
+        is_grouped = all(level.expression == level.column for level in table.partitioning)
+        return typed if is_grouped else typed.hint("rebalance", *table.partition_columns)
+
     @property
     def _is_plain(self) -> bool:
         return self.table_format in _FILE_FORMATS
@@ -121,12 +173,26 @@ class Lakehouse:
     def _namespace_folder(self, table: Table) -> str:
         return filesystem.join(self.location, self.namespaces.get(table.layer, table.layer))
 
+    def _family_folder(self, table: Table) -> str:
+        return filesystem.join(self._namespace_folder(table), table.family or table.name)
+
     def _is_registered(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
     def _has_files(self, table: Table) -> bool:
         return self._is_plain and filesystem.exists(self.spark, self.folder(table))
 
+    def _data_files(self, table: Table) -> set[str]:
+        return set(self.read_stored(table).inputFiles()) if self._has_files(table) else set()
+
+    def _stored_buckets(self, table: Table) -> int | None:
+        if self._is_plain:
+            example = filesystem.first_file(self.spark, self.folder(table))
+            bucket = example and _partition_of(table, example)[BY_LOCATION.column]
+        else:
+            (bucket,) = self.read_stored(table).select(BY_LOCATION.column).first() or [None]
+        return bucket and int(bucket.rpartition("-")[2])
+
     def _location_clause(self, folder: str) -> str:
         # The catalog would look for a relative folder in its own warehouse.
         return f"LOCATION {_literal(filesystem.absolute(self.spark, folder))}" if self._is_plain else ""
@@ -135,41 +201,81 @@ class Lakehouse:
         location = self._location_clause(self._namespace_folder(table))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)} {location}")
 
-    def _register(self, table: Table) -> None:
+    def _discover(self, table: Table) -> None:
+        """Bring the catalog's entry in line with the table's folder."""
+        if not self._is_registered(table):
+            self._create_namespace(table)
+            partitioned_by = f"PARTITIONED BY ({', '.join(table.partition_columns)})" if table.partitioning else ""
+            self.spark.sql(
+                f"CREATE TABLE {self.name(table)} ({ddl(table.stored_columns)}) USING {self.table_format} "
+                f"{partitioned_by} {self._location_clause(self.folder(table))}"
+            )
+        if table.partitioning and self._has_files(table):
+            self.spark.catalog.recoverPartitions(self.name(table))
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def _replace_in_plugin(self, table: Table, stored_rows: DataFrame, where: Column | None) -> None:
+        writer = stored_rows.writeTo(self.name(table))
+        if where is not None:
+            self.create(table)
+            writer.overwrite(where)
+            return
         self._create_namespace(table)
-        partitioned_by = f"PARTITIONED BY ({table.partitioning.column})" if table.partitioning else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.name(table)} ({ddl(table.stored_columns)}) USING {self.table_format} "
-            f"{partitioned_by} {self._location_clause(self.folder(table))}"
-        )
+        if table.partitioning:
+            writer = writer.partitionedBy(*map(F.col, table.partition_columns))
+        writer.using(self.table_format).createOrReplace()
+
+    def _write_family(self, tables: Sequence[Table], rows: DataFrame, whole: bool) -> None:
+        before = [self._data_files(table) if whole else set() for table in tables]
+        writer = rows.write.format(self.table_format).partitionBy(_TABLE_LEVEL, *tables[0].partition_columns)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self._family_folder(tables[0]))
+        for table, files in zip(tables, before):
+            self._discover(table)
+            self._clear_leftovers(table, files)
+
+    def _clear_leftovers(self, table: Table, before: Collection[str], where: Column | None = None) -> None:
+        """Empty the partitions that a finished write had no row for, which still hold their old files."""
+        now = self._data_files(table) if before else set()
+        leftovers = now.intersection(before)
+        if leftovers and leftovers == now and where is None:
+            self._clear(table, {})
+        elif leftovers:
+            distinct = {path.rpartition("/")[0]: _partition_of(table, path) for path in leftovers}.values()
+            as_text = pa.schema(dict.fromkeys(table.partition_columns, pa.string()))
+            partitions = self.spark.createDataFrame(pa.Table.from_pylist(list(distinct), as_text))
+            typed = partitions.selectExpr("struct(*) AS spelled", *_casts(table.partition_columns))
+            for row in (typed if where is None else typed.where(where)).select("spelled").collect():
+                self._clear(table, row.spelled.asDict())
+
+    def _clear(self, table: Table, partition: Mapping[str, str | None]) -> None:
+        if not self._is_plain:
+            self.spark.sql(f"DELETE FROM {self.name(table)}")
+            return
+        self._set_overwrite_mode(table, "static")
+        values = ", ".join(f"{column} = {_literal(value)}" for column, value in partition.items())
+        nulls = ", ".join("NULL" for column in table.stored_columns if column not in partition)
+        scope = f"PARTITION ({values})" if partition else ""
+        self.spark.sql(f"INSERT OVERWRITE {self.name(table)} {scope} SELECT {nulls} WHERE false")
 
     def _set_overwrite_mode(self, table: Table, mode: str) -> None:
         # insertInto ignores writer options, and the session-wide setting would reach other jobs' writes.
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET SERDEPROPERTIES ('partitionOverwriteMode' = '{mode}')")
 
-    def _overwrite_files(self, table: Table, rows: DataFrame, mode: str) -> None:
-        name = self.name(table)
-        self._set_overwrite_mode(table, mode)
-        # A streaming delivery comes with a session of its own, so both sessions must forget the table.
-        rows.sparkSession.catalog.refreshTable(name)
-        _laid_out(table, rows).write.insertInto(name, overwrite=True)
-        self.spark.catalog.refreshTable(name)
+
+def _casts(columns: Mapping[str, str]) -> list[str]:
+    return [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
 
 
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows in the table's column order and types, grouped so that partitions get few, even files."""
-    columns = [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items()]
-    partitioning = table.partitioning
-    if partitioning is None:
-        return rows.selectExpr(*columns)
-    rows = rows.selectExpr(*columns, f"{partitioning.expression} AS {partitioning.column}")
-    # A load is a single partition already. Unlike a repartition, a rebalance splits oversized partitions.
-    return rows if partitioning == BY_LOAD else rows.hint("rebalance", partitioning.column)
+def _partition_of(table: Table, file_uri: str) -> dict[str, str | None]:
+    # A partition value is escaped once in the folder's name and once more in the URI.
+    folders = file_uri.split("/")[-1 - len(table.partitioning) : -1]
+    values = (unquote(unquote(folder).partition("=")[2]) for folder in folders)
+    return {name: None if value == _NULL_PARTITION else value for name, value in zip(table.partition_columns, values)}
 
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

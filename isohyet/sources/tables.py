@@ -19,46 +19,51 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place in the lakehouse and its declared columns."""
+    """A table's place in the lakehouse and its declared columns.
+
+    Tables of one ``family`` share a folder and their partitioning, so that a single write can fill them all.
+    """
 
     layer: str
     name: str
     columns: Schema
-    partitioning: Partitioning | None = None
+    partitioning: tuple[Partitioning, ...] = ()
+    family: str | None = None
+
+    @property
+    def partition_columns(self) -> Schema:
+        """The partition columns, outermost first."""
+        return {level.column: level.sql_type for level in self.partitioning}
 
     @property
     def stored_columns(self) -> Schema:
-        """The declared columns, followed by the partition column if there is one."""
-        if self.partitioning is None:
-            return self.columns
-        return {**self.columns, self.partitioning.column: self.partitioning.sql_type}
+        """The declared columns, followed by the partition columns."""
+        return {**self.columns, **self.partition_columns}
 
 
 # A daily run revises 31 days, which is about two monthly partitions however long the history is.
 BY_MONTH = Partitioning("weather_month", "date", "trunc(weather_date, 'month')")
+# A backfill revises many months of few locations. Values such as 3-of-16 let a table tell its number of buckets.
+BY_LOCATION = Partitioning("location_bucket", "string", "concat(pmod(xxhash64(location_id), {n}), '-of-{n}')")
 # Each load owns one partition, so repeating a load replaces its rows instead of doubling them.
 BY_LOAD = Partitioning("load_id", "string", "load_id")
+# Likewise each piece of a raw file, whichever job loads it and however a stream cuts its deliveries.
+BY_FILE = (Partitioning("file_name", "string", "file_name"), Partitioning("piece", "string", "piece"))
 
-_SET_ASIDE_LINES = {"file_name": "string", "reason": "string", "line_text": "string"}
-
-BRONZE = Table("bronze", "bronze_daily_weather", schemas.BRONZE)
-QUARANTINE = Table("bronze", "quarantined_lines", _SET_ASIDE_LINES)
-
-# What incremental jobs have added to the two tables above since those were last replaced.
-BRONZE_LOADS = Table("bronze", "bronze_daily_weather_loads", {**schemas.BRONZE, "file_name": "string"}, BY_LOAD)
-QUARANTINE_LOADS = Table("bronze", "quarantined_line_loads", _SET_ASIDE_LINES, BY_LOAD)
+BRONZE = Table("bronze", "bronze_daily_weather", schemas.BRONZE, BY_FILE, "loaded_lines")
+QUARANTINE = Table("bronze", "quarantined_lines", {"reason": "string", "line_text": "string"}, BY_FILE, "loaded_lines")
 
 # The readings of batches that were rolled back, one load for each rollback.
-WITHDRAWN = Table("bronze", "withdrawn_readings", schemas.BRONZE, BY_LOAD)
+WITHDRAWN = Table("bronze", "withdrawn_readings", schemas.BRONZE, (BY_LOAD,))
 
 LOCATIONS = Table(
     "silver",
     "weather_locations",
     {**schemas.LOCATION, "coordinate_status": "string", "same_spot_locations": "bigint"},
 )
-SILVER = Table("silver", "silver_daily_weather", schemas.SILVER, BY_MONTH)
+SILVER = Table("silver", "silver_daily_weather", schemas.SILVER, (BY_MONTH, BY_LOCATION))
 
 BY_CITY = Table("gold", "gold_weather_by_city", schemas.BY_CITY)
-DAILY_STATE = Table("gold", "gold_weather_daily_state", schemas.DAILY_STATE, BY_MONTH)
+DAILY_STATE = Table("gold", "gold_weather_daily_state", schemas.DAILY_STATE, (BY_MONTH,))
 
 LAYER_TABLES = (BRONZE, SILVER, BY_CITY, DAILY_STATE)

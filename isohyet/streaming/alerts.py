@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.measures import HEAVY_RAIN_MM, finite
+from isohyet.operators.frames import stack
 from isohyet.operators.ordering import first_rows
 from isohyet.operators.silver import has_day_key
-from isohyet.plans.incremental import TouchedDays
+from isohyet.plans.incremental import Partitions, TouchedDays
 from isohyet.schemas import DAY_KEY, READING_KEY, STAMPS, VERSION
 from isohyet.sources.lakehouse import Lakehouse
-from isohyet.sources.tables import BY_LOAD, BY_MONTH, Table
+from isohyet.sources.scratch import staged
+from isohyet.sources.tables import BY_LOAD, BY_LOCATION, BY_MONTH, Table
 from isohyet.streaming.runner import StreamRunner
 
 _KEY = {"weather_date": "date", "location_id": "string"}
@@ -17,8 +19,8 @@ _RAIN = {"first_reported_at": "timestamp_ntz", "peak_mm": "double", "current_mm"
 _ALERT = {**_KEY, "alert_status": "string", **_RAIN}
 
 # Dry days are tracked too: a heavy version may arrive after the newer one that has already corrected it.
-RAIN_STATE = Table("silver", "heavy_rain_state", {**_KEY, **STAMPS, **_RAIN}, BY_MONTH)
-ALERT_FEED = Table("gold", "heavy_rain_alert_feed", {**_ALERT, "published_in": "string"}, BY_LOAD)
+RAIN_STATE = Table("silver", "heavy_rain_state", {**_KEY, **STAMPS, **_RAIN}, (BY_MONTH, BY_LOCATION))
+ALERT_FEED = Table("gold", "heavy_rain_alert_feed", {**_ALERT, "published_in": "string"}, (BY_LOAD,))
 
 
 def heavy_rain_alerts(
@@ -27,9 +29,11 @@ def heavy_rain_alerts(
     """After each delivery, add the new and changed alerts to the feed. Missing values raise none."""
 
     def publish(delivery: DataFrame, load_id: str) -> None:
-        touched = TouchedDays.of(delivery)
-        held = lakehouse.read(RAIN_STATE, touched.months)
-        lakehouse.replace_partitions(RAIN_STATE, _merged(held.unionByName(_rain_states(delivery, threshold_mm))))
+        with staged(_merged(_rain_states(delivery, threshold_mm)), "rain-states") as offered:
+            touched = TouchedDays.of(offered)
+            held = lakehouse.read(RAIN_STATE, touched.months & touched.days)
+            changed = Partitions.of(lakehouse, RAIN_STATE, _merged(held, offered).subtract(held))
+            changed.rewrite(lakehouse, RAIN_STATE, offered, _merged)
 
         status = F.when(F.col("current_mm") >= threshold_mm, "standing").otherwise("withdrawn")
         alerted = lakehouse.read(RAIN_STATE, touched.months & touched.days & F.isnotnull("peak_mm"))
@@ -58,13 +62,15 @@ def _rain_states(readings: DataFrame, threshold_mm: float) -> DataFrame:
     )
 
 
-def _merged(states: DataFrame) -> DataFrame:
+def _merged(*states: DataFrame) -> DataFrame:
     return (
-        states.groupBy(*DAY_KEY)
+        stack(states)
+        .groupBy(*DAY_KEY)
         .agg(
             F.max(F.struct(*VERSION, "current_mm")).alias("newest"),
             F.min("first_reported_at").alias("first_reported_at"),
             F.max("peak_mm").alias("peak_mm"),
         )
-        .select(*DAY_KEY, "newest.*", "first_reported_at", "peak_mm")
+        .select("*", "newest.*")
+        .select(*RAIN_STATE.columns)
     )

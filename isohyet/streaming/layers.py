@@ -12,38 +12,37 @@ from isohyet.operators.payloads import OK, judge_responses
 from isohyet.operators.raw_lines import daily_records
 from isohyet.plans import incremental
 from isohyet.plans.ingest import Ingest
-from isohyet.plans.loads import load_lines
+from isohyet.plans.loads import load_lines, loaded_from
 from isohyet.schemas import RESPONSE, VERSION
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.scratch import staged
-from isohyet.sources.tables import BRONZE_LOADS, BY_LOAD, QUARANTINE_LOADS, SILVER, Table
+from isohyet.sources.tables import BRONZE, BY_LOAD, QUARANTINE, SILVER, Table
 from isohyet.streaming.runner import StreamRunner
 
 # Two responses can carry the same stamps, so this silver also keeps what decides between them.
 _RESPONSE_ORDER = {"response_id": "bigint", "day_index": "int"}
 RESPONSE_SILVER = replace(SILVER, name="silver_from_responses", columns={**SILVER.columns, **_RESPONSE_ORDER})
-SET_ASIDE = Table("bronze", "set_aside_responses", {"response_id": "bigint", **RESPONSE, "reason": "string"}, BY_LOAD)
+SET_ASIDE = Table(
+    "bronze", "set_aside_responses", {"response_id": "bigint", **RESPONSE, "reason": "string"}, (BY_LOAD,)
+)
 
 
 def lines_to_bronze(lines: DataFrame, lakehouse: Lakehouse, runner: StreamRunner) -> None:
     """Add the lines of each newly landed file to bronze, once, and quarantine the unsound ones."""
-
-    def load(delivery: DataFrame, load_id: str) -> None:
-        load_lines(lakehouse, delivery.withColumn("load_id", F.lit(load_id)))
-
-    lakehouse.create(BRONZE_LOADS, QUARANTINE_LOADS)
-    runner.each_delivery(lines.select("file_name", "line_text"), load)
+    lakehouse.create(BRONZE, QUARANTINE)
+    runner.each_delivery(lines.drop("landed_at"), lambda delivery, _: load_lines(lakehouse, delivery))
 
 
 def lines_to_all_layers(lines: DataFrame, lakehouse: Lakehouse, runner: StreamRunner) -> None:
-    """Load each newly landed file as ``lines_to_bronze`` does, and carry that load on into silver and gold."""
+    """Load each newly landed file as ``lines_to_bronze`` does, and carry its rows on into silver and gold."""
 
-    def load(delivery: DataFrame, load_id: str) -> None:
-        load_lines(lakehouse, delivery.withColumn("load_id", F.lit(load_id)))
-        incremental.apply_readings(lakehouse, lakehouse.read_load(BRONZE_LOADS, load_id))
+    def load(delivery: DataFrame, _: str) -> None:
+        load_lines(lakehouse, delivery)
+        file_names = [row.file_name for row in delivery.select("file_name").distinct().collect()]
+        incremental.apply_readings(lakehouse, loaded_from(lakehouse, file_names))
 
-    lakehouse.create(BRONZE_LOADS, QUARANTINE_LOADS, SILVER, *incremental.GOLD_TABLES)
-    runner.each_delivery(lines.select("file_name", "line_text"), load)
+    lakehouse.create(BRONZE, QUARANTINE, SILVER, *incremental.GOLD_TABLES)
+    runner.each_delivery(lines.drop("landed_at"), load)
 
 
 def readings_to_gold(
@@ -78,8 +77,9 @@ def responses_to_silver(
             lakehouse.write_load(SET_ASIDE, judged.where(F.isnotnull("reason")), load_id)
             records = daily_records(judged, runs, locations, Ingest.source)
             readings = records.withColumn("weather_date", parse_date(F.col("time")))
-            touched = incremental.TouchedDays.of(readings)
-            incremental.upsert_silver(lakehouse, readings, touched, RESPONSE_SILVER, [*VERSION, *_RESPONSE_ORDER])
+            version = [*VERSION, *_RESPONSE_ORDER]
+            changes = incremental.SilverChanges.of(lakehouse, readings, RESPONSE_SILVER, version)
+            incremental.upsert_silver(lakehouse, readings, changes, RESPONSE_SILVER, version)
 
     lakehouse.create(RESPONSE_SILVER, SET_ASIDE)
     runner.each_delivery(responses, apply)

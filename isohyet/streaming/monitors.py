@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.dates import epoch_microseconds
 from isohyet.functions.measures import any_of, is_missing
-from isohyet.operators.frames import join_null_safe
+from isohyet.operators.frames import join_null_safe, stack
 from isohyet.operators.payloads import FIRST_ERROR_STATUS, transport_failure
 from isohyet.schemas import MEASURES
 from isohyet.sources.lakehouse import Lakehouse
-from isohyet.sources.tables import BY_LOAD, Table
+from isohyet.sources.scratch import staged
+from isohyet.sources.tables import BY_LOAD, Partitioning, Table
 from isohyet.streaming.runner import StreamRunner
 
 _NULL_COUNTS = {"null_dates": "weather_date", "null_locations": "location_id", "null_batches": "batch_id"}
@@ -37,9 +38,10 @@ FAILURE_SLOTS = Table(
     "silver",
     "fetch_failure_slots",
     {"country": "string", "slot": "bigint", "location_id": "string", **_FAILURE_SPAN},
-    BY_LOAD,
+    (BY_LOAD,),
 )
-OUTAGES = Table("gold", "fetch_outages", {"country": "string", **_FAILURE_SPAN, "locations": "bigint"})
+_BY_START = Partitioning("start_month", "date", "trunc(date(first_failure_at), 'month')")
+OUTAGES = Table("gold", "fetch_outages", {"country": "string", **_FAILURE_SPAN, "locations": "bigint"}, (_BY_START,))
 
 
 def monitor_quality(readings: DataFrame, lakehouse: Lakehouse, runner: StreamRunner) -> None:
@@ -85,7 +87,7 @@ def monitor_outages(
 
     Failures within one time slot of that length always share an outage, so each delivery is reduced to slots
     and the chains are found among those. A session window would pass all of a country's failures, and the set
-    of their locations, through one task.
+    of their locations, through one task. Only the outages that border on a delivery's slots are computed again.
     """
     gap = gap_minutes * 60 * 1_000_000
 
@@ -97,14 +99,43 @@ def monitor_outages(
             F.count("*").alias("failures"),
         )
         located = slots.join(locations.select("location_id", "country"), "location_id", "left")
-        lakehouse.write_load(FAILURE_SLOTS, located, load_id)
-        lakehouse.replace(OUTAGES, _outages(lakehouse.read(FAILURE_SLOTS), gap))
+        _redo_outages(lakehouse, lakehouse.write_load(FAILURE_SLOTS, located, load_id), gap)
 
     lakehouse.create(OUTAGES)
     failed = responses.where(transport_failure().isNotNull())
     runner.each_delivery(failed.select("location_id", "fetched_at"), update)
 
 
+def _redo_outages(lakehouse: Lakehouse, new_slots: DataFrame, gap_microseconds: int) -> None:
+    """Recompute each country's stretch of time that holds its new slots and the outages that they may join."""
+    first, last = F.col("first_failure_at"), F.col("last_failure_at")
+    new = new_slots.groupBy("country").agg(F.min(first).alias("since"), F.max(last).alias("until"))
+    distance = F.greatest(*(F.timestamp_diff("MICROSECOND", *pair) for pair in ((last, "since"), ("until", first))))
+    borders = distance <= gap_microseconds
+    stretches = (
+        join_null_safe(new, lakehouse.read(OUTAGES), ["country"], "left")
+        .groupBy("country")
+        .agg(
+            F.min(F.least("since", F.when(borders, first))).alias("since"),
+            F.max(F.greatest("until", F.when(borders, last))).alias("until"),
+        )
+    )
+    with staged(stretches, "outage-stretches") as stretches:
+        bounds = stretches.agg(F.min("since").cast("string"), F.max("until").cast("string")).first()
+        if None in bounds:
+            return
+        since, until = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+        months = F.col(_BY_START.column).between(F.trunc(since.cast("date"), "month"), until.cast("date"))
+
+        def in_stretch(rows: DataFrame, wanted: bool) -> DataFrame:
+            is_within = F.coalesce(first.between(F.col("since"), F.col("until")), F.lit(False))
+            return join_null_safe(rows, stretches, ["country"], "left").where(is_within == wanted).select(*rows.columns)
+
+        slots = in_stretch(lakehouse.read(FAILURE_SLOTS, first.between(since, until)), wanted=True)
+        staying = in_stretch(lakehouse.read(OUTAGES, months), wanted=False)
+        lakehouse.replace(OUTAGES, stack([staying, _outages(slots, gap_microseconds)]), months)
+
+
 def _outages(slots: DataFrame, gap_microseconds: int) -> DataFrame:
     span = [F.min("first_failure_at").alias("first_failure_at"), F.max("last_failure_at").alias("last_failure_at")]
     in_time = Window.partitionBy("country").orderBy("slot")

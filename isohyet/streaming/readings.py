@@ -1,7 +1,5 @@
 """Tables served straight from a stream of readings."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,17 +8,11 @@ from isohyet.operators.ordering import first_rows
 from isohyet.operators.silver import classify, newest_versions
 from isohyet.schemas import READING_KEY, VERSION
 from isohyet.sources.lakehouse import Lakehouse
-from isohyet.sources.tables import BRONZE, BY_MONTH, SILVER, Partitioning
+from isohyet.sources.tables import BRONZE, BY_MONTH, SILVER, Table
 from isohyet.streaming.runner import StreamRunner
 
-FIRST_DELIVERIES = replace(BRONZE, name="first_deliveries", partitioning=BY_MONTH)
-# Only a partitioned table can be rewritten from its own rows, and keeps them if that write fails.
-LATEST_CONDITIONS = replace(
-    SILVER,
-    layer="gold",
-    name="latest_conditions",
-    partitioning=Partitioning("shard", "int", "pmod(hash(location_id), 8)"),
-)
+FIRST_DELIVERIES = Table("bronze", "first_deliveries", BRONZE.columns, (BY_MONTH,))
+LATEST_CONDITIONS = Table("gold", "latest_conditions", SILVER.columns)
 
 
 def drop_redelivered(readings: DataFrame, lakehouse: Lakehouse, runner: StreamRunner) -> None:
@@ -47,7 +39,7 @@ def latest_conditions(readings: DataFrame, lakehouse: Lakehouse, runner: StreamR
     def merge(delivery: DataFrame, _: str) -> None:
         candidates = stack([lakehouse.read(LATEST_CONDITIONS), delivery])
         latest = newest_versions(candidates, ["location_id"], ["weather_date", *VERSION])
-        lakehouse.replace_partitions(LATEST_CONDITIONS, classify(latest))
+        lakehouse.replace(LATEST_CONDITIONS, classify(latest))
 
     lakehouse.create(LATEST_CONDITIONS)
     runner.each_delivery(readings.drop("source", "source_url"), merge)

@@ -1,6 +1,6 @@
 """Running a stream with durable progress."""
 
-import hashlib
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 DeliveryHandler = Callable[[DataFrame, str], None]
 
+# The id that Spark keeps in the checkpoint, however the path to that is spelled.
+_QUERY_ID = "sql.streaming.queryId"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Rows are counted before the shuffle, so totals by day or minute need few state stores at any input rate.
 _TOTALS_PARTITIONS = 4
@@ -42,11 +44,14 @@ class StreamRunner:
         query.awaitTermination()
 
     def _start(self, stream: DataFrame, handle: DeliveryHandler, output_mode: str):
-        stream_id = hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]
+        def deliver(rows: DataFrame, number: int) -> None:
+            stream_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
+            handle(rows, f"stream-{uuid.UUID(stream_id).hex}-{number:010d}")
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(output_mode)
-            .foreachBatch(lambda rows, number: handle(rows, f"stream-{stream_id}-{number:010d}"))
+            .foreachBatch(deliver)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()

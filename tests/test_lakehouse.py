@@ -13,6 +13,8 @@ from isohyet.sources.tables import SILVER
 from tests.builders import day, reading, silver
 from tests.comparison import assert_same_rows, stored_files
 
+UNPARTITIONED = replace(SILVER, partitioning=())
+
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
 def test_a_replaced_table_keeps_nothing_but_its_declared_columns(lakehouse, table_format):
@@ -25,13 +27,34 @@ def test_a_replaced_table_keeps_nothing_but_its_declared_columns(lakehouse, tabl
     assert all(name.endswith(table_format) for name, _ in stored_files(lakehouse.folder(SILVER)))
 
 
-def test_a_failed_write_leaves_the_partitions_as_they_were(lakehouse):
+@pytest.mark.parametrize(
+    "table, write", [(SILVER, "replace_partitions"), (SILVER, "replace"), (UNPARTITIONED, "replace")]
+)
+def test_a_failed_write_leaves_the_old_rows(lakehouse, table, write):
     rows = silver(reading(on=1), reading(on=40))
-    lakehouse.replace(SILVER, rows)
+    lakehouse.replace(table, rows)
     failing = F.when(F.col("weather_date") == day(40), F.raise_error("made to fail")).otherwise("Changed")
     with pytest.raises(Exception, match="made to fail"):
-        lakehouse.replace_partitions(SILVER, lakehouse.read(SILVER).withColumn("city", failing))
-    assert_same_rows(lakehouse.read(SILVER), rows)
+        getattr(lakehouse, write)(table, lakehouse.read(table).withColumn("city", failing))
+    assert_same_rows(lakehouse.read(table), rows)
+
+
+@pytest.mark.parametrize("table", [SILVER, UNPARTITIONED])
+def test_a_table_can_be_replaced_with_no_rows(lakehouse, table):
+    lakehouse.replace(table, silver(reading()))
+    assert lakehouse.replace(table, silver()).isEmpty()
+
+
+def test_a_table_keeps_its_number_of_buckets_until_it_is_replaced_whole(lakehouse):
+    def buckets():
+        return {row.location_bucket.rpartition("-")[2] for row in lakehouse.read_stored(SILVER).collect()}
+
+    other_setting = replace(lakehouse, location_buckets=7)
+    lakehouse.replace(SILVER, silver(reading(on=1)))
+    other_setting.replace_partitions(SILVER, silver(reading(on=40)))
+    assert buckets() == {str(lakehouse.location_buckets)}
+    other_setting.replace(SILVER, silver(reading(on=1)))
+    assert buckets() == {"7"}
 
 
 def test_tables_are_found_again_when_the_catalog_has_forgotten_them(spark, lakehouse):

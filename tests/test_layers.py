@@ -103,4 +103,24 @@ def test_unsound_lines_are_quarantined_and_fail_a_strict_load():
     assert lakehouse.read(BRONZE).count() == 1
 
     assert layers.publish_bronze(lakehouse, folder).count() == 2
-    assert tuples(lakehouse.read(QUARANTINE)) == [("bad.jsonl", "time:bad_date,rain_sum:bad_number", unsound)]
+    quarantined = lakehouse.read_stored(QUARANTINE).select("file_name", "reason", "line_text")
+    assert tuples(quarantined) == [("bad.jsonl", "time:bad_date,rain_sum:bad_number", unsound)]
+
+
+def test_a_rebuild_forgets_files_that_are_gone_or_mended(lakehouse, tmp_path):
+    gone, mended = tmp_path / "it's 100% gone=a+b.jsonl", tmp_path / "mended.jsonl"
+    gone.write_text(raw_line())
+    mended.write_text("made-up log text")
+    layers.publish_bronze(lakehouse, str(tmp_path))
+    gone.unlink()
+    mended.write_text(raw_line(reading("b")))
+    assert_same_rows(layers.publish_bronze(lakehouse, str(tmp_path)), readings(reading("b")))
+    assert not lakehouse.has_rows(QUARANTINE)
+
+
+@pytest.mark.parametrize("name", ["_a.jsonl", ".a.jsonl"])
+def test_raw_files_that_spark_would_pass_over_are_refused_by_name(spark, tmp_path, name):
+    (tmp_path / name).write_text(raw_line())
+    for read in (landing.read_lines, landing.stream_lines):
+        with pytest.raises(landing.HiddenRawFiles, match=name):
+            read(spark, str(tmp_path))

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from isohyet.plans.layers import publish_bronze
 from isohyet.sources import filesystem, landing
-from isohyet.sources.tables import BRONZE_LOADS, QUARANTINE_LOADS
+from isohyet.sources.tables import BRONZE, QUARANTINE
 from isohyet.streaming import alerts, layers, monitors
 from isohyet.streaming.readings import FIRST_DELIVERIES, LATEST_CONDITIONS, drop_redelivered, latest_conditions
 from isohyet.streaming.runner import StreamRunner
@@ -25,7 +26,7 @@ from tests.builders import (
     runs,
     silver,
 )
-from tests.comparison import assert_equals_rebuild, assert_same_rows, tuples
+from tests.comparison import assert_equals_rebuild, assert_same_rows, stored_files, tuples
 
 
 class CrashingRunner(StreamRunner):
@@ -40,20 +41,23 @@ class CrashingRunner(StreamRunner):
 
 
 def feed(workspace, job, deliveries, *lookups):
-    """Run a job on each delivery. The last one is handled twice, because the job crashes the first time."""
+    """Run a job on each delivery. The last one is handled twice, because the job crashes the first time.
+
+    Each start spells the path of the checkpoint differently.
+    """
     for number, rows in enumerate(deliveries, 1):
         rows.write.mode("append").parquet(workspace.landing_folder)
         stream = filesystem.stream_reader(rows.sparkSession).schema(rows.schema).parquet(workspace.landing_folder)
         if number == len(deliveries):
             with pytest.raises(StreamingQueryException, match="made to fail"):
                 job(stream, *lookups, workspace.lakehouse, CrashingRunner(workspace.runner.checkpoint))
-        job(stream, *lookups, workspace.lakehouse, workspace.runner)
+        job(stream, *lookups, workspace.lakehouse, StreamRunner(workspace.runner.checkpoint + "/" * number))
 
 
 def test_each_landed_file_is_loaded_once(spark, workspace, lakehouse):
     def load(runner=workspace.runner):
         layers.lines_to_bronze(landing.stream_lines(spark, workspace.landing_folder), lakehouse, runner)
-        return sorted(name for (name,) in tuples(lakehouse.read(BRONZE_LOADS).select("file_name")))
+        return sorted(name for (name,) in tuples(spark.table(lakehouse.name(BRONZE)).select("file_name")))
 
     folder = Path(workspace.landing_folder)
     assert load() == []
@@ -66,15 +70,30 @@ def test_each_landed_file_is_loaded_once(spark, workspace, lakehouse):
     os.utime(folder / "a.jsonl", (1e9, 1e9))
     with pytest.raises(StreamingQueryException, match="made to fail"):
         load(CrashingRunner(workspace.runner.checkpoint))
-    assert load() == load() == ["a.jsonl", "b.jsonl"]
-    assert tuples(lakehouse.read(QUARANTINE_LOADS)) == [("b.jsonl", "*:not_json", "made-up log text")]
+    assert load(StreamRunner(workspace.runner.checkpoint + "/")) == load() == ["a.jsonl", "b.jsonl"]
+
+    (folder / "c.jsonl").write_text(raw_line())
+    publish_bronze(lakehouse, workspace.landing_folder)
+    assert load() == ["a.jsonl", "b.jsonl", "c.jsonl"]
+    assert tuples(lakehouse.read_stored(QUARANTINE).drop("piece")) == [("*:not_json", "made-up log text", "b.jsonl")]
+
+
+def test_the_pieces_of_a_file_may_come_in_different_deliveries(spark, workspace, lakehouse):
+    pieces = Path(workspace.landing_folder, "file_name=a.jsonl")
+    pieces.mkdir(parents=True)
+    for number in (1, 2):
+        (pieces / f"part-{number}").write_text(raw_line(reading(on=number)))
+    one_by_one = landing.stream_lines(spark, workspace.landing_folder, delivery_bytes=1)
+    layers.lines_to_bronze(one_by_one, lakehouse, workspace.runner)
+    assert_same_rows(lakehouse.read(BRONZE), readings(reading(on=1), reading(on=2)))
 
 
 def test_gold_ends_where_a_rebuild_does(workspace, lakehouse):
     first = [reading(on=1, fetched=5, state="RJ"), reading(on=40, fetched=50)]
     second = [reading(on=1, fetched=6), reading(on=40, fetched=45, temperature_2m_mean=NAN), reading(None)]
-    feed(workspace, layers.readings_to_gold, [readings(*first), readings(*second, *first)])
-    assert_equals_rebuild(lakehouse, first + second)
+    third = [reading(on=1, fetched=4, city="Oldest"), reading(on=40, fetched=51, state="MG"), reading("b", 1)]
+    feed(workspace, layers.readings_to_gold, [readings(*second), readings(*first), readings(*third, *first)])
+    assert_equals_rebuild(lakehouse, first + second + third)
 
 
 def test_redeliveries_are_dropped_even_with_null_keys(workspace, lakehouse):
@@ -124,6 +143,22 @@ def test_a_late_failure_joins_two_outages(workspace, lakehouse):
     assert_same_rows(lakehouse.read(monitors.OUTAGES).select("failures", "locations"), [(3, 2), (1, 1)])
 
 
+def test_only_outages_that_border_on_new_failures_are_computed_again(workspace, lakehouse):
+    def failures(*moments):
+        return responses(*(response(http_status=500, fetched_at=at) for at in moments))
+
+    def january():
+        return {file for file in stored_files(lakehouse.folder(monitors.OUTAGES)) if "2025-01-01" in file[0]}
+
+    places, march = locations(location()), 60
+    feed(workspace, monitors.monitor_outages, [failures(moment(5), moment(march, minutes=5))], places)
+    untouched = january()
+    feed(workspace, monitors.monitor_outages, [failures(moment(march, minutes=-5))], places)
+    assert untouched and january() == untouched
+    outages = lakehouse.read(monitors.OUTAGES).select("first_failure_at", "failures")
+    assert_same_rows(outages, [(moment(5), 1), (moment(march, minutes=-5), 2)])
+
+
 def test_running_totals_count_a_repeated_delivery_once(spark, workspace, lakehouse):
     feed(workspace, monitors.monitor_quality, [readings(reading()), readings(reading(None, rain_sum=NAN))])
     assert tuples(lakehouse.read(monitors.INGEST_QUALITY).drop("ingest_date")) == [(2, 0, 1, 0, 1, False)]
