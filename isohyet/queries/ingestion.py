@@ -1,6 +1,5 @@
 """From the location list and the weather service to raw files."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +8,16 @@ from pyspark.sql import functions as F
 from isohyet.functions.dates import DEFAULT_DAYS_BACK
 from isohyet.operators import bronze, locations, payloads, raw_lines, requests
 from isohyet.operators.frames import stack_feeds
+from isohyet.plans import layers, quarantine
 from isohyet.plans.ingest import Ingest, export_readings, fetch
 from isohyet.plans.loads import load_clean_files
 from isohyet.queries.workspace import Workspace
+from isohyet.schemas import MEASURES, VERSION
 from isohyet.sources import landing
 from isohyet.sources.datasets import Dataset
 from isohyet.sources.service import RecordedResponses, RecordedTransport
 from isohyet.sources.tables import LOCATIONS
 
-log = logging.getLogger(__name__)
-
 
 def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and publish the location list, marking the places that cannot be requested."""
@@ -66,18 +65,18 @@ def explode_daily_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each recorded run as one JSON Lines batch, and read the records back."""
-    data, folder = Dataset(spark, data_dir), Workspace(spark).landing_folder
-    Ingest(RecordedResponses(data.responses()), data.locations(), folder).run(data.runs())
-    return raw_lines.read_fields(landing.read_batches(spark, folder)).drop("line_text")
+    return raw_lines.read_fields(_ingested_lines(spark, data_dir)).drop("line_text")
+
+
+def land_requested_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the recorded runs, and sum up every variable that the files then hold, also beyond the six measures."""
+    return raw_lines.variable_totals(_ingested_lines(spark, data_dir))
 
 
 def export_raw_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the older feed as landing-format batches, and read the lines back."""
     folder = Workspace(spark).landing_folder
-    record_counts = export_readings(Dataset(spark, data_dir).legacy_readings(), folder)
-    if log.isEnabledFor(logging.INFO):
-        for batch in record_counts.toLocalIterator():
-            log.info("Exported %d records to %s", batch.record_count, batch.batch_name)
+    export_readings(Dataset(spark, data_dir).legacy_readings(), folder)
     lines = raw_lines.read_fields(landing.read_batches(spark, folder), {"time": "string", "location_id": "string"})
     return lines.select("batch_name", F.col("time").cast("date").alias("weather_date"), "location_id", "line_text")
 
@@ -102,10 +101,34 @@ def strict_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every landed file, and load only the clean, new ones into bronze."""
-    return load_clean_files(Workspace(spark).lakehouse, Dataset(spark, data_dir).landing_lines(), "gated-files")
+    return load_clean_files(Workspace(spark).lakehouse, Dataset(spark, data_dir).landing_lines())
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load bronze, replay its quarantine twice with the declared repairs, and show what became of each such line."""
+    lines = Dataset(spark, data_dir).landing_lines()
+    workspace = Workspace.with_landed(lines, in_order=False)
+    layers.publish_bronze(workspace.lakehouse, workspace.landing_folder)
+    replayed, _ = (quarantine.replay_quarantine(workspace.lakehouse) for _ in range(2))
+
+    # Raw files do not hold the ids of their lines, but equal lines fare alike.
+    digest = F.sha2("line_text", 256).alias("digest")
+    reading = F.when(bronze.is_sound(), F.struct("weather_date", "location_id", *MEASURES, *VERSION))
+    outcomes = replayed.select("file_name", digest, bronze.is_sound().alias("recovered"), reading.alias("reading"))
+    return (
+        lines.select("line_id", "file_name", digest)
+        .join(outcomes.dropDuplicates(["file_name", "digest"]), ["file_name", "digest"])
+        .select("line_id", "file_name", "recovered", "reading.*")
+    )
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current and the older feed as one table, with columns matched by name."""
     data = Dataset(spark, data_dir)
     return stack_feeds({"weather_readings": data.readings(), "legacy_readings": data.legacy_readings()})
+
+
+def _ingested_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    data, folder = Dataset(spark, data_dir), Workspace(spark).landing_folder
+    Ingest(RecordedResponses(data.responses()), data.locations(), folder).run(data.runs())
+    return landing.read_batches(spark, folder)

@@ -1,18 +1,28 @@
 """Incremental updates, the schedule, maintenance and releases, each held to a full rebuild."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from isohyet.operators.quality import NotNull
-from isohyet.plans import incremental, layers, maintenance, releases, schedule
+from isohyet.plans import compaction, incremental, layers, maintenance, quarantine, releases, schedule
 from isohyet.plans.ingest import Ingest
+from isohyet.plans.refresh import Refresh
+from isohyet.queries import ingestion
+from isohyet.sources import landing
 from isohyet.sources.service import RecordedResponses
-from isohyet.sources.tables import BRONZE, LAYER_TABLES, SILVER, WITHDRAWN
+from isohyet.sources.tables import BRONZE, LAYER_TABLES, QUARANTINE, SILVER, WITHDRAWN
+from isohyet.streaming.readings import FIRST_DELIVERIES
+from tests.awkward import write_tables
 from tests.builders import (
     NAN,
     body,
     column,
+    day,
+    file_rows,
+    lines,
     location,
     locations,
+    raw_line,
     reading,
     readings,
     response,
@@ -46,6 +56,44 @@ def test_a_revision_leaves_no_trace_and_touches_only_its_month(lakehouse):
         untouched = january()
 
 
+def test_a_stale_or_replayed_delivery_writes_nothing(lakehouse):
+    incremental.apply_readings(lakehouse, readings(reading()))
+    before = stored_files(lakehouse.location)
+    incremental.apply_readings(lakehouse, readings(reading(), reading(fetched=1, city="Stale")))
+    assert stored_files(lakehouse.location) == before
+
+
+def test_a_backfill_of_one_location_leaves_the_other_buckets_alone(lakehouse):
+    history, backfill = [reading(name) for name in "abcdefgh"], [reading("a", on) for on in (2, 40)]
+    incremental.start_from(lakehouse, readings(*history))
+    before = stored_files(lakehouse.folder(SILVER))
+    incremental.apply_readings(lakehouse, readings(*backfill))
+    assert len(before) > 1 and len(before - stored_files(lakehouse.folder(SILVER))) == 1
+    assert_equals_rebuild(lakehouse, history + backfill)
+
+
+def test_a_failed_rebuild_keeps_the_old_tables_and_the_next_update_is_right(lakehouse, monkeypatch):
+    history = [reading(on=1), reading(on=2)]
+    layers.rebuild_from(lakehouse, readings(*history))
+    failing = silver(reading()).withColumn("city", F.raise_error("made to fail"))
+    with monkeypatch.context() as patch, pytest.raises(layers.BuildFailed) as failure:
+        patch.setattr(layers, "to_silver", lambda _: failing)
+        layers.rebuild_from(lakehouse, readings(*history))
+    assert list(failure.value.statuses.values()) == ["replaced", "failed", "skipped", "skipped"]
+    assert_equals_rebuild(lakehouse, history)
+    incremental.apply_readings(lakehouse, readings(reading(on=3)))
+    assert_equals_rebuild(lakehouse, [*history, reading(on=3)])
+
+
+def test_an_update_after_a_refresh_neither_fetches_nor_loads_a_batch_twice(workspace, lakehouse):
+    ingest = Ingest(RecordedResponses(responses(response())), locations(location()), workspace.landing_folder)
+    Refresh(ingest, lakehouse).run(runs(run()))
+    landed = stored_files(workspace.landing_folder)
+    (outcome,) = schedule.run_schedule(ingest, lakehouse, runs(run()))
+    assert outcome.record_count == lakehouse.read(BRONZE).count() == 2
+    assert stored_files(workspace.landing_folder) == landed
+
+
 def test_full_rebuilds_and_incremental_updates_can_alternate(lakehouse):
     incremental.apply_readings(lakehouse, readings(reading("gone", 1)))
     publish(lakehouse, [reading("a", 40)])
@@ -66,15 +114,15 @@ def test_an_interrupted_schedule_resumes_without_losing_or_doubling(workspace, l
         patch.setattr(incremental, "refresh_by_city", crash)
         schedule.run_schedule(ingest, lakehouse, calendar)
     for _ in range(2):
-        run_log = schedule.run_schedule(ingest, lakehouse, calendar)
-        assert_same_rows(run_log, [(1, False, 0, 0, 0, 1), (2, True, 3, 2, 1, 3)])
+        schedule.run_schedule(ingest, lakehouse, calendar)
+        assert_same_rows(lakehouse.read(schedule.RUN_LOG), [(1, False, 0, 0, 0, 1), (2, True, 3, 2, 1, 3)])
 
-    bronze = [row.asDict() for row in layers.published_bronze(lakehouse).collect()]
+    bronze = [row.asDict() for row in lakehouse.read(BRONZE).collect()]
     assert len(bronze) == 4
     assert_equals_rebuild(lakehouse, bronze)
 
     layers.publish_bronze(lakehouse, workspace.landing_folder)
-    assert layers.published_bronze(lakehouse).count() == 3
+    assert lakehouse.read(BRONZE).count() == 3
 
 
 def test_rollbacks_add_up_and_can_be_repeated(lakehouse):
@@ -105,6 +153,14 @@ def test_a_withdrawn_batch_leaves_gold_and_does_not_come_back(lakehouse):
     assert_same_rows(layers.publish_silver(lakehouse, readings(*good, *bad)), silver(*good))
 
 
+def test_a_rollback_leaves_the_files_of_other_months_alone(lakehouse):
+    rows = readings(reading(on=1), reading(on=40, batch_id="x"))
+    incremental.start_from(lakehouse, rows)
+    january = {file for file in stored_files(lakehouse.location) if "2025-01-01" in file[0]}
+    maintenance.roll_back(lakehouse, rows, column(["x"], "string").toDF("batch_id"), "x")
+    assert len(january) == 3 and january <= stored_files(lakehouse.location)
+
+
 def test_a_merge_rewrites_only_the_months_that_it_changes(lakehouse):
     layers.publish_silver(lakehouse, readings(reading(on=1), reading(on=40), reading(on=41)))
     offered = readings(reading(on=1, fetched=399), reading(on=40, fetched=401), reading(on=42))
@@ -126,16 +182,64 @@ def test_retention_keeps_winners_keyless_and_recent_rows_once(lakehouse):
     assert_same_rows(lakehouse.read(maintenance.RETAINED), readings(*kept))
 
 
-def test_readers_see_a_release_whole_or_not_at_all(spark, lakehouse):
+def test_a_release_that_fails_its_audit_is_not_committed(spark, lakehouse):
     def current_rows():
-        return [spark.table(releases.current_view(lakehouse, table)).count() for table in LAYER_TABLES]
+        return [spark.table(lakehouse.name(table)).count() for table in LAYER_TABLES]
 
-    assert releases.commit_release(lakehouse, readings(reading())) == 1
+    releases.commit_release(lakehouse, readings(reading()))
     larger = readings(reading(), reading("b", 2), reading(None))
     with pytest.raises(layers.ChecksFailed):
         releases.commit_release(lakehouse, larger, [NotNull(BRONZE.name, "location_id")])
     assert current_rows() == [1, 1, 1, 1]
 
-    assert releases.commit_release(lakehouse, larger) == 2
+    releases.commit_release(lakehouse, larger)
     assert current_rows() == [3, 2, 2, 2]
-    assert_same_rows(releases.read_release(lakehouse, SILVER, 1), silver(reading()))
+    assert [spark.read.parquet(lakehouse.folder(table)).count() for table in LAYER_TABLES] == [3, 2, 2, 2]
+
+
+def test_compaction_merges_small_files_once_and_keeps_every_row(lakehouse):
+    loads = [[reading(), reading(on=None), reading(on=40)], [reading(), reading(on=None, rain_sum=NAN)]]
+    for rows in loads:
+        lakehouse.append(FIRST_DELIVERIES, readings(*rows))
+    before = stored_files(lakehouse.location)
+    compaction.compact(lakehouse, FIRST_DELIVERIES)
+    after = stored_files(lakehouse.location)
+    assert (len(before), len(after), len(before & after)) == (5, 3, 1)
+    assert_same_rows(lakehouse.read(FIRST_DELIVERIES), readings(*loads[0], *loads[1]))
+    compaction.compact(lakehouse, FIRST_DELIVERIES)
+    assert stored_files(lakehouse.location) == after
+
+
+def test_compaction_splits_a_file_that_is_too_large(lakehouse):
+    rows = readings(*(reading(str(number)) for number in range(4000))).withColumn("city", F.sha2("location_id", 256))
+    lakehouse.append(FIRST_DELIVERIES, rows)
+    compaction.compact(lakehouse, FIRST_DELIVERIES, target_bytes=60_000)
+    (month,) = compaction.file_census(lakehouse, FIRST_DELIVERIES).collect()
+    assert 1 < month.files <= 1 + month.bytes / 30_000 and month.largest <= 120_000
+
+
+def test_a_replay_loads_each_repaired_line_once_even_if_it_is_interrupted(workspace, lakehouse):
+    def crash(_):
+        raise RuntimeError("made to fail")
+
+    # Made-up faults: two that the repairs mend, and one that they do not.
+    mendable, hopeless = raw_line(time="02/01/2025", rain_sum="-27,5"), raw_line(time="02/01/2025", rain_sum="n/a")
+    landing.write_files(lines({"a.jsonl": [raw_line(), mendable, mendable, hopeless]}), workspace.landing_folder)
+    layers.publish_bronze(lakehouse, workspace.landing_folder)
+    with pytest.raises(RuntimeError, match="made to fail"):
+        quarantine.replay_quarantine(lakehouse, on_loaded=crash)
+    for _ in range(2):
+        quarantine.replay_quarantine(lakehouse)
+        assert_same_rows(lakehouse.read(BRONZE), readings(reading(), *[reading(on=2, rain_sum=-27.5)] * 2))
+        assert tuples(lakehouse.read(QUARANTINE)) == [("time:bad_date,rain_sum:bad_number", hopeless)]
+
+
+def test_repairs_apply_to_whole_values_of_their_fields_only(spark, tmp_path):
+    # Made-up faults, of which the first two can be repaired.
+    faults = [{"time": "31/01/2025"}, {"rain_sum": "0,50"}, {"time": "31/02/2025"}, {"time": "1/01/2025"}]
+    faults += [{"rain_sum": " 1,5"}, {"rain_sum": "1,5\n"}, {"rain_sum": ",5"}, {"latitude": "1,5"}]
+    texts = [*(raw_line(**fault) for fault in faults), raw_line(), ""]
+    folder = write_tables(tmp_path, {"landing_lines": file_rows({"a.jsonl": texts, "b.jsonl.tmp": texts})})
+    replayed = ingestion.replay_quarantine(spark, folder).orderBy("line_id")
+    expected = [(True, day(31), 0.0), (True, day(1), 0.5), *[(False, None, None)] * 6]
+    assert tuples(replayed.select("recovered", "weather_date", "rain_sum")) == expected
