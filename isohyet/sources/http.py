@@ -1,9 +1,12 @@
 """The HTTP calls that executors make."""
 
 import sys
+import threading
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from http.client import HTTPException
 
@@ -30,12 +33,22 @@ def http_get(url: str, timeout_seconds: float) -> Answer:
         return None, None
 
 
-def answer_requests(frames: Iterator[pd.DataFrame], send: Send, timeout_seconds: float) -> Iterator[pd.DataFrame]:
-    """Add ``fetched_at``, ``http_status`` and ``response_body`` to each request."""
+def answer_requests(
+    frames: Iterator[pd.DataFrame], send: Send, timeout_seconds: float, connections: int, pause_seconds: float
+) -> Iterator[pd.DataFrame]:
+    """Add ``fetched_at``, ``http_status`` and ``response_body`` to each request. Each starts after a pause."""
+    turn = threading.Lock()
+
+    def answer(url: str) -> tuple:
+        with turn:
+            time.sleep(pause_seconds)
+        return *send(url, timeout_seconds), datetime.now(UTC)
+
     for frame in frames:
         for start in range(0, len(frame), _ANSWERS_PER_FRAME):
             requests = frame.iloc[start : start + _ANSWERS_PER_FRAME]
-            answers = [(*send(url, timeout_seconds), datetime.now(UTC)) for url in requests["request_url"]]
+            with ThreadPoolExecutor(connections) as pool:
+                answers = list(pool.map(answer, requests["request_url"]))
             statuses, bodies, moments = zip(*answers)
             yield requests.assign(
                 fetched_at=[moment.replace(tzinfo=None) for moment in moments],

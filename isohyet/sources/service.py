@@ -4,6 +4,7 @@ A *transport* answers a table of requests (``run_id``, ``location_id``, ``reques
 each, in the response schema. A *response source* gives an ingest job the responses to a table of runs.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -22,15 +23,29 @@ REQUEST_KEY = ["run_id", "location_id"]
 
 @dataclass(frozen=True)
 class LiveTransport:
-    """Sends requests from the executors, at most ``connections`` at a time and without retry."""
+    """Sends requests from the executors, without retry.
 
-    connections: int = 8
+    A task sends about ``requests_per_task``, which bounds what a lost one repeats, and up to ``connections`` of them
+    at a time. The tasks that can run at once share ``requests_per_second`` equally.
+    """
+
+    connections: int = 4
+    requests_per_second: float = 50
+    requests_per_task: int = 500
     timeout_seconds: float = 60
     send: Send = http_get
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        answer = partial(answer_requests, send=self.send, timeout_seconds=self.timeout_seconds)
-        spread = requests.select(*REQUEST_KEY, "request_url").repartition(self.connections, *REQUEST_KEY)
+        tasks = max(math.ceil(requests.count() / self.requests_per_task), 1)
+        at_once = min(tasks, requests.sparkSession.sparkContext.defaultParallelism)
+        answer = partial(
+            answer_requests,
+            send=self.send,
+            timeout_seconds=self.timeout_seconds,
+            connections=self.connections,
+            pause_seconds=at_once / self.requests_per_second,
+        )
+        spread = requests.select(*REQUEST_KEY, "request_url").repartition(tasks, *REQUEST_KEY)
         return spread.mapInPandas(answer, ddl(RESPONSE))
 
 

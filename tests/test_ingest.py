@@ -11,6 +11,7 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from isohyet.operators.bronze import to_bronze
 from isohyet.operators.locations import checked_locations, default_locations
 from isohyet.operators.requests import Service, plan_requests, single_run
 from isohyet.plans.ingest import Ingest, RequestedResponses, RunStopped, export_readings, fetch
@@ -62,6 +63,29 @@ def test_a_live_run_lands_each_locations_window(spark, workspace):
     assert min(record["time"] for record in records) == "2026-01-01"
 
 
+def test_every_returned_variable_reaches_the_raw_file(spark, workspace):
+    def send(url, _):
+        names = [*parse_qs(urlsplit(url).query)["daily"][0].split(","), "Unasked", "city"]
+        return 200, json.dumps({"daily": {"time": ["2025-01-01", "2025-01-02"], **dict.fromkeys(names, [7.5, None])}})
+
+    live = RequestedResponses(LiveTransport(send=send), Service(variables=[*MEASURES, "sunshine_hours"]))
+    Ingest(live, locations(location()), workspace.landing_folder).run(runs(run()))
+    landed = landing.read_lines(spark, workspace.landing_folder)
+    records = [json.loads(line.line_text) for line in landed.collect()]
+    found = {(record["sunshine_hours"], record["Unasked"], record["city"]) for record in records}
+    assert found == {(7.5, 7.5, "City a"), (None, None, "City a")}
+    assert to_bronze(landed).count() == 2
+
+
+def test_tasks_are_sized_by_their_requests_and_share_the_rate(spark):
+    requests = plan_requests(runs(run()), locations(*(location(str(number)) for number in range(6))))
+    for connections in (1, 8):
+        assert LiveTransport(connections, requests_per_task=2)(requests).rdd.getNumPartitions() == 3
+    paced = LiveTransport(connections=6, requests_per_second=10, send=lambda url, _: (200, "{}"))
+    moments = [row.fetched_at for row in paced(requests).collect()]
+    assert (max(moments) - min(moments)).total_seconds() >= 0.4
+
+
 def test_a_gap_filling_run_asks_only_for_missing_days(spark):
     history = readings(*(reading(on=on) for on in (1, 4, 5)), reading("nowhere", 1), reading("whole", 5))
     places = locations(location(), location("nowhere", None), location("whole"))
@@ -157,5 +181,5 @@ def test_exported_lines_give_every_value_back(spark, request, tables):
 def test_a_repeated_export_replaces_its_own_batches(spark, workspace):
     export_readings(readings(reading(fetched=1), reading(fetched=2)), workspace.landing_folder)
     counts = export_readings(readings(*[reading(fetched=2)] * 3), workspace.landing_folder)
-    assert tuples(counts) == [("daily_weather_20250102000000", 3)]
+    assert counts == {"daily_weather_20250102000000": 3}
     assert landing.read_batches(spark, workspace.landing_folder).count() == 4
