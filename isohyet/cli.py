@@ -1,9 +1,14 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,18 +18,19 @@ from isohyet.operators.frames import literal_row
 from isohyet.operators.locations import default_locations
 from isohyet.operators.quality import check_report
 from isohyet.operators.requests import Service, single_run
-from isohyet.plans import layers, maintenance, releases, schedule
+from isohyet.plans import compaction, incremental, layers, maintenance, quarantine, releases, schedule
 from isohyet.plans.archive import Archive
 from isohyet.plans.ingest import Ingest, RequestedResponses, RunStopped
-from isohyet.plans.refresh import Refresh
+from isohyet.plans.refresh import Refresh, RefreshReport, Verdict
 from isohyet.queries.index import all_queries
 from isohyet.schemas import LOCATION, ddl
 from isohyet.session import build_session
 from isohyet.sources import landing
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.service import LiveTransport, RecordedResponses
-from isohyet.sources.tables import BY_CITY, DAILY_STATE, LAYERS, SILVER
+from isohyet.sources.tables import BRONZE, BY_CITY, DAILY_STATE, LAYERS, SILVER
 from isohyet.streaming.layers import lines_to_all_layers
+from isohyet.streaming.readings import FIRST_DELIVERIES
 from isohyet.streaming.runner import StreamRunner
 
 log = logging.getLogger(__name__)
@@ -33,34 +39,35 @@ _REPORTS = {
     "weather_by_city": (BY_CITY, gold.warmest_cities_first),
     "daily_state": (DAILY_STATE, gold.newest_days_first),
 }
+_PARTITIONED = {table.name: table for table in (BRONZE, FIRST_DELIVERIES, SILVER, DAILY_STATE)}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if the data failed a check or a strict job."""
+    """Run one job. The exit status is 3 if a bad response stopped a run, or else 1 if the data failed a check."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("isohyet").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
-        options.job(spark, options)
-    except (layers.ChecksFailed, layers.UnsoundLines, RunStopped) as failure:
+        return options.job(spark, options) or Verdict.SUCCEEDED
+    except (layers.ChecksFailed, layers.UnsoundLines, landing.HiddenRawFiles, RunStopped) as failure:
         log.error("%s", failure)
-        return 1
-    return 0
+        return Verdict.FETCH_FAILED if isinstance(failure, RunStopped) else Verdict.CHECKS_FAILED
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> Verdict:
     """Ingest, archive, rebuild all layers and check them."""
     refresh = Refresh(_ingest(spark, options), _lakehouse(spark, options), _archive(options), options.strict)
-    report = refresh.run(_runs(spark, options))
-    log.info("All %d checks passed", len(report))
+    return refresh.run(_runs(spark, options)).verdict
 
 
-def _update(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Ingest, archive, and update only the months that the new runs touch."""
-    run_log = schedule.run_schedule(_ingest(spark, options), _lakehouse(spark, options), _runs(spark, options))
+def _update(spark: SparkSession, options: argparse.Namespace) -> Verdict:
+    """Ingest, archive, and update only the partitions that the new runs change."""
+    lakehouse = _lakehouse(spark, options)
+    outcomes = schedule.run_schedule(_ingest(spark, options), lakehouse, _runs(spark, options))
     _archive(options).store(spark, options.landing, only_changed=True)
-    _deliver(run_log.orderBy("run_id", ascending=False), options)
+    _deliver(lakehouse.read(schedule.RUN_LOG).orderBy("run_id", ascending=False), options)
+    return RefreshReport(outcomes).verdict
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -83,19 +90,33 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
 def _rollback(spark: SparkSession, options: argparse.Namespace) -> None:
     """Withdraw a batch from silver and gold, and list the rows that fall back or vanish."""
     lakehouse, batch = _lakehouse(spark, options), literal_row(spark, batch_id=options.batch_id)
-    _deliver(maintenance.roll_back(lakehouse, layers.published_bronze(lakehouse), batch, options.batch_id), options)
+    _deliver(maintenance.roll_back(lakehouse, lakehouse.read(BRONZE), batch, options.batch_id), options)
 
 
 def _retain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a copy of bronze without its repeats and old superseded versions."""
     lakehouse = _lakehouse(spark, options)
-    _deliver(maintenance.retain(lakehouse, _standing_bronze(lakehouse), options.keep_days), options)
+    standing = layers.without_withdrawn(lakehouse, lakehouse.read(BRONZE))
+    _deliver(maintenance.retain(lakehouse, standing, options.keep_days), options)
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Repair quarantined lines, and carry those that become sound into all layers."""
+    lakehouse = _lakehouse(spark, options)
+    quarantine.replay_quarantine(lakehouse, on_loaded=partial(incremental.apply_readings, lakehouse))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of a table."""
+    compaction.compact(_lakehouse(spark, options), _PARTITIONED[options.name], options.target_mib * 2**20)
 
 
 def _release(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish all four tables to outside readers in one step."""
+    """Audit the four tables and commit them to a catalog for outside readers."""
+    namespaces = dict.fromkeys(LAYERS, options.to_namespace)
     lakehouse = _lakehouse(spark, options)
-    log.info("Release %d is now current", releases.commit_release(lakehouse, _standing_bronze(lakehouse)))
+    target = replace(lakehouse, catalog=options.to_catalog, namespaces=namespaces, table_format=options.to_format)
+    releases.commit_release(target, layers.without_withdrawn(lakehouse, lakehouse.read_stored(BRONZE)))
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,11 +140,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _lakehouse(spark: SparkSession, options: argparse.Namespace) -> Lakehouse:
     namespaces = {layer: getattr(options, layer) for layer in LAYERS}
-    return Lakehouse(spark, options.tables, options.catalog, namespaces, options.format)
-
-
-def _standing_bronze(lakehouse: Lakehouse) -> DataFrame:
-    return layers.without_withdrawn(lakehouse, layers.published_bronze(lakehouse))
+    return Lakehouse(spark, options.tables, options.catalog, namespaces, options.format, options.location_buckets)
 
 
 def _archive(options: argparse.Namespace) -> Archive:
@@ -148,23 +165,28 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> Ingest:
     if options.recorded:
         responses = RecordedResponses(spark.read.parquet(options.recorded))
     else:
-        service = Service(options.endpoint, time_zone=options.time_zone)
+        service = Service(options.endpoint, options.variables, options.time_zone)
         gaps_of = _lakehouse(spark, options).read(SILVER) if options.fill_gaps else None
-        responses = RequestedResponses(LiveTransport(options.connections), service, gaps_of)
+        responses = RequestedResponses(LiveTransport(options.connections, options.rate), service, gaps_of)
     return Ingest(responses, _locations(spark, options.locations), options.landing, options.source, options.strict)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
-    else:
+    elif options.show is not None:
         result.show(options.show, truncate=False)
+    else:
+        csv.writer(sys.stdout, lineterminator="\n").writerows(chain([result.columns], result.toLocalIterator()))
 
 
 def _table_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--tables", required=True, help="folder that holds the tables")
     parser.add_argument("--catalog", default=Lakehouse.catalog)
     parser.add_argument("--format", default=Lakehouse.table_format, help="table format")
+    parser.add_argument(
+        "--location-buckets", type=int, default=Lakehouse.location_buckets, help="parts of a month in a new silver"
+    )
     for layer in LAYERS:
         parser.add_argument(f"--{layer}", default=layer, help=f"namespace of the {layer} layer")
 
@@ -200,13 +222,15 @@ def _ingest_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--days-back", type=int, default=DEFAULT_DAYS_BACK, help="length of the lookback window")
     parser.add_argument("--fill-gaps", action="store_true", help="ask the service for the days that silver lacks")
     parser.add_argument("--time-zone", default=Service.time_zone, help="zone in which the requested days begin")
-    parser.add_argument("--connections", type=int, default=LiveTransport.connections)
+    parser.add_argument("--variables", nargs="+", default=Service.variables, help="daily variables to request")
+    parser.add_argument("--connections", type=int, default=LiveTransport.connections, help="open requests per task")
+    parser.add_argument("--rate", type=float, default=LiveTransport.requests_per_second, help="requests per second")
     parser.add_argument("--source", default=Ingest.source, help="name that the records are stamped with")
 
 
 def _output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder to write the whole result to, as Parquet")
-    parser.add_argument("--show", type=int, default=200, help="rows to print otherwise")
+    parser.add_argument("--show", type=int, help="print a table of this many rows (default: all rows, as CSV)")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -229,7 +253,14 @@ def _parser() -> argparse.ArgumentParser:
     command("rollback", _rollback, _table_options, _output_options).add_argument("batch_id")
     retain = command("retain", _retain, _table_options, _output_options)
     retain.add_argument("--keep-days", type=int, default=maintenance.DEFAULT_RETENTION_DAYS)
-    command("release", _release, _table_options)
+    command("replay", _replay, _table_options)
+    compact = command("compact", _compact, _table_options)
+    compact.add_argument("name", choices=_PARTITIONED)
+    compact.add_argument("--target-mib", type=int, default=compaction.TARGET_FILE_BYTES // 2**20, help="file size")
+    release = command("release", _release, _table_options)
+    release.add_argument("--to-catalog", default=Lakehouse.catalog)
+    release.add_argument("--to-namespace", default="released")
+    release.add_argument("--to-format", default=Lakehouse.table_format, help="table format, such as iceberg")
     command("check", _check, _table_options, _output_options)
     command("report", _report, _table_options, _output_options).add_argument("name", choices=_REPORTS)
     query = command("query", _query, _output_options)

@@ -1,10 +1,10 @@
 """The daily refresh: ingest, archive, rebuild the layers and check them."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from enum import StrEnum, auto
+from enum import IntEnum, StrEnum, auto
 
 from pyspark.sql import DataFrame, Row
 
@@ -13,7 +13,7 @@ from isohyet.operators.quality import Rule, check_report
 from isohyet.operators.requests import single_run
 from isohyet.plans import layers
 from isohyet.plans.archive import Archive
-from isohyet.plans.ingest import Ingest
+from isohyet.plans.ingest import Ingest, RunOutcome
 from isohyet.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,34 @@ class Step(StrEnum):
     GOLD = auto()
 
 
+class Verdict(IntEnum):
+    """What a job tells its scheduler. The values are exit statuses; 2 is taken by a wrong command line."""
+
+    SUCCEEDED = 0
+    CHECKS_FAILED = 1
+    FETCH_FAILED = 3
+
+
+@dataclass(frozen=True)
+class RefreshReport:
+    """What became of the pending runs, and one row for each check."""
+
+    runs: Sequence[RunOutcome]
+    checks: Sequence[Row] = ()
+
+    @property
+    def failed_checks(self) -> list[Row]:
+        """The checks that found failures."""
+        return [check for check in self.checks if not check.passed]
+
+    @property
+    def verdict(self) -> Verdict:
+        """A stopped run outweighs a failed check. Unsound lines alone fail nothing."""
+        if not all(run.landed for run in self.runs):
+            return Verdict.FETCH_FAILED
+        return Verdict.CHECKS_FAILED if self.failed_checks else Verdict.SUCCEEDED
+
+
 @dataclass(frozen=True)
 class Refresh:
     """One deployment's refresh.
@@ -43,24 +71,36 @@ class Refresh:
     strict: bool = False
     rules: Sequence[Rule] = layers.LAYER_RULES
 
-    def run_day(self, run_date: date | None = None, days_back: int = DEFAULT_DAYS_BACK) -> list[Row]:
+    def run_day(self, run_date: date | None = None, days_back: int = DEFAULT_DAYS_BACK) -> RefreshReport:
         """Refresh with one new run, which starts at ``run_date`` or now."""
         return self.run(single_run(self.lakehouse.spark, run_date, days_back))
 
-    def run(self, runs: DataFrame) -> list[Row]:
-        """Refresh with all pending runs of a calendar and return the check report.
+    def run(self, runs: DataFrame) -> RefreshReport:
+        """Refresh with all pending runs of a calendar, and report on the runs and the checks.
 
-        A stopped run or an unsound line does not end the refresh; any other error does. If a check fails,
-        the tables stay published and ``ChecksFailed`` is raised.
+        A stopped run or an unsound line does not end the refresh; any other error does. The tables stay published
+        whatever the verdict.
         """
-        for step in self.steps(runs):
+        outcomes = []
+        for step in self.steps(runs, on_fetched=outcomes.extend):
             log.info("Finished the %s step", step)
-        return layers.require_passed(check_report(layers.published(self.lakehouse), self.rules))
+        report = RefreshReport(outcomes, sorted(check_report(layers.published(self.lakehouse), self.rules).collect()))
+        if report.failed_checks:
+            log.warning("The tables are published but did not pass. %s", layers.ChecksFailed(report.failed_checks))
+        log.info("The refresh ended with the verdict %s", report.verdict.name)
+        return report
 
-    def steps(self, runs: DataFrame, batches_per_write: int | None = None) -> Iterator[Step]:
+    def steps(
+        self,
+        runs: DataFrame,
+        batches_per_write: int | None = None,
+        on_fetched: Callable[[Sequence[RunOutcome]], None] = lambda outcomes: None,
+    ) -> Iterator[Step]:
         """Do everything up to the checks, yielding whenever progress has been stored."""
-        for _ in self.ingest.run_in_steps(runs, batches_per_write):
-            yield Step.LANDING
+        with self.ingest.fetched(runs) as fetched:
+            on_fetched(fetched.outcomes)
+            for _ in self.ingest.land_in_steps(fetched, batches_per_write):
+                yield Step.LANDING
         self.archive.store(self.lakehouse.spark, self.ingest.landing_folder, only_changed=True)
         yield Step.ARCHIVE
         bronze = layers.publish_bronze(self.lakehouse, self.ingest.landing_folder, self.strict)

@@ -1,25 +1,25 @@
 """Building, checking and reporting on the bronze, silver and gold tables."""
 
 import logging
-from collections.abc import Callable
 from contextlib import closing
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.json_text import is_blank
 from isohyet.operators import gold, quality
+from isohyet.operators.frames import local_rows
 from isohyet.operators.silver import to_silver
 from isohyet.plans import layers, releases, schedule
 from isohyet.plans.ingest import Ingest
-from isohyet.plans.refresh import Refresh, Step
+from isohyet.plans.refresh import Refresh, RefreshReport, Step
 from isohyet.queries.workspace import Workspace
 from isohyet.sources import landing
 from isohyet.sources.datasets import Dataset
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.scratch import materialize
 from isohyet.sources.service import RecordedResponses
-from isohyet.sources.tables import BRONZE, BY_CITY, DAILY_STATE, LAYER_TABLES, SILVER
+from isohyet.sources.tables import BRONZE, BY_CITY, DAILY_STATE, SILVER
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,10 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {table.name: lakehouse.read(table) for table in (SILVER, BY_CITY, DAILY_STATE)}
     tables[BRONZE.name] = Dataset(spark, data_dir).readings()
     report = materialize(quality.check_report(tables, layers.LAYER_RULES), "check-report")
-    _log_verdict(lambda: layers.require_passed(report))
+    try:
+        log.info("All %d checks passed", len(layers.require_passed(report)))
+    except layers.ChecksFailed as failure:
+        log.warning("The tables are published but did not pass. %s", failure)
     return report
 
 
@@ -80,10 +83,20 @@ def rebuild_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, archive, rebuild and check. Returns the by-city table with the number of failed checks."""
-    data = Dataset(spark, data_dir)
-    refresh = _refresh(data, Workspace.with_landed(data.landing_lines()))
-    failed_checks = _log_verdict(lambda: refresh.run(data.runs()))
-    return refresh.lakehouse.read(BY_CITY).withColumn("failed_checks", F.lit(failed_checks).cast("bigint"))
+    lakehouse, report = _refreshed(spark, data_dir)
+    return lakehouse.read(BY_CITY).withColumn("failed_checks", F.lit(len(report.failed_checks)).cast("bigint"))
+
+
+def refresh_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh to the end, and list each run with the response that stopped it and what the scheduler is told."""
+    _, report = _refreshed(spark, data_dir)
+    told, no_stop = (report.verdict.name.lower(), report.verdict.value), (None, None, None)
+    return local_rows(
+        spark,
+        [(run.run_id, run.bad_responses, *(run.first_bad or no_stop), run.record_count, *told) for run in report.runs],
+        "run_id bigint, bad_responses bigint, stop_response_id bigint, stop_location_id string, stop_reason string, "
+        "record_count bigint, verdict string, exit_status int",
+    )
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +108,7 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             for step in steps:
                 if step == stop_after:
                     break
-    _log_verdict(lambda: _refresh(data, workspace).run(data.runs()))
+    _refresh(data, workspace).run(data.runs())
 
     folders = {"landing": workspace.landing_folder, "archive": workspace.archive.folder}
     lines = {name: landing.read_lines(spark, folder).where(~is_blank("line_text")) for name, folder in folders.items()}
@@ -106,7 +119,8 @@ def daily_refresh_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the recorded runs to the loaded history one after another, and log what each added."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
     schedule.adopt_history(workspace.lakehouse, data.readings())
-    return schedule.run_schedule(_ingest(data, workspace), workspace.lakehouse, data.runs())
+    schedule.run_schedule(_ingest(data, workspace), workspace.lakehouse, data.runs())
+    return workspace.lakehouse.read(schedule.RUN_LOG)
 
 
 def restore_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +133,10 @@ def restore_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_lakehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit all four tables as one release, and describe what a reader of the catalog then sees."""
+    """Audit the four tables, commit them to the session's catalog, and describe what its readers then see."""
     lakehouse = Workspace(spark).lakehouse
-    release = releases.commit_release(lakehouse, Dataset(spark, data_dir).readings())
-    current = {table.name: spark.table(releases.current_view(lakehouse, table)) for table in LAYER_TABLES}
-    return layers.extents(current).withColumn("release", F.lit(release))
+    releases.commit_release(lakehouse, Dataset(spark, data_dir).readings())
+    return layers.extents(layers.published(lakehouse))
 
 
 def _with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
@@ -140,12 +153,7 @@ def _refresh(data: Dataset, workspace: Workspace) -> Refresh:
     return Refresh(_ingest(data, workspace), workspace.lakehouse, workspace.archive)
 
 
-def _log_verdict(checked_job: Callable[[], list[Row]]) -> int:
-    """Run a job that ends in data checks, and return the number of checks that failed."""
-    try:
-        checks = checked_job()
-    except layers.ChecksFailed as failure:
-        log.warning("The tables are published but did not pass. %s", failure)
-        return len(failure.failed)
-    log.info("All %d checks passed", len(checks))
-    return 0
+def _refreshed(spark: SparkSession, data_dir: str) -> tuple[Lakehouse, RefreshReport]:
+    data = Dataset(spark, data_dir)
+    refresh = _refresh(data, Workspace.with_landed(data.landing_lines()))
+    return refresh.lakehouse, refresh.run(data.runs())

@@ -17,5 +17,9 @@ def stated_queries() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete statement for a query."""
-    text = _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return expanded(_FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expanded(text: str) -> str:
+    """A statement with its shared parts filled in."""
     return re.sub(r"\{\{(\w+)\}\}", lambda match: statement(f"shared/{match[1]}"), text)

@@ -3,8 +3,10 @@
 import pytest
 
 from isohyet.cli import main
-from isohyet.plans import maintenance, releases
+from isohyet.plans import maintenance
+from isohyet.plans.refresh import Verdict
 from isohyet.sources.tables import BY_CITY
+from tests.awkward import write_tables
 from tests.builders import body, raw_line, reading, response, responses, run, runs
 from tests.comparison import assert_same_rows, tuples
 
@@ -28,7 +30,7 @@ def inputs(spark, tmp_path):
 def test_refresh_restore_and_report(tables, inputs, tmp_path, capsys):
     assert main(["refresh", *tables, *inputs]) == 0
     assert main(["restore", *tables, f"--archive={tmp_path}/archive", f"--landing={tmp_path}/restored"]) == 0
-    assert main(["report", "weather_by_city", *tables]) == 0
+    assert main(["report", "weather_by_city", *tables, "--show=5"]) == 0
     assert "|Alfa|SP|BR|2025-01-01|2025-01-03|3|1.5|" in capsys.readouterr().out.replace(" ", "")
 
 
@@ -39,6 +41,18 @@ def test_a_failed_check_sets_the_exit_status(tables, inputs, tmp_path):
     assert main(["check", *tables]) == 1
 
 
+def test_a_stopped_run_sets_its_own_exit_status_once_the_refresh_has_ended(lakehouse, tables, inputs, tmp_path):
+    responses(response(3, 2, http_status=500)).write.mode("append").parquet(f"{tmp_path}/responses")
+    assert main(["refresh", *tables, *inputs]) == Verdict.FETCH_FAILED == 3
+    assert tuples(lakehouse.read(BY_CITY).select("total_days")) == [(2,)]
+
+
+def test_results_are_printed_whole_unless_a_length_is_asked_for(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path, {"weather_readings": [reading(on=on) for on in range(300)]})
+    assert main(["query", "union_batches", f"--data={folder}"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 301
+
+
 def test_update_logs_each_run(spark, tables, inputs, tmp_path):
     assert main(["update", *tables, *inputs, f"--output={tmp_path}/log"]) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/log"), [(1, True, 2, 2, 0, 2), (2, True, 2, 1, 1, 3)])
@@ -53,7 +67,8 @@ def test_watched_files_can_be_rolled_back_released_and_reduced(spark, lakehouse,
     assert main(["watch", *tables, f"--landing={folder}", f"--checkpoint={tmp_path}/progress"]) == 0
     assert tuples(lakehouse.read(BY_CITY).select("city")) == [("Wrong",)]
 
-    assert main(["rollback", "x", *tables]) == main(["release", *tables]) == 0
-    assert tuples(spark.table(releases.current_view(lakehouse, BY_CITY)).select("city")) == [("Right",)]
+    assert main(["rollback", "x", *tables]) == main(["compact", "silver_daily_weather", *tables]) == 0
+    assert main(["replay", *tables]) == main(["release", *tables]) == 0
+    assert tuples(spark.table(f"released.{BY_CITY.name}").select("city")) == [("Right",)]
     assert main(["retain", *tables, "--keep-days=0"]) == 0
     assert tuples(lakehouse.read(maintenance.RETAINED).select("city")) == [("Right",)]
