@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.geo import AXES, chord_km, cube_of, great_circle_km, on_globe, point_in_space
+from isohyet.operators.frames import stack
 from isohyet.operators.locations import SPOT
 from isohyet.operators.ordering import first_rows
+from isohyet.sources.scratch import materialize
 
 # Distances are ranked in whole meters, so a site up to a meter farther away can still win on its id.
 _TIE_KM = 0.001
+# Sites in the same or in adjacent cells of this side are under half a meter apart, which rounds to no distance.
+_CELL_KM = 0.00014
+_OTHER = {name: f"other_{name}" for name in ("location_id", *SPOT, "point")}
 
 
 def nearest_neighbors(locations: DataFrame, count: int = 5, within_km: float = 100.0) -> DataFrame:
@@ -23,10 +28,10 @@ def nearest_neighbors(locations: DataFrame, count: int = 5, within_km: float = 1
     contenders = first_rows(sites, SPOT, ["location_id"], count + 1, "spot_rank").withColumn(
         "point", point_in_space(F.col("latitude"), F.col("longitude"))
     )
-    distance = great_circle_km(*map(F.col, (*SPOT, "other.latitude", "other.longitude")))
+    distance = great_circle_km(*map(F.col, (*SPOT, "other_latitude", "other_longitude")))
     in_range = (
         _candidates(contenders, count + 1, within_km)
-        .select(*SPOT, F.col("other.location_id").alias("neighbor_id"), distance.alias("distance_km"))
+        .select(*SPOT, F.col("other_location_id").alias("neighbor_id"), distance.alias("distance_km"))
         .where(F.col("distance_km") <= within_km)
         .withColumn("meters", F.floor(F.col("distance_km") * 1000 + 0.5))
     )
@@ -46,7 +51,7 @@ def nearest_neighbors(locations: DataFrame, count: int = 5, within_km: float = 1
 
 
 def _candidates(contenders: DataFrame, enough: int, within_km: float) -> DataFrame:
-    """Pair each spot with ``other`` sites, among which are its ``enough`` nearest.
+    """Pair each spot with other sites, among which are its ``enough`` nearest.
 
     Grids of cubes are laid over the globe, each level half as wide as the one before. The smallest cube around
     a spot that holds enough sites bounds its search by that cube's diagonal. Spots that must search a given
@@ -71,8 +76,47 @@ def _candidates(contenders: DataFrame, enough: int, within_km: float) -> DataFra
         .withColumn("reach_km", F.least(math.sqrt(3) * side_km(level), F.lit(within_km)) + _TIE_KM)
         .withColumn("level", F.greatest(level - 1, F.lit(0)))
     )
+    searches = materialize(searches, "neighbor-searches")
+    used_levels = [used for (used,) in searches.select(level).distinct().collect()]
+    in_crowds = None
+    if within_km >= _TIE_KM and max(levels - 1, 0) in used_levels:
+        shortlists = materialize(_crowd_shortlists(contenders, enough), "crowd-shortlists")
+        celled = searches.withColumn("cell", cube_of(point, F.lit(_CELL_KM)))
+        in_crowds, searches = celled.join(shortlists, "cell"), celled.join(shortlists, "cell", "left_anti")
+
     for axis in AXES:
         first, last = (F.floor((point[axis] + sign * F.col("reach_km")) / side_km(level)) for sign in (-1, 1))
         searches = searches.withColumn(axis, F.explode(F.sequence(first, last)))
-    others = gridded.select(*cube, F.struct("location_id", *SPOT, "point").alias("other"))
-    return searches.join(others.hint("merge"), cube).where(chord_km(point, F.col("other.point")) <= F.col("reach_km"))
+    others = gridded.where(level.isin(used_levels)).select(*cube, *_as_other())
+    found = searches.join(others.hint("merge"), cube).where(chord_km(point, F.col("other_point")) <= F.col("reach_km"))
+    return stack(pairs.select(*SPOT, *_OTHER.values()) for pairs in (found, in_crowds) if pairs is not None)
+
+
+def _crowd_shortlists(contenders: DataFrame, enough: int) -> DataFrame:
+    """For each tiny ``cell`` that holds enough sites, the other sites that can be nearest to any spot in it.
+
+    All those neighbors are at no distance, so ids alone decide. The cell and each one adjacent to it are surely that
+    near, so no site can win whose id is above the ``enough``-th smallest in any of them.
+    """
+    sites = contenders.select(cube_of(F.col("point"), F.lit(_CELL_KM)).alias("cell"), "location_id", *_as_other())
+    crowded = first_rows(sites, ["cell"], ["location_id"], enough, "rank").where(F.col("rank") == enough)
+    crowded = crowded.select("cell", F.col("location_id").alias("last_id"))
+    adjacent = _with_cells_around(crowded.drop("last_id"), 1).join(crowded.withColumnRenamed("cell", "near"), "near")
+    bounds = adjacent.groupBy("cell").agg(F.min("last_id").alias("last_id"))
+    return (
+        _with_cells_around(bounds, math.ceil(_TIE_KM / 2 / _CELL_KM))
+        .join(sites.withColumnRenamed("cell", "near"), "near")
+        .where(F.col("location_id") <= F.col("last_id"))
+        .select("cell", *_OTHER.values())
+    )
+
+
+def _with_cells_around(cells: DataFrame, reach: int) -> DataFrame:
+    """Repeat each row for every cell, as ``near``, that is at most ``reach`` cells from its own along each axis."""
+    for axis in AXES:
+        cells = cells.withColumn(axis, F.explode(F.sequence(F.col("cell")[axis] - reach, F.col("cell")[axis] + reach)))
+    return cells.withColumn("near", F.struct(*AXES)).drop(*AXES)
+
+
+def _as_other() -> list[Column]:
+    return [F.col(name).alias(other) for name, other in _OTHER.items()]

@@ -1,10 +1,10 @@
 """A state's daily temperature, free of the bias that arises as warm or cold locations come and go.
 
-Each value is explained as a level for its day plus an offset for its location. Eliminating the offsets from the
-least-squares equations leaves one equation per day, and every location adds its own share to them. So batches
-of locations compute shares anywhere on the cluster, Spark adds them up, and one small system per state is
-solved exactly. This takes a single pass, however weakly the days are connected. The size of that system is
-the square of the number of days; it does not grow with the number of locations.
+Each value is explained as a level for its day plus an offset for its location, and either set of unknowns can be
+eliminated from the least-squares equations. A state with few locations is solved in one task, with one equation per
+location. For the others there is one equation per day, to which every location adds its own share. So batches of
+locations compute shares anywhere on the cluster, Spark adds them up, and a system whose size does not grow with the
+locations is solved. Both ways are exact and take a single pass, however weakly the days are connected.
 """
 
 import sys
@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.measures import is_finite
 from isohyet.operators.components import smallest_connected
+from isohyet.operators.frames import join_null_safe
 from isohyet.schemas import REGION
+from isohyet.sources.scratch import materialize
+
+# Thirty years of this many locations take a task about 400 MB.
+FEW_LOCATIONS = 512
 
 # Shares travel as square tiles of this many days a side, aligned on the calendar so that all batches agree.
 # Tiles on the diagonal carry three more rows: each day's count, sum, and sum less the locations' means.
@@ -30,7 +35,7 @@ _SHARES = "state string, country string, tile_row int, tile_column int, tile arr
 _LEVELS = "state string, country string, day int, locations bigint, raw_celsius double, adjusted_celsius double"
 
 
-def adjusted_temperatures(silver: DataFrame) -> DataFrame:
+def adjusted_temperatures(silver: DataFrame, few_locations: int = FEW_LOCATIONS) -> DataFrame:
     """Each state's plain daily mean beside the day's level. Offsets average 0 over each connected set of rows."""
     series = (
         silver.where(is_finite("temperature_2m_mean"))
@@ -40,16 +45,38 @@ def adjusted_temperatures(silver: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("day", "temperature_2m_mean")).alias("series"))
         .select(*REGION, F.col("series.day").alias("days"), F.col("series.temperature_2m_mean").alias("celsius"))
     )
+    series = materialize(series, "temperature-series")
+    large_states = series.groupBy(*REGION).count().where(F.col("count") > few_locations)
+    of_small_states = join_null_safe(series, large_states, REGION, "left_anti")
+    levels = of_small_states.groupBy(*REGION).applyInPandas(solve_by_locations, _LEVELS)
+    if not large_states.isEmpty():
+        levels = levels.union(_solve_by_days(join_null_safe(series, large_states, REGION, "left_semi")))
+    day = F.date_from_unix_date("day").alias("weather_date")
+    return levels.select(day, *REGION, "locations", "raw_celsius", "adjusted_celsius")
+
+
+def solve_by_locations(locations: pd.DataFrame) -> pd.DataFrame:
+    """The levels of one state from each location's ``days`` and ``celsius``, in memory for locations times days."""
+    lengths = locations["days"].map(len).to_numpy()
+    owner = np.repeat(np.arange(len(locations)), lengths)
+    days, slot = np.unique(np.concatenate(locations["days"].tolist()), return_inverse=True)
+    celsius, counts = np.concatenate(locations["celsius"].tolist()), np.bincount(slot)
+    means = np.bincount(slot, celsius) / counts
+
+    presence = np.zeros((len(locations), len(days)))
+    presence[owner, slot] = 1 / np.sqrt(counts)[slot]
+    offsets = _solve_pinned(presence @ presence.T, lengths, np.bincount(owner, celsius - means[slot]))
+    result = {"day": days, "locations": counts, "raw_celsius": means}
+    levels = means - np.bincount(slot, offsets[owner]) / counts
+    return pd.DataFrame(result).assign(adjusted_celsius=levels, **locations[list(REGION)].iloc[0])
+
+
+def _solve_by_days(series: DataFrame) -> DataFrame:
     shares = series.hint("rebalance", *REGION).sortWithinPartitions(*REGION).mapInPandas(_shares, _SHARES)
     equations = shares.groupBy(*REGION, "tile_row", "tile_column").agg(
         vector_to_array(Summarizer.sum(array_to_vector(F.col("tile")))).alias("tile")
     )
-    return (
-        equations.groupBy(*REGION)
-        .applyInPandas(_solve, _LEVELS)
-        .withColumn("weather_date", F.date_from_unix_date("day"))
-        .select("weather_date", *REGION, "locations", "raw_celsius", "adjusted_celsius")
-    )
+    return equations.groupBy(*REGION).applyInPandas(_solve, _LEVELS)
 
 
 def _tile_span(index: int) -> slice:
@@ -86,18 +113,28 @@ def _tiles(locations: pd.DataFrame) -> Iterator[tuple[int, int, np.ndarray]]:
 
 def _solve(tiles: pd.DataFrame) -> pd.DataFrame:
     days, overlap, (counts, totals, centered) = _assemble(tiles)
-    system = np.diag(counts) - overlap
-    # The levels of a connected set of days can all slide by a constant. Requiring that they add up to the
-    # values' own total pins them down, and makes the system regular.
-    connected_set = smallest_connected(len(days), *np.nonzero(np.triu(overlap)))
-    set_rows = np.bincount(connected_set, counts)[connected_set]
-    set_total = np.bincount(connected_set, totals)[connected_set]
-    system += (connected_set[:, None] == connected_set) * np.outer(counts / set_rows, counts)
-    levels = np.linalg.solve(system, centered + counts * set_total / set_rows)
+    levels = _solve_pinned(overlap, counts, centered, totals)
     result = {"day": days, "locations": counts.round().astype("int64"), "raw_celsius": totals / counts}
     return pd.DataFrame(result).assign(adjusted_celsius=levels, **tiles[list(REGION)].iloc[0])
 
 
+def _solve_pinned(
+    overlap: np.ndarray, counts: np.ndarray, centered: np.ndarray, totals: np.ndarray | float = 0.0
+) -> np.ndarray:
+    """Solve for unknowns that each stand for ``counts`` values. The overlap matrix is used up.
+
+    The unknowns of a connected set can all slide by a constant. Requiring that they add up, over their values, to
+    the set's ``totals`` pins them down, and makes the system regular.
+    """
+    connected_set = smallest_connected(len(counts), *np.nonzero(np.triu(overlap > 0)))
+    set_rows = np.bincount(connected_set, counts)[connected_set]
+    set_total = np.bincount(connected_set, np.broadcast_to(totals, len(counts)))[connected_set]
+    for index, row in enumerate(overlap):
+        row[:] = (connected_set == connected_set[index]) * counts * (counts[index] / set_rows[index]) - row
+        row[index] += counts[index]
+    return np.linalg.solve(overlap, centered + counts * set_total / set_rows)
+
+
 def _assemble(tiles: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The observed days, their symmetric overlap matrix and their three rows of sums."""
     tile_numbers = np.unique(tiles["tile_row"])

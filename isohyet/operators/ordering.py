@@ -70,6 +70,8 @@ def number_large_groups(
         .repartitionByRange(*keys, *order, "_origin")
         .withColumn("_slice", F.spark_partition_id())
         .drop("_origin")
+        # Left to hashing, several slices could meet in one task.
+        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
     )
     slice_key = [*keys, "_slice"]
     numbered = materialize(number_small_groups(sliced, slice_key, order, weight, carry), "slices")

@@ -1,5 +1,6 @@
 """Models and sketches, against exact solutions in numpy and against held-out days."""
 
+import tracemalloc
 from datetime import date
 
 import numpy as np
@@ -7,16 +8,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from isohyet.climate.neighbor_checks import homogenized_temperatures, lasting_shifts
-from isohyet.climate.neighbors import nearest_neighbors
 from isohyet.models import forecasts
-from isohyet.models.day_levels import adjusted_temperatures
+from isohyet.models.day_levels import adjusted_temperatures, solve_by_locations
 from isohyet.models.zones import climate_zones
 from isohyet.operators.silver import to_silver
 from isohyet.queries import analytics, monitoring, sql
 from isohyet.schemas import MEASURES
 from isohyet.sources.datasets import Dataset
-from tests.builders import day, location, locations, reading, series, silver
+from tests.awkward import write_tables
+from tests.builders import day, location, reading, series, silver
 from tests.comparison import assert_same_rows, run_sql, tuples
 
 CUTOFF = analytics.HOLDOUT_START
@@ -69,12 +69,23 @@ def test_day_levels_are_the_exact_solution(spark, folder):
     assert_same_rows(analytics.adjusted_state_temperature(spark, folder), expected)
 
 
-def test_day_levels_of_a_weak_chain_and_an_island_added_up_from_many_batches(spark_setting):
+@pytest.mark.parametrize("few_locations", [0, 100])
+def test_day_levels_of_a_weak_chain_and_an_island_solved_by_days_or_by_locations(spark_setting, few_locations):
     spark_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     noise = np.random.default_rng(1)
     links = [series("temperature_2m_mean", noise.normal(link, 3, 2), f"l{link}", link) for link in [*range(80), 200]]
     rows = [row for link in links for row in link]
-    assert_same_rows(adjusted_temperatures(silver(*rows)), exact_levels(pd.DataFrame(rows)))
+    assert_same_rows(adjusted_temperatures(silver(*rows), few_locations), exact_levels(pd.DataFrame(rows)))
+
+
+def test_thirty_years_of_few_locations_need_little_memory():
+    days = np.arange(30 * 365)
+    rows = [("SP", "BR", days[100 * site :], np.cos(days[100 * site :] / 58) + site) for site in range(50)]
+    tracemalloc.start()
+    levels = solve_by_locations(pd.DataFrame(rows, columns=["state", "country", "days", "celsius"]))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 50e6 and np.ptp(levels.adjusted_celsius - np.cos(days / 58)) < 1e-9
 
 
 def test_temperature_forecasts_beat_repeating_yesterday(spark, folder):
@@ -173,7 +184,7 @@ def test_fewer_climates_than_zones(spark, temperatures, zones):
     assert len({row.zone_id for row in climate_zones(days, min_days=1, starts=1).collect()}) == zones
 
 
-def test_planted_shifts_are_found_blamed_on_the_right_site_and_removed(spark):
+def test_planted_shifts_are_found_blamed_on_the_right_site_and_removed(spark, tmp_path):
     noise, days = np.random.default_rng(3), np.arange(500)
     weather = 22 + 6 * np.cos(days / 58) + noise.normal(0, 2, len(days)) + 3 * (days > 250)
     true = {f"s{index}": weather + index + noise.normal(0, 0.6, len(days)) for index in range(8)}
@@ -184,17 +195,17 @@ def test_planted_shifts_are_found_blamed_on_the_right_site_and_removed(spark):
         for on, value in zip(days, values + errors.get(site, 0))
         if noise.random() > 0.1
     ]
-    observed = silver(*rows, *series("temperature_2m_mean", 5.0 * (days > 99), "remote"))
-    sites = locations(*(location(site, -20 - index / 20) for index, site in enumerate(true)), location("remote", 40.0))
+    rows += series("temperature_2m_mean", 5.0 * (days > 99), "remote")
+    sites = [*(location(site, -20 - index / 20) for index, site in enumerate(true)), location("remote", 40.0)]
+    tables = write_tables(tmp_path, {"weather_readings": rows, "weather_locations": sites})
 
-    shifts = lasting_shifts(observed, nearest_neighbors(sites))
-    found = sorted(tuples(shifts))
+    found = sorted(tuples(analytics.temperature_shifts(spark, tables)))
     assert [site for site, *_ in found] == ["s0", "s3", "s3"]
     for (_, on, size, _), (planted_on, planted_size) in zip(found, [(200, 2.0), (120, -1.5), (380, 1.5)]):
         assert abs((on - day(planted_on)).days) <= 5 and size == pytest.approx(planted_size, abs=0.25)
 
-    corrected = homogenized_temperatures(observed, shifts).toArrow().to_pandas().set_index("location_id")
-    assert len(corrected) == observed.count()
+    corrected = analytics.homogenize_temperature_series(spark, tables).toArrow().to_pandas().set_index("location_id")
+    assert len(corrected) == len(rows)
     assert (corrected.drop(["s0", "s3"]).adjustment_celsius == 0).all()
     restored = corrected.loc["s3"]
     truth = true["s3"][[(on - day(0)).days for on in restored.weather_date]]

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from isohyet.operators import gold
 from isohyet.operators.bronze import to_bronze
+from isohyet.operators.locations import attach_locations
 from isohyet.operators.silver import to_silver
 from isohyet.queries.index import all_queries
 from isohyet.sources.datasets import Dataset
+from tests.builders import location, locations
 
 
 def plan_of(rows) -> str:
@@ -39,6 +42,17 @@ def test_json_is_parsed_once_per_row(spark, spark_setting, sample_dir):
         assert plan_of(rows).count("from_json(") == 1
 
 
+def test_the_join_with_a_hot_location_is_split(spark, spark_setting):
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark_setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    spark_setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    spark_setting("spark.sql.shuffle.partitions", "32")
+    location_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).cast("string")
+    rows = spark.range(30_000, numPartitions=8).select(location_id.alias("location_id"), F.rand(1).alias("value"))
+    joined = attach_locations(rows, locations(*(location(str(number)) for number in range(500))))
+    assert len(joined.collect()) == 30_000 and "skew=true" in plan_of(joined)
+
+
 @pytest.mark.parametrize(
     "name, most_shuffles",
     [

@@ -4,9 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from isohyet.climate.neighbors import nearest_neighbors
+from isohyet.climate.neighbors import _candidates, nearest_neighbors
 from isohyet.climate.site_groups import colocated_groups
+from isohyet.functions.geo import point_in_space
 from isohyet.operators.components import connected_components
 from tests.builders import frame, location, locations
 from tests.comparison import assert_same_rows
@@ -44,9 +46,16 @@ def groups_of(nodes, edges) -> dict:
     return groups
 
 
-@pytest.mark.parametrize("seed, count, within_km", [(1, 5, 100.0), (2, 2, 7.0)])
-def test_nearest_neighbors(seed, count, within_km):
-    sites = scattered_sites(seed)
+def crowd(count: int, meters: float) -> list[dict]:
+    """Sites at unequal coordinates in a square of the given side."""
+    offsets = np.random.default_rng(3).uniform(0, meters / 111_000, (count, 2)).tolist()
+    return [location(str(number), north - 20, east - 45) for number, (north, east) in enumerate(offsets)]
+
+
+@pytest.mark.parametrize(
+    "sites, count, within_km", [(scattered_sites(1), 5, 100.0), (scattered_sites(2), 2, 7.0), (crowd(700, 1), 5, 100.0)]
+)
+def test_nearest_neighbors(sites, count, within_km):
     ids = [site["location_id"] for site in sites]
     expected = []
     for own, distances in zip(ids, all_distances(sites).tolist()):
@@ -56,6 +65,12 @@ def test_nearest_neighbors(seed, count, within_km):
     assert_same_rows(nearest_neighbors(locations(*sites), count, within_km), expected)
 
 
+def test_a_crowd_within_a_meter_is_not_compared_in_all_pairs():
+    point = point_in_space(F.col("latitude"), F.col("longitude"))
+    sites = locations(*crowd(4000, 1)).withColumns({"point": point, "spot_rank": F.lit(1)})
+    assert _candidates(sites, 6, 100.0).count() < 4000**2 / 12
+
+
 @pytest.mark.parametrize("seed, link_km", [(1, 5.0), (2, 0.01)])
 def test_colocated_groups(seed, link_km):
     sites = scattered_sites(seed)
