@@ -47,7 +47,8 @@ def test_the_automaton_finds_what_plain_search_finds(texts, searched, width):
 def test_odd_rows_and_odd_items(spark, tmp_path):
     twelve = "a b c d e f g h i j k l"
     benchmark = [(10, twelve), (9, twelve), (9, "Short text"), (None, "without"), (3, None), (4, "?!"), (5, "É")]
-    texts = ["x A,b c-d e_f g h\ni J!", "a b c d e f g h i", "j k l", "short texts", "é", f"{twelve} {twelve} short text"]
+    texts = ["x A,b c-d e_f g h\ni J!", "a b c d e f g h i", "j k l", "short texts", "é"]
+    texts += [f"{twelve} {twelve} short text"]
     rows = with_clashing_columns(documents([*ODD_ROWS, *enumerate(texts, 10)]))
     folder = write_folder(tmp_path, documents=rows, benchmark=items([*benchmark, (6, LONG_TEXT[-150:])]))
     result = queries.benchmark_leaks(spark, folder)

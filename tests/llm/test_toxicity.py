@@ -76,7 +76,7 @@ def test_unknown_insults_and_their_stems_are_learned(spark):
     for words in texts[::6]:
         words[7], words[30] = f"blorg{chance.randrange(1000)}", "zqx"
     rows = with_clashing_columns(numbered([*map(" ".join, texts), None, ""]))
-    model = fit_toxicity(rows, table(((number, int(number % 6 == 0)) for number in range(302)), "doc_id long, toxic int"))
+    model = fit_toxicity(rows, rows.withColumn("toxic", F.col("doc_id") % 6 == 0))
     scores = by_id(score_toxicity(numbered(["w1 blorgish w2 zqx", " ".join(prose(chance, 900, 300))]), model), "score")
     assert scores[0] > 0.5 > scores[1]
 
@@ -95,5 +95,6 @@ def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, sample_dir,
 
     texts, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
     flipped = F.when(in_fold(*queries.TOXICITY_FOLD), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    folder = write_folder(tmp_path, documents=texts.select("doc_id", "text"), labels=labels.withColumn("toxic", flipped))
+    labels = labels.withColumn("toxic", flipped)
+    folder = write_folder(tmp_path, documents=texts.select("doc_id", "text"), labels=labels)
     assert_same_rows(queries.toxicity_scores(spark, folder), scored)
