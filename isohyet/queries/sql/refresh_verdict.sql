@@ -7,14 +7,15 @@ runs as (
     from (select *, status not in ('ok', 'empty') as bad from ({{judged}}))
         join ingest_runs using (run_id) join weather_locations using (location_id)
     group by run_id
-)
+),
+checked as (select bool_and(passed) as all_passed from ({{checks}}))
 select
     run_id, bad_responses, stop.id as stop_response_id, stop.location_id as stop_location_id,
     stop.status as stop_reason, if(bad_responses = 0, days, 0) as record_count,
     case
         when sum(bad_responses) over () > 0 then 'fetch_failed'
-        when exists (from ({{checks}}) where not passed) then 'checks_failed'
+        when not all_passed then 'checks_failed'
         else 'succeeded'
     end as verdict,
     case verdict when 'fetch_failed' then 3 when 'checks_failed' then 1 else 0 end as exit_status
-from runs
+from runs, checked
