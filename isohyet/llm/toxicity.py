@@ -106,7 +106,8 @@ def _learn_insults(sample: DataFrame, toxic_share: float) -> list[str]:
     """The words and stems that best explain why texts are toxic, chosen greedily.
 
     Each choice halves what its texts count for the next. That leaves out the rare words that merely stand beside
-    an insult, such as those of a toxic text with many near copies.
+    an insult, such as those of a toxic text with many near copies. For a shorter or longer form of the same word
+    they count no more at all, so no stem is made more general than the texts call for.
     """
     precision = toxic_share + _TERM_PRECISION * (1 - toxic_share)
     reward, penalty = math.log(precision / toxic_share), math.log((1 - toxic_share) / (1 - precision))
@@ -123,17 +124,21 @@ def _learn_insults(sample: DataFrame, toxic_share: float) -> list[str]:
     # Among equals, a whole word goes before a stem and a longer stem before a shorter.
     queue = [(-row.evidence, row.entry.endswith("*"), -len(row.entry), row) for row in candidates.collect()]
     heapq.heapify(queue)
-    explained, chosen = Counter(), []
+    explained, chosen = defaultdict(list), []
     while queue:
         _, *rank, row = heapq.heappop(queue)
-        evidence = reward * math.fsum(0.5 ** explained[text] for text in row.toxic) - penalty * row.clean
+        stem = row.entry.removesuffix("*")
+        kin = {entry for entry in chosen if entry.startswith(stem) or stem.startswith(entry.removesuffix("*"))}
+        support = math.fsum(0.5 ** len(explained[text]) for text in row.toxic if kin.isdisjoint(explained[text]))
+        evidence = reward * support - penalty * row.clean
         if evidence < _MIN_EVIDENCE:
             continue
         if queue and (-evidence, *rank, row) > queue[0]:
             heapq.heappush(queue, (-evidence, *rank, row))
         else:
             chosen.append(row.entry)
-            explained.update(row.toxic)
+            for text in row.toxic:
+                explained[text].append(row.entry)
     return chosen
 
 

@@ -79,6 +79,7 @@ def test_unknown_insults_and_their_stems_are_learned(spark):
     model = fit_toxicity(rows, rows.withColumn("toxic", F.col("doc_id") % 6 == 0))
     scores = by_id(score_toxicity(numbered(["w1 blorgish w2 zqx", " ".join(prose(chance, 900, 300))]), model), "score")
     assert scores[0] > 0.5 > scores[1]
+    assert model.lexicon.keys() - LEXICON.keys() == {"blorg*", "zqx"}
 
 
 def test_without_both_labels_the_model_is_the_default(spark):
