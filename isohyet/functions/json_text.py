@@ -57,8 +57,9 @@ def with_exact_numbers(text: Column, text_fields: Iterable[str] = ()) -> Column:
     """
     is_rare = text.contains("NaN")
     if names := "|".join(text_fields):
+        is_rare |= text.rlike(rf'"(?:{names})"\s*+:\s*+(?:[-\[{{]|\d++[.eE])')
         # A name may also be written with escapes.
-        is_rare |= text.rlike(rf'"(?:{names})"\s*+:\s*+(?:[-\[{{]|\d++[.eE])') | text.rlike(r"\\u00[5-7]")
+        is_rare |= text.contains(r"\u00") & text.rlike(r"\\u00[5-7]")
     return F.when(is_rare, F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_SEAL}<$2>{_SEAL}"')).otherwise(text)
 
 
