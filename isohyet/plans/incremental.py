@@ -188,11 +188,14 @@ def upsert_silver(
 def merge_into_silver(lakehouse: Lakehouse, readings: DataFrame) -> DataFrame:
     """Upsert the readings and return all of silver with the ``merge_action`` that each row underwent.
 
-    Only partitions in which a row is inserted or updated are rewritten, so a repeated merge writes nothing.
+    Only partitions in which a row is inserted or updated are rewritten, so a repeated merge writes nothing. Gold
+    catches up with the next ``apply_readings``.
     """
     actions = _actions(lakehouse, readings, SILVER, VERSION)
     actions = materialize(actions.where(F.col("merge_action") != KEPT), "merge-actions")
     changes = SilverChanges.from_actions(lakehouse, actions)
+    if any(map(lakehouse.exists, GOLD_TABLES)):
+        note_stale_days(lakehouse, changes.touched)
     upsert_silver(lakehouse, readings, changes)
     is_rewritten = changes.partitions.holds
     rewritten = lakehouse.read(SILVER, is_rewritten).join(actions.hint("merge"), list(DAY_KEY), "left")

@@ -175,6 +175,25 @@ def test_a_merge_rewrites_only_the_months_that_it_changes(lakehouse):
     assert merge() == (["kept"] * 4, set())
 
 
+def test_gold_catches_up_with_a_merge_even_on_a_stale_delivery(lakehouse):
+    incremental.start_from(lakehouse, readings(reading()))
+    incremental.merge_into_silver(lakehouse, readings(reading(on=40)))
+    incremental.apply_readings(lakehouse, readings(reading()))
+    assert_equals_rebuild(lakehouse, [reading(), reading(on=40)])
+
+
+def test_retention_scans_bronze_twice(spark, lakehouse):
+    bronze, rows_read = readings(reading(), reading(fetched=1)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    maintenance.retain(lakehouse, bronze.mapInArrow(counted, bronze.schema))
+    assert rows_read.value == 2 * bronze.count()
+
+
 def test_retention_keeps_winners_keyless_and_recent_rows_once(lakehouse):
     kept = [reading(fetched=100), reading(fetched=68), reading(on=2, ingested_at=None), reading(None, fetched=1)]
     expired = [reading(fetched=67), reading(ingested_at=None)]

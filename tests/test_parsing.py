@@ -115,3 +115,10 @@ def test_a_key_that_repeats_in_a_nested_object_does_not_erase_the_line():
         raw_lines.field_census(landed).select("field_name", "json_type"),
         [("x", "object"), ("rain_sum", "string"), ("", "string"), ("y", "boolean"), ("z", "array"), ("n", "null")],
     )
+
+
+def test_a_very_long_line_of_escapes_and_numbers_is_read_exactly():
+    city = '"\\' * 100_000
+    landed = lines({"a.jsonl": [raw_line(city=city, rain_sum=NAN, words=["a"] * 50_000, numbers=[1.5] * 50_000)]})
+    assert tuples(bronze.to_bronze(landed).select("city")) == [(city,)]
+    assert raw_lines.field_census(landed).count() == 19
