@@ -128,5 +128,8 @@ def _sides_differ() -> Column:
 def _end_prompts_at_first_difference(parts: DataFrame) -> DataFrame:
     """Turns that agree again after an earlier part has differed belong to the completions."""
     forks = parts.where(_sides_differ()).groupBy(F.col("pair").alias("forked")).agg(F.min("part").alias("fork"))
-    joined = parts.join(forks, F.col("pair").eqNullSafe(F.col("forked")), "left")
-    return joined.withColumn("prompt_turns", F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("prompt_turns")))
+    # Only later parts take the join. The flag is generated so that all three uses share the shuffle of the turns.
+    parts = computed_once(parts, "is_later", F.col("part") > 0)
+    later = parts.where("is_later").join(forks, F.col("pair").eqNullSafe(F.col("forked")), "left")
+    prompt_turns = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("prompt_turns"))
+    return parts.where("NOT is_later").union(later.withColumn("prompt_turns", prompt_turns).select(*parts.columns))
