@@ -19,8 +19,8 @@ from isohyet.sources.scratch import materialize
 
 TRIE_BYTES = 32 * 2**20
 _OWNED = "string binary, owner long, copies long"
-# Every run of white space but a lone space, which needs no replacing.
-_UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Every run of ASCII white space but a lone space, which needs no replacing.
+_UNEVEN_SPACE = r"\s(?:\s++|(?<! ))"
 
 
 def find_copies(
