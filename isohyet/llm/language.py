@@ -50,7 +50,8 @@ def fit_languages(documents: DataFrame, language: str = "lang", text: str = "tex
     Each task sends one sum for each language and bucket, so a dominant language makes no task larger.
     More than ``MAX_LANGUAGES`` languages are an error.
     """
-    rows = documents.select(text_or_empty(text).alias("text"), F.col(language).cast("string").alias("lang")).dropna()
+    rows = documents.select(text_or_empty(text).alias("text"), F.col(language).cast("string").alias("lang"))
+    rows = rows.where(F.isnotnull("lang"))
     languages = sorted(row.lang for row in rows.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"Column {language} holds more than {MAX_LANGUAGES} languages.")
