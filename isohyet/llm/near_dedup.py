@@ -6,7 +6,8 @@
 3. Neighborhoods are cut into blocks that fit a task, each with a copy of the hub. A task estimates the similarity
    of documents that it has not yet connected, confirms the promising ones exactly, and emits a spanning forest.
 4. Where a neighborhood of several blocks still holds several components, the documents outside its largest one
-   are compared with all its blocks. A flood of near copies thus costs linear work, and no candidate is skipped.
+   are compared with all its blocks. A flood of near copies thus costs linear work, and no link is lost. Texts that
+   merely share a passage with a large crowd are first ruled out exactly, by counting the shingles that only they have.
 """
 
 from collections.abc import Callable, Iterator
@@ -37,6 +38,9 @@ from isohyet.sources.scratch import materialize, staged
 
 Stage = Callable[[DataFrame, str], DataFrame]
 
+# Counting a crowd's shingles moves about as much data as sending each of its texts to this many blocks.
+_FEW_BLOCKS = 4
+
 
 class _Seat(NamedTuple):
     """A document in a tile. Those of the ``far`` block, if the tile has two, are not compared with each other."""
@@ -69,6 +73,15 @@ class Similarity:
         sets = hashed_shingles(words_of(texts), self.shingle_words)
         return sets.sizes, list(self._banding.keys(sketch(sets.values, sets.bounds)))
 
+    def shingles(self, texts: pa.Array) -> tuple[pa.Array]:
+        """The hashes of each text's distinct shingles."""
+        sets = hashed_shingles(words_of(texts), self.shingle_words)
+        return (pa.ListArray.from_arrays(sets.bounds, sets.values.view(np.int64)),)
+
+    def suffices[Counts: (np.ndarray, Column)](self, shared: Counts, both_sizes: Counts) -> Counts:
+        """Whether two sets whose sizes add up as given reach the threshold, in exact arithmetic."""
+        return shared * self._threshold.denominator >= (both_sizes - shared) * self._threshold.numerator
+
     def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For seats sorted by tile and side, just enough links between components to join all near copies."""
         schema = pa.schema({"node": pa.int64(), "root": pa.int64()})
@@ -89,19 +102,16 @@ class Similarity:
         for index, one in enumerate(places[:near_count]):
             first = near_count if has_two_blocks else index + 1
             others = places[first:][components[first:] != components[index]]
-            others = others[self._suffices(np.minimum(sizes[one], sizes[others]), sizes[one] + sizes[others])]
+            others = others[self.suffices(np.minimum(sizes[one], sizes[others]), sizes[one] + sizes[others])]
             if not len(others):
                 continue
             others = others[self._estimator.may_reach(registers[one], sizes[one], registers[others], sizes[others])]
-            others = others[self._suffices(sets.overlaps(one, others), sizes[one] + sizes[others])]
+            others = others[self.suffices(sets.overlaps(one, others), sizes[one] + sizes[others])]
             if len(others):
                 root, *joined = sorted({components[index].item(), *components[others - places[0]].tolist()})
                 components[np.isin(components, joined)] = root
                 yield from ((component, root) for component in joined)
 
-    def _suffices(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-        return shared * self._threshold.denominator >= (both_sizes - shared) * self._threshold.numerator
-
 
 def find_near_copies(
     documents: DataFrame, similarity: Similarity | None = None, key: str = "doc_id", text: str = "text"
@@ -156,10 +166,13 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity, s
     crowded = stage(crowded, "crowded-neighborhoods")
     members = attach_groups(members, crowded, "hub", "size")
     roots = connected_components(stage(links(_seats_in_blocks(members)), "links").union(copies.select("node", "root")))
-    if crowded.isEmpty():
+    (most_blocks,) = crowded.agg(F.max("blocks")).first()
+    if most_blocks is None:
         return roots
 
-    crowds = stage(_with_component(members.where(F.isnotnull("blocks")).drop("blocks", "size"), roots), "crowds")
+    crowds = stage(_with_component(members.where(F.isnotnull("blocks")).drop("size"), roots), "crowds")
+    if most_blocks > _FEW_BLOCKS:
+        crowds = stage(_without_loners(crowds, wanted, similarity), "crowds")
     late_links = stage(links(_seats_across_blocks(crowds, similarity)), "links")
     return roots if late_links.isEmpty() else connected_components(roots.unionByName(late_links))
 
@@ -186,6 +199,25 @@ def _seats_in_blocks(members: DataFrame) -> DataFrame:
     return _seats(seated, "block", "block")
 
 
+def _without_loners(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out of the crowds each text that would miss the threshold even if one other had all that it shares."""
+    owner = ["node", "content", "size"]
+    texts = texts.join(crowds, "node", "left_semi").withColumn("content", F.xxhash64("text"))
+    shared = F.col("size") - F.col("count")
+    loners = (
+        annotate(texts, similarity.shingles, "shingles array<long>", F.col("text"))
+        .withColumn("size", F.size("shingles"))
+        .select(*owner, F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.max(column).alias(column) for column in owner))
+        .where(F.col("holders") == 1)
+        .groupBy(*owner)
+        .count()
+        .where(~similarity.suffices(shared, F.col("size") + shared))
+    )
+    return crowds.join(texts.join(loners, ["node", "content"], "left_anti"), "node", "left_semi")
+
+
 def _seats_across_blocks(crowds: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair the blocks of *loose* documents, those outside the neighborhood's main component, with all blocks."""
     parts = crowds.groupBy("hub", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from isohyet.llm import queries, sql
+from isohyet.llm import near_dedup, queries, sql
 from isohyet.llm.arrays import bounds_of
 from isohyet.llm.hyperminhash import Banding, Estimator, sketch
 from isohyet.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
@@ -96,6 +96,21 @@ def test_crowds_that_span_many_blocks_lose_no_link(spark):
     assert by_id(find_near_copies(numbered(texts), Similarity(block_shingles=2500)), "component_id") == expected
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, monkeypatch):
+    def noting_the_crowds(crowds, similarity, seats_across_blocks=near_dedup._seats_across_blocks):
+        compared.update(row.node for row in crowds.collect())
+        return seats_across_blocks(crowds, similarity)
+
+    monkeypatch.setattr(near_dedup, "_seats_across_blocks", noting_the_crowds)
+    chance, compared = random.Random(5), set()
+    passage = prose(chance, 84)
+    # The passage has 80 shingles, so a text with 20 words more is just near enough to it, and one with 21 is not.
+    extras = [21] * 150 + [20] * 6 + [0]
+    texts = [" ".join(passage + [f"{row}-{word}" for word in range(extra)]) for row, extra in enumerate(extras)]
+    found = by_id(find_near_copies(numbered(texts), Similarity(block_shingles=1500)), "component_id")
+    assert found == [*range(150), *[150] * 7] and compared == set(range(150, 157))
+
+
 def test_odd_rows_and_pairs_at_the_very_threshold(spark, tmp_path):
     def first(count, letter):
         return " ".join(f"{letter}{number}" for number in range(count + 2))
