@@ -33,6 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 _BYTES = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 
+_ENCODED, _DECODED = "token_ids array<int>, n_tokens long", "decoded binary"
 # A task remembers the ids of pre-tokens until they take this much memory, and then starts afresh.
 _MEMO_BYTES, _ENTRY_BYTES = 96 * 2**20, 140
 
@@ -67,7 +68,7 @@ def encode(documents: DataFrame, model: bytes, pattern: str = SPLIT_PATTERN, tex
     Null and empty texts have no tokens. Texts of any length are encoded whole, and each row alone, so repeated rows
     get the same answer and an empty table gives no rows.
     """
-    return annotate(documents, _Encoder(model, pattern), "token_ids array<int>, n_tokens long", text_or_empty(text))
+    return annotate(documents, _Encoder(model, pattern), _ENCODED, text_or_empty(text))
 
 
 def decode(rows: DataFrame, model: bytes, token_ids: str = "token_ids") -> DataFrame:
@@ -75,7 +76,18 @@ def decode(rows: DataFrame, model: bytes, token_ids: str = "token_ids") -> DataF
 
     They need not be valid UTF-8. No ids give no bytes. A null list, or one with a null or unknown id, gives null.
     """
-    return annotate(rows, _Decoder(model), "decoded binary", F.col(token_ids))
+    return annotate(rows, _Decoder(model), _DECODED, F.col(token_ids))
+
+
+def round_trip(documents: DataFrame, model: bytes, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker for each task instead of two."""
+    encoder, decoder = _Encoder(model, pattern), _Decoder(model)
+
+    def both_ways(texts: pa.Array) -> tuple:
+        token_ids, counts = encoder(texts)
+        return token_ids, counts, *decoder(token_ids)
+
+    return annotate(documents, both_ways, f"{_ENCODED}, {_DECODED}", text_or_empty(text))
 
 
 def _piece(token: bytes) -> str:

@@ -73,9 +73,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
-    model = bpe.load_model()
-    decoded = bpe.decode(bpe.encode(Dataset(spark, data_dir).table("documents"), model), model)
-    return decoded.select(
+    return bpe.round_trip(Dataset(spark, data_dir).table("documents"), bpe.load_model()).select(
         "doc_id",
         "n_tokens",
         F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
