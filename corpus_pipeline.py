@@ -5,7 +5,7 @@ tables. All stages but the last return the columns that they were given, whateve
 passes through all of them. Texts of any length are read whole.
 """
 
-from contextlib import ExitStack
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ from isohyet.llm.frames import text_or_empty, unused_name
 from isohyet.llm.near_dedup import Similarity, drop_near_copies
 from isohyet.llm.queries import toxicity_model
 from isohyet.llm.toxicity import drop_toxic
+from isohyet.session import build_session
 from isohyet.sources.datasets import Dataset
-from isohyet.sources.scratch import materialize, staged
+from isohyet.sources.scratch import ScratchCopy
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +58,7 @@ def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays, and a null or empty text has no tokens. Columns of these names, or named ``decoded``, give way.
     """
-    model = bpe.load_model()
-    decoded = bpe.decode(bpe.encode(docs, model), model)
+    decoded = bpe.round_trip(docs, bpe.load_model())
     return decoded.withColumn("round_trip", F.col("decoded") == text_or_empty("text").cast("binary")).drop("decoded")
 
 
@@ -74,11 +74,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents.
 
-    Each result is written as Parquet to the shared folder and read again. Only the last is left there at the end.
+    Each result is written as Parquet to the shared folder and read again, and removed once the next is complete.
     """
-    docs = Dataset(spark, sf_dir).table("documents")
-    *filters, (last_name, last_stage) = STAGES
-    with ExitStack() as scratch:
-        for name, stage in filters:
-            docs = scratch.enter_context(staged(stage(spark, docs, sf_dir), name))
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+    docs, previous = Dataset(spark, sf_dir).table("documents"), None
+    for name, stage in STAGES:
+        current = ScratchCopy(spark, name)
+        docs = current.store(stage(spark, docs, sf_dir))
+        if previous:
+            previous.remove()
+        previous = current
+    return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean and tokenize a corpus.")
+    parser.add_argument("data", help="folder that holds the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder to write the result to, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
