@@ -77,7 +77,8 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
     The ``HOT_GROUPS`` largest groups by their ``size`` are broadcast, and their rows pass the shuffle salted.
     No other group can hold more than one in ``HOT_GROUPS`` of the rows.
     """
-    cold = groups.select(key, F.struct(*groups.drop(key).columns).alias("_cold"))
+    # Spark would add this filter to one use of the groups only, and then compute them twice.
+    cold = groups.where(F.isnotnull(key)).select(key, F.struct(*groups.drop(key).columns).alias("_cold"))
     hot = cold.withColumnRenamed("_cold", "_hot").where(F.col("_hot")[size] >= HOT_GROUP_ROWS)
     hottest = hot.orderBy(F.col("_hot")[size].desc(), key).limit(HOT_GROUPS)
     # A null leaves a hash as it is, so the rows of other groups keep the route of their key.
