@@ -20,10 +20,10 @@ from isohyet.plans.layers import CITY_MONTHS, publish_daily_state, publish_silve
 from isohyet.schemas import DAY_KEY, VERSION, ddl
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.scratch import materialize
-from isohyet.sources.tables import BY_CITY, BY_LOCATION, BY_MONTH, DAILY_STATE, SILVER, Table
+from isohyet.sources.tables import BY_CITY, BY_LOAD, BY_LOCATION, BY_MONTH, DAILY_STATE, SILVER, Table
 
 GOLD_TABLES = (DAILY_STATE, BY_CITY)
-STALE_DAYS = Table("gold", "stale_days", {"weather_date": "string"})
+STALE_DAYS = Table("gold", "stale_days", {"weather_date": "string"}, (BY_LOAD,))
 
 
 @dataclass(frozen=True)
@@ -157,7 +157,7 @@ def note_stale_days(lakehouse: Lakehouse, days: TouchedDays) -> TouchedDays:
     noted = {day for (day,) in lakehouse.read(STALE_DAYS).collect()} if lakehouse.has_rows(STALE_DAYS) else set()
     if unnoted := set(days.dates) - noted:
         rows = local_rows(lakehouse.spark, ((day,) for day in unnoted), ddl(STALE_DAYS.columns))
-        lakehouse.append(STALE_DAYS, rows.coalesce(1))
+        lakehouse.write_load(STALE_DAYS, rows.coalesce(1), f"after-{len(noted)}-days")
     return TouchedDays(sorted(noted | unnoted))
 
 

@@ -55,6 +55,9 @@ class Lakehouse:
 
     def has_rows(self, table: Table) -> bool:
         """Whether the table exists and is not empty."""
+        if self._is_plain and table.partitioning:
+            # No file is written to a partition without a row, so the listing tells.
+            return filesystem.first_file(self.spark, self.folder(table)) is not None
         return self.exists(table) and not self.read(table).isEmpty()
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
