@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from isohyet.llm import near_dedup, queries, sql
+from isohyet.llm import frames, near_dedup, queries, sql
 from isohyet.llm.arrays import bounds_of
 from isohyet.llm.hyperminhash import Banding, Estimator, sketch
 from isohyet.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
@@ -124,7 +124,10 @@ def test_odd_rows_and_pairs_at_the_very_threshold(spark, tmp_path):
     assert by_id(result.where("NOT kept"), "doc_id") == [4, 4, 11, 17, 2**62]
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_one_whole_row_of_each_group_stays(spark, spark_setting, monkeypatch, broadcast_rows):
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     kept = [(1, "Same words"), (2, None), (3, ""), (None, "same words")]
     rows = with_clashing_columns(documents([*kept, (1, "Same words"), (9, "same  WORDS")]))
     assert_same_rows(drop_near_copies(rows), with_clashing_columns(documents(kept)))
