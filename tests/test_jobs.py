@@ -1,5 +1,8 @@
 """Incremental updates, the schedule, maintenance and releases, each held to a full rebuild."""
 
+import re
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,8 @@ from isohyet.operators.quality import NotNull
 from isohyet.plans import compaction, incremental, layers, maintenance, quarantine, releases, schedule
 from isohyet.plans.ingest import Ingest
 from isohyet.plans.refresh import Refresh
-from isohyet.queries import ingestion
+from isohyet.queries import ingestion, sql
+from isohyet.schemas import MEASURES
 from isohyet.sources import landing
 from isohyet.sources.service import RecordedResponses
 from isohyet.sources.tables import BRONZE, LAYER_TABLES, QUARANTINE, SILVER, WITHDRAWN
@@ -31,7 +35,7 @@ from tests.builders import (
     runs,
     silver,
 )
-from tests.comparison import assert_equals_rebuild, assert_same_rows, stored_files, tuples
+from tests.comparison import assert_equals_rebuild, assert_same_rows, run_sql, stored_files, tuples
 
 
 def publish(lakehouse, rows):
@@ -262,3 +266,16 @@ def test_repairs_apply_to_whole_values_of_their_fields_only(spark, tmp_path):
     replayed = ingestion.replay_quarantine(spark, folder).orderBy("line_id")
     expected = [(True, day(31), 0.0), (True, day(1), 0.5), *[(False, None, None)] * 6]
     assert tuples(replayed.select("recovered", "weather_date", "rain_sum")) == expected
+
+
+def test_a_replay_of_the_sample_recovers_the_lines_whose_every_fault_has_a_repair(spark, sample_dir):
+    def is_repairable(field, text):
+        if field == "time" and re.fullmatch(r"\d\d/\d\d/\d{4}", text or ""):
+            return pd.notna(pd.to_datetime(text, format="%d/%m/%Y", errors="coerce"))
+        return field in MEASURES and bool(re.fullmatch(r"-?\d+,\d+", text or ""))
+
+    expected = {}
+    for line_id, field, _, _, text in tuples(run_sql(sql.statement("strict_cast_failures"), sample_dir)):
+        expected[line_id] = expected.get(line_id, True) and is_repairable(field, text)
+    assert any(expected.values())
+    assert_same_rows(ingestion.replay_quarantine(spark, sample_dir).select("line_id", "recovered"), expected.items())
