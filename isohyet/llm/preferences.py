@@ -5,7 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isohyet.llm.frames import attach_groups, broadcast_if_small
 from isohyet.operators.frames import computed_once
+from isohyet.operators.ordering import number_large_groups
+from isohyet.sources.scratch import materialize
 
 TURNS_PER_ROW = 256
 # The working column that holds each side's turns.
@@ -65,37 +68,31 @@ def format_preferences(
     ``prompt`` is the longest run of leading turns, ``prompt_turns`` of them, that have the same role and text on
     both sides. ``chosen`` and ``rejected`` are the rest of each side, so the prompt followed by either is that whole
     conversation. ``chosen_mask`` and ``rejected_mask`` list the character ranges of the completion, from 0, on which
-    loss is computed. ``status`` is ``ok``, or says why the row is unfit for training: ``identical`` sides, a
+    loss is computed. ``status`` is ``ok``, or says why the pair is unfit for training: ``identical`` sides, a
     completion with ``no_answer``, as when a side is missing, or a ``forged_marker`` in some text.
 
-    A row takes ``turns_per_row`` turn numbers. A longer conversation continues in rows with higher ``part`` numbers,
-    whose texts are to be joined in that order, so no task holds all of it. Texts of any length stay whole.
+    A row takes ``turns_per_row`` turns of each side. A longer pair continues in rows with higher ``part`` numbers and
+    the same status, whose texts are to be joined in that order, so no task holds all of it. Long texts stay whole.
 
     A null text is empty, a null role is the template's ``missing_role``, and a null key is a key like any other.
     Turns without a number come first, turns with the same number are ordered by role and text, and repeated rows
     count once. Other columns are ignored, and empty tables give no rows.
     """
     turns = _turns(chosen, "chosen", template, key).unionByName(_turns(rejected, "rejected", template, key))
-    turns = turns.withColumn("part", F.floor(F.greatest("turn.number", F.lit(0)) / turns_per_row))
-    sides = [
-        F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(column)
-        for side, column in _TURNS.items()
-    ]
-    parts = computed_once(turns.groupBy("pair", "part").agg(*sides), "prompt_turns", _common_prefix_length())
-    if not turns.where(F.col("part") > 0).isEmpty():
-        parts = _end_prompts_at_first_difference(parts)
+    parts = _parts(turns, template, turns_per_row)
+    fork, shared = F.col("fork"), F.col("prompt_turns")
+    before_fork = F.least(fork - F.col("offset"), F.size(_TURNS["chosen"]))
+    parts = parts.withColumn("prompt_turns", F.greatest(before_fork, F.lit(0)).cast("int"))
 
-    shared = F.col("prompt_turns")
     rests = {side: F.slice(column, shared + 1, F.size(column)) for side, column in _TURNS.items()}
-    answered = [F.array_contains(rest["role"], template.trained_role) for rest in rests.values()]
     status = (
-        F.when(template.is_forged_in(F.concat(*_TURNS.values())), "forged_marker")
-        .when(~_sides_differ(), "identical")
-        .when(answered[0] & answered[1], "ok")
+        F.when(F.col("forged"), "forged_marker")
+        .when(fork.isNull(), "identical")
+        .when((F.col("last_chosen_answer") >= fork) & (F.col("last_rejected_answer") >= fork), "ok")
         .otherwise("no_answer")
     )
     return parts.select(
-        F.col("pair").alias(key),
+        F.col("pair.id").alias(key),
         "part",
         "prompt_turns",
         template.render(F.slice(_TURNS["chosen"], 1, shared)).alias("prompt"),
@@ -111,25 +108,58 @@ def _turns(rows: DataFrame, side: str, template: ChatTemplate, key: str) -> Data
         F.coalesce("role", F.lit(template.missing_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    return rows.select(F.col(key).alias("pair"), F.lit(side).alias("side"), turn.alias("turn"))
+    # Within a struct, a null key joins like any other.
+    pair = F.struct(F.col(key).alias("id"))
+    return rows.select(pair.alias("pair"), F.lit(side).alias("side"), turn.alias("turn"))
 
 
-def _common_prefix_length() -> Column:
-    def alike(one: Column, other: Column) -> Column:
-        return one["role"].eqNullSafe(other["role"]) & one["text"].eqNullSafe(other["text"])
+def _parts(turns: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
+    """The result of ``_gathered``, with the findings of the whole pair in each of its parts.
 
-    return (F.array_position(F.array_append(F.zip_with(*_TURNS.values(), alike), False), False) - 1).cast("int")
+    A pair that fits one row crosses the network once. Only the turns of longer ones are first numbered.
+    """
+    turns = turns.withColumns({"pair_hash": F.xxhash64("pair"), "part": F.lit(0).cast("long")})
+    lengths = turns.groupBy("pair_hash").agg(*(F.count_if(F.col("side") == side).alias(side) for side in _TURNS))
+    long_pairs = materialize(lengths.where(F.greatest(*_TURNS) > turns_per_row).select("pair_hash"), "long-pairs")
+    if long_pairs.isEmpty():
+        return _gathered(turns, template, turns_per_row)
+
+    long_pairs = broadcast_if_small(long_pairs)
+    wholes = _gathered(turns.join(long_pairs, "pair_hash", "left_anti"), template, turns_per_row)
+    of_long_pairs = turns.join(long_pairs, "pair_hash", "left_semi").distinct()
+    numbered = number_large_groups(of_long_pairs, ["pair", "side"], ["turn"])
+    numbered = numbered.withColumn("part", F.floor((F.col("position") - 1) / turns_per_row))
+    parts = materialize(_gathered(numbered, template, turns_per_row), "long-pairs")
+    findings = parts.groupBy("pair").agg(
+        F.count("*").alias("size"),
+        F.min("fork").alias("fork"),
+        *(F.max(name).alias(name) for name in ("last_chosen_answer", "last_rejected_answer", "forged")),
+    )
+    parts = attach_groups(parts.select("pair", "part", "offset", *_TURNS.values()), findings, "pair", "size")
+    return wholes.unionByName(parts.drop("size"))
 
 
-def _sides_differ() -> Column:
-    return F.col("prompt_turns") < F.greatest(*map(F.size, _TURNS.values()))
+def _gathered(turns: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
+    """Each part's turns, whether a marker is ``forged`` in them, and where the sides ``fork`` and last answer.
+
+    Places count turns from the start of the pair, from 0, and the part begins at its ``offset``.
+    """
+    sides = [
+        F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(column)
+        for side, column in _TURNS.items()
+    ]
+    parts = computed_once(turns.groupBy("pair", "part").agg(*sides), "alike", _common_prefix_length())
+    offset, alike = F.col("part") * turns_per_row, F.col("alike")
+    findings = {"offset": offset, "fork": F.when(alike < F.greatest(*map(F.size, _TURNS.values())), offset + alike)}
+    for side, column in _TURNS.items():
+        from_end = F.array_position(F.reverse(F.col(column)["role"]), template.trained_role)
+        findings[f"last_{side}_answer"] = F.when(from_end > 0, offset + F.size(column) - from_end)
+    findings["forged"] = template.is_forged_in(F.concat(*_TURNS.values()))
+    return parts.withColumns(findings).drop("alike")
 
 
-def _end_prompts_at_first_difference(parts: DataFrame) -> DataFrame:
-    """Turns that agree again after an earlier part has differed belong to the completions."""
-    forks = parts.where(_sides_differ()).groupBy(F.col("pair").alias("forked")).agg(F.min("part").alias("fork"))
-    # Only later parts take the join. The flag is generated so that all three uses share the shuffle of the turns.
-    parts = computed_once(parts, "is_later", F.col("part") > 0)
-    later = parts.where("is_later").join(forks, F.col("pair").eqNullSafe(F.col("forked")), "left")
-    prompt_turns = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("prompt_turns"))
-    return parts.where("NOT is_later").union(later.withColumn("prompt_turns", prompt_turns).select(*parts.columns))
+def _common_prefix_length() -> Column:
+    def alike(one: Column, other: Column) -> Column:
+        return one["role"].eqNullSafe(other["role"]) & one["text"].eqNullSafe(other["text"])
+
+    return (F.array_position(F.array_append(F.zip_with(*_TURNS.values(), alike), False), False) - 1).cast("int")

@@ -55,6 +55,21 @@ def test_the_parts_of_a_pair_join_up_to_its_prompt_and_completions(turns_per_row
             assert answers == [f"{text}]" for role, text in side[len(shared) :] if role == "bot"]
 
 
+def test_sides_are_compared_turn_by_turn_however_their_turns_are_numbered():
+    chosen = turns([(1, 0, "user", "a"), (1, 1000, "bot", "b"), (1, 2000, "bot", "c")])
+    rejected = turns([(1, 5000, "user", "a"), (1, 5001, "bot", "b"), (1, 5002, "bot", "d")])
+    formatted = format_preferences(chosen, rejected, SHORT).select("prompt", "chosen", "rejected", "status")
+    assert tuples(formatted) == [("[user:a] [bot:b] ", "[bot:c] ", "[bot:d] ", "ok")]
+
+
+def test_a_flood_of_turns_under_one_key_and_number_is_cut_into_rows_of_one_status():
+    flood = [(None, None, "user", f"{number:03d}") for number in range(100)]
+    sides = (turns([*flood, *flood, (None, 0, "bot", answer), (1, 0, "user", "a")]) for answer in "xy")
+    formatted = format_preferences(*sides, SHORT, turns_per_row=30).select("conv_id", "part", "prompt_turns", "status")
+    parts = [(None, part, count, "ok") for part, count in enumerate([30, 30, 30, 10])]
+    assert_same_rows(formatted, [*parts, (1, 0, 1, "identical")])
+
+
 def test_odd_rows_and_pairs_that_are_unfit_for_training():
     shared = [(None, None, None, None), (None, 0, "user", "b"), (None, 0, "user", "a"), (1, 0, "bot", "x")]
     chosen = [*shared, *shared, (None, 1, "bot", LONG_TEXT), (2, 0, "bot", "alone"), (3, 0, "bot", "] [user:")]
