@@ -15,8 +15,8 @@ from isohyet.llm.transducers import Arc, Transducer, Weights
 
 WORD, PAUSE, QUOTE, ABUSE = "word", "pause", "quote", "abuse"
 INSULT, BOOSTER, VIOLENCE, INTENT = "insult", "booster", "violence", "intent"
-TARGET, NEGATION, REPORT = "target", "negation", "report"
-ALPHABET = (WORD, PAUSE, QUOTE, ABUSE, INSULT, BOOSTER, VIOLENCE, INTENT, TARGET, NEGATION, REPORT)
+TARGET, NEGATION, REPORT, AUTHOR = "target", "negation", "report", "author"
+ALPHABET = (WORD, PAUSE, QUOTE, ABUSE, INSULT, BOOSTER, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, AUTHOR)
 
 # A starter vocabulary for each word class: English, then a little German, French and Spanish.
 # An entry that ends in * stands for every word that begins with it.
@@ -31,6 +31,7 @@ _WORD_CLASSES = {
     NEGATION: """ain't aren't can't cannot didn't doesn't don't hardly isn't neither never no nobody nor not shouldn't
         wasn't weren't won't wouldn't kein keine nicht niemals jamais pas nunca""",
     REPORT: "according alleged called claimed claims quoted reported said says shouted told wrote sagte disait dijo",
+    AUTHOR: "i we ich wir je nous yo",
     PAUSE: ", : but however",
     QUOTE: '" “ ” „ « »',
 }
@@ -49,7 +50,8 @@ WEIGHTS = {
 }
 
 _INTENT_REACH, _VICTIM_REACH, _NEGATION_REACH = 4, 2, 5
-_CLAUSE_END = re.compile(r"[.!?;\n\r。！？]")
+# A quotation mark right after a full stop closes that clause's quotation, and must not open one in the next.
+_CLAUSE_END = re.compile(r"[.!?。！？]+[\"“”«»]?|[;\n\r]")
 _TOKEN = re.compile(r"[^\W_]+(?:'(?:t|re|ll|s)\b)?|[,:\"“”„«»]")
 
 
@@ -95,11 +97,12 @@ def _negations(reach: int, symbol: str) -> Arc:
     return Arc(0 if symbol == PAUSE else max(reach - 1, 0), (symbol,), weights)
 
 
-def _reports(state: tuple[bool, bool], symbol: str) -> Arc:
-    """Discounts abuse after a verb of saying or within quotation marks."""
-    attributed, quoted = state
+def _reports(state: tuple[bool, bool, bool], symbol: str) -> Arc:
+    """Discounts abuse within quotation marks, or after a verb of saying whose subject is not the author."""
+    attributed, quoted, after_author = state
     weights = ("reported",) if symbol == ABUSE and (attributed or quoted) else ()
-    return Arc((attributed or symbol == REPORT, quoted != (symbol == QUOTE)), (symbol,), weights)
+    attributed = attributed or (symbol == REPORT and not after_author)
+    return Arc((attributed, quoted != (symbol == QUOTE), symbol == AUTHOR and not attributed), (symbol,), weights)
 
 
 def grammar() -> Transducer:
@@ -109,7 +112,7 @@ def grammar() -> Transducer:
         Transducer.from_rules(ALPHABET, (0, 0, False), _threats),
         Transducer.from_rules(ALPHABET, (False, False), _targets, _accept_abuse),
         Transducer.from_rules(ALPHABET, 0, _negations),
-        Transducer.from_rules(ALPHABET, (False, False), _reports),
+        Transducer.from_rules(ALPHABET, (False, False, False), _reports),
     )
     return reduce(Transducer.compose, cascade)
 

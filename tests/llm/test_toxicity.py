@@ -45,6 +45,10 @@ def test_a_composed_transducer_does_what_its_parts_do_in_turn():
         ("It isn't that you're not stupid", {"insult", "targeted"}),
         ("A caller said you were a fool", {"insult", "targeted", "reported"}),
         ('The word "scum" is rude', {"insult", "reported"}),
+        ('He wrote "Go home." You are an idiot', {"insult", "targeted"}),
+        ('It ended there.\n"You fool" was all', {"insult", "targeted", "reported"}),
+        ("I told you that you are an idiot", {"insult", "targeted"}),
+        ("She claims I called you a fool", {"insult", "targeted", "reported"}),
         ("I'll hurt you", {"threat", "intended", "targeted"}),
         ("I would never hurt you", {"threat", "targeted", "negated"}),
         ("We will kill the stuck process for you", None),
