@@ -28,6 +28,15 @@ from isohyet.llm.frames import annotate, text_or_empty
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # How the public 50k vocabularies cut a text into pre-tokens, across which nothing is merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that Unicode gained after version 16, by which tiktoken still reads them as unassigned.
+_NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_UNASSIGNED = 0xFFFF
 
 # Bytes stand as the letters U+0100 to U+01FF, none of which means anything to SentencePiece.
 _LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
@@ -64,7 +73,7 @@ def serialize_model(tokens: Sequence[bytes]) -> bytes:
 def encode(documents: DataFrame, model: bytes, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, in place of any columns of those names. There are no special tokens.
 
-    ``pattern`` must have no capturing group, and its classes follow the Unicode version of the ``regex`` package.
+    ``pattern`` must have no capturing group, and its letters and digits are those of Unicode 16.
     Null and empty texts have no tokens. Texts of any length are encoded whole, and each row alone, so repeated rows
     get the same answer and an empty table gives no rows.
     """
@@ -90,6 +99,23 @@ def round_trip(documents: DataFrame, model: bytes, pattern: str = SPLIT_PATTERN,
     return annotate(documents, both_ways, f"{_ENCODED}, {_DECODED}", text_or_empty(text))
 
 
+class Splitter:
+    """Cuts a text into the matches of a pattern, whose letters and digits are those of Unicode 16."""
+
+    def __init__(self, pattern: str):
+        self._pattern = regex.compile(pattern)
+
+    def __call__(self, text: str) -> list[str]:
+        if text.isascii() or (masked := text.translate(self._mask)) == text:
+            return self._pattern.findall(text, concurrent=False)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
+    @cached_property
+    def _mask(self) -> dict[int, int]:
+        spans = ([int(end, 16) for end in span.split("-")] for span in _NEWER_CHARACTERS.split())
+        return {point: _UNASSIGNED for ends in spans for point in range(ends[0], ends[-1] + 1)}
+
+
 def _piece(token: bytes) -> str:
     return codecs.charmap_decode(token, "strict", _LETTERS)[0]
 
@@ -109,7 +135,7 @@ def _varint(value: int) -> bytes:
 
 class _Encoder:
     def __init__(self, model: bytes, pattern: str):
-        self._model, self._pattern = model, regex.compile(pattern)
+        self._model, self._split = model, Splitter(pattern)
         # The ids of the pre-tokens met so far, packed as 32-bit integers.
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
@@ -117,7 +143,7 @@ class _Encoder:
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        split = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
+        split = list(map(self._split, texts.to_pylist()))
         if unmet := set(filterfalse(self._memo.__contains__, chain.from_iterable(split))):
             self._learn(list(unmet))
         packed = [b"".join(map(self._memo.__getitem__, pre_tokens)) for pre_tokens in split]

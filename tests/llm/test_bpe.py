@@ -27,6 +27,7 @@ def library_encoding(path: Path) -> tiktoken.Encoding:
 def test_odd_texts_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, name):
     path, chance = Path(os.environ["TOKENIZER_DIR"], name), random.Random(1)
     parts = [*"aeht s'01.=\n\t\r\x00\x1c\x85\u00a0\u2003\u0301é½▁Ġ日😀", "  ", "'ll", "<|endoftext|>", "<s>"]
+    parts += ["\u0558", "\U00011de0", "\u3000", "р", " "]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(500)] + ["=" * 30_001, " " * 3000 + "x"]
     rows, model, library = [*ODD_ROWS, *enumerate(texts)], bpe.load_model(str(path)), library_encoding(path)
     decoded = bpe.decode(bpe.encode(with_clashing_columns(documents(rows)), model), model)
@@ -35,6 +36,14 @@ def test_odd_texts_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, name)
     assert_same_rows(decoded.select("doc_id", "token_ids", "n_tokens", "decoded"), expected)
 
 
+@pytest.mark.parametrize("members", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_in_the_classes_that_tiktoken_puts_it_in(members):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {token: rank for rank, token in enumerate(SINGLE_BYTES)}
+    library = tiktoken.Encoding("bytes", pat_str=members, mergeable_ranks=ranks, special_tokens={})
+    assert set(bpe.Splitter(members)(text)) == set(library.decode(library.encode_ordinary(text)))
+
+
 def test_pieces_are_scored_by_negative_rank():
     processor = sentencepiece.SentencePieceProcessor(model_proto=bpe.serialize_model([*SINGLE_BYTES, b"ab"]))
     assert [processor.get_score(rank) for rank in (0, 97, 256)] == [0, -97, -256]
