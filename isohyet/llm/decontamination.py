@@ -50,7 +50,9 @@ class Limits:
         return min(self.min_words, math.ceil(Fraction(str(self.item_coverage)) * item_words))
 
 
-def find_leaks(documents: DataFrame, items: DataFrame, limits: Limits = Limits(), text: str = "text") -> DataFrame:
+def find_leaks(
+    documents: DataFrame, items: DataFrame, limits: Limits = Limits(), key: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """Add what each document shares with the ``items``, a table of ``item_id`` and ``text``.
 
     ``spans`` are the leaked ranges of word numbers, from ``start`` up to ``end``, and ``n_hit`` counts their words
@@ -62,7 +64,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, limits: Limits = Limits()
     listed, and a repeated id is listed once. Either table may be empty. Columns of the new names are replaced.
     """
     context = documents.sparkSession.sparkContext
-    digest = F.sha2(text_or_empty(text), 256)
+    # The id is part of the digest so that the copies of one text do not meet in one task of the join.
+    digest = F.sha2(F.concat_ws(" ", F.xxhash64(key), text_or_empty(text)), 256)
     blocks = _blocks(items, limits)
     block, earlier = next(blocks), []
     for following in blocks:
@@ -76,21 +79,26 @@ def find_leaks(documents: DataFrame, items: DataFrame, limits: Limits = Limits()
     if not earlier:
         return _scan(documents, index, text, F.lit(None))
 
-    key, known = unused_name(), unused_name()
-    by_text = stack(earlier).groupBy(F.col("digest").alias(key))
-    findings = by_text.agg(F.collect_list(F.struct("longest_match", "spans", "item_ids")).alias(known))
-    return _scan(documents.join(findings, digest == F.col(key), "left"), index, text, F.col(known)).drop(key, known)
+    owner, known = unused_name(), unused_name()
+    by_row = stack(earlier).groupBy(F.col("digest").alias(owner))
+    findings = by_row.agg(F.collect_list(F.struct("longest_match", "spans", "item_ids")).alias(known))
+    return _scan(documents.join(findings, digest == F.col(owner), "left"), index, text, F.col(known)).drop(owner, known)
 
 
 def remove_leaks(
-    documents: DataFrame, items: DataFrame, limits: Limits = Limits(), max_leaked_share: float = 0.5, text: str = "text"
+    documents: DataFrame,
+    items: DataFrame,
+    limits: Limits = Limits(),
+    max_leaked_share: float = 0.5,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Cut the spans of ``find_leaks`` out of the texts, and drop rows with more than the given share of words leaked.
 
     Rows without a leak, null and empty texts among them, and all other columns stay exactly as they are.
     """
     packed = documents.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    found = find_leaks(packed, items, limits).where(F.col("n_hit") <= max_leaked_share * F.col("n_words"))
+    found = find_leaks(packed, items, limits, f"row.{key}").where(F.col("n_hit") <= max_leaked_share * F.col("n_words"))
     return found.select(F.col("row").withField(text, F.col("clean_text")).alias("row")).select("row.*")
 
 

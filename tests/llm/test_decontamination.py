@@ -5,6 +5,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from isohyet.llm import queries, sql
 from isohyet.llm.decontamination import Limits, find_leaks, remove_leaks
@@ -64,6 +65,15 @@ def test_a_benchmark_in_several_blocks_gives_the_same_findings(spark):
     assert_same_rows(in_blocks.drop("longest_match"), whole.drop("longest_match"))
 
 
+def test_copies_of_one_text_are_spread_over_the_tasks_that_join_the_blocks(spark, spark_setting):
+    spark_setting("spark.sql.adaptive.enabled", "false")
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cleaned = remove_leaks(numbered(["a b x y z"] * 400), items([(1, "a b"), (2, "c d")]), Limits(2, block_words=2))
+    tasks = tuples(cleaned.groupBy(F.spark_partition_id(), "text").count())
+    assert {text for _, text, _ in tasks} == {"… x y z"}
+    assert sum(count for *_, count in tasks) == 400 and max(count for *_, count in tasks) < 100
+
+
 def test_spans_leak_by_their_length_or_by_how_much_of_an_item_they_cover(spark):
     benchmark = items([(1, "a b c d e f g h i j k l m n o p q r s t"), (2, "u v w x y z")])
     found = find_leaks(numbered(["é: C d e, f g h! u v w; a b c d, x y"]), benchmark, Limits(5, item_coverage=0.5))
