@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.arrays import bounds_of
+from isohyet.llm.arrays import WHITESPACE, bounds_of
 from isohyet.llm.frames import annotate, text_or_empty
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -37,13 +37,16 @@ _NEWER_CHARACTERS = """
     1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
 _UNASSIGNED = 0xFFFF
+# For each byte, whether it is white space, and whether it may be the last byte of some white space in UTF-8.
+_IS_SPACE = np.isin(np.arange(256), list(WHITESPACE))
+_MAY_END_SPACE = np.isin(np.arange(256), [char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace()])
 
 # Bytes stand as the letters U+0100 to U+01FF, none of which means anything to SentencePiece.
 _LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 _BYTES = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 
 _ENCODED, _DECODED = "token_ids array<int>, n_tokens long", "decoded binary"
-# A task remembers the ids of pre-tokens until they take this much memory, and then starts afresh.
+# A task remembers the ids of stretches of text until they take this much memory, and then starts afresh.
 _MEMO_BYTES, _ENTRY_BYTES = 96 * 2**20, 140
 
 
@@ -133,31 +136,57 @@ def _varint(value: int) -> bytes:
     return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + _varint(value >> 7)
 
 
+def _stretches(texts: pa.Array, cut_at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+    """Stretches of the texts that can each be split alone, and their bounds.
+
+    Under ``SPLIT_PATTERN``, white space after any other character begins a pre-token, so a stretch is about a word.
+    """
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    content, origins = np.frombuffer(b"".join(encoded), np.uint8), bounds_of(list(map(len, encoded)))
+    is_cut = np.zeros(len(content) + 1, bool)
+    if cut_at_spaces:
+        is_cut[1:-1] = _IS_SPACE.take(content[1:]) & ~_MAY_END_SPACE.take(content[:-1])
+    is_cut[origins] = True
+    cuts = np.flatnonzero(is_cut)
+    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return stretches, np.searchsorted(cuts, origins)
+
+
 class _Encoder:
     def __init__(self, model: bytes, pattern: str):
-        self._model, self._split = model, Splitter(pattern)
-        # The ids of the pre-tokens met so far, packed as 32-bit integers.
+        self._model, self._split, self._cut_at_spaces = model, Splitter(pattern), pattern == SPLIT_PATTERN
+        # The ids of the stretches met so far, packed as 32-bit integers.
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        split = list(map(self._split, texts.to_pylist()))
-        if unmet := set(filterfalse(self._memo.__contains__, chain.from_iterable(split))):
-            self._learn(list(unmet))
-        packed = [b"".join(map(self._memo.__getitem__, pre_tokens)) for pre_tokens in split]
-        bounds = bounds_of([len(ids) // 4 for ids in packed])
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32)), np.diff(bounds)
-
-    def _learn(self, pre_tokens: list[str]) -> None:
+        stretches, bounds = _stretches(texts, self._cut_at_spaces)
+        numbered = stretches.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if unmet := list(filterfalse(self._memo.__contains__, distinct)):
+            self._learn(unmet)
+        packed = list(map(self._memo.__getitem__, distinct))
+        ids = pa.ListArray.from_arrays(bounds_of(list(map(len, packed))) // 4, np.frombuffer(b"".join(packed), "i4"))
+        ids = ids.take(numbered.indices)
+        bounds = ids.offsets.to_numpy()[bounds]
+        return pa.ListArray.from_arrays(bounds, ids.values), np.diff(bounds).astype(np.int64)
+
+    def _learn(self, stretches: list[str]) -> None:
+        split = list(map(self._split, stretches))
+        ids = self._merged(list(set(chain.from_iterable(split))))
+        packed = [b"".join(map(ids.__getitem__, pre_tokens)) for pre_tokens in split]
+        self._memo.update(zip(stretches, packed))
+        self._memo_bytes += sum(map(len, stretches)) + sum(map(len, packed)) + _ENTRY_BYTES * len(packed)
+
+    def _merged(self, pre_tokens: list[str]) -> dict[str, bytes]:
         pieces = [_piece(pre_token.encode()) for pre_token in pre_tokens]
         merged, wholes = self._processor.encode(pieces, num_threads=1), self._processor.piece_to_id(pieces)
         unknown = self._processor.unk_id()
         # A pre-token that is a token stays whole, even if no series of merges leads to it.
         packed = [array("i", ids if whole == unknown else [whole]).tobytes() for ids, whole in zip(merged, wholes)]
-        self._memo.update(zip(pre_tokens, packed))
-        self._memo_bytes += sum(map(len, pieces)) + sum(map(len, packed)) + _ENTRY_BYTES * len(packed)
+        return dict(zip(pre_tokens, packed))
 
     @cached_property
     def _processor(self) -> sentencepiece.SentencePieceProcessor:

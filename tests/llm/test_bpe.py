@@ -54,6 +54,17 @@ def test_lower_ranks_merge_first_ties_go_left_and_whole_tokens_stay(spark):
     assert by_id(bpe.encode(numbered(["abc", "aaa", "xyz"]), model), "token_ids") == [[97, 256], [258, 97], [259]]
 
 
+def test_another_pattern_may_merge_across_spaces_and_leave_text_out(spark):
+    encoded = bpe.encode(numbered(["a b,a", ","]), bpe.serialize_model([*SINGLE_BYTES, b"a "]), pattern="[^,]+")
+    assert by_id(encoded, "token_ids") == [[256, 98, 97], []]
+
+
+@pytest.mark.parametrize("texts, pattern", [([None, ""], bpe.SPLIT_PATTERN), (["a"], "b")])
+def test_a_table_without_any_pre_token(spark, texts, pattern):
+    decoded = bpe.round_trip(numbered(texts), bpe.serialize_model(SINGLE_BYTES), pattern)
+    assert tuples(decoded.select("token_ids", "n_tokens", "decoded")) == [([], 0, b"")] * len(texts)
+
+
 def test_unknown_ids_give_null_and_cut_characters_give_their_bytes(spark):
     lists = table(enumerate([[0xC3], [], None, [97, None], [256], [-1], [98]]), "doc_id long, token_ids array<int>")
     decoded = bpe.decode(lists, bpe.serialize_model(SINGLE_BYTES))
