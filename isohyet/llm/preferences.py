@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.llm.frames import attach_groups, broadcast_if_small
-from isohyet.operators.frames import computed_once
+from isohyet.operators.frames import computed_once, stack
 from isohyet.operators.ordering import number_large_groups
 from isohyet.sources.scratch import materialize
 
@@ -78,8 +78,20 @@ def format_preferences(
     Turns without a number come first, turns with the same number are ordered by role and text, and repeated rows
     count once. Other columns are ignored, and empty tables give no rows.
     """
-    turns = _turns(chosen, "chosen", template, key).unionByName(_turns(rejected, "rejected", template, key))
-    parts = _parts(turns, template, turns_per_row)
+    sides = zip(_TURNS, (chosen, rejected))
+    turns = stack(rows.select(key, "turn", "role", "text", F.lit(side).alias("side")) for side, rows in sides)
+    return format_sides(turns, template, turns_per_row, key)
+
+
+def format_sides(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = TURNS_PER_ROW, key: str = "conv_id"
+) -> DataFrame:
+    """``format_preferences`` for one table whose ``side`` column says ``chosen`` or ``rejected``.
+
+    A turn with a null or any other side stands on both. Sides that are stored together leave their task as one
+    record, in which the turns that they share compress away.
+    """
+    parts = _parts(_turns(turns, template, key), template, turns_per_row)
     fork, shared = F.col("fork"), F.col("prompt_turns")
     before_fork = F.least(fork - F.col("offset"), F.size(_TURNS["chosen"]))
     parts = parts.withColumn("prompt_turns", F.greatest(before_fork, F.lit(0)).cast("int"))
@@ -102,7 +114,7 @@ def format_preferences(
     )
 
 
-def _turns(rows: DataFrame, side: str, template: ChatTemplate, key: str) -> DataFrame:
+def _turns(rows: DataFrame, template: ChatTemplate, key: str) -> DataFrame:
     turn = F.struct(
         F.col("turn").cast("long").alias("number"),
         F.coalesce("role", F.lit(template.missing_role)).alias("role"),
@@ -110,7 +122,8 @@ def _turns(rows: DataFrame, side: str, template: ChatTemplate, key: str) -> Data
     )
     # Within a struct, a null key joins like any other.
     pair = F.struct(F.col(key).alias("id"))
-    return rows.select(pair.alias("pair"), F.lit(side).alias("side"), turn.alias("turn"))
+    sides = F.when(F.col("side").isin(*_TURNS), F.array("side")).otherwise(F.lit(list(_TURNS)))
+    return rows.select(pair.alias("pair"), F.explode(sides).alias("side"), turn.alias("turn"))
 
 
 def _parts(turns: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:

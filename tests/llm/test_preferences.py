@@ -5,7 +5,7 @@ from os.path import commonprefix
 
 import pytest
 
-from isohyet.llm.preferences import ChatTemplate, format_preferences
+from isohyet.llm.preferences import ChatTemplate, format_preferences, format_sides
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.builders import LONG_TEXT, table, with_clashing_columns
 
@@ -70,6 +70,14 @@ def test_a_flood_of_turns_under_one_key_and_number_is_cut_into_rows_of_one_statu
     assert_same_rows(formatted, [*parts, (1, 0, 1, "identical")])
 
 
+def test_in_one_table_a_turn_without_a_side_stands_on_both():
+    rows = [(1, 0, "system", "s", None), (1, 1, "user", "a", "prompt")]
+    rows += [(1, 2, "bot", "b", "chosen"), (1, 2, "bot", "c", "rejected")]
+    formatted = format_sides(table(rows, "conv_id long, turn long, role string, text string, side string"), SHORT)
+    (pair,) = formatted.collect()
+    assert (pair.prompt, pair.chosen, pair.rejected) == ("[system:s] [user:a] ", "[bot:b] ", "[bot:c] ")
+
+
 def test_odd_rows_and_pairs_that_are_unfit_for_training():
     shared = [(None, None, None, None), (None, 0, "user", "b"), (None, 0, "user", "a"), (1, 0, "bot", "x")]
     chosen = [*shared, *shared, (None, 1, "bot", LONG_TEXT), (2, 0, "bot", "alone"), (3, 0, "bot", "] [user:")]
