@@ -5,10 +5,13 @@ import threading
 import time
 import urllib.error
 import urllib.request
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from http.client import HTTPException
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from ssl import SSLEOFError
+from urllib.parse import urlsplit, urlunsplit
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -18,6 +21,7 @@ Send = Callable[[str, float], Answer]
 
 # Bodies are far larger than URLs, so they go back to Spark in small frames.
 _ANSWERS_PER_FRAME = 256
+_HEADERS = {"User-Agent": "isohyet"}
 
 
 def http_get(url: str, timeout_seconds: float) -> Answer:
@@ -33,6 +37,42 @@ def http_get(url: str, timeout_seconds: float) -> Answer:
         return None, None
 
 
+def connect(scheme: str, host: str, timeout_seconds: float) -> HTTPConnection:
+    """A connection that opens with its first request."""
+    return (HTTPConnection if scheme == "http" else HTTPSConnection)(host, timeout=timeout_seconds)
+
+
+class ConnectionPool:
+    """Answers like ``http_get``, and keeps each connection open for the task's next request to the same host.
+
+    Requests that need a proxy, are redirected, or find that the host has closed an idle connection go to ``fallback``.
+    """
+
+    def __init__(self, connect: Callable[[str, str, float], HTTPConnection] = connect, fallback: Send = http_get):
+        self._connect, self._fallback, self._idle = connect, fallback, defaultdict(list)
+
+    def __call__(self, url: str, timeout_seconds: float) -> Answer:
+        scheme, host, path, query, _ = urlsplit(url)
+        if scheme not in ("http", "https") or scheme in urllib.request.getproxies():
+            return self._fallback(url, timeout_seconds)
+        idle = self._idle[scheme, host]
+        try:
+            connection, was_idle = idle.pop(), True
+        except IndexError:
+            connection, was_idle = self._connect(scheme, host, timeout_seconds), False
+        response = None
+        try:
+            connection.request("GET", urlunsplit(("", "", path or "/", query, "")), headers=_HEADERS)
+            response = connection.getresponse()
+            body = response.read().decode("utf-8", errors="replace")
+        except (OSError, HTTPException) as failure:
+            connection.close()
+            was_closed = was_idle and response is None and isinstance(failure, ConnectionError | SSLEOFError)
+            return self._fallback(url, timeout_seconds) if was_closed else (None, None)
+        idle.append(connection)
+        return self._fallback(url, timeout_seconds) if 300 <= response.status < 400 else (response.status, body)
+
+
 def answer_requests(
     frames: Iterator[pd.DataFrame], send: Send, timeout_seconds: float, connections: int, pause_seconds: float
 ) -> Iterator[pd.DataFrame]:

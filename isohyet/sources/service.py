@@ -6,14 +6,14 @@ each, in the response schema. A *response source* gives an ingest job the respon
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.schemas import RESPONSE, ddl
-from isohyet.sources.http import Send, answer_requests, http_get
+from isohyet.sources.http import ConnectionPool, Send, answer_requests
 
 Transport = Callable[[DataFrame], DataFrame]
 ResponseSource = Callable[[DataFrame, DataFrame], DataFrame]
@@ -25,15 +25,15 @@ REQUEST_KEY = ["run_id", "location_id"]
 class LiveTransport:
     """Sends requests from the executors, without retry.
 
-    A task sends about ``requests_per_task``, which bounds what a lost one repeats, and up to ``connections`` of them
-    at a time. The tasks that can run at once share ``requests_per_second`` equally.
+    A task sends about ``requests_per_task``, which bounds what a lost one repeats, over up to ``connections``
+    lasting connections. The tasks that can run at once share ``requests_per_second`` equally.
     """
 
     connections: int = 4
     requests_per_second: float = 50
     requests_per_task: int = 500
     timeout_seconds: float = 60
-    send: Send = http_get
+    send: Send = field(default_factory=ConnectionPool)
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         tasks = max(math.ceil(requests.count() / self.requests_per_task), 1)
