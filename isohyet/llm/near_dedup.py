@@ -6,8 +6,9 @@
 3. Neighborhoods are cut into blocks that fit a task, each with a copy of the hub. A task estimates the similarity
    of documents that it has not yet connected, confirms the promising ones exactly, and emits a spanning forest.
 4. Where a neighborhood of several blocks still holds several components, the documents outside its largest one
-   are compared with all its blocks. A flood of near copies thus costs linear work, and no link is lost. Texts that
-   merely share a passage with a large crowd are first ruled out exactly, by counting the shingles that only they have.
+   are compared with all its blocks. A flood of near copies thus costs linear work, and no link is lost.
+5. If those documents are many, each text's shingles that no other component has are counted first. They can be part
+   of no new link, which rules out exactly the comparisons between texts that merely share a passage or a template.
 """
 
 from collections.abc import Callable, Iterator
@@ -166,13 +167,17 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity, s
     crowded = stage(crowded, "crowded-neighborhoods")
     members = attach_groups(members, crowded, "hub", "size")
     roots = connected_components(stage(links(_seats_in_blocks(members)), "links").union(copies.select("node", "root")))
-    (most_blocks,) = crowded.agg(F.max("blocks")).first()
-    if most_blocks is None:
+    if crowded.isEmpty():
         return roots
 
-    crowds = stage(_with_component(members.where(F.isnotnull("blocks")).drop("size"), roots), "crowds")
-    if most_blocks > _FEW_BLOCKS:
-        crowds = stage(_without_loners(crowds, wanted, similarity), "crowds")
+    crowds = members.where(F.isnotnull("blocks")).select("hub", "node", "weight", F.lit(False).alias("aloof"))
+    crowds = stage(_with_component(crowds, roots), "crowds")
+    (loose_blocks,) = _layouts(crowds, similarity).agg(F.max("loose_blocks")).first()
+    if loose_blocks is None:
+        return roots
+    if loose_blocks > _FEW_BLOCKS:
+        unsettled = _laid_out(crowds, similarity).select("hub", "node", "weight", "component")
+        crowds = stage(_screened(unsettled, wanted, similarity, stage), "crowds")
     late_links = stage(links(_seats_across_blocks(crowds, similarity)), "links")
     return roots if late_links.isEmpty() else connected_components(roots.unionByName(late_links))
 
@@ -199,38 +204,60 @@ def _seats_in_blocks(members: DataFrame) -> DataFrame:
     return _seats(seated, "block", "block")
 
 
-def _without_loners(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Take out of the crowds each text that would miss the threshold even if one other had all that it shares."""
-    owner = ["node", "content", "size"]
-    texts = texts.join(crowds, "node", "left_semi").withColumn("content", F.xxhash64("text"))
-    shared = F.col("size") - F.col("count")
-    loners = (
-        annotate(texts, similarity.shingles, "shingles array<long>", F.col("text"))
-        .withColumn("size", F.size("shingles"))
-        .select(*owner, F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *(F.max(column).alias(column) for column in owner))
-        .where(F.col("holders") == 1)
-        .groupBy(*owner)
-        .count()
-        .where(~similarity.suffices(shared, F.col("size") + shared))
+def _screened(crowds: DataFrame, texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """The members that share enough shingles with other components to be linked, and whether they are ``aloof``.
+
+    An aloof text shares too little for a partner of its own size. It can only be the larger side of a link with a
+    text that is not aloof, so aloof texts need no comparing with each other.
+    """
+    texts = texts.join(crowds.select("node", "component").distinct(), "node").withColumn("content", F.xxhash64("text"))
+    sets = annotate(texts, similarity.shingles, "shingles array<long>", F.col("text")).drop("text")
+    uses = stage(sets, "crowd-shingles").select("node", "content", "component", F.explode("shingles").alias("shingle"))
+    is_private = (F.min("component") == F.max("component")).alias("is_private")
+    private = uses.groupBy("shingle").agg(F.count("*").alias("holders"), is_private).where("is_private")
+    shared, size = F.count_if(F.isnull("holders")), F.count("*")
+    prospects = (
+        attach_groups(uses.drop("component"), private.drop("is_private"), "shingle", "holders")
+        .groupBy("node", "content")
+        .agg(
+            similarity.suffices(shared, size + shared).alias("linkable"),
+            (~similarity.suffices(shared, 2 * size)).alias("aloof"),
+        )
     )
-    return crowds.join(texts.join(loners, ["node", "content"], "left_anti"), "node", "left_semi")
+    return crowds.join(prospects.where("linkable").groupBy("node").agg(F.every("aloof").alias("aloof")), "node")
 
 
-def _seats_across_blocks(crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the blocks of *loose* documents, those outside the neighborhood's main component, with all blocks."""
-    parts = crowds.groupBy("hub", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
+def _layouts(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """The blocks of each neighborhood that has *loose* documents, those outside its main party.
+
+    The members of a party need no comparing with each other. The main one is the heaviest: the component ``main``
+    or, where that is null, all aloof documents.
+    """
+    parts = crowds.groupBy("hub", "component").agg(
+        F.sum("weight").alias("weight"),
+        F.sum(F.when(F.col("aloof"), F.col("weight")).otherwise(0)).alias("aloof_weight"),
+        F.count("*").alias("size"),
+    )
+    heaviest, all_aloof = F.max("weight"), F.sum("aloof_weight")
     layouts = parts.groupBy("hub").agg(
-        F.max_by("component", F.struct("weight", "component")).alias("main"),
-        _block_count(F.max("weight"), similarity).alias("main_blocks"),
-        _block_count(F.sum("weight") - F.max("weight"), similarity).alias("loose_blocks"),
+        F.when(heaviest > all_aloof, F.max_by("component", F.struct("weight", "component"))).alias("main"),
+        _block_count(F.greatest(heaviest, all_aloof), similarity).alias("main_blocks"),
+        _block_count(F.sum("weight") - F.greatest(heaviest, all_aloof), similarity).alias("loose_blocks"),
         F.sum("size").alias("size"),
     )
-    loose, main, in_main = F.col("loose_blocks"), F.col("main_blocks"), F.col("component") == F.col("main")
+    return layouts.where(F.col("loose_blocks") > 0)
+
+
+def _laid_out(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    return attach_groups(crowds, _layouts(crowds, similarity), "hub", "size").where(F.isnotnull("loose_blocks"))
+
+
+def _seats_across_blocks(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair the blocks of loose documents with all blocks of their neighborhood."""
+    loose, main = F.col("loose_blocks"), F.col("main_blocks")
+    in_main = F.coalesce(F.col("component") == F.col("main"), "aloof")
     seated = (
-        attach_groups(crowds, layouts, "hub", "size")
-        .where(loose > 0)
+        _laid_out(crowds, similarity)
         .withColumn("block", F.when(in_main, loose + _block_among(main)).otherwise(_block_among(loose)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(in_main, loose).otherwise(loose + main) - 1)))
     )

@@ -111,6 +111,36 @@ def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, m
     assert found == [*range(150), *[150] * 7] and compared == set(range(150, 157))
 
 
+@pytest.mark.parametrize(
+    "families, family_words, with_bare_passage, groups",
+    [(160, 14, False, 160), (160, 14, True, 1), (80, 24, False, 80), (2, 14, False, 2)],
+    ids=["narrow misses", "narrow misses joined by their passage", "twins", "two floods"],
+)
+def test_families_that_share_a_template_cost_linear_work(
+    spark, monkeypatch, families, family_words, with_bare_passage, groups
+):
+    def counting_the_seats(crowds, similarity, seats_across_blocks=near_dedup._seats_across_blocks):
+        seats = seats_across_blocks(crowds, similarity)
+        assert seats.count() <= 2 * crowds.count()
+        return seats
+
+    monkeypatch.setattr(near_dedup, "_seats_across_blocks", counting_the_seats)
+    passage = prose(random.Random(6), 84)
+    endings = [[*(f"{row % families}-{word}" for word in range(family_words)), f"row{row}"] for row in range(160)]
+    texts = [" ".join(passage + ending) for ending in endings + [[]] * with_bare_passage]
+    found = by_id(find_near_copies(numbered(texts), Similarity(block_shingles=1500)), "component_id")
+    assert found == components(texts, 5, "0.8") and len(set(found)) == groups
+
+
+def test_texts_with_just_few_enough_words_of_their_own_find_each_other_in_a_crowd(spark):
+    passage = prose(random.Random(7), 84)
+    # With 80 shingles in common, two texts may have 20 others between them: 10 and 10, but not 10 and 11.
+    extras = [11] * 150 + [10] * 3
+    texts = [" ".join(passage + [f"{row}-{word}" for word in range(extra)]) for row, extra in enumerate(extras)]
+    found = by_id(find_near_copies(numbered(texts), Similarity(block_shingles=1500)), "component_id")
+    assert found == [*range(150), 150, 150, 150]
+
+
 def test_odd_rows_and_pairs_at_the_very_threshold(spark, tmp_path):
     def first(count, letter):
         return " ".join(f"{letter}{number}" for number in range(count + 2))
