@@ -41,6 +41,8 @@ Stage = Callable[[DataFrame, str], DataFrame]
 
 # Counting a crowd's shingles moves about as much data as sending each of its texts to this many blocks.
 _FEW_BLOCKS = 4
+# After these many texts of a tile, as its components merge, the shingles that can still link them are counted again.
+_RECOUNTS = (4, 16, 64, 256)
 
 
 class _Seat(NamedTuple):
@@ -100,10 +102,15 @@ class Similarity:
         components, sizes = np.array([seat.component for seat in tile]), sets.sizes
         near_count = sum(not seat.far for seat in tile)
         has_two_blocks = tile[0].tile["near"] != tile[0].tile["far"]
+        own_sizes = shareable = sizes[places]
         for index, one in enumerate(places[:near_count]):
+            if index in _RECOUNTS:
+                if (components == components[0]).all():
+                    return
+                shareable = sets.shared_between(places, components)
             first = near_count if has_two_blocks else index + 1
-            others = places[first:][components[first:] != components[index]]
-            others = others[self.suffices(np.minimum(sizes[one], sizes[others]), sizes[one] + sizes[others])]
+            in_reach = self.suffices(np.minimum(shareable[index], shareable[first:]), sizes[one] + own_sizes[first:])
+            others = places[first:][in_reach & (components[first:] != components[index])]
             if not len(others):
                 continue
             others = others[self._estimator.may_reach(registers[one], sizes[one], registers[others], sizes[others])]

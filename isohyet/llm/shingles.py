@@ -37,10 +37,24 @@ class ShingleSets:
         self._marks[own] = False
         return shared
 
+    def shared_between(self, members: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """How many of each member's shingles also occur in a member of another group, likewise for numbered sets."""
+        sizes = self.sizes[members]
+        shingles, holders = self.values[ranges(self.bounds[members], sizes)], np.repeat(groups, sizes)
+        self._any_holder[shingles] = holders
+        self._marks[shingles[self._any_holder[shingles] != holders]] = True
+        shared = sums(self._marks[shingles], bounds_of(sizes))
+        self._marks[shingles] = False
+        return shared
+
     @cached_property
     def _marks(self) -> np.ndarray:
         return np.zeros(self.values.max(initial=0) + 1, bool)
 
+    @cached_property
+    def _any_holder(self) -> np.ndarray:
+        return np.zeros(len(self._marks), np.int64)
+
 
 def words_of(texts: pa.Array) -> Words:
     """The words that shingles are made of."""

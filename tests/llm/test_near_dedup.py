@@ -57,6 +57,9 @@ def test_shingle_sets_and_their_overlaps(texts, width):
     exact = numbered_shingles(words, width)
     assert hashed_shingles(words, width).sizes.tolist() == exact.sizes.tolist() == list(map(len, expected))
     assert exact.overlaps(0, np.arange(len(texts))).tolist() == [len(expected[0] & other) for other in expected]
+    members = np.arange(len(texts))
+    between_odd_and_even = [len(own & set().union(*expected[1 - row % 2 :: 2])) for row, own in enumerate(expected)]
+    assert exact.shared_between(members, members % 2).tolist() == between_odd_and_even
 
 
 def test_a_register_holds_the_leading_zeros_and_the_bits_after_them():
