@@ -2,7 +2,9 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ _ROW_BYTES = 256
 
 # Tables of fixed-width keys are broadcast up to this many rows, which is some tens of megabytes.
 BROADCAST_ROWS = 500_000
+# A block of a Bloom filter is a row of this many 64-bit words. With the usual number of keys it lets one other key
+# in a thousand pass, and with the most about a third of them.
+_BLOCK_WORDS, _USUAL_BLOCK_KEYS, _MOST_BLOCK_KEYS = 8, 32, 128
 
 HOT_GROUP_ROWS = 1_000
 HOT_GROUPS = 4_096
@@ -71,6 +76,41 @@ def broadcast_if_small(stored_keys: DataFrame) -> DataFrame:
     return F.broadcast(stored_keys) if stored_keys.count() <= BROADCAST_ROWS else stored_keys
 
 
+class KeySet:
+    """A stored column of non-null, fixed-width keys, to filter wide rows exactly while shuffling as few as possible.
+
+    Up to ``BROADCAST_ROWS`` keys are broadcast. More are condensed to a split-block Bloom filter of that many rows
+    at most, and only the rows that pass it are shuffled. If the keys would overfill even that, all rows are.
+    """
+
+    def __init__(self, stored_keys: DataFrame):
+        (self._key,), count = stored_keys.columns, stored_keys.count()
+        self._keys = F.broadcast(stored_keys) if count <= BROADCAST_ROWS else stored_keys
+        fits_a_filter = BROADCAST_ROWS < count <= BROADCAST_ROWS * _MOST_BLOCK_KEYS
+        self._blocks = min(count // _USUAL_BLOCK_KEYS + 1, BROADCAST_ROWS) if fits_a_filter else 0
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        suspects = self._sifted(rows, passing=True) if self._blocks else rows
+        return suspects.join(self._keys, self._key, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The other rows, those with a null key among them."""
+        if not self._blocks:
+            return rows.join(self._keys, self._key, "left_anti")
+        cleared = self._sifted(rows, passing=True).join(self._keys, self._key, "left_anti")
+        return cleared.unionByName(self._sifted(rows, passing=False))
+
+    def _sifted(self, rows: DataFrame, passing: bool) -> DataFrame:
+        block, own_block = unused_name(), F.pmod(F.xxhash64(self._key), F.lit(self._blocks))
+        bits = {unused_name(): F.pmod(F.hash(F.lit(number), self._key), F.lit(64)) for number in range(_BLOCK_WORDS)}
+        masks = {word: F.call_function("shiftleft", F.lit(1).cast("long"), bit) for word, bit in bits.items()}
+        blocks = self._keys.groupBy(own_block.alias(block)).agg(*(F.bit_or(masks[word]).alias(word) for word in bits))
+        passes = reduce(and_, (F.getbit(word, bit).eqNullSafe(1) for word, bit in bits.items()))
+        probed = rows.join(F.broadcast(blocks), own_block == F.col(block), "left")
+        return probed.where(passes if passing else ~passes).drop(block, *bits)
+
+
 def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Left-join rows to their group's one narrow row, however many of them a group holds.
 
@@ -100,14 +140,13 @@ def row_key(key: str, text: Column | str) -> Column:
 def surviving_rows(documents: DataFrame, verdicts: DataFrame, key: str, text: Column | str) -> DataFrame:
     """The documents that are ``kept``, given one verdict for each row under its ``row_key``.
 
-    Of rows equal in id and text, one survives. Texts are shuffled only if too many rows go to broadcast their keys.
+    Of rows equal in id and text, one survives. Texts are shuffled only as far as a ``KeySet`` must.
     """
     tallies = verdicts.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("repeats"))
     contested = materialize(tallies.where(~F.col("kept") | (F.col("repeats") > 1)), "contested-rows")
-    contested = broadcast_if_small(contested)
     keyed = documents.select(row_key(key, text).alias("row_key"), F.struct("*").alias("row"))
-    survivors = keyed.join(contested, "row_key", "left_anti")
-    repeated = contested.where("kept")
+    survivors = KeySet(contested.select("row_key")).outside(keyed)
+    repeated = contested.where("kept").select("row_key")
     if not repeated.isEmpty():
-        survivors = survivors.union(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+        survivors = survivors.union(KeySet(repeated).within(keyed).dropDuplicates(["row_key"]))
     return survivors.select("row.*")

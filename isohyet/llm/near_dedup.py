@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from isohyet.llm.arrays import bounds_of
 from isohyet.llm.frames import (
     SLICE_BYTES,
+    KeySet,
     annotate,
     attach_groups,
     broadcast_if_small,
@@ -162,8 +163,7 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity, s
     copies = stage(_exact_copies(sketches), "exact-copies")
     originals = sketches.join(broadcast_if_small(copies), ["node", "digest"], "left_anti")
     members = stage(_neighborhoods(originals), "neighborhoods")
-    wanted = texts.select("node", "text").join(broadcast_if_small(members.select("node")), "node", "left_semi")
-    wanted = stage(wanted.distinct(), "candidate-texts")
+    wanted = stage(KeySet(members.select("node")).within(texts.select("node", "text")).distinct(), "candidate-texts")
 
     def links(seats: DataFrame) -> DataFrame:
         tiled = seats.join(wanted, "node").repartition("tile").sortWithinPartitions("tile", "far", "node")

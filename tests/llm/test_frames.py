@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from isohyet.llm import frames
 from isohyet.llm.arrays import WHITESPACE, Words, code_points, folding, ngram_buckets
-from isohyet.llm.frames import attach_groups
+from isohyet.llm.frames import KeySet, attach_groups
 from isohyet.llm.samples import labelled_sample
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.builders import documents, numbered, table
@@ -40,6 +41,20 @@ def test_a_hot_group_is_spread_over_the_tasks_of_its_join(spark, spark_setting):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 9000 / 6
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 8, 1000], ids=["shuffled", "sifted", "broadcast"])
+def test_a_key_set_divides_rows_exactly_however_many_keys_it_has(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    ids = [None, 0, 1, *range(3000)]
+    rows, keys = documents((key, "a") for key in ids), KeySet(spark.range(0, 3000, 3).toDF("doc_id"))
+    assert_same_rows(keys.within(rows), [(key, "a") for key in ids if key is not None and key % 3 == 0])
+    assert_same_rows(keys.outside(rows), [(key, "a") for key in ids if key is None or key % 3])
+
+
+def test_few_other_rows_pass_the_filter_of_a_key_set(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 100)
+    assert 1000 <= KeySet(spark.range(1000))._sifted(spark.range(100_000), passing=True).count() < 1500
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_sample_takes_each_text_once_with_the_majority_of_its_labels():
     texts = documents([(1, "a"), (2, "a"), (3, "a"), (4, None), (5, "b"), (6, "c"), (None, "d")])
