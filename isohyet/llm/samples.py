@@ -1,10 +1,13 @@
 """Folds, and the bounded samples that classifiers learn from."""
 
+import math
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from isohyet.llm.frames import text_or_empty
+from isohyet.sources.scratch import staged
 
 
 def in_fold(folds: int, fold: int, key: str = "doc_id") -> Column:
@@ -29,14 +32,24 @@ def labelled_sample(
         .join(votes.groupBy("id").agg(F.avg("vote").alias("vote")), "id")
         .groupBy("draw")
         .agg(F.max("bytes").alias("bytes"), (F.avg("vote") >= 0.5).cast("int").alias("label"))
-        .orderBy("draw")
-        .limit(max_rows)
     )
     chosen, room = [], max_bytes
-    for row in drawn.collect():
+    for row in _smallest_draws(drawn, max_rows):
         if row.bytes <= room:
             room -= row.bytes
             chosen.append({"draw": row.draw, "label": row.label})
     table = pa.Table.from_pylist(chosen, pa.schema({"draw": pa.int64(), "label": pa.int32()}))
     wanted = F.broadcast(documents.sparkSession.createDataFrame(table))
     return texts.drop("id").join(wanted, "draw").dropDuplicates(["draw"])
+
+
+def _smallest_draws(drawn: DataFrame, count: int) -> list[Row]:
+    """The rows with the ``count`` smallest hashes, in order.
+
+    A plain limit would fetch that many from every partition. Hashes are uniform, so their number tells below which
+    value enough of them lie, with ten standard deviations to spare, and only those leave their tasks.
+    """
+    with staged(drawn, "draws") as draws:
+        ample = count + 10 * math.isqrt(count) + 100
+        ceiling = (2**64 - 1) * ample // max(draws.count(), ample) - 2**63
+        return draws.where(F.col("draw") <= ceiling).orderBy("draw").limit(count).collect()

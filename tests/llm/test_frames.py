@@ -72,3 +72,9 @@ def test_a_sample_keeps_both_bounds_whatever_the_partitioning(spark, max_rows, m
         for rows in (texts, texts.repartition(3))
     )
     assert len(one) == 7 and one == other
+
+
+def test_a_small_sample_of_many_texts_has_their_smallest_hashes(spark):
+    texts = spark.range(20_000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    sample = labelled_sample(texts, texts.withColumn("good", F.lit(1)), "good", 50, 1000, "doc_id", "text")
+    assert_same_rows(sample.select("text"), texts.select("text").orderBy(F.xxhash64("text")).limit(50))
