@@ -1,12 +1,14 @@
 """Tables served straight from a stream of readings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.operators.frames import stack
-from isohyet.operators.ordering import first_rows
+from isohyet.operators.ordering import first_rows, reduce_in_ranges
 from isohyet.operators.silver import classify, newest_versions
-from isohyet.schemas import READING_KEY, VERSION
+from isohyet.schemas import FETCH_ORDER, READING_KEY, VERSION
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.tables import BRONZE, BY_MONTH, SILVER, Table
 from isohyet.streaming.runner import StreamRunner
@@ -23,11 +25,17 @@ def drop_redelivered(readings: DataFrame, lakehouse: Lakehouse, runner: StreamRu
     """
 
     def append_new(delivery: DataFrame, _: str) -> None:
-        months = [month for (month,) in delivery.selectExpr(f"string({BY_MONTH.expression})").distinct().collect()]
+        months = dict(delivery.groupBy(F.expr(f"string({BY_MONTH.expression})")).count().collect())
         partition = F.col(BY_MONTH.column)
-        seen = lakehouse.read(FIRST_DELIVERIES, partition.isNull() | partition.isin(months)).select(*READING_KEY)
+        seen = lakehouse.read(FIRST_DELIVERIES, partition.isNull() | partition.isin(*months)).select(*READING_KEY)
         both = stack([delivery.withColumn("is_new", F.lit(True)), seen.withColumn("is_new", F.lit(False))])
-        lakehouse.append(FIRST_DELIVERIES, first_rows(both, READING_KEY, ["is_new"]).where("is_new"))
+        earliest = reduce_in_ranges(
+            lakehouse.with_partitions(FIRST_DELIVERIES, both),
+            [BY_MONTH.column, *FETCH_ORDER],
+            partial(first_rows, keys=[*FETCH_ORDER, BY_MONTH.column], order=["is_new"]),
+            row_count=sum(months.values()) + seen.count(),
+        )
+        lakehouse.append(FIRST_DELIVERIES, earliest.where("is_new"), grouped=True)
 
     lakehouse.create(FIRST_DELIVERIES)
     runner.each_delivery(readings, append_new)

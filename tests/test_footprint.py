@@ -80,3 +80,12 @@ def test_ranges_are_bounded_and_a_frequent_key_fills_none(spark):
     tasks = firsts.groupBy(F.spark_partition_id()).agg(F.collect_list("id").alias("ids")).collect()
     assert sorted(number for task in tasks for number in task.ids) == list(range(20_001))
     assert max(len(task.ids) for task in tasks) <= 1_000
+
+
+def test_first_deliveries_are_appended_with_one_shuffle(spark, workspace, tmp_path):
+    rows = [reading(), reading(fetched=1), reading(None, None, ingested_at=None)]
+    stream = dataset(spark.newSession(), tmp_path, *rows, *rows).stream("weather_readings")
+    with writes_to(FIRST_DELIVERIES) as plans:
+        drop_redelivered(stream, workspace.lakehouse, workspace.runner)
+    assert [plan.count("- Exchange ") for plan in plans] == [1]
+    assert_same_rows(workspace.lakehouse.read(FIRST_DELIVERIES), readings(*rows))
