@@ -181,8 +181,13 @@ def upsert_silver(
     version: Sequence[str] = VERSION,
 ) -> None:
     """Insert new days and replace held ones with strictly newer versions, rewriting only partitions that change."""
-    incoming = without_withdrawn(lakehouse, readings).where(changes.touched.days)
-    changes.partitions.rewrite(lakehouse, table, incoming, partial(merge_versions, version=version))
+    if not changes.partitions:
+        return
+    is_rewritten = changes.partitions.holds
+    incoming = lakehouse.with_partitions(table, without_withdrawn(lakehouse, readings).where(changes.touched.days))
+    held = lakehouse.read_stored(table, is_rewritten)
+    merged = merge_versions(held, incoming.where(is_rewritten), version, table.partition_columns)
+    lakehouse.replace_partitions(table, merged, grouped=True)
 
 
 def merge_into_silver(lakehouse: Lakehouse, readings: DataFrame) -> DataFrame:

@@ -76,10 +76,12 @@ def responses_to_silver(
         with staged(_with_reason(delivery, runs, locations), "judged-responses") as judged:
             lakehouse.write_load(SET_ASIDE, judged.where(F.isnotnull("reason")), load_id)
             records = daily_records(judged, runs, locations, Ingest.source)
-            readings = records.withColumn("weather_date", parse_date(F.col("time")))
+            dated = records.withColumn("weather_date", parse_date(F.col("time")))
+            needed = dated.select(*BRONZE.columns, *_RESPONSE_ORDER).drop("source", "source_url")
             version = [*VERSION, *_RESPONSE_ORDER]
-            changes = incremental.SilverChanges.of(lakehouse, readings, RESPONSE_SILVER, version)
-            incremental.upsert_silver(lakehouse, readings, changes, RESPONSE_SILVER, version)
+            with staged(needed, "readings") as readings:
+                changes = incremental.SilverChanges.of(lakehouse, readings, RESPONSE_SILVER, version)
+                incremental.upsert_silver(lakehouse, readings, changes, RESPONSE_SILVER, version)
 
     lakehouse.create(RESPONSE_SILVER, SET_ASIDE)
     runner.each_delivery(responses, apply)

@@ -89,3 +89,15 @@ def test_first_deliveries_are_appended_with_one_shuffle(spark, workspace, tmp_pa
         drop_redelivered(stream, workspace.lakehouse, workspace.runner)
     assert [plan.count("- Exchange ") for plan in plans] == [1]
     assert_same_rows(workspace.lakehouse.read(FIRST_DELIVERIES), readings(*rows))
+
+
+def test_a_delivery_is_compared_and_merged_with_one_shuffle_each(lakehouse):
+    held = [reading(), reading(on=2), reading(on=3, ingested_at=None, batch_id=None)]
+    late = [reading(fetched=401), reading(on=2, fetched=1), held[2], reading(on=4)]
+    actions = merge_actions(layers.publish_silver(lakehouse, readings(*held)), readings(*late))
+    assert len(shuffles_of(actions)) == 1
+    assert [row.merge_action for row in sorted(actions.collect())] == ["updated", "kept", "kept", "inserted"]
+    with writes_to(SILVER) as plans:
+        incremental.apply_readings(lakehouse, readings(*late), marts=[])
+    assert [plan.count("- Exchange ") for plan in plans] == [1]
+    assert_same_rows(lakehouse.read(SILVER), builders.silver(*held, *late))
