@@ -32,7 +32,8 @@ def roll_back(lakehouse: Lakehouse, bronze: DataFrame, batches: DataFrame, rollb
     ``removed``. The batches stay withdrawn through later rollbacks, updates and rebuilds, and repeating a
     rollback changes no row.
     """
-    lakehouse.write_load(WITHDRAWN, bronze.join(batches, "batch_id", "left_semi"), rollback_id)
+    # The run calendar bounds the batches, so no reading has to be shuffled to meet them.
+    lakehouse.write_load(WITHDRAWN, bronze.join(F.broadcast(batches), "batch_id", "left_semi"), rollback_id)
     with (
         staged(layers.withdrawn_batches(lakehouse), "withdrawn-batches") as withdrawn,
         staged(_orphaned_keys(lakehouse.read(SILVER), withdrawn), "orphaned-keys") as orphaned,
@@ -47,20 +48,20 @@ def roll_back(lakehouse: Lakehouse, bronze: DataFrame, batches: DataFrame, rollb
 
 
 def _orphaned_keys(silver: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    lost_winners = silver.join(withdrawn, "batch_id", "left_semi")
+    lost_winners = silver.join(F.broadcast(withdrawn), "batch_id", "left_semi")
     return lost_winners.select(*DAY_KEY, F.col("batch_id").alias("withdrawn_batch_id"))
 
 
 def _successors(orphaned: DataFrame, bronze: DataFrame, withdrawn: DataFrame) -> DataFrame:
     key = list(DAY_KEY)
-    candidates = bronze.join(withdrawn, "batch_id", "left_anti").join(orphaned, key, "left_semi")
+    candidates = bronze.join(F.broadcast(withdrawn), "batch_id", "left_anti").join(orphaned, key, "left_semi")
     successors = to_silver(candidates).withColumn("rollback_action", F.lit("restored"))
     return orphaned.join(successors, key, "left").fillna("removed", ["rollback_action"])
 
 
 def _correct_silver(lakehouse: Lakehouse, changes: DataFrame, withdrawn: DataFrame) -> None:
     affected = Partitions.of(lakehouse, SILVER, changes).holds
-    staying = lakehouse.read(SILVER, affected).join(withdrawn, "batch_id", "left_anti")
+    staying = lakehouse.read(SILVER, affected).join(F.broadcast(withdrawn), "batch_id", "left_anti")
     lakehouse.replace(SILVER, stack([staying, changes.where(F.col("rollback_action") == "restored")]), affected)
 
 

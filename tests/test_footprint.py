@@ -101,3 +101,13 @@ def test_a_delivery_is_compared_and_merged_with_one_shuffle_each(lakehouse):
         incremental.apply_readings(lakehouse, readings(*late), marts=[])
     assert [plan.count("- Exchange ") for plan in plans] == [1]
     assert_same_rows(lakehouse.read(SILVER), builders.silver(*held, *late))
+
+
+def test_a_rollback_shuffles_no_reading_to_find_its_batches(spark_setting, lakehouse):
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    bronze = readings(reading(fetched=1), reading(fetched=2))
+    layers.publish_silver(lakehouse, bronze)
+    with writes_to(maintenance.WITHDRAWN) as plans:
+        maintenance.roll_back(lakehouse, bronze, readings(reading(fetched=2)), "second")
+    assert [plan.count("- Exchange ") for plan in plans] == [0] and "SortMergeJoin" not in plans[0]
+    assert_same_rows(lakehouse.read(SILVER), builders.silver(reading(fetched=1)))
