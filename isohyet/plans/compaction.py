@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.exact import fingerprint
 from isohyet.operators.frames import join_null_safe, local_rows
+from isohyet.operators.packing import with_packed_measures
 from isohyet.schemas import ddl
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.tables import Table
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 2**20
 # Small files compress badly, so the first pass can only guess how many files their rows will fill.
 _MAX_PASSES = 4
+# Neighboring rows compress well together, so they move in runs: of one row for so many bytes of the target size.
+_TARGET_BYTES_PER_RUN_ROW = 2**17
 
 
 class RowsChanged(RuntimeError):
@@ -55,19 +58,23 @@ def _rewrite(lakehouse: Lakehouse, table: Table, partitions: Sequence[Row], targ
     counts = [math.ceil(row.bytes / target_bytes) for row in partitions]
     slots = [(*row[: len(columns)], *slot) for row, *slot in zip(partitions, accumulate(counts, initial=0), counts)]
     plan = local_rows(lakehouse.spark, slots, ddl({**table.partition_columns, "_first": "int", "_files": "int"}))
+    run_number = F.floor(F.col("_metadata.row_index") / math.ceil(target_bytes / _TARGET_BYTES_PER_RUN_ROW))
+    # Only Parquet tells a row's place in its file.
+    run = F.hash("_metadata.file_name", run_number) if lakehouse.table_format == "parquet" else F.hash(*table.columns)
 
     def chosen() -> DataFrame:
-        rows = lakehouse.read_stored(table)
+        rows = lakehouse.read_stored(table).withColumn("_run", run)
         for column in columns:
             values = {row[column] for row in partitions}
             rows = rows.where(F.col(column).isin(*values - {None}) | (F.isnull(column) & F.lit(None in values)))
-        return join_null_safe(rows, plan, columns)
+        return join_null_safe(rows, F.broadcast(plan), columns)
 
     def digest() -> Row:
         return chosen().agg(F.count("*"), fingerprint(*table.stored_columns)).first()
 
     before = digest()
-    task = F.col("_first") + F.pmod(F.hash(*table.columns), "_files")
-    lakehouse.swap_in(table, chosen().repartitionById(sum(counts), task).select(*table.stored_columns))
+    task = F.col("_first") + F.pmod("_run", "_files")
+    by_file = with_packed_measures(chosen(), lambda rows: rows.repartitionById(sum(counts), task))
+    lakehouse.swap_in(table, by_file.select(*table.stored_columns))
     if digest() != before:
         raise RowsChanged(f"Compaction changed the rows of {lakehouse.name(table)}. Rebuild it from the raw files.")

@@ -111,3 +111,13 @@ def test_a_rollback_shuffles_no_reading_to_find_its_batches(spark_setting, lakeh
         maintenance.roll_back(lakehouse, bronze, readings(reading(fetched=2)), "second")
     assert [plan.count("- Exchange ") for plan in plans] == [0] and "SortMergeJoin" not in plans[0]
     assert_same_rows(lakehouse.read(SILVER), builders.silver(reading(fetched=1)))
+
+
+def test_compaction_keeps_neighboring_rows_together(lakehouse):
+    rows = readings(*(reading(f"{number:04d}") for number in range(6000)))
+    digests = [F.sha2(F.concat("location_id", F.lit(salt)), 256) for salt in "abc"]
+    lakehouse.append(FIRST_DELIVERIES, rows.withColumn("city", F.concat(*digests)).coalesce(1), grouped=True)
+    compaction.compact(lakehouse, FIRST_DELIVERIES, target_bytes=2**18)
+    stored = lakehouse.read_stored(FIRST_DELIVERIES).select("location_id", "_metadata.file_name")
+    files = [row.file_name for row in sorted(stored.collect())]
+    assert len(files) == 6000 and len(set(files)) > 1 and files[::2] == files[1::2]
