@@ -91,6 +91,17 @@ def test_first_deliveries_are_appended_with_one_shuffle(spark, workspace, tmp_pa
     assert_same_rows(workspace.lakehouse.read(FIRST_DELIVERIES), readings(*rows))
 
 
+def test_a_larger_table_gets_more_tasks_and_not_larger_ones(spark, tmp_path):
+    fresh = spark.newSession()
+    fresh.conf.set("spark.sql.files.minPartitionNum", "1")
+    fresh.range(2_000_000, numPartitions=1).select(F.rand(1)).write.parquet(str(tmp_path / "weather_readings.parquet"))
+    fresh.conf.set("spark.sql.shuffle.partitions", "2")
+    history = Dataset(fresh, str(tmp_path)).readings()
+    assert history.rdd.getNumPartitions() == 4
+    session.size_tasks(fresh, 0)
+    assert fresh.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "3"
+
+
 def test_a_delivery_is_compared_and_merged_with_one_shuffle_each(lakehouse):
     held = [reading(), reading(on=2), reading(on=3, ingested_at=None, batch_id=None)]
     late = [reading(fetched=401), reading(on=2, fetched=1), held[2], reading(on=4)]
@@ -121,3 +132,16 @@ def test_compaction_keeps_neighboring_rows_together(lakehouse):
     stored = lakehouse.read_stored(FIRST_DELIVERIES).select("location_id", "_metadata.file_name")
     files = [row.file_name for row in sorted(stored.collect())]
     assert len(files) == 6000 and len(set(files)) > 1 and files[::2] == files[1::2]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fill_missing_days",
+    ],
+)
+def test_queries_over_readings_bound_their_tasks(spark, awkward_dir, name):
+    fresh = spark.newSession()
+    all_queries()[name](fresh, awkward_dir)
+    assert fresh.conf.get("spark.sql.files.maxPartitionBytes") == str(4 * 2**20)
+    assert fresh.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
