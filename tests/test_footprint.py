@@ -138,6 +138,7 @@ def test_compaction_keeps_neighboring_rows_together(lakehouse):
     "name",
     [
         "fill_missing_days",
+        "temperature_anomalies",
     ],
 )
 def test_queries_over_readings_bound_their_tasks(spark, awkward_dir, name):
