@@ -139,6 +139,7 @@ def test_compaction_keeps_neighboring_rows_together(lakehouse):
     [
         "fill_missing_days",
         "temperature_anomalies",
+        "implausible_readings",
     ],
 )
 def test_queries_over_readings_bound_their_tasks(spark, awkward_dir, name):
