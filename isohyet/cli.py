@@ -168,7 +168,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> Ingest:
         service = Service(options.endpoint, options.variables, options.time_zone)
         gaps_of = _lakehouse(spark, options).read(SILVER) if options.fill_gaps else None
         responses = RequestedResponses(LiveTransport(options.connections, options.rate), service, gaps_of)
-    return Ingest(responses, _locations(spark, options.locations), options.landing, options.source, options.strict)
+    locations = _locations(spark, options.locations)
+    return Ingest(responses, locations, options.landing, options.source, options.strict, options.compress)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -226,6 +227,7 @@ def _ingest_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--connections", type=int, default=LiveTransport.connections, help="open requests per task")
     parser.add_argument("--rate", type=float, default=LiveTransport.requests_per_second, help="requests per second")
     parser.add_argument("--source", default=Ingest.source, help="name that the records are stamped with")
+    parser.add_argument("--compress", action="store_true", help="land the pieces of new batches as gzip files")
 
 
 def _output_options(parser: argparse.ArgumentParser) -> None:

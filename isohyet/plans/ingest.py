@@ -87,7 +87,7 @@ class Ingest:
     """Lands each run as one batch, completely or not at all, and never a second time.
 
     Runs that start within the same second share a batch. With ``strict``, a stopped run raises ``RunStopped``
-    before anything is landed.
+    before anything is landed. With ``compress``, the pieces of a batch are gzip files.
     """
 
     responses: ResponseSource
@@ -95,13 +95,18 @@ class Ingest:
     landing_folder: str
     source: str = "weather-archive"
     strict: bool = False
+    compress: bool = False
 
     def run(self, runs: DataFrame) -> list[RunOutcome]:
         """Land all pending runs in one Spark job and report on each that had responses."""
         with self.fetched(runs) as fetched:
-            landing.write_batches(fetched.lines, self.landing_folder)
+            self.land(fetched.lines)
             return fetched.outcomes
 
+    def land(self, lines: DataFrame) -> None:
+        """Write the lines of fetched runs to the landing folder."""
+        landing.write_batches(lines, self.landing_folder, self.compress)
+
     def land_in_steps(self, fetched: FetchedRuns, batches_per_write: int | None = None) -> Iterator[Sequence[str]]:
         """Land fetched runs a few at a time, yielding the batch names after each write.
 
@@ -109,7 +114,7 @@ class Ingest:
         """
         names = dict.fromkeys(outcome.batch_name for outcome in fetched.outcomes if outcome.record_count)
         for group in batched(names, batches_per_write or max(len(names), 1)):
-            landing.write_batches(fetched.lines.where(F.col("batch_name").isin(*group)), self.landing_folder)
+            self.land(fetched.lines.where(F.col("batch_name").isin(*group)))
             yield group
 
     @contextmanager

@@ -102,6 +102,21 @@ def test_a_larger_table_gets_more_tasks_and_not_larger_ones(spark, tmp_path):
     assert fresh.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "3"
 
 
+def test_compressed_batches_are_read_archived_and_restored_like_plain_ones(spark, workspace, tmp_path):
+    answers = RecordedResponses(builders.responses(builders.response(response_body=builders.body(range(1, 32)))))
+    ingest = Ingest(answers, builders.locations(builders.location()), workspace.landing_folder, compress=True)
+    ingest.run(builders.runs(builders.run()))
+    (piece,) = Path(workspace.landing_folder).rglob("part-*")
+    text = gzip.decompress(piece.read_bytes())
+    assert 10 * piece.stat().st_size < len(text)
+
+    archive = replace(workspace.archive, piece_bytes=100)
+    archive.store(spark, workspace.landing_folder)
+    archive.restore(spark, str(tmp_path))
+    assert_same_rows(archive.inventory(spark).select("line_count", "byte_count"), [(31, len(text))])
+    assert_same_rows(landing.read_lines(spark, str(tmp_path)).select("line_text"), zip(text.decode().splitlines()))
+
+
 def test_a_delivery_is_compared_and_merged_with_one_shuffle_each(lakehouse):
     held = [reading(), reading(on=2), reading(on=3, ingested_at=None, batch_id=None)]
     late = [reading(fetched=401), reading(on=2, fetched=1), held[2], reading(on=4)]
