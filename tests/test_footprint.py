@@ -156,6 +156,7 @@ def test_compaction_keeps_neighboring_rows_together(lakehouse):
         "temperature_anomalies",
         "implausible_readings",
         "adjusted_state_temperature",
+        "impute_mean_temperature",
     ],
 )
 def test_queries_over_readings_bound_their_tasks(spark, awkward_dir, name):
