@@ -157,6 +157,7 @@ def test_compaction_keeps_neighboring_rows_together(lakehouse):
         "implausible_readings",
         "adjusted_state_temperature",
         "impute_mean_temperature",
+        "temperature_shifts",
     ],
 )
 def test_queries_over_readings_bound_their_tasks(spark, awkward_dir, name):
