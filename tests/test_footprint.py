@@ -158,6 +158,7 @@ def test_compaction_keeps_neighboring_rows_together(lakehouse):
         "adjusted_state_temperature",
         "impute_mean_temperature",
         "temperature_shifts",
+        "silver_upsert",
     ],
 )
 def test_queries_over_readings_bound_their_tasks(spark, awkward_dir, name):
