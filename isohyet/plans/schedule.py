@@ -75,7 +75,7 @@ def _land_and_load(ingest: Ingest, lakehouse: Lakehouse, runs: DataFrame) -> Ite
     """Each run's outcome and readings, in order of their start."""
     already_landed = ingest.landed(runs)
     with ingest.fetched(runs) as fetched:
-        landing.write_batches(fetched.lines, ingest.landing_folder)
+        ingest.land(fetched.lines)
         outcomes = sorted([*already_landed, *fetched.outcomes])
         runs_by_batch = Counter(outcome.batch_name for outcome in outcomes if outcome.record_count)
         lines = landing.read_lines(lakehouse.spark, ingest.landing_folder)
