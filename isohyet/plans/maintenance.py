@@ -1,16 +1,17 @@
 """Withdrawing unwanted batches and shrinking bronze."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import DEFAULT_DAYS_BACK, PUBLICATION_LAG_DAYS, month_of
 from isohyet.functions.exact import fingerprint
 from isohyet.operators.frames import stack
-from isohyet.operators.ordering import first_rows
-from isohyet.operators.silver import has_day_key, newest_first, newest_versions, to_silver
+from isohyet.operators.ordering import count_in_ranges, first_rows, split_off_frequent
+from isohyet.operators.packing import with_packed_measures
+from isohyet.operators.silver import has_day_key, newest_first, newest_versions, to_silver, version_stamp
 from isohyet.plans import incremental, layers
 from isohyet.plans.incremental import Partitions, TouchedDays
-from isohyet.schemas import DAY_KEY, MEASURES, READING_KEY, VERSION
+from isohyet.schemas import DAY_KEY, FETCH_ORDER, MEASURES, READING_KEY, VERSION
 from isohyet.sources.lakehouse import Lakehouse
 from isohyet.sources.scratch import materialize, staged
 from isohyet.sources.tables import BRONZE, SILVER, WITHDRAWN, Table
@@ -19,6 +20,8 @@ RETAINED = Table(BRONZE.layer, "bronze_daily_weather_retained", BRONZE.columns)
 
 # The oldest day that a default run still fetches again.
 DEFAULT_RETENTION_DAYS = DEFAULT_DAYS_BACK + PUBLICATION_LAG_DAYS
+# So many copies of each row, or versions of each day, make a location's month a burden for one task.
+_FLOOD_COPIES, _MANY_VERSIONS = 10_000, 500
 
 
 class SilverChanged(RuntimeError):
@@ -72,29 +75,57 @@ def retain(lakehouse: Lakehouse, bronze: DataFrame, keep_days: int = DEFAULT_RET
     ``keep_days`` of the latest ingestion. Bronze is scanned twice: for a narrow count of each distinct row, from
     which the cutoff, the check and the account follow, and for the rows themselves.
     """
-    hashed = _with_content(bronze)
-    with staged(hashed.groupBy(*READING_KEY, "content").agg(F.count("*").alias("copies")), "versions") as versions:
+    with (
+        staged(_with_content(bronze).select(*FETCH_ORDER, "content"), "row-hashes") as narrow,
+        staged(count_in_ranges(narrow, narrow.columns, "copies"), "versions") as versions,
+    ):
         cutoff = versions.agg(F.timestamp_add("DAY", F.lit(-keep_days), F.max("ingested_at")).cast("string")).first()[0]
         is_recent = F.coalesce(F.col("ingested_at") >= F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
-        # A protected row competes only with its copies. The other rows of a day compete for one place, which they
-        # lose in turn to a marker that stands for any recent version.
-        rivals = hashed.withColumn("rival", F.when(is_recent | ~has_day_key(), F.struct(*VERSION, "content")))
-        markers = versions.where(is_recent).select(*READING_KEY)
-        kept = first_rows(stack([rivals, markers]), [*DAY_KEY, "rival"], newest_first([*VERSION, "content"]))
-        reduced = lakehouse.replace(RETAINED, kept.where(F.isnotnull("content")))
+        reduced = lakehouse.replace(RETAINED, _retained(bronze, versions, is_recent))
 
         if _silver_digest(versions) != _silver_digest(_with_content(reduced)):
             raise SilverChanged(f"Do not use {lakehouse.name(RETAINED)}: it gives another silver.")
         return materialize(_account(versions, reduced), "retention-account")
 
 
+def _retained(bronze: DataFrame, versions: DataFrame, is_recent: Column) -> DataFrame:
+    # A protected row competes only with its copies. The other rows of a day compete for one place, which they
+    # lose in turn to a marker that stands for any recent version.
+    is_protected = is_recent | ~has_day_key()
+    markers = versions.where(is_recent).select(*READING_KEY, F.lit(True).alias("is_marker"))
+    rows = stack([bronze.withColumn("protected", F.when(is_protected, version_stamp())), markers])
+    rivals = _with_content(_in_stretches(rows, versions))
+    rivals = rivals.withColumn("rival", F.when(F.isnotnull("protected"), F.struct(*VERSION, "content")))
+    kept = first_rows(rivals, [*DAY_KEY, "rival", "stretch"], newest_first([*VERSION, "content"]))
+    return kept.where(F.isnull("is_marker"))
+
+
+def _in_stretches(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Bring the rows of each ``stretch``, a location's month, together. They compress well that way.
+
+    Old versions of much-fetched days are dropped beforehand. A flood of copies is left to the shuffle by single
+    days, which drops them in the tasks that read them.
+    """
+    rows = rows.withColumn("stretch", F.xxhash64("location_id", month_of("weather_date"), "protected"))
+    version_count, floods = versions.agg(F.count("*"), F.count_if(F.col("copies") > _FLOOD_COPIES)).first()
+    if floods:
+        return rows
+    _, much_fetched = split_off_frequent(versions, DAY_KEY, version_count, _MANY_VERSIONS)
+    newest = much_fetched.groupBy(*DAY_KEY).agg(F.max(version_stamp()).alias("newest"))
+    has_lost = F.isnull("protected") & F.isnotnull("newest") & (version_stamp() < F.col("newest"))
+    contenders = rows.join(F.broadcast(newest), list(DAY_KEY), "left").where(~has_lost).drop("newest")
+    return with_packed_measures(contenders, lambda packed: packed.repartition("stretch"))
+
+
 def _with_content(readings: DataFrame) -> DataFrame:
     """Add a hash of the whole row. A hash passes over nulls, so their places are hashed too."""
     return readings.withColumn("content", F.xxhash64(*BRONZE.columns, *map(F.isnull, BRONZE.columns)))
 
 
 def _silver_digest(hashed: DataFrame) -> Row:
-    return newest_versions(hashed, version=[*VERSION, "content"]).agg(fingerprint("content")).first()
+    narrow = hashed.select(*READING_KEY, "content")
+    winners = newest_versions(narrow, version=[*VERSION, "content"], grouped_by=["location_id"])
+    return winners.agg(fingerprint("content")).first()
 
 
 def _account(versions: DataFrame, reduced: DataFrame) -> DataFrame:

@@ -117,6 +117,16 @@ def test_compressed_batches_are_read_archived_and_restored_like_plain_ones(spark
     assert_same_rows(landing.read_lines(spark, str(tmp_path)).select("line_text"), zip(text.decode().splitlines()))
 
 
+@pytest.mark.parametrize("copies, shuffled_by", [(2, "stretch"), (10_001, "location_id")])
+def test_retention_moves_whole_months_unless_copies_flood_them(lakehouse, copies, shuffled_by):
+    kept = [reading(fetched=700), reading(on=2, fetched=900), reading(on=2, fetched=899), reading(None, fetched=1)]
+    expired = [reading(fetched=fetched) for fetched in range(1, 700)] + [reading(ingested_at=None)]
+    with writes_to(maintenance.RETAINED) as plans:
+        maintenance.retain(lakehouse, readings(*kept, *expired, *[kept[0]] * copies))
+    assert f"Exchange hashpartitioning({shuffled_by}#" in plans[0]
+    assert_same_rows(lakehouse.read(maintenance.RETAINED), readings(*kept))
+
+
 def test_a_delivery_is_compared_and_merged_with_one_shuffle_each(lakehouse):
     held = [reading(), reading(on=2), reading(on=3, ingested_at=None, batch_id=None)]
     late = [reading(fetched=401), reading(on=2, fetched=1), held[2], reading(on=4)]
