@@ -26,7 +26,7 @@ def stream_gold_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The by-city summary of the loaded history, kept current as files land."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
     incremental.start_from(workspace.lakehouse, data.readings(), marts=[BY_CITY])
-    for lines in workspace.land_in_deliveries(data.landing_lines()):
+    for lines in workspace.land_in_deliveries(data.landing_lines(), compress=True):
         layers.lines_to_gold(lines, workspace.lakehouse, workspace.runner, marts=[BY_CITY])
     return workspace.lakehouse.read(BY_CITY)
 

@@ -149,6 +149,14 @@ def test_a_rollback_shuffles_no_reading_to_find_its_batches(spark_setting, lakeh
     assert_same_rows(lakehouse.read(SILVER), builders.silver(reading(fetched=1)))
 
 
+def test_compressed_deliveries_reach_a_stream_once_each(workspace):
+    files, seen = {"a.jsonl": ["1", "é"], "b.jsonl": ["2"], "c.jsonl": ["3"]}, []
+    for stream in workspace.land_in_deliveries(builders.lines(files), compress=True):
+        workspace.runner.each_delivery(stream.select("line_text"), lambda rows, _: seen.extend(rows.collect()))
+    assert sorted(row.line_text for row in seen) == ["1", "2", "3", "é"]
+    assert {piece.suffix for piece in Path(workspace.landing_folder).rglob("part-*")} == {".gz"}
+
+
 def test_compaction_keeps_neighboring_rows_together(lakehouse):
     rows = readings(*(reading(f"{number:04d}") for number in range(6000)))
     digests = [F.sha2(F.concat("location_id", F.lit(salt)), 256) for salt in "abc"]
