@@ -19,9 +19,10 @@ from isohyet.functions.dates import (
 )
 from isohyet.functions.measures import finite
 from isohyet.operators.frames import join_null_safe, stack
+from isohyet.operators.ordering import count_in_ranges
 from isohyet.operators.payloads import is_usable
 from isohyet.operators.silver import has_day_key, latest_day, newest_versions, version_stamp
-from isohyet.schemas import DAY_KEY, MEASURES, READING_KEY, VERSION
+from isohyet.schemas import DAY_KEY, FETCH_ORDER, MEASURES, VERSION
 
 
 def run_windows(runs: DataFrame) -> DataFrame:
@@ -141,8 +142,7 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, state_days: DataFrame
     """Account for every bronze row per day, and check the built layers against that account."""
     keyed = has_day_key()
     in_bronze = (
-        bronze.groupBy(*READING_KEY)
-        .agg(F.count("*").alias("rows"))
+        count_in_ranges(bronze, FETCH_ORDER, "rows")
         .groupBy(*DAY_KEY)
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("versions"))
         .select(

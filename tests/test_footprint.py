@@ -167,6 +167,13 @@ def test_compaction_keeps_neighboring_rows_together(lakehouse):
     assert len(files) == 6000 and len(set(files)) > 1 and files[::2] == files[1::2]
 
 
+def test_reconciliation_counts_versions_in_ranges(spark):
+    rows = [reading(), reading(), reading(fetched=1)]
+    account = audits.reconcile_layers(readings(*rows), builders.silver(*rows), gold.daily_state(builders.silver(*rows)))
+    assert "RepartitionByExpression [location_id" in account._jdf.queryExecution().analyzed().toString()
+    assert_same_rows(account, [(day(1), 3, 0, 1, 1, 1, 1, True)])
+
+
 @pytest.mark.parametrize(
     "name",
     [
