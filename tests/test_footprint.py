@@ -174,6 +174,13 @@ def test_reconciliation_counts_versions_in_ranges(spark):
     assert_same_rows(account, [(day(1), 3, 0, 1, 1, 1, 1, True)])
 
 
+def test_a_release_stores_silver_in_order(lakehouse):
+    releases.commit_release(lakehouse, readings(*(reading(on=on) for on in range(31, 0, -1))))
+    (stored,) = map(pq.ParquetFile, Path(lakehouse.folder(SILVER)).rglob("*.parquet"))
+    assert stored.read()["weather_date"].to_pylist() == list(map(day, range(1, 32)))
+    assert stored.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 @pytest.mark.parametrize(
     "name",
     [
