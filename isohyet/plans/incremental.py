@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from isohyet.functions.dates import month_of
 from isohyet.operators import gold
 from isohyet.operators.frames import local_rows, stack
+from isohyet.operators.ordering import RANGE_ROWS, task_count
 from isohyet.operators.silver import INSERTED, KEPT, has_day_key, merge_actions, merge_versions, to_silver
 from isohyet.plans.concurrency import concurrently
 from isohyet.plans.layers import CITY_MONTHS, publish_daily_state, publish_silver, without_withdrawn
@@ -190,11 +191,11 @@ def upsert_silver(
     lakehouse.replace_partitions(table, merged, grouped=True)
 
 
-def merge_into_silver(lakehouse: Lakehouse, readings: DataFrame) -> DataFrame:
+def merge_into_silver(lakehouse: Lakehouse, readings: DataFrame, task_rows: int = RANGE_ROWS) -> DataFrame:
     """Upsert the readings and return all of silver with the ``merge_action`` that each row underwent.
 
     Only partitions in which a row is inserted or updated are rewritten, so a repeated merge writes nothing. Gold
-    catches up with the next ``apply_readings``.
+    catches up with the next ``apply_readings``. The rewritten rows meet their actions about ``task_rows`` to a task.
     """
     actions = _actions(lakehouse, readings, SILVER, VERSION)
     actions = materialize(actions.where(F.col("merge_action") != KEPT), "merge-actions")
@@ -203,8 +204,11 @@ def merge_into_silver(lakehouse: Lakehouse, readings: DataFrame) -> DataFrame:
         note_stale_days(lakehouse, changes.touched)
     upsert_silver(lakehouse, readings, changes)
     is_rewritten = changes.partitions.holds
-    rewritten = lakehouse.read(SILVER, is_rewritten).join(actions.hint("merge"), list(DAY_KEY), "left")
-    return stack([lakehouse.read(SILVER, ~is_rewritten), rewritten]).fillna(KEPT, ["merge_action"])
+    rewritten = lakehouse.read(SILVER, is_rewritten)
+    tasks = task_count(lakehouse.spark, rewritten.count(), task_rows)
+    rewritten, actions = (rows.repartition(tasks, *DAY_KEY) for rows in (rewritten, actions))
+    marked = rewritten.join(actions.hint("merge"), list(DAY_KEY), "left")
+    return stack([lakehouse.read(SILVER, ~is_rewritten), marked]).fillna(KEPT, ["merge_action"])
 
 
 def refresh_by_city(lakehouse: Lakehouse, touched: TouchedDays | None = None) -> None:
