@@ -58,7 +58,7 @@ def _orphaned_keys(silver: DataFrame, withdrawn: DataFrame) -> DataFrame:
 def _successors(orphaned: DataFrame, bronze: DataFrame, withdrawn: DataFrame) -> DataFrame:
     key = list(DAY_KEY)
     candidates = bronze.join(F.broadcast(withdrawn), "batch_id", "left_anti").join(orphaned, key, "left_semi")
-    successors = to_silver(candidates).withColumn("rollback_action", F.lit("restored"))
+    successors = to_silver(candidates, read_once=True).withColumn("rollback_action", F.lit("restored"))
     return orphaned.join(successors, key, "left").fillna("removed", ["rollback_action"])
 
 

@@ -1,11 +1,28 @@
 """The number of rows decides the size of a task, whatever the session's settings. All rows are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from isohyet.climate import series
+from isohyet.operators import silver
 from isohyet.plans import incremental, layers
-from tests.builders import reading, readings
+from tests.builders import day, reading, readings
 from tests.comparison import assert_same_rows
 
+SITES, DAYS, TASK_ROWS = [str(number) for number in range(300)], range(1, 22), 600
+# A hash deals whole sites out only about evenly.
+MOST_ROWS = 1.25 * TASK_ROWS
+
+
+@pytest.fixture
+def history(spark, monkeypatch):
+    """Many tasks' worth of readings in one partition. Each day's newest mean is its number, and one site floods."""
+    monkeypatch.setattr(silver, "RANGE_ROWS", TASK_ROWS, raising=False)
+    newest = [reading(site, on, temperature_2m_mean=float(on)) for site in SITES for on in DAYS]
+    older = [reading(site, 1, fetched=1) for site in SITES]
+    flood = [reading("0", on, fetched) for on in DAYS for fetched in range(150)]
+    return readings(*older, *newest, *flood, reading(None), reading(on=None)).coalesce(1)
+
 
 def largest_task(rows) -> int:
     tasks = rows.select(F.spark_partition_id().alias("task"), F.struct("*").alias("row")).groupBy("task")
@@ -18,3 +35,10 @@ def test_merged_rows_meet_their_actions_in_bounded_tasks(lakehouse):
     merged = incremental.merge_into_silver(lakehouse, late, task_rows=100)
     assert largest_task(merged) <= 140
     assert_same_rows(merged.groupBy("merge_action").count(), [("kept", 600), ("updated", 300), ("inserted", 300)])
+
+
+def test_anomalies_are_found_in_bounded_tasks(history):
+    found = series.anomalies(silver.to_silver(history))
+    assert largest_task(found) <= MOST_ROWS
+    expected = [(site, day(on), 21, on - 11.0) for site in SITES for on in DAYS]
+    assert_same_rows(found.select("location_id", "weather_date", "baseline_days", "anomaly_celsius"), expected)
