@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from isohyet.climate import series
+from isohyet.climate import plausibility, series
 from isohyet.operators import silver
 from isohyet.plans import incremental, layers
 from tests.builders import day, reading, readings
@@ -42,3 +42,10 @@ def test_anomalies_are_found_in_bounded_tasks(history):
     assert largest_task(found) <= MOST_ROWS
     expected = [(site, day(on), 21, on - 11.0) for site in SITES for on in DAYS]
     assert_same_rows(found.select("location_id", "weather_date", "baseline_days", "anomaly_celsius"), expected)
+
+
+def test_contradictions_are_found_in_bounded_tasks(history):
+    found = plausibility.contradictions(silver.to_silver(history))
+    assert largest_task(found) <= MOST_ROWS
+    expected = [(site, day(on), "mean_outside_range") for site in SITES for on in range(1, 20)]
+    assert_same_rows(found.select("location_id", "weather_date", "rule_name"), expected)
