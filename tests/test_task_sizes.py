@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isohyet.climate import plausibility, series
+from isohyet.models import day_levels
 from isohyet.operators import silver
 from isohyet.plans import incremental, layers
 from tests.builders import day, reading, readings
@@ -49,3 +50,11 @@ def test_contradictions_are_found_in_bounded_tasks(history):
     assert largest_task(found) <= MOST_ROWS
     expected = [(site, day(on), "mean_outside_range") for site in SITES for on in range(1, 20)]
     assert_same_rows(found.select("location_id", "weather_date", "rule_name"), expected)
+
+
+def test_day_levels_come_from_newest_versions_picked_in_bounded_tasks(history):
+    days = silver.to_silver(history)
+    assert largest_task(days) <= MOST_ROWS
+    levels = day_levels.adjusted_temperatures(days)
+    found = levels.select("weather_date", "locations", F.round("adjusted_celsius", 6))
+    assert_same_rows(found, [(day(on), len(SITES), float(on)) for on in DAYS])
