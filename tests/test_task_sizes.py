@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isohyet.climate import plausibility, series
-from isohyet.models import day_levels
+from isohyet.models import day_levels, forecasts
 from isohyet.operators import silver
 from isohyet.plans import incremental, layers
 from tests.builders import day, reading, readings
@@ -58,3 +58,11 @@ def test_day_levels_come_from_newest_versions_picked_in_bounded_tasks(history):
     levels = day_levels.adjusted_temperatures(days)
     found = levels.select("weather_date", "locations", F.round("adjusted_celsius", 6))
     assert_same_rows(found, [(day(on), len(SITES), float(on)) for on in DAYS])
+
+
+def test_cases_for_imputation_are_made_in_bounded_tasks(history, monkeypatch):
+    stored = []
+    monkeypatch.setattr(forecasts, "materialize", lambda rows, _: stored.append(rows) or rows)
+    held_out = forecasts.missing_mean_temperature(silver.to_silver(history), day(21)).predictions
+    assert largest_task(stored[0]) <= MOST_ROWS
+    assert_same_rows(held_out.select("location_id", "temperature_2m_mean"), [(site, 21.0) for site in SITES])
