@@ -22,7 +22,6 @@ def _side_by_side(silver: DataFrame, neighbors: DataFrame) -> DataFrame:
     by_day = [F.sum(F.when(F.col("day") == day, temperature)) for day in range(1, _LONGEST_MONTH + 1)]
     months = (
         silver.where(is_finite(temperature))
-        .repartition("location_id")
         .withColumns({"calendar_month": F.month("weather_date"), "day": F.dayofmonth("weather_date")})
         .groupBy("location_id", "calendar_month", month_of("weather_date").alias("weather_month"))
         .agg(F.array(*by_day).alias("temperatures"), F.sum(temperature).alias("total"), F.count("*").alias("days"))

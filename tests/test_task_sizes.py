@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from isohyet.climate import plausibility, series
+from isohyet.climate import neighbor_checks, plausibility, series
 from isohyet.models import day_levels, forecasts
 from isohyet.operators import silver
+from isohyet.operators.frames import local_rows
 from isohyet.plans import incremental, layers
 from tests.builders import day, reading, readings
 from tests.comparison import assert_same_rows
@@ -66,3 +67,13 @@ def test_cases_for_imputation_are_made_in_bounded_tasks(history, monkeypatch):
     held_out = forecasts.missing_mean_temperature(silver.to_silver(history), day(21)).predictions
     assert largest_task(stored[0]) <= MOST_ROWS
     assert_same_rows(held_out.select("location_id", "temperature_2m_mean"), [(site, 21.0) for site in SITES])
+
+
+def test_days_are_folded_into_months_before_they_leave_their_task(spark, history):
+    neighbors = local_rows(spark, [("0", 1, "1")], "location_id string, neighbor_rank int, neighbor_id string")
+    days = silver.to_silver(history)
+    plan = neighbor_checks.lasting_shifts(days, neighbors)._jdf.queryExecution().executedPlan().toString()
+    from_newest_to_months = plan.partition("partial_sum(")[2].partition("WindowGroupLimit")[0]
+    assert "row_number()" in from_newest_to_months and "Exchange" not in from_newest_to_months
+    months = neighbor_checks._side_by_side(days, neighbors).select("neighbor_rank", "temperatures", "normal")
+    assert sorted(months.collect()) == [(rank, [*DAYS, *[None] * 10], 11.0) for rank in (0, 1)]
