@@ -1,5 +1,6 @@
 """The daily refresh: ingest, archive, rebuild the layers and check them."""
 
+import hashlib
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -9,15 +10,21 @@ from enum import IntEnum, StrEnum, auto
 from pyspark.sql import DataFrame, Row
 
 from isohyet.functions.dates import DEFAULT_DAYS_BACK
+from isohyet.operators.frames import literal_row
 from isohyet.operators.quality import Rule, check_report
 from isohyet.operators.requests import single_run
 from isohyet.plans import layers
 from isohyet.plans.archive import Archive
 from isohyet.plans.ingest import Ingest, RunOutcome
+from isohyet.sources import landing
 from isohyet.sources.lakehouse import Lakehouse
+from isohyet.sources.tables import BRONZE, BY_LOAD, QUARANTINE, Table
 
 log = logging.getLogger(__name__)
 
+# The digest of a finished bronze build, held until silver and gold have followed.
+PENDING_BUILD = Table("bronze", "pending_build", {"digest": "string"}, (BY_LOAD,))
+
 
 class Step(StrEnum):
     """The points at which a refresh has stored its progress."""
@@ -61,8 +68,9 @@ class RefreshReport:
 class Refresh:
     """One deployment's refresh.
 
-    It keeps no state of its own. Landed batches and archived files are skipped and tables are replaced, so a
-    refresh that was stopped anywhere is finished by starting it again with the same runs.
+    It keeps nothing in memory. Landed batches and archived files are skipped and tables are replaced, so a
+    refresh that was stopped anywhere is finished by starting it again with the same runs. The bronze table that a
+    stopped refresh has finished is kept, provided that neither it nor any raw file has changed since.
     """
 
     ingest: Ingest
@@ -103,9 +111,32 @@ class Refresh:
                 yield Step.LANDING
         self.archive.store(self.lakehouse.spark, self.ingest.landing_folder, only_changed=True)
         yield Step.ARCHIVE
-        bronze = layers.publish_bronze(self.lakehouse, self.ingest.landing_folder, self.strict)
+        bronze = self._build_or_resume_bronze()
         yield Step.BRONZE
         layers.publish_silver(self.lakehouse, bronze)
         yield Step.SILVER
         layers.publish_gold(self.lakehouse)
+        self.lakehouse.clear(PENDING_BUILD)
         yield Step.GOLD
+
+    def _build_or_resume_bronze(self) -> DataFrame:
+        lakehouse, folder = self.lakehouse, self.ingest.landing_folder
+        # Taken before the build, so that a file which lands meanwhile counts as a change.
+        raw_files = landing.fingerprint(lakehouse.spark, folder)
+        pending = lakehouse.read(PENDING_BUILD).first() if lakehouse.has_rows(PENDING_BUILD) else None
+        if pending and pending.digest == self._build_digest(raw_files):
+            log.info("Resuming from the bronze table that a stopped refresh has finished")
+            return lakehouse.read(BRONZE)
+        bronze = layers.publish_bronze(lakehouse, folder, self.strict)
+        if digest := self._build_digest(raw_files):
+            lakehouse.write_load(PENDING_BUILD, literal_row(lakehouse.spark, digest=digest), BRONZE.name)
+        return bronze
+
+    def _build_digest(self, raw_files: str) -> str | None:
+        """Ties the raw files to those of bronze, which every write names anew. None where bronze shows no files."""
+        files = []
+        for table in filter(self.lakehouse.exists, (BRONZE, QUARANTINE)):
+            self.lakehouse.create(table)
+            self.lakehouse.spark.catalog.refreshTable(self.lakehouse.name(table))
+            files += self.lakehouse.read_stored(table).inputFiles()
+        return hashlib.sha256(repr((raw_files, self.strict, sorted(files))).encode()).hexdigest() if files else None
