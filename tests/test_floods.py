@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from isohyet import schemas
 from isohyet.operators import silver
 from isohyet.operators.ordering import first_rows
-from isohyet.queries import monitoring
+from isohyet.queries import analytics, monitoring
 from tests.builders import arrow_table, day, reading, readings
 from tests.comparison import assert_same_rows
 from tests.test_task_sizes import largest_task
@@ -58,3 +58,10 @@ def test_implausible_readings_spread_a_flood(spark, flooded_dir, largest_sort):
     assert largest_sort() <= MOST_ROWS
     broken = ("mean_outside_range", "temperature_spike")
     assert_same_rows(found, [(day(7), "hot", rule, reading()["batch_id"]) for rule in broken])
+
+
+def test_adjusted_temperatures_spread_a_flood(spark, flooded_dir, largest_sort):
+    levels = analytics.adjusted_state_temperature(spark, flooded_dir)
+    assert largest_sort() <= MOST_ROWS
+    found = levels.select("weather_date", "locations", F.round("adjusted_celsius", 6))
+    assert_same_rows(found, [(day(on), 2, 30.0 if on == 7 else 25.0) for on in DAYS])
