@@ -65,3 +65,11 @@ def test_adjusted_temperatures_spread_a_flood(spark, flooded_dir, largest_sort):
     assert largest_sort() <= MOST_ROWS
     found = levels.select("weather_date", "locations", F.round("adjusted_celsius", 6))
     assert_same_rows(found, [(day(on), 2, 30.0 if on == 7 else 25.0) for on in DAYS])
+
+
+def test_imputation_spreads_a_flood(spark, flooded_dir, largest_sort):
+    estimates = analytics.impute_mean_temperature(spark, flooded_dir, cutoff=day(7))
+    assert largest_sort() <= MOST_ROWS
+    found = estimates.select("location_id", "weather_date", "temperature_2m_mean", "estimated_mean_celsius")
+    means = {(site, on): 25.0 for site in ("hot", "calm") for on in DAYS if on >= 7} | {("hot", 7): 35.0}
+    assert_same_rows(found, [(site, day(on), mean, 25.0) for (site, on), mean in means.items()])
