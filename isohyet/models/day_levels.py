@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from isohyet.functions.measures import is_finite
 from isohyet.operators.components import smallest_connected
 from isohyet.operators.frames import join_null_safe
+from isohyet.operators.silver import by_location
 from isohyet.schemas import REGION
 from isohyet.sources.scratch import materialize
 
@@ -35,12 +36,16 @@ _SHARES = "state string, country string, tile_row int, tile_column int, tile arr
 _LEVELS = "state string, country string, day int, locations bigint, raw_celsius double, adjusted_celsius double"
 
 
-def adjusted_temperatures(silver: DataFrame, few_locations: int = FEW_LOCATIONS) -> DataFrame:
-    """Each state's plain daily mean beside the day's level. Offsets average 0 over each connected set of rows."""
+def adjusted_temperatures(
+    silver: DataFrame, few_locations: int = FEW_LOCATIONS, reading_count: int | None = None
+) -> DataFrame:
+    """Each state's plain daily mean beside the day's level. Offsets average 0 over each connected set of rows.
+
+    For a series that comes straight from ``to_silver``, the number of its readings spares a count and a shuffle.
+    """
     series = (
-        silver.where(is_finite("temperature_2m_mean"))
+        by_location(silver.where(is_finite("temperature_2m_mean")), reading_count)
         .select("location_id", *REGION, F.unix_date("weather_date").alias("day"), "temperature_2m_mean")
-        .repartition("location_id")
         .groupBy("location_id", *REGION)
         .agg(F.collect_list(F.struct("day", "temperature_2m_mean")).alias("series"))
         .select(*REGION, F.col("series.day").alias("days"), F.col("series.temperature_2m_mean").alias("celsius"))

@@ -120,7 +120,8 @@ def homogenize_temperature_series(spark: SparkSession, data_dir: str) -> DataFra
 
 def adjusted_state_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's daily temperature, corrected for which locations happened to report."""
-    return day_levels.adjusted_temperatures(_silver(spark, data_dir))
+    readings = Dataset(spark, data_dir).readings()
+    return day_levels.adjusted_temperatures(to_silver(readings), reading_count=readings.count())
 
 
 def seasonal_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The number of rows decides the size of a task, whatever the session's settings. All rows are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from isohyet.models import day_levels, forecasts
 from isohyet.operators import silver
 from isohyet.operators.frames import local_rows
 from isohyet.plans import incremental, layers
+from isohyet.queries import analytics
 from tests.builders import day, reading, readings
 from tests.comparison import assert_same_rows
 
@@ -26,6 +28,14 @@ def history(spark, monkeypatch):
     return readings(*older, *newest, *flood, reading(None), reading(on=None)).coalesce(1)
 
 
+@pytest.fixture
+def most_collected_days(monkeypatch):
+    """Tells the most days that one task has been set to collect into locations' series."""
+    stored, materialize = [], day_levels.materialize
+    monkeypatch.setattr(day_levels, "materialize", lambda rows, label: stored.append(rows) or materialize(rows, label))
+    return lambda: largest_task(stored[0].select(F.explode("days")))
+
+
 def largest_task(rows) -> int:
     tasks = rows.select(F.spark_partition_id().alias("task"), F.struct("*").alias("row")).groupBy("task")
     return max(len(task.rows) for task in tasks.agg(F.collect_list("row").alias("rows")).collect())
@@ -61,6 +71,21 @@ def test_day_levels_come_from_newest_versions_picked_in_bounded_tasks(history):
     assert_same_rows(found, [(day(on), len(SITES), float(on)) for on in DAYS])
 
 
+def test_series_are_collected_in_bounded_tasks(spark, history, most_collected_days, tmp_path):
+    pq.write_table(history.toArrow(), tmp_path / "weather_readings.parquet")
+    levels = analytics.adjusted_state_temperature(spark, str(tmp_path))
+    assert most_collected_days() <= MOST_ROWS
+    found = levels.select("weather_date", "locations", F.round("adjusted_celsius", 6))
+    assert_same_rows(found, [(day(on), len(SITES), float(on)) for on in DAYS])
+
+
+def test_series_of_silver_that_lies_by_day_are_collected_in_bounded_tasks(history, most_collected_days):
+    levels = day_levels.adjusted_temperatures(silver.to_silver(history).repartition(2, "weather_date"))
+    assert most_collected_days() <= MOST_ROWS
+    found = levels.select("weather_date", "locations", F.round("adjusted_celsius", 6))
+    assert_same_rows(found, [(day(on), len(SITES), float(on)) for on in DAYS])
+
+
 def test_cases_for_imputation_are_made_in_bounded_tasks(history, monkeypatch):
     stored = []
     monkeypatch.setattr(forecasts, "materialize", lambda rows, _: stored.append(rows) or rows)
