@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from isohyet import session
 from isohyet.climate import neighbor_checks, plausibility, series
 from isohyet.models import day_levels, forecasts
 from isohyet.operators import silver
@@ -94,6 +95,36 @@ def test_cases_for_imputation_are_made_in_bounded_tasks(history, monkeypatch):
     assert_same_rows(held_out.select("location_id", "temperature_2m_mean"), [(site, 21.0) for site in SITES])
 
 
+def test_imputation_scans_in_bounded_tasks_where_the_session_allows_large_splits(spark, history, monkeypatch, tmp_path):
+    stored, table, scanned = tmp_path / "weather_readings.parquet", history.toArrow(), []
+    pq.write_table(table, stored, row_group_size=TASK_ROWS // 10)
+    monkeypatch.setattr(session, "SCAN_BYTES", stored.stat().st_size * (TASK_ROWS // 2) // len(table), raising=False)
+    monkeypatch.setattr(analytics, "to_silver", lambda rows: scanned.append(rows) or silver.to_silver(rows))
+    fresh = spark.newSession()
+    fresh.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    fresh.conf.set("spark.sql.files.openCostInBytes", "0")
+    fresh.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+    estimates = analytics.impute_mean_temperature(fresh, str(tmp_path), cutoff=day(21))
+    assert largest_task(scanned[0]) <= MOST_ROWS
+    assert_same_rows(estimates.select("location_id", "temperature_2m_mean"), [(site, 21.0) for site in SITES])
+    assert fresh.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+
+
+@pytest.mark.parametrize(
+    "chosen, least_splits",
+    [
+        ({}, None),
+        ({"maxPartitionBytes": "128m"}, "1024"),
+        ({"maxPartitionBytes": "128m", "minPartitionNum": "5000"}, "5000"),
+    ],
+)
+def test_splits_are_only_added_and_only_where_they_may_be_large(spark, chosen, least_splits):
+    fresh = session.tune(spark.newSession(), {f"spark.sql.files.{name}": value for name, value in chosen.items()})
+    for stored_bytes in (2**34, 2**32, 0):
+        session.size_tasks(fresh, stored_bytes)
+        assert fresh.conf.get("spark.sql.files.minPartitionNum", None) == least_splits
+
+
 def test_days_are_folded_into_months_before_they_leave_their_task(spark, history):
     neighbors = local_rows(spark, [("0", 1, "1")], "location_id string, neighbor_rank int, neighbor_id string")
     days = silver.to_silver(history)
